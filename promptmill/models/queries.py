@@ -12,6 +12,7 @@ from promptmill.models.outcome_chain import session_outlook
 from promptmill.models.prompt_types import predict_types
 from promptmill.models.rater_effects import adjusted_ratings
 from promptmill.models.rating_fill import predict_ratings
+from promptmill.models.themes import discover_themes
 from promptmill.models.training import sent_before
 from promptmill.models.user_clusters import cluster_users
 from promptmill.models.user_return import predict_returns
@@ -68,3 +69,8 @@ def session_outcome_chain(spark: SparkSession, tables: str) -> DataFrame:
 def rater_adjusted_prompt_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """The rating of each common wording, corrected for users who always rate high or low."""
     return adjusted_ratings(read_log(spark, tables))
+
+
+def prompt_topic_discovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten themes found in the prompt texts, and how much of each the keyword lists miss."""
+    return discover_themes(read_log(spark, tables))

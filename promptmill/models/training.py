@@ -1,8 +1,9 @@
-"""What the predictive models share."""
+"""What the models share."""
 
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +42,19 @@ def add_probability(rows: DataFrame, model: LogisticRegressionModel | None, name
         return rows.withColumn(name, F.lit(UNINFORMED_PROBABILITY))
     probability = vector_to_array(F.col(model.getProbabilityCol()))[1]
     return model.transform(rows).select(*rows.columns, probability.alias(name))
+
+
+def fit_k_means(points: DataFrame, clusters: int, seed: int) -> KMeansModel | None:
+    """Cluster ``features``; into fewer clusters if there are fewer points, and None for one."""
+    # Spark's k-means fails when it is asked for more clusters than there are distinct points.
+    distinct = points.select(F.xxhash64("features")).distinct().limit(clusters).count()
+    if distinct < 2:
+        return None
+    return KMeans(k=distinct, seed=seed, maxIter=100, tol=0.005).fit(points)
+
+
+def add_cluster(rows: DataFrame, model: KMeansModel | None, name: str) -> DataFrame:
+    """Add the column ``name``: the number of the cluster nearest to a row's ``features``."""
+    if model is None:
+        return rows.withColumn(name, F.lit(0))
+    return model.transform(rows, {model.predictionCol: name})

@@ -1,11 +1,11 @@
 """User segments learnt from behaviour, where user types only count prompts."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.functions.outcomes import success_rate
+from promptmill.models.training import add_cluster, fit_k_means
 from promptmill.operators.cleaning import fill_ratings, identified
 from promptmill.operators.features import add_word_count
 from promptmill.rules import DEFAULT_RULES, Rules
@@ -34,11 +34,8 @@ def cluster_users(
 ) -> DataFrame:
     """:func:`user_behaviour` with a ``cluster_id``, from k-means on the standardised features."""
     users = materialize(user_behaviour(log, rules))
-    if users.isEmpty():
-        return users.withColumn("cluster_id", F.lit(0))
     points = users.withColumn("features", _standardised(users))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+    return add_cluster(points, fit_k_means(points, clusters, seed), "cluster_id").drop("features")
 
 
 def _standardised(users: DataFrame) -> Column:

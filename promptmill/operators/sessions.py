@@ -21,7 +21,7 @@ from promptmill.operators.cleaning import identified, timed
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.ordered import Following, OrderedGroups, Previous, Running, row_position
 from promptmill.scaling.skew import HotGroups
-from promptmill.schema import require_columns
+from promptmill.schema import LOG_COLUMNS, require_columns
 
 # The slot of prompts without a time; it follows all real slots.
 _UNTIMED_SLOT = 2**62
@@ -64,9 +64,10 @@ def _number_sessions(spans: OrderedGroups, gap_minutes: int) -> DataFrame:
     )
 
 
-def _untimed_order(rules: Rules) -> Column:
+def _untimed_order(rules: Rules, *tie_breaks: str) -> Column:
     """Orders prompts without a time: by id, then by all that sets their sessions apart."""
-    return F.struct(F.isnull("prompt_id"), "prompt_id", succeeded(rules), "feedback_rating")
+    by_id = (F.isnull("prompt_id"), "prompt_id")
+    return F.struct(*by_id, succeeded(rules), "feedback_rating", F.struct(*tie_breaks))
 
 
 def sum_by_session(
@@ -179,8 +180,9 @@ def attach_sessions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     keys = ["user_id", "_slot"]
     slotted = log.withColumn("_slot", _slot(rules.session_gap_minutes))
     anonymous, untimed = F.isnull("user_id"), F.isnotnull("user_id") & F.isnull("timestamp")
+    order = _untimed_order(rules, *(name for name in LOG_COLUMNS if name in log.columns))
     ranked = (
-        OrderedGroups.of(slotted.where(untimed), ["user_id"], [_untimed_order(rules)])
+        OrderedGroups.of(slotted.where(untimed), ["user_id"], [order])
         .with_columns(_untimed_rank=row_position())
         .rows()
     )

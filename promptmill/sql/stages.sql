@@ -85,7 +85,12 @@ spaced AS (
         coalesce(time_diff_minutes > 30, true) AS is_new_session
     FROM featured
     WINDOW timeline AS (
-        PARTITION BY user_id ORDER BY timestamp, prompt_id, is_successful, feedback_rating
+        PARTITION BY user_id
+        ORDER BY
+            timestamp, prompt_id, is_successful, feedback_rating, prompt_text, error_description,
+            completion_status NULLS FIRST, response_time NULLS FIRST, is_premium_user,
+            prompt_version NULLS FIRST, sentiment_score NULLS FIRST, user_segment NULLS FIRST,
+            prompt_type NULLS FIRST, device_type NULLS FIRST, location NULLS FIRST
     )
 ),
 placed AS (

@@ -9,7 +9,10 @@ from promptmill.streaming.windows import ClosingWindowJob
 
 
 def read_feed_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The deliveries in the Parquet files that appear in the folder ``landing``."""
+    """The deliveries in the Parquet files that appear in the folder ``landing``.
+
+    File names must be free of the characters ``*?[]{}``, which make Spark read other files twice.
+    """
     return spark.readStream.schema(FEED_SCHEMA).parquet(str(landing))
 
 

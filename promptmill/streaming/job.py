@@ -41,6 +41,9 @@ class StreamJob(ABC):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, under the names of their checkpoints."""
 
+    def start_from(self, history: DataFrame) -> None:
+        """Take what the job needs from the stored log before its first start; most need nothing."""
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger, such as ``processingTime="1 minute"``."""
         queries = []

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from promptmill.operators import cleaning, features
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.schema import LOG_COLUMNS, columns_of_type
+from promptmill.schema import LOG_COLUMNS, LOG_SCHEMA, columns_of_type
 from promptmill.sources.csv_logs import loadable_records
 from promptmill.sources.csv_text import file_name, read_documents
 from promptmill.sources.folder import DataFile
@@ -42,13 +42,17 @@ class CsvIngest(StreamJob):
         )
 
     def read(self) -> DataFrame:
+        if self.log.table.latest() is None:
+            columns = [T.StructField("source_file", T.StringType()), *LOG_SCHEMA]
+            return self.spark.createDataFrame([], T.StructType(columns))
         return self.log.accepted()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"load": stream.writeStream.foreachBatch(self._load)}
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        files = [DataFile(*arrival) for arrival in arrivals.collect()]
+        # Spark lists a batch's other files twice if one name has a character such as "[" or "*".
+        files = [DataFile(*arrival) for arrival in sorted(set(arrivals.collect()))]
         documents = read_documents(self.spark, self.landing, only=files)
         self.log.append(loadable_records(documents), batch_id)
 
@@ -60,7 +64,7 @@ class PromptFeatures(StreamJob):
         super().__init__(spark, folder, rules)
         self._fill = VersionedTable(spark, f"{folder}/rating_fill")
 
-    def fix_median(self, history: DataFrame) -> None:
+    def start_from(self, history: DataFrame) -> None:
         """Store the median rating of ``history``, unless one is stored: restarts fill alike."""
         if self._fill.latest() is None:
             median = F.lit(cleaning.median_rating(history)).cast("double").alias("median")
