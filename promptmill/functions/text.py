@@ -30,9 +30,19 @@ def clean_text(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(lowered, _WHITE_SPACE_RUN, " "))
 
 
-def tidy_label(text: Column | str) -> Column:
-    """Stripped text for a BI tool, with null and the stray spelling 'nan' as ''."""
-    return F.coalesce(F.nullif(strip(text), F.lit("nan")), F.lit(""))
+def tidy_label(column: str) -> Column:
+    """The named column stripped for a BI tool, with null and the stray spelling 'nan' as ''."""
+    text = "`" + column.replace("`", "``") + "`"
+    last, stripped = f"substr({text}, -1)", f"btrim({text}, '{WHITE_SPACE}')"
+    # Most values start and end with visible ASCII, which is much cheaper to see than to trim.
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last} >= '!' AND {last} <= '~'"
+    return F.expr(
+        f"""CASE
+            WHEN {is_bare} AND {text} <> 'nan' THEN {text}
+            WHEN {stripped} <> 'nan' THEN {stripped}
+            ELSE ''
+        END"""
+    )
 
 
 def _occurrences(text: Column, ascii_character: str) -> Column:

@@ -24,7 +24,7 @@ from promptmill.models.training import add_cluster, fit_k_means
 from promptmill.operators.cleaning import add_clean_text, fill_ratings
 from promptmill.operators.features import add_text_features
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.scaling.scratch import materialize
+from promptmill.scaling.scratch import materialize, scratch_table
 
 # A word can mark a theme if its share of the prompts lies between these. Rarer words are mostly
 # names and typos, and commoner ones are filler that goes with any theme.
@@ -46,18 +46,18 @@ def discover_themes(
     ``unflagged_share`` is the share of a theme's prompts that none of the fixed keyword lists
     catches. Every prompt counts once; those without a telling word share a null ``theme_id``.
     """
-    flagged = F.expr("has_code_keywords OR is_help_request OR is_creative_request")
-    prompts = materialize(
-        add_text_features(add_clean_text(fill_ratings(log)), rules).select(
-            F.array_distinct(words("prompt_text_clean")).alias("words"),
-            flagged.alias("flagged"),
-            "completion_status",
-            "feedback_rating",
-        )
+    total = log.count()
+    read = add_text_features(add_clean_text(fill_ratings(log)), rules).withColumn(
+        "words", F.array_distinct(words("prompt_text_clean"))
     )
-    total = prompts.count()
-    vocabulary = _telling_words(prompts, *(part * total for part in telling_shares))
-    assigned = _assign_clusters(prompts, vocabulary, themes, seed)
+    vocabulary = _telling_words(read, *(part * total for part in telling_shares))
+    prompts = read.select(
+        F.filter("words", lambda word: word.isin(*vocabulary)).alias("words"),
+        F.expr("has_code_keywords OR is_help_request OR is_creative_request AS flagged"),
+        "completion_status",
+        "feedback_rating",
+    )
+    assigned = materialize(_assign_clusters(scratch_table(prompts, "words"), vocabulary, themes, seed))
     outcomes = assigned.groupBy("cluster").agg(
         F.count("*").alias("prompts"),
         (F.count("*") / total).alias("prompt_share"),
@@ -67,7 +67,7 @@ def discover_themes(
     )
     by_volume = Window.orderBy(F.isnull("cluster"), F.desc("prompts"), "typical_words")
     theme_id = F.when(F.isnotnull("cluster"), F.row_number().over(by_volume))
-    return outcomes.join(_typical_words(assigned, vocabulary), "cluster", "left").select(
+    return outcomes.join(_typical_words(assigned), "cluster", "left").select(
         theme_id.alias("theme_id"), "typical_words", *outcomes.drop("cluster").columns
     )
 
@@ -76,7 +76,7 @@ def _telling_words(prompts: DataFrame, fewest: float, most: float) -> dict[str,
     """The commonest words that can mark a theme, with the number of prompts that use each."""
     stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
     return dict(
-        prompts.select(F.explode("words").alias("word"))
+        prompts.select(F.explode_outer("words").alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count").between(max(fewest, 2), most))
@@ -104,22 +104,20 @@ def _assign_clusters(
             Normalizer(inputCol="projected", outputCol="features"),
         ]
     )
-    is_telling = F.exists("words", lambda word: word.isin(*vocabulary))
-    marked = prompts.withColumn("is_telling", is_telling)
-    points = embedding.fit(marked.where("is_telling")).transform(marked)
-    model = fit_k_means(points.where("is_telling"), clusters, seed)
-    cluster = F.when(F.col("is_telling"), F.col("cluster"))
-    return add_cluster(points, model, "cluster").select(*prompts.columns, cluster.alias("cluster"))
+    is_telling = F.size("words") > 0
+    points = embedding.fit(prompts.where(is_telling)).transform(prompts)
+    points = materialize(points.select(*prompts.columns, "features"))
+    clustered = add_cluster(points, fit_k_means(points.where(is_telling), clusters, seed), "cluster")
+    return clustered.select(*prompts.columns, F.when(is_telling, F.col("cluster")).alias("cluster"))
 
 
-def _typical_words(assigned: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+def _typical_words(assigned: DataFrame) -> DataFrame:
     """Each cluster's words that are both frequent in it and rare in the others."""
     typicality = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word"))
     ranked = F.sort_array(F.collect_list(F.struct(F.negative("typicality"), "word")))
     return (
         assigned.where(F.isnotnull("cluster"))
         .select("cluster", F.explode("words").alias("word"))
-        .where(F.col("word").isin(*vocabulary))
         .groupBy("cluster", "word")
         .count()
         .withColumn("typicality", typicality)

@@ -42,9 +42,14 @@ def add_clean_text(log: DataFrame) -> DataFrame:
     return use_idle_cores(log).withColumn("prompt_text_clean", clean_text("prompt_text"))
 
 
+def fill_missing(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Turn NaN into null, then fill the texts and the ratings."""
+    return fill_ratings(fill_texts(nan_to_null(log), rules))
+
+
 def clean_log(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole cleaning stage. It keeps every row, and cleaning twice changes nothing."""
-    return add_clean_text(fill_ratings(fill_texts(nan_to_null(log), rules)))
+    return add_clean_text(fill_missing(log, rules))
 
 
 def identified(log: DataFrame) -> DataFrame:

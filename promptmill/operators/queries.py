@@ -109,7 +109,7 @@ def ab_verdict(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_stats(spark: SparkSession, tables: str) -> DataFrame:
     """One profile per user: prompt count, mean outcomes, first plan and user type."""
-    return users.user_profiles(features.add_engagement(read_log(spark, tables)))
+    return users.user_profiles(read_log(spark, tables))
 
 
 def prompt_user_types(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ can end inside a slot, so sessions are found by comparing slots. The busiest acc
 48 rows a day, however many prompts it sends and however long its sessions last.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,23 +171,30 @@ def _session_by_slot(log: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def attach_sessions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def attach_sessions(
+    log: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    before_join: Callable[[DataFrame], DataFrame] = lambda prompts: prompts,
+) -> DataFrame:
     """Give every prompt its session's id, size, duration, type and mean rating.
 
     Needs filled ratings. An anonymous prompt gets no id and the figures of a single query. The
     same join brings ``user_prompt_count``, so user types need no second shuffle of the log.
+
+    ``before_join`` may add per-prompt columns on the way into that shuffle. Text features belong
+    there: the text itself then isn't shuffled, and the scans that find the sessions skip the work.
     """
     keys = ["user_id", "_slot"]
     slotted = log.withColumn("_slot", _slot(rules.session_gap_minutes))
+    hot = HotGroups.of(slotted, keys)
     anonymous, untimed = F.isnull("user_id"), F.isnotnull("user_id") & F.isnull("timestamp")
+    # A user's prompts without a time share a slot, so without a hot slot they all fit a task.
+    group = OrderedGroups.of if hot.total_pieces else OrderedGroups.bounded
     order = _untimed_order(rules, *(name for name in LOG_COLUMNS if name in log.columns))
-    ranked = (
-        OrderedGroups.of(slotted.where(untimed), ["user_id"], [order])
-        .with_columns(_untimed_rank=row_position())
-        .rows()
+    ranked = group(slotted.where(untimed), ["user_id"], [order]).with_columns(_rank=row_position())
+    prompts = before_join(
+        slotted.where(~untimed).unionByName(ranked.rows(), allowMissingColumns=True)
     )
-    prompts = slotted.where(~untimed).unionByName(ranked, allowMissingColumns=True)
-    sessions = _session_by_slot(log, rules.session_gap_minutes)
 
     size = (
         F.when(anonymous, 1)
@@ -196,15 +203,15 @@ def attach_sessions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     rating = F.when(anonymous | untimed, F.col("feedback_rating")).otherwise(F.col("_rating"))
     added = {
-        "session_id": session_id(F.col("_number") + F.coalesce("_untimed_rank", F.lit(1)) - 1),
+        "session_id": session_id(F.col("_number") + F.coalesce("_rank", F.lit(1)) - 1),
         "prompts_in_session": size,
         "session_duration_minutes": F.coalesce("_duration", F.lit(0.0)),
         "session_type": session_type(size, rules),
         "avg_session_rating": rating,
         "user_prompt_count": F.col("_user_prompts"),
     }
-    kept = [name for name in log.columns if name not in added]
-    joined = HotGroups.of(slotted, keys).join(prompts, sessions)
+    kept = [name for name in prompts.columns if name not in (*added, "_slot", "_rank")]
+    joined = hot.join(prompts, _session_by_slot(log, rules.session_gap_minutes))
     return joined.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _DIMENSIONS = ("user_id", "hour", "day_name")
 
+# The same on every row. As a key it costs nothing, while a string aggregate would force a sort.
+_VERDICT = "ab_test_result"
+
 # Each mean over prompts, and the dashboard column that it averages.
 _MEANS = {
     "success_rate": "is_successful",
@@ -15,6 +18,8 @@ _MEANS = {
 }
 _SUMMED = ("is_version_v1", "is_version_v2", "is_weekend", *_MEANS.values())
 
+SUMMARY_INPUTS = (*_DIMENSIONS, *_SUMMED, "date", _VERDICT)
+
 
 def summarize(dashboard: DataFrame) -> DataFrame:
     """Size, date range, arm sizes, winner, performance, user mix and usage peaks.
@@ -25,14 +30,13 @@ def summarize(dashboard: DataFrame) -> DataFrame:
     """
     totals = (
         dashboard.withColumn("is_weekend", F.col("is_weekend").cast("int"))
-        .groupingSets([[name] for name in _DIMENSIONS], *_DIMENSIONS)
+        .groupingSets([[name, _VERDICT] for name in _DIMENSIONS], *_DIMENSIONS, _VERDICT)
         .agg(
-            *((F.grouping(name) == 0).alias(f"by_{name}") for name in _DIMENSIONS),
+            (F.grouping("hour") == 0).alias("by_hour"),
             *(F.sum(name).alias(name) for name in _SUMMED),
             F.count("*").alias("prompts"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            F.max("ab_test_result").alias("winner"),
         )
     )
     prompts = _overall("prompts")
@@ -44,7 +48,7 @@ def summarize(dashboard: DataFrame) -> DataFrame:
         F.max("last_date").alias("last_date"),
         F.zeroifnull(_overall("is_version_v1")).alias("v1_prompts"),
         F.zeroifnull(_overall("is_version_v2")).alias("v2_prompts"),
-        F.max("winner").alias("winner"),
+        F.max(_VERDICT).alias("winner"),
         *((_overall(source) / prompts).alias(name) for name, source in _MEANS.items()),
         _commonest("hour").alias("peak_hour"),
         _commonest("day_name").alias("busiest_day"),

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from promptmill.functions.numeric import present, round_scaled
 from promptmill.functions.text import tidy_label
+from promptmill.scaling.codegen import unfused
 from promptmill.scaling.ordered import OrderedGroups, Running
 from promptmill.scaling.scratch import materialize
 from promptmill.scaling.skew import salted_join
@@ -22,7 +23,9 @@ def select_available(table: DataFrame, wanted: Sequence[str] = DASHBOARD_COLUMNS
 
 def tidy_strings(table: DataFrame) -> DataFrame:
     """Strip every string column, and make missing strings empty."""
-    return table.withColumns({n: tidy_label(n) for n in columns_of_type(table, T.StringType)})
+    names = columns_of_type(table, T.StringType)
+    tidied = {name: tidy_label(name) for name in names}
+    return table.withColumns(tidied | {name: unfused(tidied[name]) for name in names[:1]})
 
 
 def round_doubles(table: DataFrame, digits: int = 3) -> DataFrame:

@@ -7,6 +7,7 @@ from promptmill.functions.labels import POWER_USER, REGULAR_USER, user_type
 from promptmill.functions.numeric import flag, hundredths, mean_of_hundredths, round_scaled
 from promptmill.functions.outcomes import success_rate
 from promptmill.operators.cleaning import identified, timed
+from promptmill.operators.features import add_engagement
 from promptmill.operators.sessions import sum_by_session
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.skew import salted_join
@@ -60,11 +61,11 @@ def user_session_totals(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def user_profiles(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per user: prompt count, mean outcomes, first segment and premium flag, and type.
 
-    Needs filled ratings and ``engagement_score``. Means have three decimals.
+    ``log`` needn't be cleaned. Means have three decimals, and missing ratings count as the median.
     """
     engagement = hundredths(F.col("engagement_score"))
     outcomes = (
-        identified(log)
+        identified(add_engagement(log, rules))
         .groupBy("user_id")
         .agg(
             F.count("prompt_id").alias("prompt_count"),

@@ -3,11 +3,20 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promptmill.operators import cleaning, features, sessions, users, versions
+from promptmill.operators.summary import SUMMARY_INPUTS, summarize
 from promptmill.operators.tidy import select_available, tidy
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.schema import LOG_COLUMNS, REQUIRED_COLUMNS, require_columns
+from promptmill.scaling.skew import HotGroups
+from promptmill.schema import (
+    DASHBOARD_COLUMNS,
+    LOG_COLUMNS,
+    OPTIONAL_COLUMNS,
+    REQUIRED_COLUMNS,
+    require_columns,
+)
 
 # Each stage, and the stage without which it is refused.
 PREREQUISITES = {
@@ -42,14 +51,19 @@ def enrich(
     """
     require_columns(log, REQUIRED_COLUMNS)
     check_stages(stages)
-    table = select_available(log, LOG_COLUMNS)
-    if "cleaning" in stages:
-        table = cleaning.clean_log(table, rules)
-    cleaned = table
-    if "text" in stages:
-        table = features.add_text_features(table, rules)
+    log = select_available(log, LOG_COLUMNS)
+    if "cleaning" not in stages:
+        return log
+
+    def read_text(prompts: DataFrame) -> DataFrame:
+        cleaned = cleaning.add_clean_text(prompts)
+        return features.add_text_features(cleaned, rules) if "text" in stages else cleaned
+
+    filled = cleaning.fill_missing(log, rules)
     if "sessions" in stages:
-        table = sessions.attach_sessions(table, rules)
+        table = sessions.attach_sessions(filled, rules, before_join=read_text)
+    else:
+        table = read_text(filled)
     if "users" in stages:
         table = users.add_user_types(table, rules)
     if "time" in stages:
@@ -57,7 +71,7 @@ def enrich(
     if "business" in stages:
         table = features.add_business_metrics(table, rules)
     if "versions" in stages:
-        table = versions.attach_verdict(table, versions.compare_versions(cleaned, rules))
+        table = versions.attach_verdict(table, versions.compare_versions(filled, rules))
     return table
 
 
@@ -69,3 +83,12 @@ def build_dashboard(
     It has 53 columns, less those of skipped stages and the optional ones that ``log`` lacks.
     """
     return tidy(select_available(enrich(log, stages, rules)))
+
+
+def dashboard_kpis(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The summary of the full dashboard table, without finding the sessions that it doesn't use."""
+    table = enrich(log, [stage for stage in ALL_STAGES if stage not in ("sessions", "users")], rules)
+    counted = HotGroups.of(log, ["user_id"]).join(table, users.prompt_counts(log))
+    absent = set(OPTIONAL_COLUMNS) - set(log.columns)
+    kpis = summarize(tidy(select_available(users.add_user_types(counted, rules), SUMMARY_INPUTS)))
+    return kpis.withColumn("column_count", F.lit(len(DASHBOARD_COLUMNS) - len(absent)))

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promptmill.operators.summary import summarize
-from promptmill.plans.dashboard import build_dashboard
+from promptmill.plans.dashboard import build_dashboard, dashboard_kpis
 from promptmill.plans.export import export_dashboard, export_tidy_log
 from promptmill.plans.user_sample import export_user_sample
 from promptmill.scaling.scratch import scratch_folder
@@ -25,7 +24,7 @@ def bi_dataset_chosen_stages(spark: SparkSession, tables: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The headline KPIs of the dashboard table, as one row."""
-    return summarize(build_dashboard(read_log(spark, tables)))
+    return dashboard_kpis(read_log(spark, tables))
 
 
 def bi_export_job(spark: SparkSession, tables: str) -> DataFrame:

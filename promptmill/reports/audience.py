@@ -11,14 +11,15 @@ from promptmill.functions.clock import month_start, week_start
 from promptmill.functions.labels import user_type
 from promptmill.functions.numeric import flag, hundredths, round_scaled
 from promptmill.functions.outcomes import succeeded
+from promptmill.functions.text import tidy_label
 from promptmill.operators.cleaning import identified, traceable
 from promptmill.operators.features import add_engagement
 from promptmill.operators.sessions import user_timelines
-from promptmill.operators.tidy import tidy_strings
 from promptmill.operators.users import earliest, user_session_totals
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.ordered import Following, Previous, Running
 
+CUBE_FILTERS = ("user_segment", "user_type", "device_type", "location")
 INACTIVE = "Inactive"
 
 # Each active-user count, and the number of days for which one day's activity counts towards it.
@@ -28,30 +29,38 @@ ACTIVITY_SPANS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 def segment_cube(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """KPIs for every combination of the dashboard's four filters, where null stands for "all".
 
-    Labels are tidied as on the dashboard. The sixteen subtotals are formed from per-user totals,
-    not from prompts.
+    Labels are tidied as on the dashboard. A ``cube`` with a distinct count would shuffle every
+    user sixteen times. Here each user's few totals are brought together once and expanded in place.
     """
-    labels = ["user_segment", "device_type", "location"]
+    totals = {
+        "prompts": F.count("*"),
+        "successes": F.count_if(succeeded(rules)),
+        "rating": F.sum(round_scaled(F.col("feedback_rating"), 3)),
+        "engagement": F.sum("engagement_score"),
+    }
     per_user = (
         add_engagement(log, rules)
-        .groupBy("user_id", *labels)
-        .agg(
-            F.count("*").alias("prompts"),
-            F.count("prompt_id").alias("with_id"),
-            F.count_if(succeeded(rules)).alias("successes"),
-            F.sum(round_scaled(F.col("feedback_rating"), 3)).alias("rating"),
-            F.sum("engagement_score").alias("engagement"),
-        )
+        .groupBy("user_id", "user_segment", "device_type", "location")
+        .agg(F.count("prompt_id").alias("with_id"), *(v.alias(name) for name, v in totals.items()))
+        .withColumn("shown_id", tidy_label("user_id"))
+        .repartition("shown_id")
     )
-    user_prompts = F.sum("with_id").over(Window.partitionBy("user_id"))
+    user_prompts = F.sum("with_id").over(Window.partitionBy("shown_id", "user_id"))
     kind = F.when(F.isnotnull("user_id"), user_type(user_prompts, rules))
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_FILTERS) - 1)))
+    chosen = {n: F.expr(f"if(getbit(subset, {i}) = 1, {n}, NULL)") for i, n in enumerate(CUBE_FILTERS)}
     prompts = F.sum("prompts")
     return (
-        tidy_strings(per_user.withColumn("user_type", kind))
-        .cube("user_segment", "user_type", "device_type", "location")
+        per_user.withColumn("user_type", kind)
+        .withColumns({name: tidy_label(name) for name in CUBE_FILTERS})
+        .withColumn("subset", subsets)
+        .withColumns(chosen)
+        .groupBy("shown_id", *CUBE_FILTERS)
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .groupBy(*CUBE_FILTERS)
         .agg(
             prompts.alias("prompts"),
-            F.count_distinct("user_id").alias("users"),
+            F.count("*").alias("users"),
             (F.sum("successes") / prompts).alias("success_rate"),
             (F.sum("rating") / prompts).alias("avg_rating"),
             (F.sum("engagement") / prompts).alias("avg_engagement"),

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from promptmill.functions.numeric import present
 from promptmill.functions.text import strip
 from promptmill.operators.cleaning import nan_to_null
+from promptmill.scaling.scratch import scratch_table
 from promptmill.scaling.skew import salted_join, use_idle_cores
 
 
@@ -28,7 +29,7 @@ def column_profile(table: DataFrame) -> DataFrame:
         .select(cells)
         .groupBy("position", "value")
         .count()
-        .withColumn("stripped", strip(value))
+        .withColumn("stripped", strip("value"))
         .groupBy("position")
         .agg(
             *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in kinds.items()),
@@ -52,7 +53,8 @@ def repeated_ids(log: DataFrame) -> DataFrame:
     The ids are found from that one column, so whole rows are compared only where they repeat.
     """
     with_id = log.where(F.isnotnull("prompt_id"))
-    repeated = with_id.groupBy("prompt_id").count().where("count > 1").drop("count")
+    counts = with_id.groupBy("prompt_id").count()
+    repeated = scratch_table(counts.where("count > 1").drop("count"), "repeated-ids")
     variants = (
         salted_join(nan_to_null(with_id), repeated, ["prompt_id"], "left_semi")
         .groupBy(*log.columns)

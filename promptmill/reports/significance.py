@@ -5,9 +5,12 @@ anonymous prompts are left out.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,6 @@ from promptmill.operators.features import add_engagement
 from promptmill.operators.versions import ARMS
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import materialize
-from promptmill.scaling.skew import task_count
 
 TESTED_METRICS = ("feedback_rating", "response_time", "is_successful", "engagement_score")
 RESAMPLED_METRICS = ("feedback_rating", "is_successful")
@@ -27,6 +29,7 @@ RESAMPLED_METRICS = ("feedback_rating", "is_successful")
 Z_95 = 1.96
 
 _TOTALS = tuple(f"{arm}_{part}" for arm in ARMS for part in ("prompts", "total"))
+_USERS_PER_BLOCK = 64
 
 
 def user_metric_totals(log: DataFrame, metrics: Sequence[str], rules: Rules) -> DataFrame:
@@ -90,26 +93,52 @@ def bootstrap_lifts(
     This is the Poisson bootstrap: how often a resample holds a user is a hash of the two, so
     tasks need not coordinate, a retried task draws the same, and only sums are shuffled.
     """
-    totals = user_metric_totals(fill_ratings(log), RESAMPLED_METRICS, rules)
-    users = materialize(totals.repartition(task_count(log.sparkSession), "user_id"))
+    users = materialize(user_metric_totals(fill_ratings(log), RESAMPLED_METRICS, rules))
     observed = users.groupBy("metric").agg(F.count("*").alias("users"), _lift().alias("lift_pct"))
-    draws = (
-        users.withColumn("lot", F.xxhash64("user_id", F.lit(seed)))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("lot", F.xxhash64("lot", "resample"))
-        .withColumn("times", _poisson_draw(F.col("lot")))
-        .withColumns({name: F.col(name) * F.col("times") for name in _TOTALS})
-    )
     # Each percentile is taken over one lift per resample.
+    low, high = F.percentile("lift", 0.025), F.percentile("lift", 0.975)
     intervals = (
-        draws.groupBy("metric", "resample")
+        _resampled_totals(users, resamples, seed)
+        .groupBy("metric", "resample")
         .agg(_lift().alias("lift"))
         .groupBy("metric")
-        .agg(F.percentile("lift", 0.025).alias("ci_low"), F.percentile("lift", 0.975).alias("ci_high"))
+        .agg(low.alias("ci_low"), high.alias("ci_high"))
     )
     return _for_each_metric(observed.join(intervals, "metric"), RESAMPLED_METRICS).fillna(0, "users")
 
 
+def _resampled_totals(users: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """What each task's users add to the totals of each ``metric`` and ``resample``."""
+    # The Poisson(1) distribution function, scaled to the range of a 32-bit hash.
+    chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(11))
+    thresholds = [np.uint32(chance * 2**32) for chance in chances]
+    offsets = np.random.default_rng(seed).integers(2**64, size=resamples, dtype=np.uint64)
+    names, block = _TOTALS, _USERS_PER_BLOCK
+
+    def times_drawn(lots: np.ndarray) -> np.ndarray:
+        # The SplitMix64 mixing function, applied to each pair of a user and a resample.
+        mixed = lots.view(np.uint64)[:, None] + offsets
+        mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+        uniform = (mixed >> 32).astype(np.uint32)
+        return sum((uniform >= threshold).view(np.uint8) for threshold in thresholds)
+
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for metric, rows in batch.groupby("metric"):
+                lots, totals = rows["lot"].to_numpy(), rows[[*names]].to_numpy(float)
+                for start in range(0, len(rows), block):
+                    part = slice(start, start + block)
+                    sums[metric] += times_drawn(lots[part]).T.astype(float) @ totals[part]
+        for metric, totals in sums.items():
+            yield pd.DataFrame(totals, columns=names).assign(metric=metric, resample=range(resamples))
+
+    schema = ", ".join([*(f"{name} double" for name in names), "metric string", "resample int"])
+    lots = users.select(F.xxhash64("user_id").alias("lot"), "metric", *names)
+    return lots.mapInPandas(resample, schema)
+
+
 def _arm_mean(arm: str) -> Column:
     return F.try_divide(F.sum(f"{arm}_total"), F.sum(f"{arm}_prompts"))
 
@@ -117,11 +146,3 @@ def _arm_mean(arm: str) -> Column:
 def _lift() -> Column:
     control, treatment = map(_arm_mean, ARMS)
     return F.try_divide(treatment - control, control) * 100
-
-
-def _poisson_draw(lot: Column) -> Column:
-    """A Poisson(1) number from an evenly distributed 64-bit one, by inverting the distribution."""
-    largest = 12
-    at_most = accumulate(math.exp(-1) / math.factorial(k) for k in range(largest))
-    steps = [F.when(lot < int((chance - 0.5) * 2**64), k) for k, chance in enumerate(at_most)]
-    return F.coalesce(*steps, F.lit(largest))

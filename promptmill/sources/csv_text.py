@@ -10,6 +10,7 @@ regrouped into many.
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from promptmill.sources.folder import DataFile, Folder
 WHOLE_FILE_SETTING = "spark.promptmill.maxWholeCsvBytes"
 DEFAULT_MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _DOCUMENTS_PER_WHOLE_FILE = 16
+_BYTES_PER_TASK = 64 * 1024 * 1024
 
 # A quote opens a quoted section only at the start of a field; elsewhere it is an ordinary
 # character. The quantifiers are possessive, so long fields need neither stack nor backtracking.
@@ -41,7 +43,8 @@ def split_records(document: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted as they were written."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -61,21 +64,23 @@ def read_documents(
     if not folder.exists():
         raise FileNotFoundError(f"No CSV file or folder at {path}")
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
-    if only is None:
-        paths, files = [_literal_path(folder.path)], folder.files_outside(1, limit)
-    else:
-        paths, files = [_literal_path(f"{folder.path}/{file.name}") for file in only], only
+    files = folder.data_files() if only is None else only
+    names = [""] if only is None else [f"/{file.name}" for file in only]
+    paths = [_literal_path(folder.path + name) for name in names]
 
     is_large = F.col("_metadata.file_size") > limit
+    # Left alone, Spark gives a task only a few dozen files, and the typed log ends up in crumbs.
+    small_bytes = sum(file.size for file in files if file.size <= limit)
+    tasks = max(spark.sparkContext.defaultParallelism, small_bytes // _BYTES_PER_TASK)
     whole_files = spark.read.text(paths, wholetext=True).where(~is_large)
-    documents = whole_files.select(file_name(), F.col("value").alias("csv_text"))
+    documents = whole_files.select(file_name(), F.col("value").alias("csv_text")).coalesce(tasks)
     if any(file.size > limit for file in files):
         lines = spark.read.text(paths, lineSep="\n").where(is_large)
         documents = documents.union(_regroup_lines(lines, limit / _DOCUMENTS_PER_WHOLE_FILE))
     # Spark's scans skip files of zero bytes, but those must be accounted for too.
-    empty_files = [(file.name, "") for file in files if file.size == 0]
-    if empty_files:
-        documents = documents.union(spark.createDataFrame(empty_files, documents.schema).coalesce(1))
+    empty = [{"source_file": file.name, "csv_text": ""} for file in files if file.size == 0]
+    if empty:
+        documents = documents.union(spark.createDataFrame(pa.Table.from_pylist(empty)).coalesce(1))
     return documents
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptmill.scaling.codegen import unfused
 from promptmill.schema import LOG_COLUMNS, LOG_SCHEMA, require_columns
 
 # The spellings of a missing value that spreadsheets and data tools write.
@@ -62,8 +63,8 @@ def type_fields(records: DataFrame, timestamp_format: str | None = None) -> Data
     '' for a good record. Times are ISO 8601 unless ``timestamp_format`` gives a Spark pattern.
     """
     require_columns(records, LOG_COLUMNS)
-    spellings = F.lit(list(MISSING_VALUE_SPELLINGS))
-    given = {n: F.when(~F.array_contains(spellings, records[n]), records[n]) for n in LOG_COLUMNS}
+    spellings = ", ".join(f"'{spelling}'" for spelling in MISSING_VALUE_SPELLINGS)
+    given = {name: F.expr(f"if({name} IN ({spellings}), NULL, {name})") for name in LOG_COLUMNS}
     parsed = {f.name: parse_field(f.name, f.dataType) for f in LOG_SCHEMA if f.dataType in _SYNTAX}
     if timestamp_format is not None:
         parsed["timestamp"] = _parse_time(F.trim("timestamp"), timestamp_format)
@@ -75,7 +76,7 @@ def type_fields(records: DataFrame, timestamp_format: str | None = None) -> Data
         faults.append(F.when(is_bad, name))
     typed = {name: F.col(f"_typed_{name}") for name in parsed}
     return (
-        records.withColumns(given)
+        records.withColumns(given | {"prompt_id": unfused(given["prompt_id"])})
         .withColumns({f"_typed_{name}": value for name, value in parsed.items()})
         .withColumns({**typed, "bad_columns": F.concat_ws(",", *faults)})
         .select(*records.columns, "bad_columns")

@@ -39,12 +39,12 @@ class Folder:
         entries = self._file_system.listStatus(self._root) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def files_outside(self, smallest: int, largest: int) -> list[DataFile]:
-        """The files, other than hidden ones, whose size in bytes lies outside a range."""
+    def data_files(self) -> list[DataFile]:
+        """The files that Spark would read here: all but those whose names start with _ or a dot."""
         found = [
             DataFile(entry.getPath().getName(), entry.getLen())
             for entry in self._file_system.listStatus(self._root)
-            if not smallest <= entry.getLen() <= largest and entry.isFile()
+            if entry.isFile()
         ]
         return [file for file in found if not file.name.startswith(("_", "."))]
 

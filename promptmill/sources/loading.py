@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmill.scaling.skew import use_idle_cores
 from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.csv_logs import loadable_records
 from promptmill.sources.csv_text import read_documents
@@ -72,7 +73,7 @@ def load_csv_logs(
 
 def load_text_records(records: DataFrame, destination: str, strict: bool = False) -> LoadedLog:
     """Load records that are already split into the fifteen log columns, but are all text."""
-    typed = type_fields(records.withColumn("original", F.struct(*LOG_COLUMNS)))
+    typed = type_fields(use_idle_cores(records).withColumn("original", F.struct(*LOG_COLUMNS)))
     reason = bad_values_reason()
     original = F.when(reason.isNotNull(), F.col("original"))
     loaded = LoadedLog(records.sparkSession, destination)

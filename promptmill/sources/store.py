@@ -163,13 +163,13 @@ class KeyedTable(VersionedTable):
     def read(self, as_of: int | None = None) -> DataFrame:
         first, *later = self._live_versions(as_of)
         if not first.is_snapshot:
-            return self._newest(self._scan([first, *later]))
+            return self._newest([first, *later])
         snapshot = self._scan([first]).drop("version")
         if not later:
             return snapshot
-        changes = self._scan(later)
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
-        return snapshot.join(changes, same_key, "left_anti").unionByName(self._newest(changes))
+        changed = self._scan(later)
+        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
+        return snapshot.join(changed, same_key, "left_anti").unionByName(self._newest(later))
 
     def changes(self, after: int, as_of: int) -> DataFrame | None:
         """All rows upserted after one version and up to another; None if there was no upsert."""
@@ -177,10 +177,10 @@ class KeyedTable(VersionedTable):
         upserts = [version for version in since if not version.is_snapshot]
         return self._scan(upserts).drop("version") if upserts else None
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        return (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where(f"_age = 1 AND NOT {REMOVED}")
-            .drop("_age", REMOVED, "version")
-        )
+    def _newest(self, upserts: Sequence[Version]) -> DataFrame:
+        """Each key's row in the last upsert that has it. A key has at most one row per upsert."""
+        changes = self._scan(upserts)
+        if len(upserts) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return changes.where(~F.col(REMOVED)).drop("_age", REMOVED, "version")
