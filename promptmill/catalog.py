@@ -35,7 +35,7 @@ def plain_sql(query: Query) -> str | None:
         return None
     statement = file.read_text(encoding="utf-8")
     first_line = statement.partition("\n")[0]
-    log = first_line.removeprefix("-- log: ") if first_line.startswith("-- log: ") else "prompt_logs"
+    log = first_line.partition("-- log: ")[2] or "prompt_logs"
     inputs, stages = (
         (resources.files("promptmill") / "sql" / name).read_text(encoding="utf-8")
         for name in ("inputs.sql", "stages.sql")

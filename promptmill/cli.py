@@ -64,7 +64,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV logs into a typed log with a quarantine."""
     log = load_csv_logs(spark, args.source, args.destination, args.strict, args.time_format)
-    print(json.dumps({"accepted": log.accepted().count(), "quarantined": log.quarantined().count()}))
+    counts = {"accepted": log.accepted().count(), "quarantined": log.quarantined().count()}
+    print(json.dumps(counts))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +156,7 @@ _COMMANDS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="promptmill", description="Prompt-log analytics on Spark.")
+    parser = argparse.ArgumentParser("promptmill", description="Prompt-log analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
     for name, (run, arguments) in _COMMANDS.items():

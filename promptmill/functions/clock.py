@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
-MONTH_NAMES = "January February March April May June July August September October November December"
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
 
 # Each part of the day and the hour before which it ends; what remains is late night.
 DAY_PARTS = {"Night": 6, "Morning": 12, "Afternoon": 18, "Evening": 22}

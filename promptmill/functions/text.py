@@ -1,5 +1,6 @@
 """Normalising, measuring and searching prompt text."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -13,7 +14,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # Ruling out visible ASCII first spares most characters the long list of alternatives, and the
 # look-ahead skips the ordinary single space between two words, which needs no replacing.
 _WHITE_SPACE_RUN = f"(?=[^!-~])(?! [!-~])[{WHITE_SPACE}]+"
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 # Lower-case letters that match an ASCII letter when case is ignored: long s and dotless i.
 _CASE_VARIANTS = {"ſ": "s", "ı": "i"}
@@ -61,7 +62,7 @@ def question_count(text: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """The longest runs of letters, marks and numbers, in order."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
 
 
 def fold_case_variants(cleaned: Column) -> Column:
@@ -80,3 +81,8 @@ def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether any keyword is a substring of ``text``. No character is special."""
     tests = [text.contains(keyword) for keyword in keywords]
     return reduce(or_, tests) if tests else F.lit(False)
+
+
+def contains_word(text: Column, phrase: str) -> Column:
+    """Whether ``phrase`` occurs in ``text`` without being part of a longer word."""
+    return text.rlike(f"(?<!{_WORD_CHARACTER}){re.escape(phrase)}(?!{_WORD_CHARACTER})")

@@ -33,7 +33,7 @@ def bi_dataset_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def incremental_session_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """The sessions that the feed inserts into, updates in or deletes from a stored session table."""
+    """The sessions that the feed inserts, updates or deletes in a stored session table."""
     view = SessionView(_store_log(spark, tables), scratch_folder(spark, "sessions"))
     first, final = _follow(view, _feed_batches(spark, tables))
     return table_changes(first, final, ["session_id"])

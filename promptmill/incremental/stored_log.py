@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.clock import month_start
 from promptmill.operators.cleaning import nan_to_null
+from promptmill.scaling.skew import salted_join
 from promptmill.schema import FEED_SCHEMA, LOG_COLUMNS, require_columns
 from promptmill.sources.store import REMOVED, KeyedTable
 
@@ -32,7 +33,7 @@ class StoredLog:
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", ["delivery_id"])
 
     def store(self, log: DataFrame) -> None:
-        """Start the table with ``log``. Its rows, repeats included, stay until they are replaced."""
+        """Start the table with ``log``. Its rows, repeats included, stay until replaced."""
         require_columns(log, LOG_COLUMNS)
         if self.table.latest() is not None:
             raise FileExistsError(f"A log is already stored at {self.table.path}")
@@ -43,7 +44,8 @@ class StoredLog:
         """Apply one batch. It writes as many rows as the batch changes, whatever the log's size."""
         require_columns(deliveries, FEED_SCHEMA.names)
         has_id = F.isnotnull("prompt_id")
-        self.quarantine.upsert(deliveries.where(~has_id).withColumn("reason", F.lit("no_prompt_id")))
+        unusable = deliveries.where(~has_id).withColumn("reason", F.lit("no_prompt_id"))
+        self.quarantine.upsert(unusable)
 
         incoming = deliveries.where(has_id)
         rivals = (
@@ -72,7 +74,8 @@ class StoredLog:
         merged = self.table.changes(after, as_of)
         if merged is None:
             return None
-        replaced = self.read(after).join(merged, "prompt_id", "left_semi")
+        ids = merged.select("prompt_id")
+        replaced = salted_join(self.read(after), ids, ["prompt_id"], "left_semi")
         return replaced.unionByName(merged.drop(REMOVED))
 
 

@@ -18,6 +18,7 @@ from promptmill.operators.sessions import session_table
 from promptmill.plans.dashboard import build_dashboard
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import materialize, scratch_table
+from promptmill.scaling.skew import salted_join
 from promptmill.sources.store import REMOVED, KeyedTable, VersionedTable
 
 
@@ -66,7 +67,7 @@ class LogView(ABC):
 
 
 class DailyKpiView(LogView):
-    """Volume, users, successes and given ratings per date. A refresh replaces only affected dates."""
+    """Volume, users, successes and given ratings per date. Only affected dates are replaced."""
 
     def __init__(self, log: StoredLog, path: str, rules: Rules = DEFAULT_RULES):
         super().__init__(log, KeyedTable(log.spark, path, ["date"]), rules)
@@ -114,11 +115,11 @@ class SessionView(LogView):
         return sessions.drop("session_duration_minutes", "avg_session_rating")
 
     def _restate(self, prompts: DataFrame, touched: DataFrame, version: int) -> None:
-        # Stored, so that Spark knows the list's size and broadcasts it if it can. If it can't, both
-        # sides of each join are plain shuffles, whose hot partitions adaptive execution splits.
         users = scratch_table(identified(touched).select("user_id").distinct(), "touched-users")
-        history = prompts.select(*self._SOURCE_COLUMNS).join(users, "user_id", "left_semi")
-        stored = self.table.read().join(users, "user_id", "left_semi")
+        history, stored = (
+            salted_join(rows, users, ["user_id"], "left_semi")
+            for rows in (prompts.select(*self._SOURCE_COLUMNS), self.table.read())
+        )
         changes = table_changes(stored, self._compute(materialize(history)), ["session_id"])
         marked = changes.withColumn(REMOVED, F.col("change_type") == "delete")
         self.table.upsert(marked.drop("change_type"), version)

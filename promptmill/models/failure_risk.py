@@ -1,4 +1,4 @@
-"""The risk that a prompt fails, judged only by what is known when it is sent."""
+"""The risk that a prompt fails, going only by what is known when it is sent."""
 
 from dataclasses import dataclass
 

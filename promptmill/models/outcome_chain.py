@@ -64,9 +64,13 @@ def _sum_over_paths(states: DataFrame, onward: DataFrame) -> DataFrame:
         longer = (
             onward.join(paths.withColumnRenamed("state", "next_state"), "next_state")
             .groupBy("state")
-            .agg(F.expr("sum(count * fails_now) AS failing"), F.expr("sum(count * goes_on) AS going"))
+            .agg(
+                F.expr("sum(count * fails_now) AS failing"),
+                F.expr("sum(count * goes_on) AS going"),
+            )
         )
-        fails_now, goes_on = (F.zeroifnull(F.try_divide(n, "prompts")) for n in ("failing", "going"))
+        fails_now = F.zeroifnull(F.try_divide("failing", "prompts"))
+        goes_on = F.zeroifnull(F.try_divide("going", "prompts"))
         paths = materialize(
             paths.join(longer, "state", "left").select(
                 "state",

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from promptmill.functions.text import words
 from promptmill.operators.cleaning import add_clean_text
 
-# The model holds one number per type and hashed term, and every task gets a copy.
-MAX_TYPES = 256
-_HASHED_TERMS = 2**16
+# The model holds one weight per type and hashed term, and every task gets a copy. So the more
+# types there are, the fewer slots the terms are hashed to.
+MAX_TYPES = 2**14
+_MAX_TERM_SLOTS = 2**16
+_MAX_WEIGHTS = 2**22
 _OPENING_WORDS = 4
 
 
@@ -22,13 +24,15 @@ def predict_types(labelled: DataFrame, prompts: DataFrame) -> DataFrame:
     the phrases with which it opens, since that is where a prompt says what it wants. The
     prediction is null only if there is nothing to learn from.
     """
-    types = sorted(kind for (kind,) in labelled.select("prompt_type").distinct().take(MAX_TYPES + 1))
+    labels = labelled.select("prompt_type").distinct()
+    types = sorted(kind for (kind,) in labels.take(MAX_TYPES + 1))
     if not types:
         return prompts.withColumn("predicted_type", F.lit(None).cast("string"))
     if len(types) > MAX_TYPES:
         raise ValueError(f"prompt_type has more than {MAX_TYPES} values; it should be a category")
+    slots = min(_MAX_TERM_SLOTS, _MAX_WEIGHTS // len(types))
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]

@@ -20,7 +20,7 @@ from promptmill.operators.cleaning import timed
 from promptmill.scaling.scratch import scratch_folder
 from promptmill.sources.tables import read_log
 
-# The predictive models learn from the prompts before this moment, and can be judged on the rest.
+# The predictive models learn from the prompts before this moment, and can be tested on the rest.
 CUT_OFF = datetime(2024, 4, 1)
 
 

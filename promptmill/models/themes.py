@@ -57,7 +57,8 @@ def discover_themes(
         "completion_status",
         "feedback_rating",
     )
-    assigned = materialize(_assign_clusters(scratch_table(prompts, "words"), vocabulary, themes, seed))
+    stored = scratch_table(prompts, "words")
+    assigned = materialize(_assign_clusters(stored, vocabulary, themes, seed))
     outcomes = assigned.groupBy("cluster").agg(
         F.count("*").alias("prompts"),
         (F.count("*") / total).alias("prompt_share"),
@@ -107,7 +108,8 @@ def _assign_clusters(
     is_telling = F.size("words") > 0
     points = embedding.fit(prompts.where(is_telling)).transform(prompts)
     points = materialize(points.select(*prompts.columns, "features"))
-    clustered = add_cluster(points, fit_k_means(points.where(is_telling), clusters, seed), "cluster")
+    model = fit_k_means(points.where(is_telling), clusters, seed)
+    clustered = add_cluster(points, model, "cluster")
     return clustered.select(*prompts.columns, F.when(is_telling, F.col("cluster")).alias("cluster"))
 
 

@@ -15,7 +15,7 @@ BEHAVIOUR_COLUMNS = ("log_prompts", "success_rate", "avg_rating", "avg_capped_wo
 
 
 def user_behaviour(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each user's activity, success, rating and prompt length, capped as in the engagement score."""
+    """Each user's activity, success, rating and prompt length, capped as for engagement."""
     word_cap = rules.words_per_length_point * rules.max_length_points
     return (
         identified(add_word_count(fill_ratings(log)))

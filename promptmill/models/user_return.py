@@ -25,7 +25,7 @@ def predict_returns(
     """For each user seen before ``cut_off``, the chance of a prompt within the days that follow.
 
     The model learns from the same question asked one horizon earlier, whose answer is known by
-    the cut-off. Nothing later enters a probability; ``returned`` is there to judge them by.
+    the cut-off. Nothing later enters a probability; ``returned`` is there to evaluate them.
     """
     prompts, horizon = traceable(log), timedelta(days=horizon_days)
     earlier = _users_as_of(prompts, cut_off - horizon, horizon, rules)

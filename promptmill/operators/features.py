@@ -45,18 +45,13 @@ def add_text_features(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     both code and creative work.
     """
     cleaned, searchable = F.col("prompt_text_clean"), F.col("_searchable")
-    intents = {
-        "has_code_keywords": rules.code_keywords,
-        "is_help_request": rules.help_keywords,
-        "is_creative_request": rules.creative_keywords,
-    }
     features = {
         "word_count": text.word_count(cleaned),
         "char_count": F.length(cleaned),
         "has_question": cleaned.contains("?"),
         "question_count": text.question_count(cleaned),
     }
-    for name, keywords in intents.items():
+    for name, keywords in rules.intents.items():
         features[name] = text.contains_any(searchable, map(text.fold_keyword, keywords))
     return (
         log.withColumn("_searchable", text.fold_case_variants(cleaned))

@@ -21,7 +21,8 @@ SELECT
         WHEN event_count <= 6 THEN 'Medium Session' ELSE 'Long Session'
     END AS session_type
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY position) AS session_number
+    SELECT
+        *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY position) AS session_number
     FROM spaced_events
 )
 GROUP BY user_id, session_number

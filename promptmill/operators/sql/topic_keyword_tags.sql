@@ -1,7 +1,8 @@
 WITH keywords AS (
     SELECT
         topic,
-        trim(regexp_replace(lower(keyword), '[\x09-\x0D\x1C-\x1F\x85\p{Z}]+', ' ', 'g'), ' ') AS phrase
+        trim(regexp_replace(lower(keyword), '[\x09-\x0D\x1C-\x1F\x85\p{Z}]+', ' ', 'g'), ' ')
+            AS phrase
     FROM topic_keywords
     WHERE topic IS NOT NULL AND phrase <> ''
 )

@@ -1,6 +1,6 @@
 """Shaping a table for a BI tool. This comes last: flags and groups see the values as logged."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +28,15 @@ def tidy_strings(table: DataFrame) -> DataFrame:
     return table.withColumns(tidied | {name: unfused(tidied[name]) for name in names[:1]})
 
 
-def round_doubles(table: DataFrame, digits: int = 3) -> DataFrame:
-    """Round every double column; NaN becomes null."""
-    doubles = columns_of_type(table, T.DoubleType)
-    return table.withColumns({name: round_scaled(present(name), digits) for name in doubles})
+def round_doubles(table: DataFrame, unrounded: Collection[str] = ()) -> DataFrame:
+    """Give every double column but the ``unrounded`` ones three decimals; NaN becomes null."""
+    doubles = [name for name in columns_of_type(table, T.DoubleType) if name not in unrounded]
+    return table.withColumns({name: round_scaled(present(name), 3) for name in doubles})
 
 
-def tidy(table: DataFrame) -> DataFrame:
+def tidy(table: DataFrame, unrounded: Collection[str] = ()) -> DataFrame:
     """Tidy the strings and round the doubles."""
-    return round_doubles(tidy_strings(table))
+    return round_doubles(tidy_strings(table), unrounded)
 
 
 def add_time_rank(table: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def _match_inline(cleaned: DataFrame, keywords: list[Row]) -> DataFrame:
 
 
 def _match_by_join(cleaned: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Test each distinct text against the keywords whose opening characters occur anywhere in it."""
+    """Test each distinct text against the keywords whose opening characters occur in it."""
     by_anchor = keywords.groupBy(F.left("keyword", F.lit(_ANCHOR_LENGTH)).alias("anchor")).agg(
         F.collect_list(F.struct("topic", "keyword")).alias("candidates")
     )

@@ -9,7 +9,7 @@ from promptmill.operators import cleaning, features, sessions, users, versions
 from promptmill.operators.summary import SUMMARY_INPUTS, summarize
 from promptmill.operators.tidy import select_available, tidy
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.scaling.skew import HotGroups
+from promptmill.scaling.skew import salted_join
 from promptmill.schema import (
     DASHBOARD_COLUMNS,
     LOG_COLUMNS,
@@ -87,8 +87,8 @@ def build_dashboard(
 
 def dashboard_kpis(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The summary of the full dashboard table, without finding the sessions that it doesn't use."""
-    table = enrich(log, [stage for stage in ALL_STAGES if stage not in ("sessions", "users")], rules)
-    counted = HotGroups.of(log, ["user_id"]).join(table, users.prompt_counts(log))
+    table = enrich(log, set(ALL_STAGES) - {"sessions", "users"}, rules)
+    counted = salted_join(table, users.prompt_counts(log), ["user_id"], sized_by=log)
     absent = set(OPTIONAL_COLUMNS) - set(log.columns)
     kpis = summarize(tidy(select_available(users.add_user_types(counted, rules), SUMMARY_INPUTS)))
     return kpis.withColumn("column_count", F.lit(len(DASHBOARD_COLUMNS) - len(absent)))

@@ -8,7 +8,8 @@ FROM (
         prompt_id,
         timestamp,
         is_premium_user,
-        round_even(COLUMNS(['feedback_rating', 'response_time', 'sentiment_score']) * 1000, 0) / 1000,
+        round_even(COLUMNS(['feedback_rating', 'response_time', 'sentiment_score']) * 1000, 0)
+            / 1000,
         coalesce(nullif(trim(COLUMNS([
             'user_id', 'prompt_text', 'error_description', 'completion_status', 'prompt_version',
             'user_segment', 'prompt_type', 'device_type', 'location'

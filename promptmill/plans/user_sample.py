@@ -9,8 +9,8 @@ from promptmill.operators.users import prompt_counts
 from promptmill.plans.dashboard import enrich
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.ordered import OrderedGroups, row_position
-from promptmill.scaling.scratch import materialize
-from promptmill.scaling.skew import HotGroups
+from promptmill.scaling.scratch import materialize, scratch_table
+from promptmill.scaling.skew import salted_join
 from promptmill.schema import DASHBOARD_COLUMNS
 from promptmill.sources.csv_export import CsvExport
 
@@ -59,9 +59,9 @@ def export_user_sample(
     The rows are enriched over the whole log, so they show the same median and verdict as the
     full table.
     """
-    draw = materialize(draw_users(log, one_in, rules=rules))
+    draw = scratch_table(draw_users(log, one_in, rules=rules), "draw")
     weights = draw.where("in_sample").select("user_id", "sample_weight")
-    rows = HotGroups.of(log, ["user_id"]).join(enrich(log, rules=rules), weights, "inner")
-    extract = tidy(select_available(rows, (*DASHBOARD_COLUMNS, "sample_weight")))
-    CsvExport(log.sparkSession, destination).publish(extract)
+    rows = salted_join(enrich(log, rules=rules), weights, ["user_id"], "inner", sized_by=log)
+    extract = select_available(rows, (*DASHBOARD_COLUMNS, "sample_weight"))
+    CsvExport(log.sparkSession, destination).publish(tidy(extract, unrounded=["sample_weight"]))
     return draw

@@ -48,7 +48,10 @@ def segment_cube(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     user_prompts = F.sum("with_id").over(Window.partitionBy("shown_id", "user_id"))
     kind = F.when(F.isnotnull("user_id"), user_type(user_prompts, rules))
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_FILTERS) - 1)))
-    chosen = {n: F.expr(f"if(getbit(subset, {i}) = 1, {n}, NULL)") for i, n in enumerate(CUBE_FILTERS)}
+    chosen = {
+        name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL)")
+        for bit, name in enumerate(CUBE_FILTERS)
+    }
     prompts = F.sum("prompts")
     return (
         per_user.withColumn("user_type", kind)

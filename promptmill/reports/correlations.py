@@ -11,6 +11,7 @@ from promptmill.operators.features import add_word_count
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.ordered import OrderedGroups, Running
 from promptmill.scaling.scratch import materialize, scratch_table
+from promptmill.scaling.skew import salted_join
 
 METRICS = ("feedback_rating", "is_successful", "response_time", "sentiment_score", "word_count")
 
@@ -25,18 +26,20 @@ def pairwise_correlations(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     values = materialize(
         measured.select(*(present(F.col(name).cast("double")).alias(name) for name in METRICS))
     )
-    # Stored by metric, so that Spark knows each lookup's size. It broadcasts the small ones, which
-    # are those with few, much repeated values, and shuffles only for the finely graded metrics.
+    # Stored by metric, so that each lookup's size is known and only a finely graded metric costs
+    # a shuffle.
     ranks = scratch_table(_mean_ranks(values), "ranks", partition_by=["metric"])
     ranked = values
     for name in METRICS:
         lookup = ranks.where(F.col("metric") == name).select(
             F.col("value").alias(name), F.struct(*METRICS).alias(f"{name}_rank")
         )
-        ranked = ranked.join(lookup, name, "left")
+        ranked = salted_join(ranked, lookup, [name], sized_by=values)
 
     pairs = list(combinations(METRICS, 2))
-    points = ", ".join(f"{i}, {a}, {b}, {a}_rank.{b}, {b}_rank.{a}" for i, (a, b) in enumerate(pairs))
+    points = ", ".join(
+        f"{i}, {a}, {b}, {a}_rank.{b}, {b}_rank.{a}" for i, (a, b) in enumerate(pairs)
+    )
     found = (
         ranked.selectExpr(f"stack({len(pairs)}, {points}) AS (pair, a, b, rank_a, rank_b)")
         .dropna(subset=["a", "b"])

@@ -48,7 +48,7 @@ def users_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def weekly_response_estimates(log: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Median and tail response times per week and version, off by at most ``rank_error`` in rank."""
+    """Median and tail response times per week and version, within ``rank_error`` in rank."""
     seconds = present("response_time")
     accuracy = math.ceil(1 / rank_error)
     estimates = F.percentile_approx(seconds, list(ESTIMATED_PERCENTILES.values()), accuracy)

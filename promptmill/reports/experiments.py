@@ -34,7 +34,7 @@ UNEVEN_SPLIT_LIMIT = 10.828
 def verdict_by_slice(
     log: DataFrame, dimensions: Sequence[str] = SLICE_DIMENSIONS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The comparison within each value of each dimension, to find where the overall winner loses."""
+    """The comparison within each value of each dimension, to find where the winner loses."""
     outcome = ["prompt_version", "feedback_rating", "completion_status"]
     keys = ["dimension", "slice_value"]
     sliced = fill_ratings(log).where(in_experiment(rules)).unpivot(outcome, list(dimensions), *keys)
@@ -102,14 +102,16 @@ def verdict_by_fill_policy(log: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         for name, fills in policies.items()
     ]
     per_user = arm_totals(log.where(in_experiment(rules)), ["user_id"], rules)
-    per_policy = per_user.join(user_medians, "user_id", "left").select("*", F.inline(F.array(*choices)))
+    with_medians = per_user.join(user_medians, "user_id", "left")
+    per_policy = with_medians.select("*", F.inline(F.array(*choices)))
     totals = (
         fill_unrated(per_policy, {arm: F.col(f"{arm}_fill") for arm in ARMS})
         .groupBy("policy")
         .agg(*(F.sum(name).alias(name) for name in per_user.columns if name != "user_id"))
     )
     all_policies = log.sparkSession.tvf.explode(F.lit(list(policies))).toDF("policy")
-    return add_verdict(all_policies.join(totals, "policy", "left")).select("policy", *VERDICT_COLUMNS)
+    compared = add_verdict(all_policies.join(totals, "policy", "left"))
+    return compared.select("policy", *VERDICT_COLUMNS)
 
 
 def assignment_health(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptmill.functions.clock import seconds_between
-from promptmill.functions.numeric import holds, share
+from promptmill.functions.numeric import flag, holds, share
 from promptmill.functions.outcomes import succeeded
 from promptmill.operators.cleaning import add_clean_text, traceable
-from promptmill.operators.sessions import is_break, session_steps
+from promptmill.operators.sessions import is_break, session_steps, user_timelines
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.scaling.ordered import OrderedGroups, Previous, Running
+from promptmill.scaling.ordered import Following, OrderedGroups, Previous, Running, row_position
 
 START, END, UNKNOWN_TYPE = "(start)", "(end)", "(unknown)"
 
@@ -54,6 +54,40 @@ def type_transitions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def patience_with_failures(
+    log: DataFrame, longest: int = 5, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How often users give up after no, one or several failures in a row within a session.
+
+    ``failures_in_a_row`` is 0 for a success, and ``longest`` includes all longer streaks.
+    ``next_success_rate`` tells how the following prompt went for those who stayed.
+    """
+    time, success, gap = F.col("timestamp"), F.col("success"), rules.session_gap_minutes
+    prompts = traceable(log).select("user_id", time, "prompt_id", succeeded(rules).alias("success"))
+    position, opens = F.col("position"), is_break(F.col("previous_time"), time, gap)
+    before_streak = F.when(success, position).when(opens, position - 1)
+    streak = F.least(position - F.col("before_streak"), F.lit(longest)).cast("int")
+    leaves = is_break(time, F.col("next_time"), gap)
+    return (
+        user_timelines(prompts, [success])
+        .with_columns(
+            position=row_position(),
+            previous_time=Previous(time),
+            next_time=Following(time),
+            next_success=Following(flag(success)),
+        )
+        .with_columns(before_streak=Running(F.max, before_streak))
+        .rows()
+        .groupBy(streak.alias("failures_in_a_row"))
+        .agg(
+            F.count("*").alias("prompts"),
+            F.count_if(leaves).alias("exits"),
+            share(leaves).alias("exit_rate"),
+            F.avg(F.when(~leaves, F.col("next_success"))).alias("next_success_rate"),
+        )
+    )
+
+
 def reactions_to_failure(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """After each kind of failure, how often users send the same prompt again, move on or leave.
 

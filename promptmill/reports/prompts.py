@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.numeric import flag, present, share
 from promptmill.functions.outcomes import has_version, succeeded, success_rate
-from promptmill.functions.text import words
+from promptmill.functions.text import contains_word, fold_case_variants, fold_keyword, words
 from promptmill.operators.cleaning import add_clean_text, fill_ratings
 from promptmill.operators.features import add_engagement, add_text_features, add_word_count
 from promptmill.rules import DEFAULT_RULES, Rules
@@ -110,3 +110,39 @@ def outcomes_by_word(
         .withColumn("failure_lift", F.try_divide("failure_rate", overall_rate))
         .select("word", "prompts", "failure_rate", "failure_lift", "avg_rating")
     )
+
+
+def keyword_matches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each intent keyword, the prompts that it flags, and how many only inside a longer word.
+
+    Keywords match as substrings, so "classic" is code and "history" is creative. A high
+    ``inside_word_share`` marks a keyword that mislabels prompts.
+    """
+    listed = [
+        (intent, keyword)
+        for intent, keywords in rules.intents.items()
+        for keyword in dict.fromkeys(map(fold_keyword, keywords))
+    ]
+    text, keywords = F.col("text"), F.lit([keyword for _, keyword in listed])
+    # Null without a match, so that the costlier test runs only on the few prompts that have one.
+    as_word = [F.when(text.contains(word), contains_word(text, word)) for _, word in listed]
+    counts = (
+        add_clean_text(log)
+        .select(fold_case_variants(F.col("prompt_text_clean")).alias("text"))
+        .select(F.posexplode(F.array(*as_word)).alias("position", "as_word"))
+        .where(F.isnotnull("as_word"))
+        .groupBy("position")
+        .agg(F.count("*").alias("prompts"), F.count_if(~F.col("as_word")).alias("inside_word"))
+    )
+    intents = log.sparkSession.tvf.posexplode(F.lit([intent for intent, _ in listed]))
+    return (
+        intents.toDF("position", "flag")
+        .join(counts, "position", "left")
+        .select(
+            "flag",
+            F.get(keywords, "position").alias("keyword"),
+            F.zeroifnull("prompts").alias("prompts"),
+            F.zeroifnull("inside_word").alias("inside_word_prompts"),
+            F.try_divide("inside_word", "prompts").alias("inside_word_share"),
+        )
+    )

@@ -1,15 +1,21 @@
-"""Checks of the log as it was stored, before any cleaning."""
+"""Checks of the log and the feed as they were delivered, before any cleaning."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptmill.functions.clock import minutes
 from promptmill.functions.numeric import present
+from promptmill.functions.outcomes import success_rate
 from promptmill.functions.text import strip
 from promptmill.operators.cleaning import nan_to_null
+from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import scratch_table
 from promptmill.scaling.skew import salted_join, use_idle_cores
 
+# Upper ends, in minutes, of the bands into which delivery delays are sorted.
+DELAY_BANDS = (1, 5, 15, 60, 120, 360, 24 * 60, 7 * 24 * 60)
+
 
 def column_profile(table: DataFrame) -> DataFrame:
     """For each column, its missing, blank and padded rows and its exact number of values.
@@ -71,3 +77,33 @@ def repeated_ids(log: DataFrame) -> DataFrame:
 def _varies(name: str) -> Column:
     """Aggregate: whether a column has two different values, null being a value of its own."""
     return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+
+def delivery_delays(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How long after their prompts deliveries arrive, to choose how long live figures should wait.
+
+    ``covered_share`` is the share of all deliveries that waiting ``up_to_minutes`` takes in. A
+    ``success_rate`` that differs between the bands means that live figures are biased.
+    """
+    delay = F.col("received_at") - F.col("timestamp")
+    band = F.coalesce(*(F.when(delay.between(minutes(0), minutes(n)), n) for n in DELAY_BANDS))
+    arrival = (
+        F.when(delay.isNull(), "no timestamp")
+        .when(delay < minutes(0), "before its timestamp")
+        .when(F.isnull("up_to_minutes"), "later than any band")
+        .otherwise("within band")
+    )
+    bands = (
+        feed.withColumn("up_to_minutes", band)
+        .groupBy(arrival.alias("arrival"), "up_to_minutes")
+        .agg(F.count("*").alias("deliveries"), success_rate(rules).alias("success_rate"))
+    )
+    # One row per band.
+    total = F.sum("deliveries").over(Window.partitionBy())
+    so_far = F.sum("deliveries").over(Window.orderBy(F.asc_nulls_last("up_to_minutes")))
+    return bands.withColumns(
+        {
+            "delivery_share": F.col("deliveries") / total,
+            "covered_share": F.when(F.isnotnull("up_to_minutes"), so_far / total),
+        }
+    )

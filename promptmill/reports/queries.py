@@ -17,7 +17,7 @@ from promptmill.reports import (
 )
 from promptmill.scaling.scratch import scratch_folder
 from promptmill.sources.store import VersionedTable
-from promptmill.sources.tables import read_log
+from promptmill.sources.tables import read_feed, read_log
 
 
 def daily_kpis(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,6 +35,11 @@ def failure_rate_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return usage.failure_spikes(read_log(spark, tables))
 
 
+def success_change_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's change in success rate, split by prompt type into mix and rate effects."""
+    return usage.monthly_success_shifts(read_log(spark, tables))
+
+
 def segment_kpi_cube(spark: SparkSession, tables: str) -> DataFrame:
     """KPIs by segment, user type, device and location, with all subtotals."""
     return audience.segment_cube(read_log(spark, tables))
@@ -115,6 +120,11 @@ def prompt_word_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return prompts.outcomes_by_word(read_log(spark, tables))
 
 
+def keyword_flag_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How many prompts each intent keyword flags, and how many only inside a longer word."""
+    return prompts.keyword_matches(read_log(spark, tables))
+
+
 def session_type_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Number, duration and outcomes of the sessions of each type."""
     return sessions.sessions_by_type(read_log(spark, tables))
@@ -140,6 +150,11 @@ def retry_after_failure(spark: SparkSession, tables: str) -> DataFrame:
     return journeys.reactions_to_failure(read_log(spark, tables))
 
 
+def failure_streak_exits(spark: SparkSession, tables: str) -> DataFrame:
+    """How often users leave after no, one or several failures in a row."""
+    return journeys.patience_with_failures(read_log(spark, tables))
+
+
 def prompt_type_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """How sessions flow from one prompt type to the next."""
     return journeys.type_transitions(read_log(spark, tables))
@@ -170,6 +185,11 @@ def ab_significance(spark: SparkSession, tables: str) -> DataFrame:
     return significance.clustered_differences(read_log(spark, tables))
 
 
+def ab_within_user(spark: SparkSession, tables: str) -> DataFrame:
+    """The versions' differences within the users who saw both, each user weighing the same."""
+    return significance.within_user_differences(read_log(spark, tables))
+
+
 def ab_bootstrap_interval(spark: SparkSession, tables: str) -> DataFrame:
     """95% intervals for the rating and success lifts, from resampling whole users."""
     return significance.bootstrap_lifts(read_log(spark, tables))
@@ -185,6 +205,11 @@ def repeated_prompt_ids(spark: SparkSession, tables: str) -> DataFrame:
     return quality.repeated_ids(read_log(spark, tables))
 
 
+def feed_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How late deliveries arrive, and what share of them each waiting time would cover."""
+    return quality.delivery_delays(read_feed(spark, tables))
+
+
 def approx_active_users(spark: SparkSession, tables: str) -> DataFrame:
     """Store one small user sketch per day, and estimate each period's users from those alone."""
     sketches = VersionedTable(spark, scratch_folder(spark, "user-sketches"))

@@ -1,6 +1,6 @@
 """Whether the versions differ by more than chance.
 
-One user's prompts aren't independent of each other, so users are the unit of both methods, and
+One user's prompts aren't independent of each other, so users are the unit of all methods, and
 anonymous prompts are left out.
 """
 
@@ -71,17 +71,42 @@ def clustered_differences(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .groupBy(*arms.columns)
         .agg(F.sqrt(F.sum(F.pow(v2_residual - v1_residual, 2))).alias("std_error"))
     )
-    difference, margin = F.col("v2_mean") - F.col("v1_mean"), F.col("std_error") * Z_95
-    return _for_each_metric(tested, TESTED_METRICS).select(
+    differences = _for_each_metric(tested, TESTED_METRICS).select(
         "metric",
         *(F.zeroifnull(f"{arm}_size").alias(f"{arm}_prompts") for arm in ARMS),
         "v1_mean",
         "v2_mean",
-        difference.alias("difference"),
+        (F.col("v2_mean") - F.col("v1_mean")).alias("difference"),
         "std_error",
-        (difference - margin).alias("ci_low"),
-        (difference + margin).alias("ci_high"),
-        holds(F.abs(difference) > margin).alias("is_significant"),
+    )
+    return _add_interval(differences)
+
+
+def within_user_differences(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each metric's difference between the arms, measured within the users who saw both.
+
+    Every such user contributes one difference of means, and all weigh the same. So neither who
+    was assigned to which arm nor one very busy account can produce the result.
+    """
+    users = user_metric_totals(add_engagement(log, rules), TESTED_METRICS, rules)
+    v1_mean, v2_mean = (F.try_divide(f"{arm}_total", f"{arm}_prompts") for arm in ARMS)
+    gain = v2_mean - v1_mean
+    paired = users.groupBy("metric").agg(
+        F.count(gain).alias("users"),
+        F.avg(gain).alias("difference"),
+        F.try_divide(F.stddev_samp(gain), F.sqrt(F.count(gain))).alias("std_error"),
+    )
+    return _add_interval(_for_each_metric(paired, TESTED_METRICS).fillna(0, "users"))
+
+
+def _add_interval(differences: DataFrame) -> DataFrame:
+    difference, margin = F.col("difference"), F.col("std_error") * Z_95
+    return differences.withColumns(
+        {
+            "ci_low": difference - margin,
+            "ci_high": difference + margin,
+            "is_significant": holds(F.abs(difference) > margin),
+        }
     )
 
 
@@ -104,7 +129,8 @@ def bootstrap_lifts(
         .groupBy("metric")
         .agg(low.alias("ci_low"), high.alias("ci_high"))
     )
-    return _for_each_metric(observed.join(intervals, "metric"), RESAMPLED_METRICS).fillna(0, "users")
+    lifts = observed.join(intervals, "metric")
+    return _for_each_metric(lifts, RESAMPLED_METRICS).fillna(0, "users")
 
 
 def _resampled_totals(users: DataFrame, resamples: int, seed: int) -> DataFrame:
@@ -132,7 +158,8 @@ def _resampled_totals(users: DataFrame, resamples: int, seed: int) -> DataFrame:
                     part = slice(start, start + block)
                     sums[metric] += times_drawn(lots[part]).T.astype(float) @ totals[part]
         for metric, totals in sums.items():
-            yield pd.DataFrame(totals, columns=names).assign(metric=metric, resample=range(resamples))
+            table = pd.DataFrame(totals, columns=names)
+            yield table.assign(metric=metric, resample=table.index)
 
     schema = ", ".join([*(f"{name} double" for name in names), "metric string", "resample int"])
     lots = users.select(F.xxhash64("user_id").alias("lot"), "metric", *names)

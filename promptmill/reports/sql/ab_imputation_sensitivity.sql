@@ -20,7 +20,8 @@ ratings AS (
 compared AS (
     FROM policies
     LEFT JOIN (
-        FROM ratings UNPIVOT INCLUDE NULLS (rating FOR policy IN (COLUMNS(* EXCLUDE (arm, success))))
+        FROM ratings
+        UNPIVOT INCLUDE NULLS (rating FOR policy IN (COLUMNS(* EXCLUDE (arm, success))))
     ) USING (policy)
 ),
 means AS (

@@ -31,7 +31,8 @@ SELECT
     difference + 1.96 * std_error AS ci_high,
     coalesce(ci_low > 0 OR ci_high < 0, false) AS is_significant
 FROM (
-    SELECT unnest(['feedback_rating', 'response_time', 'is_successful', 'engagement_score']) AS metric
+    SELECT
+        unnest(['feedback_rating', 'response_time', 'is_successful', 'engagement_score']) AS metric
 )
 LEFT JOIN measurements USING (metric)
 LEFT JOIN errors USING (metric)

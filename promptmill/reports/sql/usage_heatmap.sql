@@ -12,6 +12,6 @@ SELECT
     count(DISTINCT user_id) AS active_users,
     count(timestamp) / (SELECT nullif(count(timestamp), 0) FROM log) AS prompt_share,
     avg(is_successful) AS success_rate
-FROM (SELECT (range // 24)::INTEGER AS day_of_week, (range % 24)::INTEGER AS hour FROM range(168)) week
+FROM (SELECT (range // 24)::INT AS day_of_week, (range % 24)::INT AS hour FROM range(168)) AS week
 LEFT JOIN featured USING (day_of_week, hour)
 GROUP BY week.day_of_week, week.hour

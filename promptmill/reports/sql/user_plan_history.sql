@@ -13,7 +13,8 @@ WITH marked AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (changes_plan) OVER (PARTITION BY user_id ORDER BY position) AS period_number
+        count(*) FILTER (changes_plan) OVER (PARTITION BY user_id ORDER BY position)
+            AS period_number
     FROM marked
 )
 SELECT

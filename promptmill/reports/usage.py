@@ -1,11 +1,12 @@
 """Volume and health over time. Prompts without a time are left out.
 
-The windows here run over one row per calendar day or per hour of the week, never over prompts.
+The windows here run over totals per day, month or hour of the week, never over prompts.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptmill.functions.clock import month_start
 from promptmill.functions.numeric import holds, present, share
 from promptmill.functions.outcomes import rated_high, succeeded, success_rate
 from promptmill.operators.cleaning import timed
@@ -77,3 +78,50 @@ def failure_spikes(
     standard_error = F.sqrt(baseline * (1 - baseline) / F.col("prompts"))
     z_score = F.try_divide(F.col("failure_rate") - baseline, standard_error)
     return rates.withColumns({"z_score": z_score, "is_anomaly": holds(z_score > z_limit)})
+
+
+def monthly_success_shifts(
+    log: DataFrame, by: str = "prompt_type", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Why the success rate moved from one month to the next: the mix of prompts, or their rates.
+
+    One row per value of ``by`` and month that follows a month with prompts. ``mix_effect`` comes
+    from the value's change in share, and ``rate_effect`` from its own change in success rate. A
+    month's effects add up to exactly the change of the overall rate.
+    """
+    cells = (
+        timed(log)
+        .groupBy(month_start("timestamp").alias("month"), by)
+        .agg(F.count("*").alias("prompts"), success_rate(rules).alias("rate"))
+        .withColumn("share", F.col("prompts") / F.sum("prompts").over(Window.partitionBy("month")))
+    )
+    roles = F.stack(F.lit(2), "month", F.lit("now"), F.add_months("month", 1), F.lit("previous"))
+    pairs = (
+        cells.select("*", roles.alias("month_start", "role"))
+        .groupBy("month_start", by)
+        .pivot("role", ["previous", "now"])
+        .agg(F.max("share").alias("share"), F.max("rate").alias("rate"))
+        .fillna(0, ["previous_share", "now_share"])
+    )
+    month = Window.partitionBy("month_start")
+    has_both = F.least(F.max("previous_share").over(month), F.max("now_share").over(month)) > 0
+    return (
+        pairs.withColumn("has_both", has_both)
+        .where("has_both")
+        .select(
+            "month_start",
+            by,
+            "previous_share",
+            F.col("now_share").alias("prompt_share"),
+            F.col("previous_rate").alias("previous_success_rate"),
+            F.col("now_rate").alias("success_rate"),
+            F.expr(
+                "(now_share - previous_share)"
+                " * coalesce((now_rate + previous_rate) / 2, now_rate, previous_rate) AS mix_effect"
+            ),
+            F.expr(
+                "zeroifnull(now_rate - previous_rate)"
+                " * (now_share + previous_share) / 2 AS rate_effect"
+            ),
+        )
+    )

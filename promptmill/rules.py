@@ -61,6 +61,15 @@ class Rules:
         if self.control_version == self.treatment_version:
             raise ValueError("The control and treatment versions must differ")
 
+    @property
+    def intents(self) -> dict[str, tuple[str, ...]]:
+        """Each intent's flag column and its keywords."""
+        return {
+            "has_code_keywords": self.code_keywords,
+            "is_help_request": self.help_keywords,
+            "is_creative_request": self.creative_keywords,
+        }
+
     @property
     def arms(self) -> dict[str, str]:
         """Each test arm's column prefix and its ``prompt_version`` label."""

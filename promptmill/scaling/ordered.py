@@ -121,7 +121,7 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Find the hot groups and cut them into chunks.
 
-        ``sized_by`` is a table with the same keys from which group sizes are cheaper to judge.
+        ``sized_by`` is a table with the same keys from which group sizes are cheaper to find.
         """
         hot = HotGroups.of(rows if sized_by is None else sized_by, keys)
         if not hot.total_pieces:

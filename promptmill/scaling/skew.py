@@ -48,12 +48,14 @@ class HotGroups:
             .sample(rate, seed=0)
             .rollup("key_hash")
             .count()
+            .where(F.col("count") >= min_rows * rate)
             .orderBy(F.desc("count"), "key_hash")
             .take(max_pieces)
         )
         total = largest.pop(None, 0)
         piece = max(total / max_pieces, min_rows * rate / 2)
-        return cls(keys, {key: math.ceil(n / piece) for key, n in largest.items() if n >= 2 * piece})
+        pieces = {key: math.ceil(n / piece) for key, n in largest.items() if n >= 2 * piece}
+        return cls(keys, pieces)
 
     @property
     def total_pieces(self) -> int:
@@ -67,7 +69,7 @@ class HotGroups:
         return F.coalesce(found, F.lit(1))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to a ``lookup`` with one row per key, salting only the hot keys.
+        """Join ``rows`` to a ``lookup`` with few rows per key, salting only the hot keys.
 
         The salt is the partition that a row comes from. That separates even identical rows, and
         stays the same when a task is retried. ``how`` is an inner or any left join.
@@ -80,10 +82,25 @@ class HotGroups:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Find the hot keys of ``rows`` and join with :meth:`HotGroups.join`."""
-    return HotGroups.of(rows, keys).join(rows, lookup, how)
+    """Join so that no key of ``rows`` overloads a task.
+
+    A ``lookup`` within the session's broadcast limit needs no shuffle, and is left to Spark. For
+    a larger one the hot keys are found, in ``sized_by`` if that is cheaper to scan, and salted.
+    """
+    if _planned_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(lookup, list(keys), how)
+    return HotGroups.of(rows if sized_by is None else sized_by, keys).join(rows, lookup, how)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans: that of the files, scaled to the columns that are used."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def use_idle_cores(rows: DataFrame) -> DataFrame:
@@ -95,7 +112,7 @@ def use_idle_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _planned_bytes(rows)
     useful = min(cores, size // _BYTES_WORTH_A_CORE)
     if useful < 2 or size >= cores * _BYTES_THAT_FILL_A_CORE:
         return rows

@@ -34,6 +34,10 @@ class Folder:
         self.create()
         self._file_system.deleteOnExit(self._root)
 
+    def size(self) -> int:
+        """The number of bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """The names of all entries, sorted; none if the folder doesn't exist."""
         entries = self._file_system.listStatus(self._root) if self.exists() else []

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptmill.scaling.skew import salted_join
 from promptmill.sources.folder import Folder
 
 REMOVED = "_removed"
@@ -31,6 +32,7 @@ class Version:
     path: str
     is_snapshot: bool
     progress: int | None
+    size: int
     schema: T.StructType
 
 
@@ -43,6 +45,7 @@ class VersionedTable:
 
     file_format = "parquet"
     file_options: dict[str, str] = {}
+    many_writes, very_many_writes = 24, 1_000
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -81,6 +84,20 @@ class VersionedTable:
         """Add ``rows`` to the table."""
         self._write(rows, progress, self.partition_by, is_snapshot=False)
 
+    def compact(self) -> None:
+        """Write the current content as one snapshot."""
+        self.replace(self.read())
+
+    def compact_if_due(self) -> None:
+        """Compact once many writes have added a quarter to the table, or very many anything.
+
+        So the cost of rewriting stays in proportion to what was written since the last time.
+        """
+        first, *later = self._live_versions()
+        has_grown = 4 * sum(version.size for version in later) >= first.size
+        if len(later) >= (self.many_writes if has_grown else self.very_many_writes):
+            self.compact()
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which the owner of the storage may let expire."""
         live = {version.path for version in self._live_versions()}
@@ -118,6 +135,7 @@ class VersionedTable:
             "number": number,
             "is_snapshot": is_snapshot,
             "progress": latest.progress if latest and progress is None else progress,
+            "size": Folder(self.spark, f"{self.path}/{name}").size(),
             "schema": rows.schema.jsonValue(),
         }
         self._folder.write_text(f"{name}/{_MARKER}", json.dumps(facts))
@@ -132,12 +150,10 @@ def _reached(version: Version | None, progress: int | None) -> bool:
 class KeyedTable(VersionedTable):
     """A table whose rows are replaced, inserted and removed by key.
 
-    A change writes only the changed rows, and reading lays them over the last snapshot. After
-    ``max_changes`` such writes they are folded into a new snapshot, which keeps reading cheap.
+    A change writes only the changed rows, and reading lays them over the last snapshot. Now
+    and then they are folded into a new snapshot, which keeps reading cheap.
     """
 
-    max_changes = 24
-
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
     ):
@@ -153,12 +169,7 @@ class KeyedTable(VersionedTable):
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         self._write(rows, progress, partition_by=[], is_snapshot=False)
-        if len(self._live_versions()) > self.max_changes:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current content as one snapshot."""
-        self.replace(self.read())
+        self.compact_if_due()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         first, *later = self._live_versions(as_of)
@@ -167,9 +178,11 @@ class KeyedTable(VersionedTable):
         snapshot = self._scan([first]).drop("version")
         if not later:
             return snapshot
-        changed = self._scan(later)
-        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
-        return snapshot.join(changed, same_key, "left_anti").unionByName(self._newest(later))
+        # Within a struct, null equals null.
+        key = F.struct(*self.keys).alias("_key")
+        changed = self._scan(later).select(key)
+        untouched = salted_join(snapshot.select("*", key), changed, ["_key"], "left_anti")
+        return untouched.drop("_key").unionByName(self._newest(later))
 
     def changes(self, after: int, as_of: int) -> DataFrame | None:
         """All rows upserted after one version and up to another; None if there was no upsert."""

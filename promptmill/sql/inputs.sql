@@ -102,7 +102,7 @@ csv_log AS (
 latest_deliveries AS (
     FROM prompt_feed
     WHERE prompt_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY prompt_id ORDER BY received_at DESC, delivery_id DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY prompt_id ORDER BY received_at DESC, delivery_id DESC) = 1
 ),
 merged_log AS (
     FROM prompt_logs ANTI JOIN latest_deliveries USING (prompt_id)

@@ -17,12 +17,13 @@ cleaned AS (
         * REPLACE (
             coalesce(prompt_text, '') AS prompt_text,
             coalesce(error_description, 'No Error') AS error_description,
-            coalesce(feedback_rating, (SELECT median(feedback_rating) FROM logged)) AS feedback_rating
+            coalesce(feedback_rating, median(feedback_rating) OVER ()) AS feedback_rating
         ),
         -- DuckDB's lower() maps letter by letter, so dotted I and final sigma are mapped first.
         trim(regexp_replace(
             lower(regexp_replace(
-                replace(coalesce(prompt_text, ''), 'İ', 'i' || chr(775)), '(\pL)Σ($|\PL)', '\1ς\2', 'g'
+                replace(coalesce(prompt_text, ''), 'İ', 'i' || chr(775)),
+                '(\pL)Σ($|\PL)', '\1ς\2', 'g'
             )),
             '[\x09-\x0D\x1C-\x1F\x85\p{Z}]+', ' ', 'g'
         ), ' ') AS prompt_text_clean,
@@ -53,7 +54,8 @@ featured AS (
         regexp_matches(searchable, 'function|class|import|return|python|javascript|sql|code')
             AS has_code_keywords,
         regexp_matches(searchable, 'help|explain|how to|what is|guide|tutorial') AS is_help_request,
-        regexp_matches(searchable, 'write|create|generate|make|design|story') AS is_creative_request,
+        regexp_matches(searchable, 'write|create|generate|make|design|story')
+            AS is_creative_request,
         if(completion_status = 'Success', 1, 0) AS is_successful,
         1 - is_successful AS has_error,
         if(feedback_rating >= 4, 1, 0) AS is_high_rating,
@@ -149,7 +151,8 @@ users AS (
         round_even(sum(engagement_hundredths) * 10 / count(*), 0) / 1000 AS avg_engagement,
         round_even(avg(prompts_in_session::DOUBLE) * 1000, 0) / 1000 AS avg_prompts_in_session,
         any_value(user_segment ORDER BY timestamp, prompt_id, user_segment) AS user_segment,
-        any_value(is_premium_user ORDER BY timestamp, prompt_id, is_premium_user) AS is_premium_user,
+        any_value(is_premium_user ORDER BY timestamp, prompt_id, is_premium_user)
+            AS is_premium_user,
         any_value(user_type) AS user_type
     FROM in_context
     WHERE user_id IS NOT NULL
@@ -179,7 +182,8 @@ verdict AS (
 dashboard AS (
     SELECT
         prompt_id, user_id, session_id, timestamp, date,
-        prompt_type, user_segment, prompt_version, device_type, location, is_premium_user, user_type,
+        prompt_type, user_segment, prompt_version, device_type, location,
+        is_premium_user, user_type,
         feedback_rating, response_time, completion_status,
         is_successful, has_error, is_high_rating, is_fast_response,
         hour, day_of_week, day_name, month, month_name, time_period, is_weekend, is_business_hours,
@@ -196,7 +200,8 @@ dashboard AS (
         SELECT
             coalesce(nullif(trim(COLUMNS([
                 'user_id', 'session_id', 'prompt_type', 'user_segment', 'prompt_version',
-                'device_type', 'location', 'user_type', 'completion_status', 'day_name', 'month_name'
+                'device_type', 'location', 'user_type', 'completion_status',
+                'day_name', 'month_name'
             ]), characters), 'nan'), ''),
             round_even(COLUMNS([
                 'feedback_rating', 'response_time', 'sentiment_score', 'session_duration_minutes',

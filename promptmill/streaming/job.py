@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promptmill.rules import DEFAULT_RULES, Rules
+from promptmill.scaling.scratch import is_local
 
 logger = logging.getLogger(__name__)
 
@@ -76,9 +77,13 @@ class StreamJob(ABC):
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""
-    missing = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Each partition is a state store that writes files in every batch, and the default is 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, STREAM_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

@@ -58,7 +58,7 @@ class CsvIngest(StreamJob):
 
 
 class PromptFeatures(StreamJob):
-    """Cleans and enriches every delivery. Missing ratings take a median that is fixed beforehand."""
+    """Cleans and enriches every delivery. Missing ratings take a median fixed beforehand."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
@@ -103,7 +103,7 @@ class DropResends(StreamJob):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         doubles = columns_of_type(stream, T.DoubleType)
         # Adding zero turns -0.0 into 0.0, which it equals.
-        values = [(F.col(name) + 0.0).alias(name) if name in doubles else name for name in LOG_COLUMNS]
+        values = [(F.col(n) + 0.0).alias(n) if n in doubles else n for n in LOG_COLUMNS]
         identity = {
             "digest": F.unhex(F.sha2(F.to_json(F.struct(*values), _EXACT_TIMES), 256)),
             "lane": F.pmod(F.xxhash64("delivery_id"), F.lit(self.lanes)),

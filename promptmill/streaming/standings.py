@@ -136,6 +136,7 @@ class LiveUserTypes(StreamJob):
             )
             self.users.upsert(self._advance(gains, pairs.select("user_id").distinct()), batch_id)
             self.counted.append(marked.where(is_new).select(*self._PAIR), batch_id)
+        self.counted.compact_if_due()
 
     def _advance(self, gains: DataFrame, mentioned: DataFrame) -> DataFrame:
         prompts = F.sum("prompt_count")

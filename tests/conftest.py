@@ -44,8 +44,9 @@ def setting(spark):
 
 @pytest.fixture
 def split_hot_groups(setting):
-    """Makes groups of a few rows count as hot, so that small tables get salted and chunked."""
+    """Has small tables handled like huge ones: never broadcast, but salted and chunked."""
     setting(HOT_GROUP_SETTING, 4)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

@@ -17,17 +17,17 @@ from promptmill.schema import FEED_SCHEMA, LOG_COLUMNS, LOG_SCHEMA, REQUIRED_COL
 from tests.rows import PLAIN_PROMPT, START, arrow_table
 
 VALUES = {
-    "user_id": [None, "", "nan", " u1", "U1", "ü", "😀", "￮", *(f"u{n}" for n in range(40))],
+    "user_id": [None, "", "nan", " u1", "U1", "ü", "😀", "\uffee", *(f"u{n}" for n in range(40))],
     "prompt_text": [
         None,
         "",
-        " \t　",
+        " \t\u3000",
         "None",
         "How  TO write SQL?",
         "how to\nwrite sql?",
         "claſſic hıstory??",
         'say "hi",\r\nthen\\ stop',
-        "ΟΔΟΣ İstanbul café​",
+        "ΟΔΟΣ İstanbul\u00a0café\u200b",
         "C++ .* 100% 🙂",
         "word " * 45,
         "one two three",
@@ -41,7 +41,7 @@ VALUES = {
     "sentiment_score": [None, math.nan, -0.9, -0.1, 0.0, 0.1, 0.1005, 0.75],
     "user_segment": [None, "", "nan", "Free", "Free", "Free", " Free", "Pro", "pro"],
     "prompt_type": [None, "chat", "chat", "code", "Code"],
-    "device_type": [None, "web", "web ", "mobile"],
+    "device_type": [None, "web", "web\u00a0", "mobile"],
     "location": [None, "NA", "US", "nan"],
 }
 DAYS = [START] * 6 + [START + timedelta(days=n) for n in (-45, -30, -7, 1, 6, 7, 25, 29, 30)]
@@ -85,7 +85,8 @@ def write(folder, prompts, seed=0):
 
 
 def _table(rows, **types):
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def _prompts(rng, count):
@@ -98,7 +99,8 @@ def _prompts(rng, count):
         if number % 6 == 0:
             row["user_id"] = "relay"
         elif number % 6 == 1:
-            row = {**PLAIN_PROMPT, "user_id": "relay", "timestamp": rng.choice([None, START, START])}
+            time = rng.choice([None, START, START])
+            row = {**PLAIN_PROMPT, "user_id": "relay", "timestamp": time}
         rows.append(row)
     return rows
 
@@ -131,4 +133,4 @@ def _csv_file(rng, kind):
     for row in _prompts(rng, {6: 0, 7: 200}.get(kind, 40)):
         fields = [*map(_as_text(rng, row).get, header)]
         writer.writerow(rng.choice([*[fields] * 12, [], fields[:-2], [*fields, ""]]))
-    return "﻿" * (kind == 5) + text.getvalue()
+    return "\ufeff" * (kind == 5) + text.getvalue()

@@ -75,7 +75,8 @@ def landing(tmp_path):
 )
 def test_field_syntax(spark, kind, good, bad):
     texts = spark.createDataFrame([(text,) for text in [*good, *bad]], "text string")
-    assert dict(texts.select("text", parse_field("text", kind)).collect()) == good | dict.fromkeys(bad)
+    parsed = dict(texts.select("text", parse_field("text", kind)).collect())
+    assert parsed == good | dict.fromkeys(bad)
 
 
 def test_every_spelling_of_a_missing_value(spark, landing, tmp_path):
@@ -86,7 +87,9 @@ def test_every_spelling_of_a_missing_value(spark, landing, tmp_path):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**7, 800], ids=["whole", "line by line"])
-def test_records_are_split_as_by_the_csv_module(spark, landing, setting, either_way, whole_file_bytes):
+def test_records_are_split_as_by_the_csv_module(
+    spark, landing, setting, either_way, whole_file_bytes
+):
     setting(WHOLE_FILE_SETTING, whole_file_bytes)
     setting("spark.sql.files.maxPartitionBytes", 3000)
     rng = random.Random(0)
@@ -97,9 +100,11 @@ def test_records_are_split_as_by_the_csv_module(spark, landing, setting, either_
 
     lines = [",".join(field() for _ in range(rng.randrange(4))) for _ in range(1500)]
     body = "".join(line + rng.choice(["\n", "\r\n"]) for line in lines)
-    documents = read_documents(spark, landing("a.csv", "﻿", "\r", "head,er", body))
+    documents = read_documents(spark, landing("a.csv", "\ufeff", "\r", "head,er", body))
     parsed = documents.select(
-        F.transform(split_records(F.col("csv_text")), lambda r: F.transform(split_fields(r), unquote))
+        F.transform(
+            split_records(F.col("csv_text")), lambda text: F.transform(split_fields(text), unquote)
+        )
     ).collect()
     expected = [fields for fields in csv.reader(io.StringIO(body, newline="")) if fields]
     assert (len(parsed) > 100) == (whole_file_bytes == 800)

@@ -72,7 +72,8 @@ def test_bootstrap_intervals_agree_with_redrawing_users(spark, folder, log):
     draws = np.random.default_rng(0).multinomial(users, [1 / users] * users, size=20_000)
     for found in queries.ab_bootstrap_interval(spark, folder).collect():
         per_user = log.groupby(["user_id", "prompt_version"])[found.metric]
-        totals, counts = (t.unstack(fill_value=0).to_numpy() for t in (per_user.sum(), per_user.size()))
+        totals = per_user.sum().unstack(fill_value=0).to_numpy()
+        counts = per_user.size().unstack(fill_value=0).to_numpy()
         means, observed = (draws @ totals) / (draws @ counts), totals.sum(0) / counts.sum(0)
         lifts = (means[:, 1] / means[:, 0] - 1) * 100
         assert found.users == users

@@ -31,12 +31,13 @@ def features(spark, rules=None, **columns):
 
 def test_rounding_agrees_with_numpy(spark):
     values = spark.range(-5000, 5000).select(round_scaled(F.col("id") / 1000, 2))
-    assert [value for (value,) in values.collect()] == list(np.round(np.arange(-5000, 5000) / 1000, 2))
+    expected = np.round(np.arange(-5000, 5000) / 1000, 2)
+    assert [value for (value,) in values.collect()] == expected.tolist()
 
 
 def test_text_is_cleaned_and_stripped_as_python_would(spark):
     rng = random.Random(0)
-    alphabet = [*WHITE_SPACE, *" aZ?É😀" * 8, "​", "\x00", "\x7f", "İ"]
+    alphabet = [*WHITE_SPACE, *" aZ?É😀" * 8, "\u200b", "\x00", "\x7f", "İ"]
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(12))) for _ in range(2000)]
     texts += ["ΟΔΟΣ ΣΟΣ", "a" + " " * 200_000 + "b"]
     cleaned = [" ".join(text.lower().split()) for text in texts]

@@ -28,7 +28,7 @@ def test_batching_order_and_repeats_play_no_part(spark, odd, tmp_path):
     results = []
     for name, batches in {"at once": [feed], "jumbled": [third, first, second, first]}.items():
         stored = StoredLog(spark, tmp_path / name)
-        stored.table.max_changes = 2
+        stored.table.many_writes = stored.table.very_many_writes = 2
         stored.store(read_log(spark, odd))
         for batch in batches:
             stored.merge(batch)

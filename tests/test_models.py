@@ -54,8 +54,9 @@ def test_a_log_without_failures_predicts_none(spark):
 
 def test_predicted_ratings_beat_the_median(spark, tables):
     found = queries.rating_imputation_model(spark, tables).toPandas()
-    test, median = found[found.row_role == "test"], found.given_rating[found.row_role == "train"].median()
-    errors = [np.sqrt(((test.given_rating - x) ** 2).mean()) for x in (test.predicted_rating, median)]
+    train, test = (found[found.row_role == role] for role in ("train", "test"))
+    guesses = (test.predicted_rating, train.given_rating.median())
+    errors = [np.sqrt(((test.given_rating - guess) ** 2).mean()) for guess in guesses]
     assert errors[0] <= 0.85 * errors[1]
     assert found.predicted_rating.between(1, 5).all()
     assert found.filled_rating.equals(found.given_rating.fillna(found.predicted_rating))
@@ -168,14 +169,16 @@ def test_adjusted_ratings_agree_with_alternating_means(spark, request, either_wa
         user_effects = np.bincount(users, centred - text_effects[texts]) / (np.bincount(users) + 5)
         text_effects = np.bincount(texts, centred - user_effects[users]) / (counts + 5)
     plain, adjusted = np.bincount(texts, ratings) / counts, ratings.mean() + text_effects
-    expected = [row for row in zip(wordings, counts.tolist(), plain, adjusted, strict=True) if row[1] >= 5]
+    all_texts = zip(wordings, counts.tolist(), plain, adjusted, strict=True)
+    expected = [row for row in all_texts if row[1] >= 5]
     assert_same_rows(queries.rater_adjusted_prompt_ratings(spark, folder).collect(), expected)
 
 
 def test_planted_themes_are_found(spark):
     rng = random.Random(0)
     cooking, travel = "soup oven spice dough sauce".split(), "hotel train visa ferry guide".split()
-    texts = [f"the {' '.join(rng.sample(words, 2))} please" for words in [cooking] * 70 + [travel] * 50]
+    subjects = [cooking] * 70 + [travel] * 50
+    texts = [f"the {' '.join(rng.sample(words, 2))} please" for words in subjects]
     log = log_with(spark, prompt_text=[*texts, None, "zzz"])
     found = discover_themes(log, themes=2, telling_shares=(0.02, 0.5)).orderBy("theme_id").collect()
     assert [(theme.theme_id, theme.prompts) for theme in found] == [(None, 2), (1, 70), (2, 50)]

@@ -17,7 +17,6 @@ def test_ordinary_tables(spark, tables, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_odd_tables_handled_as_if_they_were_huge(spark, odd, split_hot_groups, setting, name):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting(WHOLE_FILE_SETTING, 10_000)
     assert_matches_sql(spark, EXACT[name], odd)
 

@@ -83,13 +83,14 @@ def test_window_functions_agree_with_a_loop(spark, either_way):
         padded, totals = [None, *values, None], accumulate(value or 0 for value in values)
         for n, total in enumerate(totals, 1):
             last_zero = max((m for m in range(1, n) if padded[m] == 0), default=None)
-            expected.append((key, 1 - n, padded[n], n, padded[n - 1], padded[n + 1], total, last_zero))
+            before, value, after = padded[n - 1 : n + 2]
+            expected.append((key, 1 - n, value, n, before, after, total, last_zero))
     assert_same_rows(found.rows().collect(), expected)
 
 
 def test_quantiles_agree_with_numpy(spark, either_way):
     rng = np.random.default_rng(0)
-    groups = {"fine": rng.normal(size=900), None: rng.integers(4, size=50), "one": [7], "two": [1, 2]}
+    groups = {"fine": rng.normal(size=900), None: rng.integers(4, size=50), "1": [7], "2": [1, 2]}
     rows = [(key, float(value)) for key, values in groups.items() for value in values]
     table = spark.createDataFrame([*rows, ("fine", None), ("none", None)], "key string, x double")
     levels = {"low": 0.0, "median": 0.5, "tail": 0.99, "high": 1.0}

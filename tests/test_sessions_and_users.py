@@ -80,7 +80,7 @@ def test_any_interaction_log_can_be_sessionized(spark):
 
 def test_size_classes(spark):
     classes = spark.range(11).select(session_type(F.col("id")), user_type(F.col("id"))).collect()
-    sessions, users = ([label.split()[0] for label in labels] for labels in zip(*classes, strict=True))
+    sessions, users = ([row[side].split()[0] for row in classes] for side in (0, 1))
     assert sessions == ["Short", "Single", *["Short"] * 2, *["Medium"] * 3, *["Long"] * 4]
     assert users == [*["Casual"] * 3, *["Regular"] * 7, "Power"]
 
@@ -107,7 +107,8 @@ def arm(version, rating, successes):
 def test_verdicts(spark, prompts, winner, rating_lift, success_lift):
     found = compare_versions(log_of(spark, prompts)).first()
     assert found.ab_test_result == winner
-    assert (found.rating_improvement_pct, found.success_improvement_pct) == (rating_lift, success_lift)
+    assert found.rating_improvement_pct == rating_lift
+    assert found.success_improvement_pct == success_lift
 
 
 def test_any_two_versions_can_be_compared(spark):

@@ -46,10 +46,10 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read().collect(), [("a", 0), ("a", 1)])
 
 
-@pytest.mark.parametrize("max_changes", [1, 2, 24])
-def test_upserts_replace_insert_and_remove(spark, tmp_path, max_changes):
+@pytest.mark.parametrize("many_writes", [1, 2, 24])
+def test_upserts_replace_insert_and_remove(spark, tmp_path, many_writes):
     table = KeyedTable(spark, tmp_path, ["key"])
-    table.max_changes = max_changes
+    table.many_writes = many_writes
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("b", 1), ("c", 1), (None, 1)))
     table.upsert(pairs(spark, ("a", 3), (None, 3), ("d", 3), ("e", 3)), progress=1)
     removals = pairs(spark, ("c", 0), ("d", 0), ("e", 4))

@@ -90,7 +90,8 @@ def test_resends_are_recognised_long_after_a_restart(spark, tmp_path, deliver):
     deliver(DropResends(spark, tmp_path / "job"), delivery(1, **original))
     alike = {"response_time": -0.0, "feedback_rating": float("nan"), "received_at": at(days=400)}
     job = DropResends(spark, tmp_path / "job")
-    deliver(job, delivery(2, **original | alike), delivery(3, **original, timestamp=at(microseconds=1)))
+    corrected = delivery(3, **original, timestamp=at(microseconds=1))
+    deliver(job, delivery(2, **original | alike), corrected)
     assert column(job.read(), "timestamp", "timestamp") == [at(0), at(microseconds=1)]
 
 
@@ -121,7 +122,8 @@ def test_users_rise_once_wherever_the_job_stops(spark, tmp_path, deliver, table)
     job = LiveUserTypes(spark, tmp_path / "job")
     job.start_from(log_of(spark, [{}, {}]))
     with stopped_before_commit(getattr(job, table)):
-        deliver(job, delivery(2), delivery(3, timestamp=at(7)), delivery(4, prompt_id=1, user_id="bo"))
+        other_user = delivery(4, prompt_id=1, user_id="bo")
+        deliver(job, delivery(2), delivery(3, timestamp=at(7)), other_user)
     job.start_from(log_of(spark, []))
     deliver(job, delivery(5, prompt_id=3))
     assert_same_rows(
@@ -149,5 +151,6 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
-    replay_feed(DropResends(spark, tmp_path / "job"), feed_of(spark, [delivery(1)]), tmp_path / "in", 1)
+    job = DropResends(spark, tmp_path / "job")
+    replay_feed(job, feed_of(spark, [delivery(1)]), tmp_path / "landing", batch_count=1)
     assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
