@@ -16,6 +16,7 @@ from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.session import open_session
 from promptmill.sources.csv_logs import audit_files
 from promptmill.sources.csv_text import read_documents
+from promptmill.sources.fields import LogFormat
 from promptmill.sources.loading import load_csv_logs
 from promptmill.streaming.feed import read_feed_stream
 from promptmill.streaming.job import StreamJob
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn CSV logs into the dashboard CSV, and print the KPIs of what was written."""
     result = export_dashboard(
-        spark, args.source, args.destination, args.stages, args.rules, args.strict, args.time_format
+        spark, args.source, args.destination, args.stages, args.rules, args.strict, _format(args)
     )
     report = {"csv_folder": result.csv_folder, "quarantined": result.quarantined.count()}
     if result.kpis is not None:
@@ -63,14 +64,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV logs into a typed log with a quarantine."""
-    log = load_csv_logs(spark, args.source, args.destination, args.strict, args.time_format)
+    log = load_csv_logs(spark, args.source, args.destination, args.strict, _format(args))
     counts = {"accepted": log.accepted().count(), "quarantined": log.quarantined().count()}
     print(json.dumps(counts))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check each CSV file's header and count its accepted and rejected records."""
-    _deliver(audit_files(read_documents(spark, args.source), args.time_format), args.output)
+    _deliver(audit_files(read_documents(spark, args.source), _format(args)), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +121,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
 
 
+def _format(args: argparse.Namespace) -> LogFormat:
+    return LogFormat(args.time_pattern, args.text_ids)
+
+
 def _rules(changes: str) -> Rules:
     return Rules(**json.loads(changes))
 
@@ -137,16 +142,17 @@ _ARGUMENTS = {
     "--stages": {"nargs": "+", "choices": ALL_STAGES, "default": ALL_STAGES},
     "--refresh": {"nargs": "+", "choices": VIEWS, "default": ()},
     "--strict": {"action": "store_true", "help": "fail instead of quarantining"},
-    "--time-format": {"help": "a Spark datetime pattern, if times aren't ISO 8601"},
+    "--time-pattern": {"help": "a Spark datetime pattern, if times aren't ISO 8601"},
+    "--text-ids": {"action": "store_true", "help": "accept prompt ids that aren't numbers"},
     "--rules": {"type": _rules, "default": DEFAULT_RULES, "help": "changed rules, as JSON"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
     "--history": {"help": "the typed log to start from; 'features' and 'user-types' need it once"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 _COMMANDS = {
-    "export": (_export, "source destination --stages --strict --time-format --rules"),
-    "load": (_load, "source destination --strict --time-format"),
-    "audit": (_audit, "source --time-format --output"),
+    "export": (_export, "source destination --stages --strict --time-pattern --text-ids --rules"),
+    "load": (_load, "source destination --strict --time-pattern --text-ids"),
+    "audit": (_audit, "source --time-pattern --text-ids --output"),
     "query": (_query, "name tables --output"),
     "store": (_store, "log folder"),
     "merge": (_merge, "deliveries folder --refresh --rules"),

@@ -67,9 +67,11 @@ def words(text: Column | str) -> Column:
 
 def fold_case_variants(cleaned: Column) -> Column:
     """Lower-case text in the form in which ASCII keywords match it regardless of case."""
+    folded = cleaned
     for variant, letter in _CASE_VARIANTS.items():
-        cleaned = F.replace(cleaned, F.lit(variant), F.lit(letter))
-    return cleaned
+        folded = F.replace(folded, F.lit(variant), F.lit(letter))
+    is_ascii = F.octet_length(cleaned) == F.length(cleaned)
+    return F.when(is_ascii, cleaned).otherwise(folded)
 
 
 def fold_keyword(keyword: str) -> str:

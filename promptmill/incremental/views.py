@@ -139,4 +139,7 @@ class DashboardView(LogView):
         return build_dashboard(prompts, rules=self.rules)
 
     def _restate(self, prompts: DataFrame, touched: DataFrame, version: int) -> None:
+        if self.log.table.reading_shuffles(version):
+            # The dashboard scans its input several times, and shouldn't pay that shuffle each time.
+            prompts = scratch_table(prompts, "merged-log")
         self.table.replace(self._compute(prompts), version)

@@ -22,11 +22,10 @@ def adjusted_ratings(log: DataFrame, penalty: float = 5.0, min_ratings: int = 5)
     """The plain and the corrected mean rating of each cleaned prompt with enough valid ratings."""
     pairs = materialize(
         add_clean_text(identified(log).where(valid_rating().isNotNull()))
-        .where("prompt_text_clean <> ''")
         .groupBy("user_id", "prompt_text_clean")
         .agg(F.count("*").alias("n"), F.sum("feedback_rating").alias("total"))
         .withColumn("text", F.unhex(F.sha2("prompt_text_clean", 256)))
-    )
+    ).where("prompt_text_clean <> ''")
     mean = F.lit(pairs.selectExpr("sum(total) / sum(n)").first()[0]).cast("double")
     texts = materialize(
         pairs.groupBy("text", "prompt_text_clean")

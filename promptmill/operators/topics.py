@@ -48,9 +48,7 @@ def _match_inline(cleaned: DataFrame, keywords: list[Row]) -> DataFrame:
 
 def _match_by_join(cleaned: DataFrame, keywords: DataFrame) -> DataFrame:
     """Test each distinct text against the keywords whose opening characters occur in it."""
-    by_anchor = keywords.groupBy(F.left("keyword", F.lit(_ANCHOR_LENGTH)).alias("anchor")).agg(
-        F.collect_list(F.struct("topic", "keyword")).alias("candidates")
-    )
+    anchored = keywords.withColumn("anchor", F.left("keyword", F.lit(_ANCHOR_LENGTH)))
     text = F.col("prompt_text_clean")
     substrings = [
         F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
@@ -59,8 +57,7 @@ def _match_by_join(cleaned: DataFrame, keywords: DataFrame) -> DataFrame:
     texts = materialize(cleaned.select(text).distinct())
     anchors = texts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*substrings))))
     topics = (
-        salted_join(anchors, by_anchor, ["anchor"], "inner")
-        .select(text, F.inline("candidates"))
+        salted_join(anchors, anchored, ["anchor"], "inner")
         .where(text.contains(F.col("keyword")))
         .groupBy(text)
         .agg(F.sort_array(F.collect_set("topic")).alias("_topics"))

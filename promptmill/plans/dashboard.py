@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.operators import cleaning, features, sessions, users, versions
@@ -42,12 +42,18 @@ def check_stages(stages: Collection[str]) -> None:
 
 
 def enrich(
-    log: DataFrame, stages: Collection[str] = ALL_STAGES, rules: Rules = DEFAULT_RULES
+    log: DataFrame,
+    stages: Collection[str] = ALL_STAGES,
+    rules: Rules = DEFAULT_RULES,
+    only_users: Column | None = None,
 ) -> DataFrame:
     """The log with every column that the chosen stages derive, not yet tidied.
 
     The log is shuffled once, to meet its sessions. The stages run in the order that keeps that
     shuffle narrow: text is reduced to its features before it, and all else is derived after it.
+
+    ``only_users``, a condition on ``user_id``, spares the work for all other users. The median
+    and the version comparison still cover the whole log.
     """
     require_columns(log, REQUIRED_COLUMNS)
     check_stages(stages)
@@ -60,10 +66,11 @@ def enrich(
         return features.add_text_features(cleaned, rules) if "text" in stages else cleaned
 
     filled = cleaning.fill_missing(log, rules)
+    table = filled if only_users is None else filled.where(only_users)
     if "sessions" in stages:
-        table = sessions.attach_sessions(filled, rules, before_join=read_text)
+        table = sessions.attach_sessions(table, rules, before_join=read_text)
     else:
-        table = read_text(filled)
+        table = read_text(table)
     if "users" in stages:
         table = users.add_user_types(table, rules)
     if "time" in stages:

@@ -10,6 +10,7 @@ from promptmill.operators.tidy import add_time_rank, tidy
 from promptmill.plans.dashboard import ALL_STAGES, build_dashboard, check_stages
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.sources.csv_export import CsvExport
+from promptmill.sources.fields import USUAL_FORMAT, LogFormat
 from promptmill.sources.loading import load_csv_logs
 from promptmill.sources.store import VersionedTable
 
@@ -31,7 +32,7 @@ def export_dashboard(
     stages: Collection[str] = ALL_STAGES,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
-    timestamp_format: str | None = None,
+    log_format: LogFormat = USUAL_FORMAT,
 ) -> ExportResult:
     """The whole job: load the CSV logs at ``source``, enrich them and publish the dashboard CSV.
 
@@ -40,7 +41,7 @@ def export_dashboard(
     summary draws on every stage, so there is none if one is skipped.
     """
     check_stages(stages)
-    loaded = load_csv_logs(spark, source, f"{destination}/log", strict, timestamp_format)
+    loaded = load_csv_logs(spark, source, f"{destination}/log", strict, log_format)
     export = CsvExport(spark, f"{destination}/dashboard")
     csv_folder = export.publish(build_dashboard(loaded.accepted(), stages, rules))
     rows, kpis = export.read(), None

@@ -1,6 +1,6 @@
 """An extract of the dashboard table that is small enough for a desktop BI tool."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.functions.labels import user_type
@@ -15,6 +15,10 @@ from promptmill.schema import DASHBOARD_COLUMNS
 from promptmill.sources.csv_export import CsvExport
 
 
+def _lot(seed: int) -> Column:
+    return F.xxhash64("user_id", F.lit(seed))
+
+
 def draw_users(
     log: DataFrame, one_in: int = 10, seed: int = 0, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -28,7 +32,7 @@ def draw_users(
             "user_id",
             user_type(F.col("user_prompt_count"), rules).alias("user_type"),
             F.col("user_prompt_count").alias("prompt_count"),
-            F.xxhash64("user_id", F.lit(seed)).alias("lot"),
+            _lot(seed).alias("lot"),
         )
     )
     # One row for each of the three user types.
@@ -52,16 +56,19 @@ def draw_users(
 
 
 def export_user_sample(
-    log: DataFrame, destination: str, one_in: int = 10, rules: Rules = DEFAULT_RULES
+    log: DataFrame, destination: str, one_in: int = 10, seed: int = 0, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish all dashboard rows of the drawn users with their weights, and return the draw.
 
     The rows are enriched over the whole log, so they show the same median and verdict as the
     full table.
     """
-    draw = scratch_table(draw_users(log, one_in, rules=rules), "draw")
+    draw = scratch_table(draw_users(log, one_in, seed, rules), "draw")
     weights = draw.where("in_sample").select("user_id", "sample_weight")
-    rows = salted_join(enrich(log, rules=rules), weights, ["user_id"], "inner", sized_by=log)
+    # The drawn users hold the lowest lots, so the scan itself can pass over nearly all others.
+    may_be_drawn = _lot(seed) <= F.lit(weights.agg(F.max(_lot(seed))).first()[0])
+    candidates = enrich(log, rules=rules, only_users=may_be_drawn)
+    rows = salted_join(candidates, weights, ["user_id"], "inner", sized_by=log.where(may_be_drawn))
     extract = select_available(rows, (*DASHBOARD_COLUMNS, "sample_weight"))
     CsvExport(log.sparkSession, destination).publish(tidy(extract, unrounded=["sample_weight"]))
     return draw

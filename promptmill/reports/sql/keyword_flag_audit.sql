@@ -11,9 +11,13 @@ SELECT
     flag,
     keyword,
     count(searchable) AS prompts,
-    count(*) FILTER (
-        NOT regexp_matches(searchable, '(^|[^\pL\pM\pN])' || keyword || '($|[^\pL\pM\pN])')
-    ) AS inside_word_prompts,
+    count(*) FILTER (NOT contains(spaced_out, ' ' || keyword || ' ')) AS inside_word_prompts,
     inside_word_prompts / nullif(prompts, 0) AS inside_word_share
-FROM keywords LEFT JOIN featured ON contains(searchable, keyword)
+FROM keywords
+LEFT JOIN (
+    SELECT
+        searchable,
+        regexp_replace('|' || searchable || '|', '[^\pL\pM\pN ]', ' | ', 'g') AS spaced_out
+    FROM featured
+) ON contains(searchable, keyword)
 GROUP BY flag, keyword

@@ -93,11 +93,16 @@ def salted_join(
     A ``lookup`` within the session's broadcast limit needs no shuffle, and is left to Spark. For
     a larger one the hot keys are found, in ``sized_by`` if that is cheaper to scan, and salted.
     """
-    if _planned_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     return HotGroups.of(rows if sized_by is None else sized_by, keys).join(rows, lookup, how)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether ``lookup`` is within the session's limit, so that joining it needs no shuffle."""
+    return _planned_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     """The size by which Spark plans: that of the files, scaled to the columns that are used."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.schema import LOG_COLUMNS, REQUIRED_COLUMNS
-from promptmill.sources.csv_text import split_fields, split_records, unquote
-from promptmill.sources.fields import bad_values_reason, type_fields
+from promptmill.sources.csv_syntax import split_fields, split_records, unquote
+from promptmill.sources.fields import USUAL_FORMAT, LogFormat, bad_values_reason, type_fields
 
 _FILE_FACTS = ("status", "missing_columns", "unknown_columns")
 
 
-def check_documents(documents: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+def check_documents(documents: DataFrame, log_format: LogFormat = USUAL_FORMAT) -> DataFrame:
     """One row per record in ``csv_text``, and one without a ``record`` if there is none.
 
     The other columns of ``documents`` are kept. Added are the file's ``status``,
@@ -33,7 +33,7 @@ def check_documents(documents: DataFrame, timestamp_format: str | None = None) -
         )
     )
     return (
-        type_fields(fields, timestamp_format)
+        type_fields(fields, log_format)
         .withColumn("reason", F.coalesce("layout_fault", bad_values_reason()))
         .drop("layout_fault", "bad_columns")
     )
@@ -76,25 +76,25 @@ def _layout_fault() -> Column:
     )
 
 
-def loadable_records(documents: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+def loadable_records(documents: DataFrame, log_format: LogFormat = USUAL_FORMAT) -> DataFrame:
     """The typed records of ``documents``; rejected ones have a ``reason`` and their ``original``.
 
     A rejected file without records appears as one row with no ``original``.
     """
     return (
-        check_documents(documents, timestamp_format)
+        check_documents(documents, log_format)
         .where("record IS NOT NULL OR status <> 'loaded'")
         .withColumn("original", F.when(F.isnotnull("reason"), F.col("record")))
         .drop("record", *_FILE_FACTS)
     )
 
 
-def audit_files(documents: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+def audit_files(documents: DataFrame, log_format: LogFormat = USUAL_FORMAT) -> DataFrame:
     """One row per file: the state of its header, and how many records it has, accepted or not."""
     file = [name for name in documents.columns if name != "csv_text"]
     records, accepted = F.count("record"), F.count_if(F.isnotnull("record") & F.isnull("reason"))
     return (
-        check_documents(documents, timestamp_format)
+        check_documents(documents, log_format)
         .groupBy(*file, *_FILE_FACTS)
         .agg(
             records.alias("record_count"),

@@ -1,14 +1,10 @@
-"""Cutting CSV files into records and fields.
+"""Reading CSV files as *documents*: pieces of text with a header and a bounded amount of records.
 
-Spark's CSV reader can't serve a folder of hand-made exports. It binds every file to one header,
-hides how many fields a record had, and reads a file with quoted line breaks in a single task. So
-files are read as *documents*, a header with a bounded amount of records, and split with regular
-expressions. A small file is one document. A large one is read in parallel, line by line, and
-regrouped into many.
+A small file is one document. A large one, which Spark's CSV reader would give to a single task
+because of its quoted line breaks, is read in parallel, line by line, and regrouped into many.
 """
 
 import re
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +12,8 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.numeric import flag
 from promptmill.scaling.ordered import OrderedGroups, Running
-from promptmill.sources.folder import DataFile, Folder
+from promptmill.sources.csv_syntax import ends_in_quotes
+from promptmill.sources.folder import Folder
 
 # Files up to this many bytes are read in one piece, and need no shuffle.
 WHOLE_FILE_SETTING = "spark.promptmill.maxWholeCsvBytes"
@@ -24,64 +21,61 @@ DEFAULT_MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _DOCUMENTS_PER_WHOLE_FILE = 16
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
-# A quote opens a quoted section only at the start of a field; elsewhere it is an ordinary
-# character. The quantifiers are possessive, so long fields need neither stack nor backtracking.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:{_OPEN_QUOTE}"?)?+{_UNQUOTED}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
-_BYTE_ORDER_MARK = "\ufeff"
 
-
-def split_records(document: Column) -> Column:
-    """The records of a document, header first, without empty lines and a byte-order mark."""
-    return F.regexp_extract_all(
-        F.regexp_replace(document, rf"\A{_BYTE_ORDER_MARK}", ""), F.lit(_RECORD), 0
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV file at ``path``, or all below it, as rows of ``source_file`` and ``csv_text``."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"No CSV file or folder at {path}")
+    paths = [_literal_path(folder.path)]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    scanned = _files_of(listing, folder).coalesce(spark.sparkContext.defaultParallelism)
+    # Spark's scans skip files of zero bytes, but those must be accounted for too.
+    uris = pa.table({"uri": pa.array(listing.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(uris).select(_source_file("uri", folder))
+    empty = listed.join(scanned, "source_file", "left_anti").withColumn("csv_text", F.lit(""))
+    return _read_files(folder, paths, scanned).union(empty.coalesce(1))
+
+
+def watch_folder(spark: SparkSession, path: str, max_files_per_batch: int) -> DataFrame:
+    """A stream with the ``source_file`` and ``length`` of each new file that isn't empty."""
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .load(path, maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
     )
+    return _files_of(listing, Folder(spark, path))
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted as they were written."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def read_arrivals(arrivals: DataFrame, path: str) -> DataFrame:
+    """Like :func:`read_documents`, for the files in one batch of :func:`watch_folder`."""
+    folder = Folder(arrivals.sparkSession, path)
+    # A set, because Spark lists a batch's other files twice if one name has a "[" or "*" in it.
+    paths = {_literal_path(f"{folder.path}/{file.source_file}") for file in arrivals.collect()}
+    return _read_files(folder, sorted(paths), arrivals)
 
 
-def unquote(field: Column) -> Column:
-    """The value that a field of :func:`split_fields` stands for."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def read_documents(
-    spark: SparkSession, path: str, only: Sequence[DataFile] | None = None
-) -> DataFrame:
-    """The CSV file or folder at ``path`` as rows of ``source_file`` and ``csv_text``.
-
-    ``only`` restricts a folder to some of its files.
-    """
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise FileNotFoundError(f"No CSV file or folder at {path}")
+def _read_files(folder: Folder, paths: list[str], files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
-    files = folder.data_files() if only is None else only
-    names = [""] if only is None else [f"/{file.name}" for file in only]
-    paths = [_literal_path(folder.path + name) for name in names]
-
+    has_large, total_bytes = files.selectExpr(f"max(length) > {limit}", "sum(length)").first()
     is_large = F.col("_metadata.file_size") > limit
     # Left alone, Spark gives a task only a few dozen files, and the typed log ends up in crumbs.
-    small_bytes = sum(file.size for file in files if file.size <= limit)
-    tasks = max(spark.sparkContext.defaultParallelism, small_bytes // _BYTES_PER_TASK)
-    whole_files = spark.read.text(paths, wholetext=True).where(~is_large)
-    documents = whole_files.select(file_name(), F.col("value").alias("csv_text")).coalesce(tasks)
-    if any(file.size > limit for file in files):
-        lines = spark.read.text(paths, lineSep="\n").where(is_large)
+    tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // _BYTES_PER_TASK)
+    documents = (
+        spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        .where(~is_large)
+        .select("_metadata.file_path", F.col("value").alias("csv_text"))
+        .coalesce(tasks)
+    )
+    if has_large:
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
         documents = documents.union(_regroup_lines(lines, limit / _DOCUMENTS_PER_WHOLE_FILE))
-    # Spark's scans skip files of zero bytes, but those must be accounted for too.
-    empty = [{"source_file": file.name, "csv_text": ""} for file in files if file.size == 0]
-    if empty:
-        documents = documents.union(spark.createDataFrame(pa.Table.from_pylist(empty)).coalesce(1))
-    return documents
+    return documents.select(_source_file("file_path", folder), "csv_text")
+
+
+def _files_of(listing: DataFrame, folder: Folder) -> DataFrame:
+    return listing.select(_source_file("_metadata.file_path", folder), "length")
 
 
 def _literal_path(path: str) -> str:
@@ -89,10 +83,11 @@ def _literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def file_name() -> Column:
-    """``source_file``: the name of the file that a row of a file scan comes from."""
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("source_file")
+def _source_file(uri: Column | str, folder: Folder) -> Column:
+    """The path below ``folder`` of the file at ``uri``."""
+    up_to_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"
+    encoded = F.regexp_replace(uri, up_to_folder, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file")
 
 
 def _regroup_lines(text: DataFrame, document_bytes: float) -> DataFrame:
@@ -104,14 +99,14 @@ def _regroup_lines(text: DataFrame, document_bytes: float) -> DataFrame:
     """
     line = F.col("value")
     lines = text.select(
-        file_name(),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_in_block"),
         line,
     ).withColumns(
         {
-            "from_outside": flag(line.rlike(_ENDS_IN_QUOTES)),
-            "from_inside": flag(F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)),
+            "from_outside": flag(ends_in_quotes(line, starts_in_quotes=False)),
+            "from_inside": flag(ends_in_quotes(line, starts_in_quotes=True)),
         }
     )
     flip = F.expr("int(from_outside > from_inside)")
@@ -121,7 +116,7 @@ def _regroup_lines(text: DataFrame, document_bytes: float) -> DataFrame:
         "(flips - zeroifnull(settled.flips - settled.from_outside)) % 2 = 0 OR flips IS NULL"
     )
     grouped = (
-        OrderedGroups.of(lines, ["source_file"], ["block", "line_in_block"])
+        OrderedGroups.of(lines, ["file_path"], ["block", "line_in_block"])
         .with_columns(
             offset=Running(F.sum, F.octet_length(line) + 1),
             flips=Running(F.sum, flip, with_current_row=False),
@@ -130,8 +125,8 @@ def _regroup_lines(text: DataFrame, document_bytes: float) -> DataFrame:
         .with_columns(settled=Running(F.max, settled, with_current_row=False))
         .with_columns(record_offset=Running(F.max, F.when(starts_record, F.col("offset"))))
         .rows()
-        .groupBy("source_file", F.floor(F.col("record_offset") / document_bytes))
+        .groupBy("file_path", F.floor(F.col("record_offset") / document_bytes))
     )
     body = F.sort_array(F.collect_list(F.when(placed_line > F.col("header"), placed_line)))
     document = F.concat_ws("\n", F.min("header")["value"], body["value"], F.lit(""))
-    return grouped.agg(document.alias("csv_text")).select("source_file", "csv_text")
+    return grouped.agg(document.alias("csv_text")).select("file_path", "csv_text")

@@ -1,5 +1,7 @@
 """Turning the text fields of a log record into typed values, noting those that don't parse."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,20 @@ _WALL_CLOCK_PART = r"^.{10}(?:.{9}(?:\.\d{1,6})?)?"
 _NEVER_MISSING = ("is_premium_user",)
 
 
+@dataclass(frozen=True)
+class LogFormat:
+    """How a sender's text fields depart from the usual ISO 8601 times and numeric prompt ids.
+
+    ``time_pattern`` is a Spark datetime pattern. With ``text_ids``, prompt ids stay strings.
+    """
+
+    time_pattern: str | None = None
+    text_ids: bool = False
+
+
+USUAL_FORMAT = LogFormat()
+
+
 def parse_field(text: Column | str, kind: T.DataType) -> Column:
     """``text`` as a value of type ``kind``, ignoring outer spaces; null if it isn't one.
 
@@ -56,18 +72,20 @@ def parse_field(text: Column | str, kind: T.DataType) -> Column:
     return F.when(trimmed.rlike(rf"\A(?:{_SYNTAX[kind]})\z"), value.try_cast(kind))
 
 
-def type_fields(records: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+def type_fields(records: DataFrame, log_format: LogFormat = USUAL_FORMAT) -> DataFrame:
     """Type the fifteen text columns of ``records`` and add ``bad_columns``.
 
     A value that doesn't parse becomes null, and its column is listed in ``bad_columns``, which is
-    '' for a good record. Times are ISO 8601 unless ``timestamp_format`` gives a Spark pattern.
+    '' for a good record.
     """
     require_columns(records, LOG_COLUMNS)
     spellings = ", ".join(f"'{spelling}'" for spelling in MISSING_VALUE_SPELLINGS)
     given = {name: F.expr(f"if({name} IN ({spellings}), NULL, {name})") for name in LOG_COLUMNS}
     parsed = {f.name: parse_field(f.name, f.dataType) for f in LOG_SCHEMA if f.dataType in _SYNTAX}
-    if timestamp_format is not None:
-        parsed["timestamp"] = _parse_time(F.trim("timestamp"), timestamp_format)
+    if log_format.time_pattern is not None:
+        parsed["timestamp"] = _parse_time(F.trim("timestamp"), log_format.time_pattern)
+    if log_format.text_ids:
+        del parsed["prompt_id"]
 
     faults = []
     for name in sorted(parsed):

@@ -1,17 +1,8 @@
 """Folder listings and small marker files on any file system that Spark can reach."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class DataFile(NamedTuple):
-    """A file's name within its folder, and its size in bytes."""
-
-    name: str
-    size: int
-
-
 class Folder:
     """A folder, seen through the session's Hadoop configuration."""
 
@@ -43,14 +34,10 @@ class Folder:
         entries = self._file_system.listStatus(self._root) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def data_files(self) -> list[DataFile]:
-        """The files that Spark would read here: all but those whose names start with _ or a dot."""
-        found = [
-            DataFile(entry.getPath().getName(), entry.getLen())
-            for entry in self._file_system.listStatus(self._root)
-            if entry.isFile()
-        ]
-        return [file for file in found if not file.name.startswith(("_", "."))]
+    def depth(self) -> int:
+        """The number of folders in the absolute path, which may end in a file."""
+        names = self._file_system.makeQualified(self._root).depth()
+        return names - 1 if self._file_system.isFile(self._root) else names
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file below this folder, or None if there is no such file."""

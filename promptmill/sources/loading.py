@@ -7,7 +7,7 @@ from promptmill.scaling.skew import use_idle_cores
 from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.csv_logs import loadable_records
 from promptmill.sources.csv_text import read_documents
-from promptmill.sources.fields import bad_values_reason, type_fields
+from promptmill.sources.fields import USUAL_FORMAT, LogFormat, bad_values_reason, type_fields
 from promptmill.sources.store import VersionedTable
 
 
@@ -59,7 +59,7 @@ def load_csv_logs(
     source: str,
     destination: str,
     strict: bool = False,
-    timestamp_format: str | None = None,
+    log_format: LogFormat = USUAL_FORMAT,
 ) -> LoadedLog:
     """Load a CSV file, or a folder of them in differing layouts, into one typed log.
 
@@ -67,7 +67,7 @@ def load_csv_logs(
     bad value on its own. With ``strict`` either fails the load before anything is written.
     """
     loaded = LoadedLog(spark, destination)
-    loaded.replace(loadable_records(read_documents(spark, source), timestamp_format), strict)
+    loaded.replace(loadable_records(read_documents(spark, source), log_format), strict)
     return loaded
 
 

@@ -11,11 +11,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptmill.scaling.skew import salted_join
+from promptmill.scaling.skew import fits_broadcast, salted_join
 from promptmill.sources.folder import Folder
 
 REMOVED = "_removed"
@@ -52,17 +52,14 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._committed: dict[str, Version] = {}
 
     def history(self, as_of: int | None = None) -> Iterator[Version]:
         """The completed writes, newest first, starting at version ``as_of`` if that is given."""
         for name in reversed(self._folder.names()):
-            marker = name.startswith(_PREFIX) and self._folder.read_text(f"{name}/{_MARKER}")
-            if not marker:
-                continue
-            facts = json.loads(marker)
-            if as_of is None or facts["number"] <= as_of:
-                schema = T.StructType.fromJson(facts.pop("schema"))
-                yield Version(path=f"{self.path}/{name}", schema=schema, **facts)
+            version = self._version_in(name)
+            if version is not None and (as_of is None or version.number <= as_of):
+                yield version
 
     def latest(self) -> Version | None:
         """The newest completed write, or None if the table was never written."""
@@ -104,6 +101,16 @@ class VersionedTable:
         paths = (f"{self.path}/{name}" for name in self._folder.names() if name.startswith(_PREFIX))
         return [path for path in paths if path not in live and path < max(live)]
 
+    def _version_in(self, name: str) -> Version | None:
+        """The write that was completed in a folder, if any. Each marker is read only once."""
+        if name.startswith(_PREFIX) and name not in self._committed:
+            marker = self._folder.read_text(f"{name}/{_MARKER}")
+            if marker is not None:
+                facts = json.loads(marker)
+                schema = T.StructType.fromJson(facts.pop("schema"))
+                self._committed[name] = Version(path=f"{self.path}/{name}", schema=schema, **facts)
+        return self._committed.get(name)
+
     def _live_versions(self, as_of: int | None = None) -> list[Version]:
         """The last snapshot and what followed it, oldest first."""
         live = []
@@ -178,11 +185,14 @@ class KeyedTable(VersionedTable):
         snapshot = self._scan([first]).drop("version")
         if not later:
             return snapshot
-        # Within a struct, null equals null.
-        key = F.struct(*self.keys).alias("_key")
-        changed = self._scan(later).select(key)
-        untouched = salted_join(snapshot.select("*", key), changed, ["_key"], "left_anti")
-        return untouched.drop("_key").unionByName(self._newest(later))
+        keyed, changed = snapshot.select("*", self._key()), self._scan(later).select(self._key())
+        untouched = salted_join(keyed, changed, ["_key"], "left_anti").drop("_key")
+        return untouched.unionByName(self._newest(later))
+
+    def reading_shuffles(self, as_of: int | None = None) -> bool:
+        """Whether more keys have changed since the last snapshot than can be broadcast."""
+        _, *later = self._live_versions(as_of)
+        return bool(later) and not fits_broadcast(self._scan(later).select(self._key()))
 
     def changes(self, after: int, as_of: int) -> DataFrame | None:
         """All rows upserted after one version and up to another; None if there was no upsert."""
@@ -190,6 +200,10 @@ class KeyedTable(VersionedTable):
         upserts = [version for version in since if not version.is_snapshot]
         return self._scan(upserts).drop("version") if upserts else None
 
+    def _key(self) -> Column:
+        """The keys as a struct, within which null equals null."""
+        return F.struct(*self.keys).alias("_key")
+
     def _newest(self, upserts: Sequence[Version]) -> DataFrame:
         """Each key's row in the last upsert that has it. A key has at most one row per upsert."""
         changes = self._scan(upserts)

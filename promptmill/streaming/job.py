@@ -22,6 +22,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Reduces a busy user's prompts to a few sessions before the shuffle by user.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Spark would otherwise spend one task on looking up each file of a batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

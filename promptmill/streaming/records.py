@@ -9,8 +9,7 @@ from promptmill.operators import cleaning, features
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.schema import LOG_COLUMNS, LOG_SCHEMA, columns_of_type
 from promptmill.sources.csv_logs import loadable_records
-from promptmill.sources.csv_text import file_name, read_documents
-from promptmill.sources.folder import DataFile
+from promptmill.sources.csv_text import read_arrivals, watch_folder
 from promptmill.sources.loading import LoadedLog
 from promptmill.sources.store import VersionedTable
 from promptmill.streaming.job import StreamJob
@@ -33,13 +32,7 @@ class CsvIngest(StreamJob):
 
     def arrivals(self) -> DataFrame:
         """The stream to start this job on: the name and size of each new file that isn't empty."""
-        listing = "path string, modificationTime timestamp, length long, content binary"
-        return (
-            self.spark.readStream.format("binaryFile")
-            .schema(listing)
-            .load(self.landing, maxFilesPerTrigger=self.max_files_per_batch)
-            .select(file_name(), "length")
-        )
+        return watch_folder(self.spark, self.landing, self.max_files_per_batch)
 
     def read(self) -> DataFrame:
         if self.log.table.latest() is None:
@@ -51,10 +44,7 @@ class CsvIngest(StreamJob):
         return {"load": stream.writeStream.foreachBatch(self._load)}
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        # Spark lists a batch's other files twice if one name has a character such as "[" or "*".
-        files = [DataFile(*arrival) for arrival in sorted(set(arrivals.collect()))]
-        documents = read_documents(self.spark, self.landing, only=files)
-        self.log.append(loadable_records(documents), batch_id)
+        self.log.append(loadable_records(read_arrivals(arrivals, self.landing)), batch_id)
 
 
 class PromptFeatures(StreamJob):

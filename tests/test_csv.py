@@ -16,14 +16,9 @@ from promptmill.plans.export import export_tidy_log
 from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.csv_export import CsvExport
 from promptmill.sources.csv_logs import audit_files
-from promptmill.sources.csv_text import (
-    WHOLE_FILE_SETTING,
-    read_documents,
-    split_fields,
-    split_records,
-    unquote,
-)
-from promptmill.sources.fields import MISSING_VALUE_SPELLINGS, parse_field
+from promptmill.sources.csv_syntax import split_fields, split_records, unquote
+from promptmill.sources.csv_text import WHOLE_FILE_SETTING, read_documents
+from promptmill.sources.fields import MISSING_VALUE_SPELLINGS, LogFormat, parse_field
 from promptmill.sources.loading import RejectedInputError, load_csv_logs, load_text_records
 from tests.comparing import assert_same_rows
 from tests.rows import PLAIN_PROMPT, at, column, log_of, log_with
@@ -39,9 +34,9 @@ def record(**fields):
 def landing(tmp_path):
     """A function that puts a file into a folder with an awkward name, and returns the folder."""
     folder = tmp_path / "in [1]"
-    folder.mkdir()
 
     def land(name, *lines, end="\n"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(end.join(lines).encode())
         return str(folder)
 
@@ -173,13 +168,32 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 def test_compressed_files_and_other_time_formats(spark, tmp_path):
     lines = [HEADER, record(timestamp="10.03.2024 02:30"), record(timestamp="31.02.2024 10:00")]
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    loaded = load_csv_logs(
-        spark, tmp_path / "a.csv.gz", tmp_path / "log", timestamp_format="dd.MM.yyyy HH:mm"
-    )
-    assert column(loaded.accepted(), "timestamp") == [at(60)]
+    german = LogFormat(time_pattern="dd.MM.yyyy HH:mm")
+    loaded = load_csv_logs(spark, tmp_path / "a.csv.gz", tmp_path / "log", log_format=german)
+    assert loaded.accepted().select("source_file", "timestamp").collect() == [("a.csv.gz", at(60))]
     assert column(loaded.quarantined(), "reason") == ["bad_values: timestamp"]
 
 
+def test_prompt_ids_may_be_text(spark, landing, tmp_path):
+    folder = landing("a.csv", HEADER, record(prompt_id="P-001"))
+    result = export_dashboard(spark, folder, tmp_path / "out", log_format=LogFormat(text_ids=True))
+    assert column(result.rows, "prompt_id") == ["P-001"]
+
+
+def test_large_files_of_the_same_name_in_subfolders_stay_apart(spark, landing, setting):
+    setting(WHOLE_FILE_SETTING, 1000)
+    landing("day=1/log.csv", HEADER, *[record()] * 20)
+    landing("day=2/log.csv", f"extra,{HEADER}", *[f"x,{record()}"] * 30)
+    landing("day=2/late/log.csv", HEADER, record())
+    audit = audit_files(read_documents(spark, landing("day=3/log.csv")))
+    assert dict(audit.select("source_file", "accepted_records").collect()) == {
+        "day=1/log.csv": 20,
+        "day=2/log.csv": 30,
+        "day=2/late/log.csv": 1,
+        "day=3/log.csv": 0,
+    }
+
+
 def test_quarantined_text_records_keep_their_original_text(spark, tmp_path):
     records = log_of(spark, [{}, {}]).select(*(F.col(n).cast("string") for n in LOG_COLUMNS))
     records = records.withColumn("response_time", F.expr("if(prompt_id = '1', '2.4s', '2.4')"))
