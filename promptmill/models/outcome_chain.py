@@ -10,7 +10,7 @@ from promptmill.functions.outcomes import succeeded
 from promptmill.operators.sessions import session_steps
 from promptmill.reports.journeys import prompt_type_label
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.scaling.scratch import materialize
+from promptmill.scaling.scratch import materialize, scratch_table
 
 MAX_DIRECTLY_SOLVED_STATES = 400
 _NEGLIGIBLE_CHANCE = 1e-12
@@ -71,16 +71,15 @@ def _sum_over_paths(states: DataFrame, onward: DataFrame) -> DataFrame:
         )
         fails_now = F.zeroifnull(F.try_divide("failing", "prompts"))
         goes_on = F.zeroifnull(F.try_divide("going", "prompts"))
-        paths = materialize(
-            paths.join(longer, "state", "left").select(
-                "state",
-                "prompts",
-                fails_now.alias("fails_now"),
-                goes_on.alias("goes_on"),
-                (F.col("fails") + fails_now).alias("fails"),
-                (F.col("further") + goes_on).alias("further"),
-            )
+        extended = paths.join(longer, "state", "left").select(
+            "state",
+            "prompts",
+            fails_now.alias("fails_now"),
+            goes_on.alias("goes_on"),
+            (F.col("fails") + fails_now).alias("fails"),
+            (F.col("further") + goes_on).alias("further"),
         )
+        paths = scratch_table(extended, "paths")
     return paths.selectExpr(
         "state.*", "prompts", "fails AS fail_end_probability", "further AS expected_further_prompts"
     )

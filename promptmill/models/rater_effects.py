@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from promptmill.models.rating_fill import valid_rating
 from promptmill.operators.cleaning import add_clean_text, identified
-from promptmill.scaling.scratch import materialize
+from promptmill.scaling.scratch import materialize, scratch_table
 from promptmill.scaling.skew import HotGroups
 
 _TOLERANCE = 1e-10
@@ -38,12 +38,9 @@ def adjusted_ratings(log: DataFrame, penalty: float = 5.0, min_ratings: int = 5)
         by_text.join(pairs.drop("prompt_text_clean"), texts.drop("prompt_text_clean"), "inner")
     )
 
-    effects = _user_effects(
-        _user_equations(links.withColumn("mean", mean), penalty),
-        materialize(links.where("raters > 1").select("user_id", "text", "n", "shrinkage")),
-        by_user,
-        by_text,
-    )
+    equations = _user_equations(links.withColumn("mean", mean), penalty)
+    shared = links.where("raters > 1").select("user_id", "text", "n", "shrinkage")
+    effects = _user_effects(equations, scratch_table(shared, "shared-texts"), by_user, by_text)
     reported = F.col("ratings") >= min_ratings
     explained = (
         by_user.join(links.where(reported), effects, "inner")
@@ -82,7 +79,7 @@ def _user_effects(
     users = equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
     first_error = None
     for _ in range(_MAX_STEPS):
-        users = materialize(_apply_system(users, shared, by_user, by_text))
+        users = scratch_table(_apply_system(users, shared, by_user, by_text), "user-effects")
         error, curvature, mixed, image_size = users.selectExpr(
             "sum(residual * residual / diagonal)",
             "sum(direction * image)",

@@ -8,21 +8,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.functions.numeric import holds
+from promptmill.functions.clock import moment
 from promptmill.scaling.scratch import materialize
 
 # What a classifier that had nothing to learn from answers.
 UNINFORMED_PROBABILITY = 0.5
 
 
-def moment(time: datetime) -> Column:
-    """A wall-clock constant. ``F.lit`` would read it in this machine's time zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
 def sent_before(time: datetime) -> Column:
     """Whether a prompt is known to have been sent before ``time``."""
-    return holds(F.col("timestamp") < moment(time))
+    return F.isnotnull("timestamp") & (F.col("timestamp") < moment(time))
 
 
 def fit_logistic(examples: DataFrame) -> LogisticRegressionModel | None:

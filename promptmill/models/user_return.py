@@ -6,13 +6,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.functions.clock import minutes_between
+from promptmill.functions.clock import minutes_between, moment
 from promptmill.functions.numeric import flag
 from promptmill.functions.outcomes import succeeded
 from promptmill.models.rating_fill import HIGHEST_RATING, LOWEST_RATING, valid_rating
-from promptmill.models.training import add_probability, fit_logistic, moment, sent_before
+from promptmill.models.training import add_probability, fit_logistic, sent_before
 from promptmill.operators.cleaning import traceable
-from promptmill.operators.sessions import sum_by_session
+from promptmill.operators.sessions import sum_by_timed_session
 from promptmill.rules import DEFAULT_RULES, Rules
 
 # A session's weight in the two measures of recent activity halves over this many days.
@@ -41,7 +41,8 @@ def _users_as_of(prompts: DataFrame, now: datetime, horizon: timedelta, rules: R
         "successes": flag(succeeded(rules)),
         "satisfaction": F.zeroifnull(valid_rating() - (LOWEST_RATING + HIGHEST_RATING) / 2),
     }
-    sessions = sum_by_session(prompts.where(sent_before(now)), measures, rules.session_gap_minutes)
+    past = prompts.where(sent_before(now))
+    sessions = sum_by_timed_session(past, measures, rules.session_gap_minutes)
     inputs = _history_features(now)
     users = sessions.groupBy("user_id").agg(
         F.sum("prompts").alias("past_prompts"),

@@ -8,7 +8,7 @@ can end inside a slot, so sessions are found by comparing slots. The busiest acc
 48 rows a day, however many prompts it sends and however long its sessions last.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from promptmill.functions.clock import minutes, minutes_between, time_slot
 from promptmill.functions.labels import session_type
 from promptmill.functions.numeric import flag
 from promptmill.functions.outcomes import succeeded
-from promptmill.operators.cleaning import identified, timed
+from promptmill.operators.cleaning import identified, timed, traceable
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.ordered import Following, OrderedGroups, Previous, Running, row_position
 from promptmill.scaling.skew import HotGroups
@@ -70,30 +70,42 @@ def _untimed_order(rules: Rules, *tie_breaks: str) -> Column:
     return F.struct(*by_id, succeeded(rules), "feedback_rating", F.struct(*tie_breaks))
 
 
-def sum_by_session(
-    log: DataFrame,
-    measures: Mapping[str, Column],
-    gap_minutes: int,
-    untimed_order: Column | None = None,
+def sum_by_timed_session(
+    log: DataFrame, measures: Mapping[str, Column], gap_minutes: int
 ) -> DataFrame:
-    """One row per session of a table with ``user_id`` and ``timestamp``.
+    """One row per session among the rows that have both a ``user_id`` and a ``timestamp``.
 
     The columns are ``user_id``, ``session_number``, ``session_start``, ``session_end`` and the sum
-    of each per-row measure. ``untimed_order`` decides how sessions without a time are numbered.
+    of each per-row measure.
     """
-    known = identified(log)
-    untimed = known.where(F.isnull("timestamp")).select(
-        "user_id",
-        F.lit(_UNTIMED_SLOT).alias("_slot"),
-        (F.lit(0) if untimed_order is None else untimed_order).alias("_order"),
-        *(value.alias(name) for name, value in measures.items()),
+    slots = activity_slots(traceable(log), measures, gap_minutes)
+    return _sum_spans(OrderedGroups.bounded(slots, ["user_id"], ["_slot"]), measures, gap_minutes)
+
+
+def sum_by_session(
+    log: DataFrame, measures: Mapping[str, Column], gap_minutes: int, untimed_order: Column
+) -> DataFrame:
+    """:func:`sum_by_timed_session` and the sessions without a time, by ``untimed_order``."""
+    untimed = (
+        identified(log)
+        .where(F.isnull("timestamp"))
+        .select(
+            "user_id",
+            F.lit(_UNTIMED_SLOT).alias("_slot"),
+            untimed_order.alias("_order"),
+            *(value.alias(name) for name, value in measures.items()),
+        )
     )
-    slots = activity_slots(timed(known), measures, gap_minutes)
+    slots = activity_slots(traceable(log), measures, gap_minutes)
     spans = slots.unionByName(untimed, allowMissingColumns=True)
     # The calendar bounds a user's slots, so only rows without a time can make a user hot.
     by_user = OrderedGroups.of(spans, ["user_id"], ["_slot", "_order"], sized_by=untimed)
+    return _sum_spans(by_user, measures, gap_minutes)
+
+
+def _sum_spans(spans: OrderedGroups, measures: Iterable[str], gap_minutes: int) -> DataFrame:
     return (
-        _number_sessions(by_user, gap_minutes)
+        _number_sessions(spans, gap_minutes)
         .groupBy("user_id", "session_number")
         .agg(
             F.min("first_time").alias("session_start"),
@@ -137,7 +149,9 @@ def interaction_sessions(
         F.col(user_column).alias("user_id"),
         F.col(time_column).cast("timestamp_ntz").alias("timestamp"),
     )
-    return sum_by_session(timeline, {"event_count": F.lit(1)}, rules.session_gap_minutes).select(
+    # Sessions without a time are all alike here, so any order numbers them the same.
+    any_order, measures = F.lit(0), {"event_count": F.lit(1)}
+    return sum_by_session(timeline, measures, rules.session_gap_minutes, any_order).select(
         F.col("user_id").alias(user_column),
         "session_number",
         "event_count",

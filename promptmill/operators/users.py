@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from promptmill.functions.labels import POWER_USER, REGULAR_USER, user_type
 from promptmill.functions.numeric import flag, hundredths, mean_of_hundredths, round_scaled
 from promptmill.functions.outcomes import success_rate
-from promptmill.operators.cleaning import identified, timed
+from promptmill.operators.cleaning import identified
 from promptmill.operators.features import add_engagement
-from promptmill.operators.sessions import sum_by_session
+from promptmill.operators.sessions import sum_by_timed_session
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.skew import salted_join
 
@@ -44,7 +44,7 @@ def add_user_types(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def user_session_totals(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each user's number of ``sessions`` and ``avg_prompts_in_session``, weighted by rows."""
     measures = {"rows": F.lit(1), "prompts": flag(F.isnotnull("prompt_id"))}
-    sessions = sum_by_session(timed(log), measures, rules.session_gap_minutes)
+    sessions = sum_by_timed_session(log, measures, rules.session_gap_minutes)
     # Sessions without a time need no number here, so they skip the ordering.
     untimed = identified(log).where(F.isnull("timestamp")).withColumns(measures)
     return (

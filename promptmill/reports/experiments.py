@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.numeric import flag, holds, present
 from promptmill.functions.outcomes import has_version, in_experiment
-from promptmill.operators.cleaning import (
-    fill_ratings,
-    identified,
-    median_rating,
-    timed,
-    traceable,
-)
-from promptmill.operators.sessions import sum_by_session
+from promptmill.operators.cleaning import fill_ratings, identified, timed
+from promptmill.operators.sessions import sum_by_timed_session
 from promptmill.operators.versions import (
     ARMS,
     VERDICT_COLUMNS,
@@ -23,7 +17,8 @@ from promptmill.operators.versions import (
     fill_unrated,
 )
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.scaling.quantiles import exact_quantiles, value_counts
+from promptmill.scaling.quantiles import exact_quantiles, median_of_counts, value_counts
+from promptmill.scaling.scratch import materialize
 
 SLICE_DIMENSIONS = ("user_segment", "device_type", "prompt_type", "location")
 
@@ -84,9 +79,11 @@ def verdict_by_fill_policy(log: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     They are filled with the median of the whole log, of the version or of the user, or ignored.
     A version or user without any rating falls back to the median of the whole log.
     """
-    overall = F.lit(median_rating(log)).cast("double")
+    tally = materialize(value_counts(log, ["prompt_version"], present("feedback_rating")))
+    all_versions = tally.groupBy("value").agg(F.sum("count").alias("count"))
+    overall = F.lit(median_of_counts(all_versions)).cast("double")
     by_version = {
-        arm: F.coalesce(F.lit(median_rating(log.where(has_version(label)))), overall)
+        arm: F.coalesce(F.lit(median_of_counts(tally.where(has_version(label)))), overall)
         for arm, label in rules.arms.items()
     }
     user_ratings = value_counts(identified(log), ["user_id"], present("feedback_rating"))
@@ -118,7 +115,7 @@ def assignment_health(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """One row on whether users were split evenly and kept to one arm."""
     in_arm = {arm: flag(has_version(label)) for arm, label in rules.arms.items()}
     in_v1, in_v2, known = F.col("v1") > 0, F.col("v2") > 0, F.isnotnull("user_id")
-    sessions = sum_by_session(traceable(log), in_arm, rules.session_gap_minutes)
+    sessions = sum_by_timed_session(log, in_arm, rules.session_gap_minutes)
     counts = (
         log.groupBy("user_id")
         .agg(F.count("*").alias("prompts"), *(F.sum(v).alias(arm) for arm, v in in_arm.items()))

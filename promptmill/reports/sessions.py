@@ -12,7 +12,7 @@ from promptmill.operators.sessions import (
     is_break,
     session_duration,
     session_table,
-    sum_by_session,
+    sum_by_timed_session,
 )
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.ordered import OrderedGroups, Running
@@ -86,7 +86,7 @@ def daily_peak_concurrency(log: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     A session is open from its first to its last prompt, both included. It is entered anew on each
     date that it touches, so every date is swept on its own.
     """
-    sessions = sum_by_session(traceable(log), {}, rules.session_gap_minutes)
+    sessions = sum_by_timed_session(log, {}, rules.session_gap_minutes)
     first_date, last_date = F.to_date("session_start"), F.to_date("session_end")
     day = F.explode(F.sequence(F.unix_date(first_date), F.unix_date(last_date)))
     date = F.col("date")

@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: Spark then knows the size and can prune columns."""
+    """Like :func:`materialize`, but as Parquet: Spark then plans by the real size, not a guess."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)

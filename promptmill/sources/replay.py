@@ -8,6 +8,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.functions.clock import moment
 from promptmill.schema import LOG_COLUMNS
 
 REPLAY_BATCHES = 3
@@ -21,7 +22,7 @@ def arrival_batches(rows: DataFrame, arrival: str, count: int = REPLAY_BATCHES)
     batches = []
     for step in range(1, count):
         end = first + (last - first) * step / count
-        earlier = F.col(arrival) <= F.lit(end.isoformat()).cast("timestamp_ntz")
+        earlier = F.col(arrival) <= moment(end)
         batches.append(rows.where(earlier))
         rows = rows.where(~earlier)
     return [*batches, rows]

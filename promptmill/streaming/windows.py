@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from promptmill.functions.clock import as_instant, as_wall_clock, minutes
+from promptmill.functions.clock import as_instant, as_wall_clock, minutes, moment
 from promptmill.functions.labels import session_type
 from promptmill.functions.numeric import holds, present
 from promptmill.functions.outcomes import answered_slowly, succeeded, success_rate
@@ -103,7 +103,7 @@ class ClosingWindowJob(WindowJob):
         Otherwise only later deliveries close a window, so the last ones of a feed that pauses or
         ends would wait forever. If the stream is rate-limited, let it catch up first.
         """
-        mark = F.lit(until.isoformat()).cast("timestamp_ntz").alias("timestamp")
+        mark = moment(until).alias("timestamp")
         self.spark.range(1, numPartitions=1).select(mark).write.parquet(self._marks, mode="append")
 
     @abstractmethod

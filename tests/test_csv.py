@@ -160,6 +160,12 @@ def test_a_new_export_replaces_the_old_one(spark, landing, tmp_path):
     assert again.kpis.first().total_records == 1
 
 
+def test_an_infinite_lift_survives_the_export(spark, landing, tmp_path):
+    records = [record(completion_status="Error"), record(prompt_version="v2")]
+    rows = export_dashboard(spark, landing("a.csv", HEADER, *records), tmp_path / "out").rows
+    assert column(rows, "success_improvement_pct") == [float("inf")] * 2
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         export_dashboard(spark, tmp_path / "nowhere", tmp_path / "out")
