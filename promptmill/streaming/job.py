@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder for their tables and checkpoints, and how they run."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ STREAM_SETTINGS = {
     # Spark would otherwise spend one task on looking up each file of a batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -50,7 +52,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger, such as ``processingTime="1 minute"``."""
         queries = []
-        with _stream_settings(stream.sparkSession):
+        with _STARTING, _stream_settings(stream.sparkSession):
             for name, writer in self._writers(stream).items():
                 if trigger:
                     writer = writer.trigger(**trigger)

@@ -16,8 +16,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many small plans once each, so the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, to catch any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,29 +1,53 @@
 """Every exact query against the plain SQL beside it, as evaluated by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from promptmill.catalog import all_queries, plain_sql
+from promptmill.scaling.skew import HOT_GROUP_SETTING
 from promptmill.sources.csv_text import WHOLE_FILE_SETTING
 from tests.comparing import assert_matches_sql
 
 EXACT = {name: query for name, query in all_queries().items() if plain_sql(query)}
 OTHERS = {name: query for name, query in all_queries().items() if name not in EXACT}
 
-
-@pytest.mark.parametrize("name", EXACT)
-def test_ordinary_tables(spark, tables, name):
-    assert_matches_sql(spark, EXACT[name], tables)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_tables_handled_as_if_they_were_huge(spark, odd, split_hot_groups, setting, name):
-    setting(WHOLE_FILE_SETTING, 10_000)
-    assert_matches_sql(spark, EXACT[name], odd)
+# The folder fixtures, and their settings. The odd tables are handled as if they were huge.
+SETTINGS = {
+    "tables": {},
+    "odd": {
+        HOT_GROUP_SETTING: 4,
+        WHOLE_FILE_SETTING: 10_000,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    },
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons side by side, since each one alone leaves most cores idle."""
+
+    def compare(name, folder, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(session, EXACT[name], folder)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data), SETTINGS[data])
+        for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty, name):
-    assert_matches_sql(spark, EXACT[name], empty)
+@pytest.mark.parametrize("data", SETTINGS)
+def test_query_gives_the_rows_of_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", OTHERS)
