@@ -46,9 +46,9 @@ class LogView(ABC):
         self.log, self.table, self.rules = log, table, rules
 
     def refresh(self) -> None:
-        """Build the table, or bring it up to date with the log."""
+        """Bring the table up to date. It is built anew if the log's history has expired since."""
         version, current = self.log.version(), self.table.latest()
-        if current is None:
+        if current is None or not self.log.table.remembers(current.progress):
             self.table.replace(self._compute(self.log.read(version)), version)
         elif (touched := self.log.touched_rows(current.progress, version)) is not None:
             self._restate(self.log.read(version), touched, version)

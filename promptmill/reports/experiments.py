@@ -17,7 +17,12 @@ from promptmill.operators.versions import (
     fill_unrated,
 )
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.scaling.quantiles import exact_quantiles, median_of_counts, value_counts
+from promptmill.scaling.quantiles import (
+    exact_quantiles,
+    median_of_counts,
+    running_medians,
+    value_counts,
+)
 from promptmill.scaling.scratch import materialize
 
 SLICE_DIMENSIONS = ("user_segment", "device_type", "prompt_type", "location")
@@ -41,36 +46,20 @@ def verdict_by_day(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The comparison as it stood at the end of each day, with the median rating of that moment."""
     dated = timed(log).withColumn("date", F.to_date("timestamp"))
     daily = arm_totals(dated, ["date"], rules)
-    # One row per calendar day.
+    # The calendar bounds this table, which has one row per date.
     so_far = Window.orderBy("date")
-    cumulative = daily.select(
-        "date",
-        F.row_number().over(so_far).alias("day"),
-        F.count("*").over(Window.partitionBy()).alias("last_day"),
-        *(F.sum(name).over(so_far).alias(name) for name in daily.columns if name != "date"),
-    )
-    medians = _running_medians(dated, cumulative.select("date", "day", "last_day"))
-    filled = fill_unrated(
-        cumulative.join(medians, "day", "left"), dict.fromkeys(ARMS, F.col("median"))
-    )
-    return add_verdict(filled).select("date", "v1_prompts", "v2_prompts", *VERDICT_COLUMNS)
-
-
-def _running_medians(dated: DataFrame, days: DataFrame) -> DataFrame:
-    """Each rating's running count holds until the day before that rating is next given."""
-    by_day = Window.partitionBy("value").orderBy("day")
-    counts = (
-        value_counts(dated, ["date"], present("feedback_rating"))
-        .join(days, "date")
-        .withColumns(
-            {
-                "count": F.sum("count").over(by_day),
-                "last_day": F.coalesce(F.lead("day").over(by_day) - 1, "last_day"),
-            }
+    cumulative = materialize(
+        daily.select(
+            "date",
+            F.row_number().over(so_far).alias("step"),
+            *(F.sum(name).over(so_far).alias(name) for name in daily.columns if name != "date"),
         )
-        .withColumn("day", F.explode(F.sequence("day", "last_day")))
     )
-    return exact_quantiles(counts, ["day"], {"median": 0.5})
+    steps = F.broadcast(cumulative.select("date", "step"))
+    ratings = value_counts(dated, ["date"], present("feedback_rating")).join(steps, "date")
+    with_medians = cumulative.join(running_medians(ratings, cumulative.count()), "step", "left")
+    filled = fill_unrated(with_medians, dict.fromkeys(ARMS, F.col("median")))
+    return add_verdict(filled).select("date", "v1_prompts", "v2_prompts", *VERDICT_COLUMNS)
 
 
 def verdict_by_fill_policy(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -4,17 +4,20 @@ Spark's ``percentile`` and ``median`` gather all distinct values of a group in o
 These functions count the values instead and walk the counts in order.
 """
 
+import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptmill.scaling.ordered import OrderedGroups, Running
 from promptmill.scaling.scratch import materialize
 
 MAX_COLLECTED_VALUES = 1_000
+_VALUE_BANDS = 500
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -71,3 +74,49 @@ def median_of_counts(counts: DataFrame) -> float | None:
     so_far = list(accumulate(count for _, count in scale))
     middle = ((so_far[-1] - 1) // 2, so_far[-1] // 2)
     return sum(scale[bisect_right(so_far, index)]["value"] for index in middle) / 2
+
+
+def running_medians(counts: DataFrame, last_step: int) -> DataFrame:
+    """For each ``step`` up to the last, the exact ``median`` of all values counted by then.
+
+    ``counts`` are :func:`value_counts` by a whole-numbered ``step``.
+    """
+    counts = materialize(counts.select("step", "value", "count"))
+    if counts.select("value").distinct().count() <= _VALUE_BANDS:
+        by_step = _carry_forward(counts, "value", last_step)
+    else:
+        by_step = _carry_forward_in_bands(counts, last_step)
+    return exact_quantiles(by_step, ["step"], {"median": 0.5})
+
+
+def _carry_forward_in_bands(counts: DataFrame, last_step: int) -> DataFrame:
+    """Running counts with the right medians, without repeating every value at every later step.
+
+    That is done only for bands of values; each step looks inside the bands that hold its middle.
+    """
+    cutter = QuantileDiscretizer(numBuckets=_VALUE_BANDS, inputCol="value", outputCol="band")
+    banded = cutter.fit(counts).transform(counts)
+    band_counts = banded.groupBy("step", "band").agg(F.sum("count").alias("count"))
+    in_step = Window.partitionBy("step")
+    so_far, size = F.sum("count").over(in_step.orderBy("band")), F.sum("count").over(in_step)
+    # A band that lies wholly below or above the middle matters only by its count.
+    is_below, is_above = so_far * 2 < size, (so_far - F.col("count")) * 2 > size
+    stand_in = F.when(is_below, -math.inf).when(is_above, math.inf)
+    bands = _carry_forward(band_counts, "band", last_step).withColumn("value", stand_in)
+    # At most two rows per step.
+    middles = bands.where(F.isnull("value")).select("band", F.col("step").alias("until"))
+    inside = (
+        banded.join(F.broadcast(middles), "band")
+        .where("step <= until")
+        .groupBy(F.col("until").alias("step"), "value")
+        .agg(F.sum("count").alias("count"))
+    )
+    return inside.unionByName(bands.where(F.isnotnull("value")).drop("band"))
+
+
+def _carry_forward(counts: DataFrame, key: str, last_step: int) -> DataFrame:
+    """The running ``count`` of each ``key`` at every step from its first to ``last_step``."""
+    by_step = Window.partitionBy(key).orderBy("step")
+    until = F.coalesce(F.lead("step").over(by_step) - 1, F.lit(last_step))
+    running = counts.withColumns({"count": F.sum("count").over(by_step), "until": until})
+    return running.select(F.explode(F.sequence("step", "until")).alias("step"), key, "count")

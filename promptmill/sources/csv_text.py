@@ -4,8 +4,6 @@ A small file is one document. A large one, which Spark's CSV reader would give t
 because of its quoted line breaks, is read in parallel, line by line, and regrouped into many.
 """
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from promptmill.functions.numeric import flag
 from promptmill.scaling.ordered import OrderedGroups, Running
 from promptmill.sources.csv_syntax import ends_in_quotes
-from promptmill.sources.folder import Folder
+from promptmill.sources.folder import Folder, literal_path
 
 # Files up to this many bytes are read in one piece, and need no shuffle.
 WHOLE_FILE_SETTING = "spark.promptmill.maxWholeCsvBytes"
@@ -27,7 +25,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"No CSV file or folder at {path}")
-    paths = [_literal_path(folder.path)]
+    paths = [literal_path(folder.path)]
     listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     scanned = _files_of(listing, folder).coalesce(spark.sparkContext.defaultParallelism)
     # Spark's scans skip files of zero bytes, but those must be accounted for too.
@@ -51,7 +49,7 @@ def read_arrivals(arrivals: DataFrame, path: str) -> DataFrame:
     """Like :func:`read_documents`, for the files in one batch of :func:`watch_folder`."""
     folder = Folder(arrivals.sparkSession, path)
     # A set, because Spark lists a batch's other files twice if one name has a "[" or "*" in it.
-    paths = {_literal_path(f"{folder.path}/{file.source_file}") for file in arrivals.collect()}
+    paths = {literal_path(f"{folder.path}/{file.source_file}") for file in arrivals.collect()}
     return _read_files(folder, sorted(paths), arrivals)
 
 
@@ -78,11 +76,6 @@ def _files_of(listing: DataFrame, folder: Folder) -> DataFrame:
     return listing.select(_source_file("_metadata.file_path", folder), "length")
 
 
-def _literal_path(path: str) -> str:
-    """Escapes the characters that Spark would read as a pattern."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
-
-
 def _source_file(uri: Column | str, folder: Folder) -> Column:
     """The path below ``folder`` of the file at ``uri``."""
     up_to_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"

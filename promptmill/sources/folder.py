@@ -1,20 +1,32 @@
 """Folder listings and small marker files on any file system that Spark can reach."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/") or "/"
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
+        self._root = self._hadoop_path(str(path))
+        self.path = self._root.toString()
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._root)
 
+    def contains(self, other: "Folder") -> bool:
+        """Whether ``other`` is this folder or lies anywhere below it."""
+        return f"{other._absolute()}/".startswith(f"{self._absolute()}/")
+
     def create(self) -> None:
         self._file_system.mkdirs(self._root)
 
@@ -36,7 +48,7 @@ class Folder:
 
     def depth(self) -> int:
         """The number of folders in the absolute path, which may end in a file."""
-        names = self._file_system.makeQualified(self._root).depth()
+        names = self._absolute().depth()
         return names - 1 if self._file_system.isFile(self._root) else names
 
     def read_text(self, name: str) -> str | None:
@@ -60,3 +72,6 @@ class Folder:
             stream.close()
         if not self._file_system.rename(draft, file):
             raise OSError(f"Could not write {self.path}/{name}")
+
+    def _absolute(self) -> JavaObject:
+        return self._file_system.makeQualified(self._root)

@@ -8,6 +8,7 @@ from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.csv_logs import loadable_records
 from promptmill.sources.csv_text import read_documents
 from promptmill.sources.fields import USUAL_FORMAT, LogFormat, bad_values_reason, type_fields
+from promptmill.sources.folder import Folder
 from promptmill.sources.store import VersionedTable
 
 
@@ -54,6 +55,12 @@ def _refuse_rejects(records: DataFrame) -> None:
         raise RejectedInputError(f"The input has rejected records, such as {example.asDict()}")
 
 
+def require_apart(spark: SparkSession, source: str, destination: str) -> None:
+    """Refuse a destination inside the source, where the next load would take it for input."""
+    if Folder(spark, source).contains(Folder(spark, destination)):
+        raise ValueError(f"The destination {destination} must not lie inside {source}")
+
+
 def load_csv_logs(
     spark: SparkSession,
     source: str,
@@ -66,6 +73,7 @@ def load_csv_logs(
     A file that lacks a required column is rejected whole, and a record with surplus fields or a
     bad value on its own. With ``strict`` either fails the load before anything is written.
     """
+    require_apart(spark, source, destination)
     loaded = LoadedLog(spark, destination)
     loaded.replace(loadable_records(read_documents(spark, source), log_format), strict)
     return loaded

@@ -2,9 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,25 +29,34 @@ def arrival_batches(rows: DataFrame, arrival: str, count: int = REPLAY_BATCHES)
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Have the executors write each ``csv_text`` of ``archive`` to ``<folder>/<file_id>.csv``."""
-    uri = folder.replace("s3a://", "s3://", 1)
+    """Have the executors write each ``csv_text`` of ``archive`` to a file named by its ``file_id``.
+
+    Spark's writer reaches any file system, but makes a subfolder for every file. In a mounted
+    folder, given as a ``file:`` URI, plain files are written instead, which is ten times faster.
+    """
+    files = archive.select("file_id", "csv_text")
+    if folder.startswith("file:"):
+        _write_plain_files(files, folder)
+    else:
+        files.write.mode("append").partitionBy("file_id").text(folder)
+
+
+def _write_plain_files(files: DataFrame, uri: str) -> None:
+    root = Path(uri.removeprefix("file:"))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, text in zip(*batch.columns, strict=True):
                 # Written under a hidden name first, so a lost task leaves no partial file in view.
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(draft, f"{root}/{file_id}.csv")
+                draft = root / f".{uuid.uuid4().hex}"
+                draft.write_bytes(text.as_buffer())
+                draft.rename(root / f"{file_id}.csv")
             yield batch.select(["file_id"])
 
-    written = archive.select("file_id", "csv_text").mapInArrow(write_files, "file_id long")
-    written.write.format("noop").mode("append").save()
+    files.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
 
 
 def with_file_ids(loaded: DataFrame) -> DataFrame:
     """The log loaded from :func:`unpack_files`, with each record's ``file_id`` in the archive."""
-    file_id = F.substring_index("source_file", ".", 1).cast("long")
+    file_id = F.regexp_extract("source_file", r"-?\d+", 0).cast("long")
     return loaded.select(file_id.alias("file_id"), *LOG_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptmill.scaling.skew import fits_broadcast, salted_join
-from promptmill.sources.folder import Folder
+from promptmill.sources.folder import Folder, literal_path
 
 REMOVED = "_removed"
 
@@ -69,6 +69,17 @@ class VersionedTable:
         """Whether the table already reflects its input up to ``progress``."""
         return _reached(self.latest(), progress)
 
+    def remembers(self, number: int) -> bool:
+        """Whether nothing has expired that makes up version ``number`` or came after it."""
+        expected = None
+        for version in self.history():
+            if expected not in (None, version.number):
+                return False
+            if version.number <= number and (version.is_snapshot or version.number == 1):
+                return True
+            expected = version.number - 1
+        return False
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
         return self._scan(self._live_versions(as_of)).drop("version")
@@ -86,7 +97,7 @@ class VersionedTable:
         self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Compact once many writes have added a quarter to the table, or very many anything.
+        """Compact after many writes that added a quarter to the table, or after very many.
 
         So the cost of rewriting stays in proportion to what was written since the last time.
         """
@@ -125,7 +136,8 @@ class VersionedTable:
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = versions[-1].schema
         reader = self.spark.read.format(self.file_format).schema(schema)
-        files = reader.load([v.path for v in versions], basePath=self.path, **self.file_options)
+        paths = [literal_path(version.path) for version in versions]
+        files = reader.load(paths, basePath=self.path, **self.file_options)
         return files.select(*(name for name in [*schema.names, "version"] if name in files.columns))
 
     def _write(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import is_local
+from promptmill.scaling.skew import task_count
 
 logger = logging.getLogger(__name__)
 
@@ -81,18 +82,22 @@ class StreamJob(ABC):
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""
-    wanted = dict(STREAM_SETTINGS)
+    wanted = {key: spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
     if is_local(spark):
-        # Each partition is a state store that writes files in every batch, and the default is 200.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, wanted[key])
+        # Each partition is a state store that writes files in every batch, so spare ones cost time.
+        cores = spark.sparkContext.defaultParallelism
+        wanted["spark.sql.shuffle.partitions"] = str(min(task_count(spark), cores))
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:

@@ -10,7 +10,7 @@ from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.schema import LOG_COLUMNS, LOG_SCHEMA, columns_of_type
 from promptmill.sources.csv_logs import loadable_records
 from promptmill.sources.csv_text import read_arrivals, watch_folder
-from promptmill.sources.loading import LoadedLog
+from promptmill.sources.loading import LoadedLog, require_apart
 from promptmill.sources.store import VersionedTable
 from promptmill.streaming.job import StreamJob
 
@@ -27,6 +27,7 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, landing: str):
         super().__init__(spark, folder)
+        require_apart(spark, landing, folder)
         self.landing = str(landing)
         self.log = LoadedLog(spark, f"{folder}/log")
 

@@ -20,6 +20,9 @@ from promptmill.sources.csv_syntax import split_fields, split_records, unquote
 from promptmill.sources.csv_text import WHOLE_FILE_SETTING, read_documents
 from promptmill.sources.fields import MISSING_VALUE_SPELLINGS, LogFormat, parse_field
 from promptmill.sources.loading import RejectedInputError, load_csv_logs, load_text_records
+from promptmill.sources.queries import csv_log_load
+from promptmill.sources.replay import unpack_files, with_file_ids
+from promptmill.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.rows import PLAIN_PROMPT, at, column, log_of, log_with
 
@@ -171,6 +174,22 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
         export_dashboard(spark, tmp_path / "nowhere", tmp_path / "out")
 
 
+def test_a_load_never_writes_into_its_own_input(spark, landing):
+    folder = landing("a.csv", HEADER, record())
+    with pytest.raises(ValueError, match="must not lie inside"):
+        load_csv_logs(spark, folder, f"{folder}/typed")
+    assert load_csv_logs(spark, folder, f"{folder} typed").accepted().count() == 1
+
+
+def test_loading_works_on_other_file_systems(spark, odd, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.shared.link./data", tmp_path.as_uri())
+    landing, log = (f"viewfs://shared/data/{name}" for name in ("landing", "log"))
+    unpack_files(read_table(spark, odd, "prompt_log_files"), landing)
+    loaded = with_file_ids(load_csv_logs(spark, landing, log).accepted())
+    assert_same_rows(loaded.collect(), csv_log_load(spark, odd).collect())
+
+
 def test_compressed_files_and_other_time_formats(spark, tmp_path):
     lines = [HEADER, record(timestamp="10.03.2024 02:30"), record(timestamp="31.02.2024 10:00")]
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))

@@ -7,6 +7,7 @@ import pytest
 from promptmill import build_dashboard
 from promptmill.incremental.stored_log import StoredLog
 from promptmill.incremental.views import DailyKpiView, DashboardView, SessionView, table_changes
+from promptmill.sources.folder import Folder
 from promptmill.sources.replay import arrival_batches
 from promptmill.sources.tables import read_feed, read_log
 from tests.comparing import assert_same_rows
@@ -100,6 +101,19 @@ def test_a_view_catches_up_after_a_stop_and_a_compaction(spark, log, tmp_path, k
     assert_same_rows(view.read().collect(), from_scratch.read().collect())
 
 
+def test_a_view_that_fell_behind_expired_history_is_rebuilt(spark, log, tmp_path, monkeypatch):
+    view = DailyKpiView(log, tmp_path / "daily")
+    view.refresh()
+    log.merge(feed_of(spark, [delivery(4)]))
+    log.table.compact()
+    expired, names = log.table.unused_folders(), Folder.names
+    monkeypatch.setattr(
+        Folder, "names", lambda self: [n for n in names(self) if f"{self.path}/{n}" not in expired]
+    )
+    view.refresh()
+    assert column(view.read(), "prompts", "date") == [3, 1]
+
+
 def test_a_refresh_restates_rows_that_no_delivery_touched(spark, log, tmp_path):
     view = DashboardView(log, tmp_path / "dashboard")
     view.refresh()

@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptmill.scaling.ordered import Following, OrderedGroups, Previous, Running, row_position
-from promptmill.scaling.quantiles import exact_quantiles, median_of_counts, value_counts
+from promptmill.scaling.quantiles import (
+    exact_quantiles,
+    median_of_counts,
+    running_medians,
+    value_counts,
+)
 from promptmill.scaling.scratch import shared_folder
 from promptmill.scaling.skew import HOT_GROUP_SETTING, HotGroups, salted_join
 from promptmill.sources.csv_export import sort_by_time
@@ -105,6 +110,19 @@ def test_the_median_is_exact_for_few_and_for_many_values(spark, count):
     assert median_of_counts(counts) == np.median(np.arange(count) ** 2)
 
 
+@pytest.mark.parametrize("decimals", [0, 6], ids=["few values", "many values"])
+def test_running_medians_agree_with_numpy(spark, decimals):
+    rng = np.random.default_rng(0)
+    sizes = {2: 1, 3: 1, 4: 2, 5: 700, 7: 901, 8: 2000}
+    steps = np.repeat([*sizes], [*sizes.values()])
+    values = rng.normal(steps, 3).round(decimals)
+    values[::3] = 6
+    rows = list(zip(steps.tolist(), values.tolist(), strict=True))
+    counts = value_counts(spark.createDataFrame(rows, "step int, x double"), ["step"], F.col("x"))
+    expected = [(step, np.median(values[steps <= step])) for step in range(2, 10)]
+    assert_same_rows(running_medians(counts, last_step=9).collect(), expected)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
