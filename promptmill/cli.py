@@ -102,7 +102,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV logs that land in a folder, each file once."""
-    job = CsvIngest(spark, args.folder, args.landing)
+    job = CsvIngest(spark, args.folder, args.landing, _format(args))
     _keep_up(job, job.arrivals(), args.every)
 
 
@@ -157,7 +157,7 @@ _COMMANDS = {
     "store": (_store, "log folder"),
     "merge": (_merge, "deliveries folder --refresh --rules"),
     "stream": (_stream, "job landing folder --history --every --rules"),
-    "watch": (_watch, "landing folder --every"),
+    "watch": (_watch, "landing folder --every --time-pattern --text-ids"),
 }
 
 

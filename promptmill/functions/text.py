@@ -25,10 +25,14 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def squeeze(text: Column | str) -> Column:
+    """Stripped text with each run of white space as one space; null becomes ''."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _WHITE_SPACE_RUN, " "))
+
+
 def clean_text(text: Column | str) -> Column:
-    """Lower-case, stripped text with each run of white space as one space; null becomes ''."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.trim(F.regexp_replace(lowered, _WHITE_SPACE_RUN, " "))
+    """:func:`squeeze` in lower case."""
+    return squeeze(F.lower(text))
 
 
 def tidy_label(column: str) -> Column:
@@ -50,9 +54,9 @@ def _occurrences(text: Column, ascii_character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))
 
 
-def word_count(cleaned: Column) -> Column:
-    """The number of space-separated pieces in a result of :func:`clean_text`."""
-    return F.when(cleaned == "", 0).otherwise(_occurrences(cleaned, " ") + 1)
+def word_count(squeezed: Column) -> Column:
+    """The number of words in a result of :func:`squeeze` or :func:`clean_text`."""
+    return F.when(squeezed == "", 0).otherwise(_occurrences(squeezed, " ") + 1)
 
 
 def question_count(text: Column) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from promptmill.functions import clock, outcomes, text
 from promptmill.functions.numeric import flag, holds
-from promptmill.operators.cleaning import add_clean_text, fill_ratings
+from promptmill.operators.cleaning import fill_ratings
 from promptmill.rules import DEFAULT_RULES, Rules
+from promptmill.scaling.skew import use_idle_cores
 
 
 def week_hour_labels(
@@ -90,8 +91,13 @@ def add_business_metrics(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def add_word_count(log: DataFrame) -> DataFrame:
-    """Add ``prompt_text_clean`` and ``word_count`` to a log that hasn't been cleaned."""
-    return add_clean_text(log).withColumn("word_count", text.word_count(F.col("prompt_text_clean")))
+    """Add just ``word_count`` to a log that hasn't been cleaned."""
+    return (
+        use_idle_cores(log)
+        .withColumn("_squeezed", text.squeeze("prompt_text"))
+        .withColumn("word_count", text.word_count(F.col("_squeezed")))
+        .drop("_squeezed")
+    )
 
 
 def add_engagement(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -3,15 +3,11 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptmill.functions.numeric import present, round_scaled
 from promptmill.functions.text import tidy_label
 from promptmill.scaling.codegen import unfused
-from promptmill.scaling.ordered import OrderedGroups, Running
-from promptmill.scaling.scratch import materialize
-from promptmill.scaling.skew import salted_join
 from promptmill.schema import DASHBOARD_COLUMNS, columns_of_type
 
 
@@ -37,20 +33,3 @@ def round_doubles(table: DataFrame, unrounded: Collection[str] = ()) -> DataFram
 def tidy(table: DataFrame, unrounded: Collection[str] = ()) -> DataFrame:
     """Tidy the strings and round the doubles."""
     return round_doubles(tidy_strings(table), unrounded)
-
-
-def add_time_rank(table: DataFrame) -> DataFrame:
-    """Put ``time_rank`` first: one plus the number of earlier rows, missing times ranking last.
-
-    Only the count per distinct time is put in order; the rows themselves just look their rank up.
-    """
-    moment = F.struct(F.isnull("timestamp").alias("missing"), "timestamp")
-    keyed = table.withColumn("_moment", moment)
-    counts = materialize(keyed.groupBy("_moment").count()).withColumn("everything", F.lit(True))
-    ranks = (
-        OrderedGroups.of(counts, ["everything"], [F.asc_nulls_last("_moment.timestamp")])
-        .with_columns(so_far=Running(F.sum, "count"))
-        .rows()
-        .selectExpr("_moment", "so_far - count + 1 AS time_rank")
-    )
-    return salted_join(keyed, ranks, ["_moment"]).select("time_rank", *table.columns)

@@ -18,11 +18,11 @@ from promptmill.schema import (
     require_columns,
 )
 
-# Each stage, and the stage without which it is refused.
+# Each stage, and the stage without which it is refused. Cleaning runs whether or not it is chosen.
 PREREQUISITES = {
     "cleaning": None,
-    "time": "cleaning",
-    "text": "cleaning",
+    "time": None,
+    "text": None,
     "business": "text",
     "sessions": "business",
     "versions": "business",
@@ -57,15 +57,12 @@ def enrich(
     """
     require_columns(log, REQUIRED_COLUMNS)
     check_stages(stages)
-    log = select_available(log, LOG_COLUMNS)
-    if "cleaning" not in stages:
-        return log
 
     def read_text(prompts: DataFrame) -> DataFrame:
         cleaned = cleaning.add_clean_text(prompts)
         return features.add_text_features(cleaned, rules) if "text" in stages else cleaned
 
-    filled = cleaning.fill_missing(log, rules)
+    filled = cleaning.fill_missing(select_available(log, LOG_COLUMNS), rules)
     table = filled if only_users is None else filled.where(only_users)
     if "sessions" in stages:
         table = sessions.attach_sessions(table, rules, before_join=read_text)

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmill.operators.summary import summarize
-from promptmill.operators.tidy import add_time_rank, tidy
+from promptmill.operators.tidy import tidy
+from promptmill.operators.time_order import rank_by_time, sort_by_time
 from promptmill.plans.dashboard import ALL_STAGES, build_dashboard, check_stages
 from promptmill.rules import DEFAULT_RULES, Rules
-from promptmill.sources.csv_export import CsvExport
+from promptmill.sources.csv_export import CsvExport, file_count
 from promptmill.sources.fields import USUAL_FORMAT, LogFormat
 from promptmill.sources.loading import load_csv_logs
 from promptmill.sources.store import VersionedTable
@@ -42,8 +43,8 @@ def export_dashboard(
     """
     check_stages(stages)
     loaded = load_csv_logs(spark, source, f"{destination}/log", strict, log_format)
-    export = CsvExport(spark, f"{destination}/dashboard")
-    csv_folder = export.publish(build_dashboard(loaded.accepted(), stages, rules))
+    log, export = loaded.accepted(), CsvExport(spark, f"{destination}/dashboard")
+    csv_folder = export.publish(sort_by_time(build_dashboard(log, stages, rules), file_count(log)))
     rows, kpis = export.read(), None
     if set(stages) == set(ALL_STAGES):
         report = VersionedTable(spark, f"{destination}/kpis")
@@ -55,5 +56,5 @@ def export_dashboard(
 def export_tidy_log(log: DataFrame, destination: str) -> DataFrame:
     """Publish any table with a ``timestamp``, tidied and ranked by time, and read it back."""
     export = CsvExport(log.sparkSession, destination)
-    export.publish(tidy(add_time_rank(log)))
+    export.publish(tidy(rank_by_time(log, file_count(log))))
     return export.read()

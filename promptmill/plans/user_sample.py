@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.labels import user_type
 from promptmill.operators.tidy import select_available, tidy
+from promptmill.operators.time_order import sort_by_time
 from promptmill.operators.users import prompt_counts
 from promptmill.plans.dashboard import enrich
 from promptmill.rules import DEFAULT_RULES, Rules
@@ -12,7 +13,7 @@ from promptmill.scaling.ordered import OrderedGroups, row_position
 from promptmill.scaling.scratch import materialize, scratch_table
 from promptmill.scaling.skew import salted_join
 from promptmill.schema import DASHBOARD_COLUMNS
-from promptmill.sources.csv_export import CsvExport
+from promptmill.sources.csv_export import CsvExport, file_count
 
 
 def _lot(seed: int) -> Column:
@@ -69,6 +70,7 @@ def export_user_sample(
     may_be_drawn = _lot(seed) <= F.lit(weights.agg(F.max(_lot(seed))).first()[0])
     candidates = enrich(log, rules=rules, only_users=may_be_drawn)
     rows = salted_join(candidates, weights, ["user_id"], "inner", sized_by=log.where(may_be_drawn))
-    extract = select_available(rows, (*DASHBOARD_COLUMNS, "sample_weight"))
-    CsvExport(log.sparkSession, destination).publish(tidy(extract, unrounded=["sample_weight"]))
+    extract = tidy(select_available(rows, (*DASHBOARD_COLUMNS, "sample_weight")), ["sample_weight"])
+    # As many files as for the whole log, since one drawn account may hold a good part of it.
+    CsvExport(log.sparkSession, destination).publish(sort_by_time(extract, file_count(log)))
     return draw

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptmill.functions.numeric import flag, present, share
-from promptmill.functions.outcomes import has_version, succeeded, success_rate
+from promptmill.functions.outcomes import engagement_score, has_version, succeeded, success_rate
 from promptmill.functions.text import contains_word, fold_case_variants, fold_keyword, words
 from promptmill.operators.cleaning import add_clean_text, fill_ratings
-from promptmill.operators.features import add_engagement, add_text_features, add_word_count
+from promptmill.operators.features import add_text_features, add_word_count
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.skew import use_idle_cores
 
@@ -17,14 +17,14 @@ INTENT_FLAGS = ("has_code_keywords", "is_help_request", "is_creative_request", "
 def outcomes_by_intent(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Length, success, rating and engagement for each prompt type and mix of intents."""
     return (
-        add_text_features(add_engagement(log, rules), rules)
+        add_text_features(add_clean_text(fill_ratings(log)), rules)
         .groupBy("prompt_type", *INTENT_FLAGS)
         .agg(
             F.count("*").alias("prompts"),
             F.avg("word_count").alias("avg_words"),
             success_rate(rules).alias("success_rate"),
             F.avg("feedback_rating").alias("avg_rating"),
-            F.avg("engagement_score").alias("avg_engagement"),
+            F.avg(engagement_score(rules)).alias("avg_engagement"),
         )
     )
 

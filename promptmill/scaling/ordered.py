@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from promptmill.scaling.scratch import materialize
-from promptmill.scaling.skew import HotGroups
+from promptmill.scaling.skew import HotGroups, task_count
 
 _CHUNK_KEY = ["_group", "_chunk"]
 
@@ -172,4 +172,7 @@ def _across_chunks(
         name: function.over_chunk(window, F.col(f"_carry_{name}"))
         for name, function in functions.items()
     }
-    return chunked.join(carried, _CHUNK_KEY, "left").withColumns(results).drop(*carries)
+    # With a fixed number of partitions, adaptive execution won't merge the chunks again because
+    # one group's similar rows compress well.
+    spread = chunked.repartition(task_count(chunked.sparkSession), *_CHUNK_KEY)
+    return spread.join(carried, _CHUNK_KEY, "left").withColumns(results).drop(*carries)

@@ -100,10 +100,10 @@ def salted_join(
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether ``lookup`` is within the session's limit, so that joining it needs no shuffle."""
-    return _planned_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return planned_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _planned_bytes(rows: DataFrame) -> int:
+def planned_bytes(rows: DataFrame) -> int:
     """The size by which Spark plans: that of the files, scaled to the columns that are used."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -117,7 +117,7 @@ def use_idle_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _planned_bytes(rows)
+    size = planned_bytes(rows)
     useful = min(cores, size // _BYTES_WORTH_A_CORE)
     if useful < 2 or size >= cores * _BYTES_THAT_FILL_A_CORE:
         return rows

@@ -1,32 +1,23 @@
 """Publishing a table as CSV for a BI tool."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from promptmill.scaling.skew import task_count
+from promptmill.scaling.skew import planned_bytes, task_count
 from promptmill.sources.store import VersionedTable
 
-# Part files carry a five-digit number; beyond it, name order would no longer be time order.
+# Part files carry a five-digit number; beyond it, name order would no longer be row order.
 _MAX_PART_FILES = 100_000
+_LOG_BYTES_WORTH_A_FILE = 256 * 1024
 
 
-def sort_by_time(table: DataFrame) -> DataFrame:
-    """Order by ``timestamp``, missing times last.
-
-    Rows that share a time may be cut by their source partition, so a time that very many rows
-    share doesn't end up in one task.
-    """
-    time = F.asc_nulls_last("timestamp")
-    spread = table.withColumn("_source", F.spark_partition_id())
-    if task_count(table.sparkSession) > _MAX_PART_FILES:
-        ranges = spread.repartitionByRange(_MAX_PART_FILES, time, "_source")
-    else:
-        ranges = spread.repartitionByRange(time, "_source")
-    return ranges.drop("_source").sortWithinPartitions(time)
+def file_count(log: DataFrame) -> int:
+    """Into how many files to export a table that has a row for each row of ``log``."""
+    wanted = planned_bytes(log) // _LOG_BYTES_WORTH_A_FILE + 1
+    return min(wanted, task_count(log.sparkSession), _MAX_PART_FILES)
 
 
 class CsvExport(VersionedTable):
-    """Headed CSV files whose rows ascend in time when the files are taken in name order.
+    """Headed CSV files that, taken in name order, keep the order of the table's rows.
 
     Each publication replaces the one before, at the moment when it is complete.
     """
@@ -44,8 +35,8 @@ class CsvExport(VersionedTable):
     }
 
     def publish(self, table: DataFrame) -> str:
-        """Write ``table`` in time order, and return the folder that holds its files."""
-        self.replace(sort_by_time(table))
+        """Write ``table``, and return the folder that holds its files."""
+        self.replace(table)
         return self.latest().path
 
     def read(self, as_of: int | None = None) -> DataFrame:

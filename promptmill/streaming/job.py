@@ -4,7 +4,7 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,11 +53,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger, such as ``processingTime="1 minute"``."""
         queries = []
-        with _STARTING, _stream_settings(stream.sparkSession):
+        with _STARTING, _stream_settings(stream.sparkSession), ExitStack() as on_failure:
             for name, writer in self._writers(stream).items():
                 if trigger:
                     writer = writer.trigger(**trigger)
                 queries.append(writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
         return queries
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -10,6 +10,7 @@ from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.schema import LOG_COLUMNS, LOG_SCHEMA, columns_of_type
 from promptmill.sources.csv_logs import loadable_records
 from promptmill.sources.csv_text import read_arrivals, watch_folder
+from promptmill.sources.fields import USUAL_FORMAT, LogFormat
 from promptmill.sources.loading import LoadedLog, require_apart
 from promptmill.sources.store import VersionedTable
 from promptmill.streaming.job import StreamJob
@@ -25,10 +26,12 @@ class CsvIngest(StreamJob):
 
     max_files_per_batch = 10_000
 
-    def __init__(self, spark: SparkSession, folder: str, landing: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, landing: str, log_format: LogFormat = USUAL_FORMAT
+    ):
         super().__init__(spark, folder)
         require_apart(spark, landing, folder)
-        self.landing = str(landing)
+        self.landing, self.log_format = str(landing), log_format
         self.log = LoadedLog(spark, f"{folder}/log")
 
     def arrivals(self) -> DataFrame:
@@ -45,7 +48,8 @@ class CsvIngest(StreamJob):
         return {"load": stream.writeStream.foreachBatch(self._load)}
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        self.log.append(loadable_records(read_arrivals(arrivals, self.landing)), batch_id)
+        documents = read_arrivals(arrivals, self.landing)
+        self.log.append(loadable_records(documents, self.log_format), batch_id)
 
 
 class PromptFeatures(StreamJob):

@@ -1,6 +1,7 @@
 """Building small logs and feeds. All users and prompts in the tests are made up."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +28,8 @@ PLAIN_PROMPT = {
     "device_type": "web",
     "location": "US",
 }
+HEADER = ",".join(PLAIN_PROMPT)
+EXAMPLE = Path(__file__).with_name("worked_example.csv")
 
 
 def at(minutes=0, **more):
@@ -50,6 +53,11 @@ def log_with(spark, **columns):
     return log_of(spark, [dict(zip(columns, row, strict=True)) for row in values])
 
 
+def record(**fields):
+    """A plain prompt as a line of CSV, with the given fields written as they are."""
+    return ",".join("" if v is None else str(v) for v in {**PLAIN_PROMPT, **fields}.values())
+
+
 def delivery(number, **values):
     """A delivery of a plain prompt that is received as it is sent, unless ``values`` differ."""
     prompt = {**PLAIN_PROMPT, "prompt_id": number, **values}

@@ -3,11 +3,11 @@
 import json
 from pathlib import Path
 
+from promptmill.catalog import all_queries
 from promptmill.cli import main
 from promptmill.sources.store import KeyedTable
 from promptmill.streaming.standings import LiveUserTypes
-from tests.rows import at, column, delivery, feed_of, log_of
-from tests.test_worked_example import EXAMPLE
+from tests.rows import EXAMPLE, at, column, delivery, feed_of, log_of
 
 
 def run(*arguments):
@@ -57,3 +57,8 @@ def test_deliveries_can_be_merged_and_streamed(spark, tmp_path):
     assert KeyedTable(spark, tmp_path / "stored" / "daily", ["date"]).read().count() == 2
     assert run("stream", "user-types", feed, tmp_path / "live", "--history", log) == 0
     assert column(LiveUserTypes(spark, tmp_path / "live").read(), "prompt_count", "user_id") == [2]
+
+
+def test_the_readme_describes_every_query():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []

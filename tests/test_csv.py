@@ -24,13 +24,7 @@ from promptmill.sources.queries import csv_log_load
 from promptmill.sources.replay import unpack_files, with_file_ids
 from promptmill.sources.tables import read_table
 from tests.comparing import assert_same_rows
-from tests.rows import PLAIN_PROMPT, at, column, log_of, log_with
-
-HEADER = ",".join(LOG_COLUMNS)
-
-
-def record(**fields):
-    return ",".join("" if v is None else str(v) for v in {**PLAIN_PROMPT, **fields}.values())
+from tests.rows import HEADER, PLAIN_PROMPT, at, column, log_of, log_with, record
 
 
 @pytest.fixture
@@ -229,8 +223,8 @@ def test_quarantined_text_records_keep_their_original_text(spark, tmp_path):
         load_text_records(records, tmp_path / "log", strict=True)
 
 
-def test_exported_text_survives_and_files_ascend_in_time(spark, tmp_path, setting, either_way):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_exported_text_survives_and_files_ascend_in_time(spark, tmp_path, monkeypatch, either_way):
+    monkeypatch.setattr("promptmill.sources.csv_export._LOG_BYTES_WORTH_A_FILE", 100)
     texts = ['a "b", c\r\nd', "a\rb", "ends in \\", '\\"', "#x", "NA", "a  \t b", "x" * 125_000] * 8
     times = [None if n % 9 == 0 else at(n * 37 % 20, microseconds=1) for n in range(len(texts))]
     log = log_with(spark, prompt_text=texts, timestamp=times)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from promptmill.operators.time_order import rank_by_time, sort_by_time
 from promptmill.scaling.ordered import Following, OrderedGroups, Previous, Running, row_position
 from promptmill.scaling.quantiles import (
     exact_quantiles,
@@ -18,7 +19,6 @@ from promptmill.scaling.quantiles import (
 )
 from promptmill.scaling.scratch import shared_folder
 from promptmill.scaling.skew import HOT_GROUP_SETTING, HotGroups, salted_join
-from promptmill.sources.csv_export import sort_by_time
 from tests.comparing import assert_same_rows
 
 ROWS = 24_000
@@ -62,11 +62,15 @@ def test_ordering_cuts_through_copies(lopsided):
     assert sorted(row.n for row in positions) == list(range(1, ROWS // 2 + 1))
 
 
-def test_a_time_that_half_of_the_rows_share_is_written_by_several_tasks(lopsided):
-    ordered = sort_by_time(lopsided.withColumnRenamed("key", "timestamp"))
-    assert largest_share(ordered, F.spark_partition_id()) < 0.3
-    times = [row.timestamp for row in ordered.collect()]
-    assert times == sorted(times)
+@pytest.mark.parametrize("order", [sort_by_time, rank_by_time])
+@pytest.mark.parametrize("seconds", ["key * 100", "nullif(key, 0) * 100", "nullif(key, 0)"])
+def test_a_time_that_half_of_the_rows_share_is_sorted_by_several_tasks(lopsided, order, seconds):
+    time = f"TIMESTAMP_NTZ '2024-03-10 00:00:00' + INTERVAL 1 SECOND * {seconds} AS timestamp"
+    rows = order(lopsided.selectExpr(time), 8).withColumn("part", F.spark_partition_id()).toPandas()
+    ranks = rows.timestamp.rank(method="min", na_option="bottom")
+    assert rows.part.value_counts().max() < 0.3 * ROWS
+    assert ranks.is_monotonic_increasing
+    assert order is sort_by_time or (rows.time_rank == ranks).all()
 
 
 def test_window_functions_agree_with_a_loop(spark, either_way):

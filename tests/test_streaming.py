@@ -8,9 +8,8 @@ from promptmill.streaming.records import CsvIngest, DropResends, PromptFeatures
 from promptmill.streaming.standings import LiveUserTypes, LiveVerdict
 from promptmill.streaming.windows import FailureAlerts, HourlyKpis, LiveSessions
 from tests.comparing import assert_same_rows
-from tests.rows import at, column, delivery, feed_of, log_of, log_with
+from tests.rows import HEADER, at, column, delivery, feed_of, log_of, log_with, record
 from tests.stops import stopped_before_commit
-from tests.test_csv import HEADER, record
 
 
 @pytest.fixture

@@ -1,16 +1,14 @@
 """The whole job on sixteen made-up prompts, against values worked out by hand."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from promptmill import export_dashboard
 from promptmill.schema import DASHBOARD_COLUMNS
 from tests.comparing import assert_same_rows
-from tests.rows import column
+from tests.rows import EXAMPLE, column
 
-EXAMPLE = Path(__file__).with_name("worked_example.csv")
 T, F = True, False
 
 CONTEXT = [
