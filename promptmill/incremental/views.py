@@ -89,8 +89,8 @@ class DailyKpiView(LogView):
         date = F.to_date("timestamp")
         # The calendar bounds both the dates and their months. Other months aren't even opened.
         dates = materialize(timed(touched).select(date.alias("date")).distinct())
-        (months,) = dates.agg(F.collect_set(month_start("date"))).first()
-        affected = prompts.where(F.col("month").isin(months)).join(
+        (months,) = dates.agg(F.collect_set(F.unix_date(month_start("date")))).first()
+        affected = prompts.where(F.unix_date("month").isin(months)).join(
             F.broadcast(dates), date == F.col("date"), "left_semi"
         )
         restated = dates.join(self._compute(affected), "date", "left")

@@ -1,6 +1,6 @@
 """Merging deliveries, and the tables that follow the merged log."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -80,6 +80,14 @@ def test_only_affected_dates_are_written_and_an_emptied_one_disappears(spark, lo
     assert column(written, "date", "date") == [date(2024, 3, 11), date(2024, 4, 19)]
 
 
+def test_a_clock_that_was_never_set_gets_its_own_date(spark, log, tmp_path):
+    view = DailyKpiView(log, tmp_path / "daily")
+    view.refresh()
+    log.merge(feed_of(spark, [delivery(4, timestamp=datetime(1, 1, 2), received_at=at(0))]))
+    view.refresh()
+    assert column(view.read(), "date", "date")[0] == date(1, 1, 2)
+
+
 @pytest.mark.parametrize("kind", [DailyKpiView, SessionView, DashboardView])
 def test_a_view_catches_up_after_a_stop_and_a_compaction(spark, log, tmp_path, kind):
     view = kind(log, tmp_path / "view")
