@@ -57,7 +57,7 @@ def _feed_batches(spark: SparkSession, tables: str) -> list[DataFrame]:
     return arrival_batches(read_feed(spark, tables), "received_at")
 
 
-def _follow(view: LogView, batches: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _follow(view: LogView | DashboardView, batches: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Build the view, refresh it after each batch, and return its first and final content."""
     view.refresh()
     first = view.read()

@@ -7,7 +7,7 @@ from promptmill.functions.clock import month_start
 from promptmill.operators.cleaning import nan_to_null
 from promptmill.scaling.skew import salted_join
 from promptmill.schema import FEED_SCHEMA, LOG_COLUMNS, require_columns
-from promptmill.sources.store import REMOVED, KeyedTable
+from promptmill.sources.store import KeyedTable
 
 # The later of two deliveries is the one that is larger in these columns.
 DELIVERY_ORDER = ("received_at", "delivery_id")
@@ -69,14 +69,15 @@ class StoredLog:
         """The log columns with each row's ``received_at``, ``delivery_id`` and ``month``."""
         return self.table.read(as_of)
 
-    def touched_rows(self, after: int, as_of: int) -> DataFrame | None:
-        """The rows that came or went between two versions; None if nothing was merged."""
-        merged = self.table.changes(after, as_of)
-        if merged is None:
-            return None
+    def merged_rows(self, after: int, as_of: int) -> DataFrame:
+        """The rows of version ``as_of`` that came after version ``after``."""
+        return self.table.upserted(after, as_of)
+
+    def touched_rows(self, after: int, as_of: int) -> DataFrame:
+        """:meth:`merged_rows` together with the rows that they replaced."""
+        merged = self.merged_rows(after, as_of)
         ids = merged.select("prompt_id")
-        replaced = salted_join(self.read(after), ids, ["prompt_id"], "left_semi")
-        return replaced.unionByName(merged.drop(REMOVED))
+        return salted_join(self.read(after), ids, ["prompt_id"], "left_semi").unionByName(merged)
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from promptmill.functions.clock import month_start
 from promptmill.functions.outcomes import succeeded
 from promptmill.incremental.stored_log import StoredLog
-from promptmill.operators.cleaning import identified, timed
+from promptmill.operators.cleaning import add_clean_text, identified, timed
+from promptmill.operators.features import TEXT_FEATURES, add_text_features
 from promptmill.operators.sessions import session_table
-from promptmill.plans.dashboard import build_dashboard
+from promptmill.operators.tidy import select_available, tidy
+from promptmill.plans.dashboard import enrich
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import materialize, scratch_table
 from promptmill.scaling.skew import salted_join
+from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.store import REMOVED, KeyedTable, VersionedTable
 
 
@@ -50,8 +53,8 @@ class LogView(ABC):
         version, current = self.log.version(), self.table.latest()
         if current is None or not self.log.table.remembers(current.progress):
             self.table.replace(self._compute(self.log.read(version)), version)
-        elif (touched := self.log.touched_rows(current.progress, version)) is not None:
-            self._restate(self.log.read(version), touched, version)
+        elif current.progress < version:
+            self._restate(current.progress, version)
 
     def read(self) -> DataFrame:
         """The table as of the last refresh. Later refreshes don't alter the returned rows."""
@@ -62,8 +65,8 @@ class LogView(ABC):
         """The table's rows for ``prompts``."""
 
     @abstractmethod
-    def _restate(self, prompts: DataFrame, touched: DataFrame, version: int) -> None:
-        """Commit what follows from the ``touched`` rows having entered or left the log."""
+    def _restate(self, after: int, version: int) -> None:
+        """Commit what follows from the log's changes after one version and up to another."""
 
 
 class DailyKpiView(LogView):
@@ -85,7 +88,8 @@ class DailyKpiView(LogView):
             )
         )
 
-    def _restate(self, prompts: DataFrame, touched: DataFrame, version: int) -> None:
+    def _restate(self, after: int, version: int) -> None:
+        prompts, touched = self.log.read(version), self.log.touched_rows(after, version)
         date = F.to_date("timestamp")
         # The calendar bounds both the dates and their months. Other months aren't even opened.
         dates = materialize(timed(touched).select(date.alias("date")).distinct())
@@ -114,32 +118,63 @@ class SessionView(LogView):
         sessions = session_table(unrated, self.rules)
         return sessions.drop("session_duration_minutes", "avg_session_rating")
 
-    def _restate(self, prompts: DataFrame, touched: DataFrame, version: int) -> None:
+    def _restate(self, after: int, version: int) -> None:
+        prompts, touched = self.log.read(version), self.log.touched_rows(after, version)
         users = scratch_table(identified(touched).select("user_id").distinct(), "touched-users")
         history, stored = (
             salted_join(rows, users, ["user_id"], "left_semi")
             for rows in (prompts.select(*self._SOURCE_COLUMNS), self.table.read())
         )
-        changes = table_changes(stored, self._compute(materialize(history)), ["session_id"])
+        changes = table_changes(stored, self._compute(history), ["session_id"])
         marked = changes.withColumn(REMOVED, F.col("change_type") == "delete")
         self.table.upsert(marked.drop("change_type"), version)
 
 
-class DashboardView(LogView):
+class MeasuredLogView(LogView):
+    """The log with text features in place of its texts. Only merged prompts are measured anew."""
+
+    def __init__(self, log: StoredLog, path: str, rules: Rules = DEFAULT_RULES):
+        super().__init__(log, KeyedTable(log.spark, path, ["prompt_id"]), rules)
+
+    def _compute(self, prompts: DataFrame) -> DataFrame:
+        # The texts of prompts without a time stay, since they help to number those sessions.
+        texts = {
+            name: F.when(F.isnull("timestamp"), F.col(name))
+            for name in ("prompt_text", "error_description")
+        }
+        measured = add_text_features(add_clean_text(prompts), self.rules)
+        return measured.withColumns(texts).select(*LOG_COLUMNS, *TEXT_FEATURES)
+
+    def _restate(self, after: int, version: int) -> None:
+        self.table.upsert(self._compute(self.log.merged_rows(after, version)), version)
+
+
+class DashboardView:
     """The published dashboard table.
 
     Every row carries the median rating and the version comparison, and any delivery can move
-    those. So a refresh publishes a whole new table, while readers go on using the old one.
+    those. So a refresh publishes a whole new table, while readers go on using the old one. It
+    starts from a :class:`MeasuredLogView`, and so never reads the texts of old prompts again.
     """
 
     def __init__(self, log: StoredLog, path: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(log, VersionedTable(log.spark, path), rules)
+        self.log, self.rules = log, rules
+        self.table = VersionedTable(log.spark, f"{path}/published")
+        self._measured = MeasuredLogView(log, f"{path}/measured", rules)
 
-    def _compute(self, prompts: DataFrame) -> DataFrame:
-        return build_dashboard(prompts, rules=self.rules)
-
-    def _restate(self, prompts: DataFrame, touched: DataFrame, version: int) -> None:
-        if self.log.table.reading_shuffles(version):
+    def refresh(self) -> None:
+        """Publish the table for the log as it is now, unless that is already done."""
+        self._measured.refresh()
+        version = self._measured.table.latest().progress
+        if self.table.has_reached(version):
+            return
+        prompts = self._measured.read()
+        if self._measured.table.reading_shuffles():
             # The dashboard scans its input several times, and shouldn't pay that shuffle each time.
-            prompts = scratch_table(prompts, "merged-log")
-        self.table.replace(self._compute(prompts), version)
+            prompts = scratch_table(prompts, "measured-log")
+        enriched = enrich(prompts, rules=self.rules, has_text_features=True)
+        self.table.replace(tidy(select_available(enriched)), version)
+
+    def read(self) -> DataFrame:
+        """The table as of the last refresh. Later refreshes don't alter the returned rows."""
+        return self.table.read()

@@ -9,6 +9,14 @@ from promptmill.operators.cleaning import fill_ratings
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.skew import use_idle_cores
 
+TEXT_FEATURES = (
+    "word_count",
+    "char_count",
+    "has_question",
+    "question_count",
+    *DEFAULT_RULES.intents,
+)
+
 
 def week_hour_labels(
     day_of_week: Column, hour: Column, rules: Rules = DEFAULT_RULES

@@ -46,6 +46,7 @@ def enrich(
     stages: Collection[str] = ALL_STAGES,
     rules: Rules = DEFAULT_RULES,
     only_users: Column | None = None,
+    has_text_features: bool = False,
 ) -> DataFrame:
     """The log with every column that the chosen stages derive, not yet tidied.
 
@@ -53,16 +54,20 @@ def enrich(
     shuffle narrow: text is reduced to its features before it, and all else is derived after it.
 
     ``only_users``, a condition on ``user_id``, spares the work for all other users. The median
-    and the version comparison still cover the whole log.
+    and the version comparison still cover the whole log. With ``has_text_features``, those are
+    taken from ``log`` instead of being derived.
     """
     require_columns(log, REQUIRED_COLUMNS)
     check_stages(stages)
 
     def read_text(prompts: DataFrame) -> DataFrame:
+        if has_text_features:
+            return prompts
         cleaned = cleaning.add_clean_text(prompts)
         return features.add_text_features(cleaned, rules) if "text" in stages else cleaned
 
-    filled = cleaning.fill_missing(select_available(log, LOG_COLUMNS), rules)
+    given = (*LOG_COLUMNS, *features.TEXT_FEATURES) if has_text_features else LOG_COLUMNS
+    filled = cleaning.fill_missing(select_available(log, given), rules)
     table = filled if only_users is None else filled.where(only_users)
     if "sessions" in stages:
         table = sessions.attach_sessions(table, rules, before_join=read_text)

@@ -206,11 +206,11 @@ class KeyedTable(VersionedTable):
         _, *later = self._live_versions(as_of)
         return bool(later) and not fits_broadcast(self._scan(later).select(self._key()))
 
-    def changes(self, after: int, as_of: int) -> DataFrame | None:
-        """All rows upserted after one version and up to another; None if there was no upsert."""
+    def upserted(self, after: int, as_of: int) -> DataFrame:
+        """The rows of version ``as_of`` that came after version ``after``."""
         since = takewhile(lambda version: version.number > after, self.history(as_of))
         upserts = [version for version in since if not version.is_snapshot]
-        return self._scan(upserts).drop("version") if upserts else None
+        return self._newest(upserts) if upserts else self.read(as_of).where(F.lit(False))
 
     def _key(self) -> Column:
         """The keys as a struct, within which null equals null."""

@@ -76,7 +76,7 @@ def test_only_affected_dates_are_written_and_an_emptied_one_disappears(spark, lo
     log.merge(feed_of(spark, [delivery(3, timestamp=at(days=1))]))
     view.refresh()
     assert column(view.read(), "date", "date") == [date(2024, 3, 10), date(2024, 3, 11)]
-    written = view.table.changes(after=1, as_of=2)
+    written = spark.read.parquet(view.table.latest().path)
     assert column(written, "date", "date") == [date(2024, 3, 11), date(2024, 4, 19)]
 
 
@@ -101,6 +101,8 @@ def test_a_view_catches_up_after_a_stop_and_a_compaction(spark, log, tmp_path, k
     log.table.compact()
     log.merge(feed_of(spark, [delivery(8, prompt_id=1, user_id="cy", timestamp=at(days=4))]))
     view.refresh()
+    log.table.compact()
+    view.refresh()
     version = view.table.latest()
     view.refresh()
     from_scratch = kind(log, tmp_path / "new")
