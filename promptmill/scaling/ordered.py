@@ -7,6 +7,7 @@ window then runs per chunk, and a table with one row per chunk carries values ac
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,22 @@ from promptmill.scaling.skew import HotGroups, task_count
 _CHUNK_KEY = ["_group", "_chunk"]
 
 
+class WindowFunction(Protocol):
+    """A window function that can be computed chunk by chunk."""
+
+    def over(self, window: WindowSpec) -> Column:
+        """The function over a whole group."""
+
+    def chunk_summary(self) -> Column:
+        """Aggregate: what the group's other chunks need to know about this one."""
+
+    def carry(self, summary: str, chunks: WindowSpec) -> Column:
+        """What a chunk takes over from the summaries of the others."""
+
+    def over_chunk(self, window: WindowSpec, carried: Column) -> Column:
+        """The same result as :meth:`over`, from one chunk's rows and its carried value."""
+
+
 @dataclass(frozen=True)
 class Previous:
     """``value`` in the row before; null in a group's first row."""
@@ -142,7 +159,7 @@ class OrderedGroups:
         )
         return cls(keys, order, rows.where(hot.pieces() == 1), chunked)
 
-    def with_columns(self, **functions: Previous | Following | Running) -> "OrderedGroups":
+    def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add one column per window function. A later call may use the columns of this one."""
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         whole = self.whole.withColumns({name: f.over(window) for name, f in functions.items()})
@@ -158,7 +175,7 @@ class OrderedGroups:
 
 
 def _across_chunks(
-    chunked: DataFrame, functions: dict[str, Previous | Following | Running]
+    chunked: DataFrame, functions: dict[str, WindowFunction]
 ) -> DataFrame:
     carries = {f"_carry_{name}": function for name, function in functions.items()}
     chunks = Window.partitionBy("_group").orderBy("_chunk")
