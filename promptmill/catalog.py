@@ -30,7 +30,7 @@ def plain_sql(query: Query) -> str | None:
     that starts with ``-- log: <relation>`` has those built on that relation, not ``prompt_logs``.
     """
     package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    file = resources.files(package or "promptmill") / "sql" / f"{query.__name__}.sql"
     if not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")
