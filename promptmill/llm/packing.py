@@ -23,8 +23,6 @@ from promptmill.scaling.skew import task_count
 CAPACITY = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 4 * 1024 * 1024
-
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -71,7 +69,7 @@ def cut_documents(
                 "ids": binary_column(np.insert(ids, bounds[1:], end_id), piece_bounds),
             }
 
-    return map_tasks(texts_of(docs).drop("digest"), cut, _PIECES, _BATCH_BYTES)
+    return map_tasks(texts_of(docs).drop("digest"), cut, _PIECES)
 
 
 def piece_lengths(tokens: int, capacity: int, max_padding: float) -> list[int]:

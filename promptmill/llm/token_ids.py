@@ -1,5 +1,7 @@
 """Token ids from a ``tokenizers`` file, with every distinct word encoded only once."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
@@ -8,8 +10,8 @@ from promptmill.llm.batches import binary_column, binary_values, bounds_of, list
 
 ID_TYPE = "<u4"
 
-_MAX_REMEMBERED_WORDS = 400_000
-_WORDS_AT_ONCE = 4096
+_MAX_REMEMBERED_WORDS = 600_000
+_WORDS_AT_ONCE = 256
 
 
 class TokenEncoder:
@@ -21,6 +23,8 @@ class TokenEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. More threads only compete for it, and each keeps its own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
