@@ -28,12 +28,11 @@ def map_tasks(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: pa.Schema,
-    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Call ``function`` once per task with its batches. It yields the columns of ``schema``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(bounded(batches, max_bytes)):
+        for columns in function(bounded(batches)):
             yield from pa.table(columns, schema).to_batches()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))

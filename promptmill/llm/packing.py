@@ -6,7 +6,6 @@ within its class, and tasks fill sequences without knowing anything of each othe
 """
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmill.llm.batches import Columns, binary_column, bounds_of, map_tasks
+from promptmill.llm.batches import Columns, binary_column, bounds_of, map_batches
 from promptmill.llm.corpus import texts_of
 from promptmill.llm.token_ids import ID_TYPE, TokenEncoder
 from promptmill.scaling.scratch import scratch_table
@@ -49,27 +48,25 @@ def cut_documents(
     where the job is started; by default it is looked for in the folder ``TOKENIZER_DIR``.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or TokenEncoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
-            totals = np.diff(bounds) + 1
-            cuts = [piece_lengths(total, capacity, max_padding) for total in totals.tolist()]
-            owners = np.repeat(np.arange(len(cuts)), [len(lengths) for lengths in cuts])
-            lengths = np.concatenate(cuts)
-            piece_bounds = bounds_of(lengths)
-            yield {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": piece_bounds[:-1] - bounds_of(totals)[owners],
-                "length": lengths,
-                "doc_tokens": totals[owners],
-                "ids": binary_column(np.insert(ids, bounds[1:], end_id), piece_bounds),
-            }
-
-    return map_tasks(texts_of(docs).drop("digest"), cut, _PIECES)
+    encoder = docs.sparkSession.sparkContext.broadcast(TokenEncoder(path.read_text("utf-8")))
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        documents = encoder.value.encode(batch["text"])
+        totals = np.array([len(ids) + 1 for ids in documents])
+        ids = np.insert(np.concatenate(documents, dtype=ID_TYPE), np.cumsum(totals - 1), end_id)
+        cuts = [piece_lengths(total, capacity, max_padding) for total in totals.tolist()]
+        owners = np.repeat(np.arange(len(cuts)), [len(lengths) for lengths in cuts])
+        lengths = np.concatenate(cuts)
+        bounds = bounds_of(lengths)
+        return {
+            "doc_id": batch["doc_id"].take(owners),
+            "start": bounds[:-1] - bounds_of(totals)[owners],
+            "length": lengths,
+            "doc_tokens": totals[owners],
+            "ids": binary_column(ids, bounds),
+        }
+
+    return map_batches(texts_of(docs).drop("digest"), cut, _PIECES)
 
 
 def piece_lengths(tokens: int, capacity: int, max_padding: float) -> list[int]:

@@ -1,94 +1,91 @@
-"""Token ids from a ``tokenizers`` file, with every distinct word encoded only once."""
+"""Token ids from a ``tokenizers`` file, by a faster route wherever that gives the same ids."""
 
+import json
 import os
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
-
-from promptmill.llm.batches import binary_column, binary_values, bounds_of, list_column
+import pyarrow.compute as pc
+import tiktoken
+from tokenizers import Tokenizer
 
 ID_TYPE = "<u4"
 
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_AT_ONCE = 256
+# The split pattern of byte-level BPE. Its lookahead is slow, and matters only in runs of spaces.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PATTERN_FOR_SINGLE_SPACES = _PATTERN.replace(r"\s+(?!\S)|", "")
+_SPACES = r"[\t-\r \x{85}\x{A0}]{2}"
+# Latin, Cyrillic, punctuation, currency signs and emoji split alike in every Unicode version.
+_UNUSUAL_CHARACTER = (
+    r"[^\x00-\x{2AF}\x{400}-\x{481}\x{2010}-\x{2027}\x{20A0}-\x{20CF}\x{1F300}-\x{1FAFF}]"
+)
+_VERY_LONG_RUN = r"[^ ]{500}|\s{500}"
+_SPECIAL_MERGING = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the end of a word, so its texts are cut there and
-    the ids of recent words are remembered. That is several times as fast, and keeps a very long
-    text out of the tokenizer's memory. Any other tokenizer gets whole texts.
+    For a plain byte-level BPE, ``tiktoken`` computes the same ids from the same vocabulary in a
+    third of the time. ``tokenizers`` itself gets every other tokenizer, and every text on which
+    the two might differ: those with an added token, an unusual character or a very long run.
     """
 
     def __init__(self, definition: str):
-        # A task has one core. More threads only compete for it, and each keeps its own memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _never_merges_words(self._tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` back to back, and the bounds between the texts."""
-        texts = texts.cast(pa.binary())
-        contents = texts.to_pylist()
-        if not self._by_word:
-            return _unpack(self._tokenize(contents))
-        data = binary_values(texts, np.uint8)
-        text_bounds = bounds_of([len(content) for content in contents])
-        cuts = _word_ends(data, text_bounds)
-        words = binary_column(data, cuts).dictionary_encode()
-        known = list_column(*_unpack(self._recall(words.dictionary.to_numpy(False))))
-        ids = known.take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered = {w: self._remembered[w] for w in words if w in self._remembered}
-        new = [word for word in words if word not in self._remembered]
-        self._remembered.update(zip(new, self._tokenize(new)))
-        return [self._remembered[word] for word in words]
-
-    def _tokenize(self, contents: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(contents), _WORDS_AT_ONCE):
-            texts = [content.decode() for content in contents[first : first + _WORDS_AT_ONCE]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return packed
-
-
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(packed), ID_TYPE)
-    return ids, bounds_of(list(map(len, packed))) // ids.itemsize
-
-
-def _never_merges_words(tokenizer: Tokenizer) -> bool:
-    """Whether the byte-level pattern alone splits the text, and no added token spans a cut."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,")
-            for token in tokenizer.get_added_tokens_decoder().values()
+        self._definition = definition
+        settings = json.loads(definition)
+        self._ranks = _merge_ranks(settings)
+        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self._tokenizer = None
+        self._encodings = {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        is_unusual = pc.or_(
+            pc.match_substring_regex(texts, _UNUSUAL_CHARACTER),
+            pc.match_substring_regex(texts.cast(pa.binary()), _VERY_LONG_RUN),
         )
+        columns = texts, is_unusual, pc.match_substring_regex(texts, _SPACES)
+        return [self._encode(*row) for row in zip(*(column.to_pylist() for column in columns))]
+
+    def _encode(self, text: str, is_unusual: bool, has_spaces: bool) -> np.ndarray:
+        if is_unusual or not self._ranks or any(token in text for token in self._added_tokens):
+            return self._encode_as_defined(text)
+        pattern = _PATTERN if has_spaces else _PATTERN_FOR_SINGLE_SPACES
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding(
+                "corpus", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+            )
+        return self._encodings[pattern].encode_to_numpy(text, disallowed_special=())
+
+    def _encode_as_defined(self, text: str) -> np.ndarray:
+        if self._tokenizer is None:
+            # A task has one core. More threads only compete for it, and each keeps its own memory.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+
+def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is a plain byte-level BPE with ids in merge order."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    is_plain = (
+        (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter.get("use_regex", True)
+        and not (settings["normalizer"] or splitter["add_prefix_space"])
+        and not any(map(model.get, _SPECIAL_MERGING))
     )
-
-
-def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places in UTF-8 where the byte-level pattern splits whatever the Unicode version."""
-    is_visible = (data > ord(" ")) & (data <= ord("~"))
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_space = data == ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & (is_space | (data == ord("\n")))[1:]
-    is_cut[1:-1] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    is_cut[:-2] |= is_space[:-1] & is_visible[1:]
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    if not is_plain:
+        return None
+    # A vocabulary spells visible bytes as themselves, and the others from U+0100 on.
+    invisible = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    to_bytes = dict(enumerate(invisible, 256))
+    letters = [chr(256 + invisible.index(b)) if b in invisible else chr(b) for b in range(256)]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"].get(token) for token in letters + merged]
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    return {t.translate(to_bytes).encode("latin-1"): i for t, i in zip(letters + merged, ids)}

@@ -48,19 +48,27 @@ def sequences_of(pieces, capacity):
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_the_fast_route_changes_no_id(name):
     encoder, tokenizer = TokenEncoder(definition(name)), Tokenizer.from_str(definition(name))
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
     def check(texts):
-        ids, bounds = encoder.encode(pa.array(texts))
-        found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+        found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     check()
 
 
+def test_every_character_and_token_is_encoded_as_the_file_defines(ids_of):
+    tokenizer = Tokenizer.from_str(definition())
+    points = [*range(0x3100), *range(0x1F200, 0x1FC00)]
+    texts = [f"a{c}b {c}1{c}. {c}{c}'s" for c in map(chr, points)]
+    texts += [tokenizer.decode([n, n * 7 % 50_000]) for n in range(50_000)]
+    found = TokenEncoder(definition()).encode(pa.array(texts))
+    assert [text for text, ids in zip(texts, found) if [*ids, 1] != ids_of(text)] == []
+
+
 def test_documents_are_cut_only_to_save_padding():
     assert piece_lengths(1500, 2048, 0.02) == [1024, 409, 67]
     assert piece_lengths(4096 + 1000, 2048, 0.02) == [2048, 2048, 1000]
