@@ -67,7 +67,8 @@ def top_inner_products(
         for level in query_levels
     }
     visits = F.explode(F.sequence(F.lit(0), _by_level(reach) - 1)).alias("number")
-    meetings = blocks.select("queries", visits).join(buckets.drop("level"), "number")
+    # Spark's size estimate ignores the copies of each block, so it must not choose to broadcast.
+    meetings = blocks.select("queries", visits).join(buckets.drop("level").hint("merge"), "number")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
