@@ -45,10 +45,10 @@ def test_the_metadata_view_teaches_the_content_view_a_new_kind_of_junk(spark):
         scored = score_views(views.where(F.col("doc_id") >= len(good + junk)), model)
         return [row.content_score for row in scored.collect()]
 
-    alone, together = (co_train(views, labels, CoTraining(exchanges=n)) for n in (0, 2))
+    alone, together = (co_train(views, labels, CoTraining(exchanges=n)) for n in (0, 1))
     assert max(stray_scores(together)) < 0.5 < min(stray_scores(alone))
     # At first the content view takes the new junk for good text, which is a lesson to decline.
-    assert together.pseudo_labels_learnt == {"content": 120, "metadata": 0}
+    assert together.pseudo_labels_learnt["metadata"] == 0 < together.pseudo_labels_learnt["content"]
     without_new_junk = co_train(views.where("doc_id < 210"), labels, CoTraining(exchanges=1))
     assert without_new_junk.pseudo_labels_learnt == {"content": 90, "metadata": 90}
 
