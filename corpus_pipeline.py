@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmill.llm.decontamination import drop_contaminated
 from promptmill.llm.near_duplicates import drop_near_duplicates
-from promptmill.llm.packing import assign_sequences, cut_documents
+from promptmill.llm.packing import pack_documents
 from promptmill.llm.quality import drop_low_quality
 from promptmill.llm.secret_scan import redact_secrets
 from promptmill.scaling.scratch import scratch_table
@@ -41,7 +41,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give every piece its place in a sequence."""
-    return assign_sequences(cut_documents(docs))
+    return pack_documents(docs)
 
 
 STAGES = [

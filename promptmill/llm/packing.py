@@ -33,6 +33,17 @@ _PIECES = pa.schema(
 )
 
 
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, **options: object) -> DataFrame:
+    """The pieces of :func:`cut_documents`, each with its ``sequence_id`` and ``offset``.
+
+    Only the lengths are placed, so the token ids are stored once and shuffled once.
+    """
+    pieces = cut_documents(docs, capacity=capacity, **options)
+    pieces = scratch_table(pieces.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    places = assign_sequences(pieces.select("row", "length"), capacity)
+    return pieces.join(places.drop("length"), "row").drop("row")
+
+
 def cut_documents(
     docs: DataFrame,
     tokenizer_path: str | None = None,

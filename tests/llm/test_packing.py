@@ -15,7 +15,7 @@ from promptmill.llm.packing import (
     DEFAULT_TOKENIZER,
     assign_sequences,
     build_sequences,
-    cut_documents,
+    pack_documents,
     piece_lengths,
 )
 from promptmill.llm.queries import packed_pieces
@@ -91,7 +91,7 @@ def test_a_class_fills_sequences_with_a_fixed_count_however_rows_are_partitioned
 def test_odd_documents_come_back_from_their_sequences(spark, ids_of):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(1, 30_000)), *[(4, prose(2, 90))] * 2]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "length", "ids", "start")
-    placed = assign_sequences(cut_documents(docs, capacity=128), 128)
+    placed = pack_documents(docs, capacity=128)
     built = {row.sequence_id: row for row in build_sequences(placed, 128, pad_id=7).collect()}
     pieces = placed.collect()
     assert [built[n].piece_lengths for n in sorted(built)] == sequences_of(pieces, 128)
@@ -106,7 +106,7 @@ def test_odd_documents_come_back_from_their_sequences(spark, ids_of):
 
 
 def test_no_documents_give_no_sequences(spark):
-    assert build_sequences(assign_sequences(cut_documents(documents(spark, [])))).collect() == []
+    assert build_sequences(pack_documents(documents(spark, []))).collect() == []
 
 
 def test_the_named_query_covers_every_id_with_little_padding(spark, tables, ids_of):
