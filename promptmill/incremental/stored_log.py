@@ -38,7 +38,7 @@ class StoredLog:
         if self.table.latest() is not None:
             raise FileExistsError(f"A log is already stored at {self.table.path}")
         undelivered = {n: F.lit(None).cast(FEED_SCHEMA[n].dataType) for n in DELIVERY_ORDER}
-        self.table.replace(_as_stored(log.withColumns(undelivered)))
+        self.table.replace(_as_stored(log.withColumns(undelivered)).hint("rebalance", "month"))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Apply one batch. It writes as many rows as the batch changes, whatever the log's size."""

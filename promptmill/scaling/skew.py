@@ -7,10 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmill.scaling.scratch import scratch_table
+
 # Groups below this many rows are never split, however large their share of the table.
 HOT_GROUP_SETTING = "spark.promptmill.minHotGroupRows"
 DEFAULT_MIN_HOT_GROUP_ROWS = 50_000
 
+# A narrow lookup of up to this many rows is broadcast, which spares wide rows a shuffle.
+LOOKUP_ROWS_SETTING = "spark.promptmill.maxBroadcastLookupRows"
+DEFAULT_MAX_LOOKUP_ROWS = 2_000_000
+
 _PIECES_PER_TASK = 4
 _PROBES_PER_HOT_GROUP = 200
 _BYTES_WORTH_A_CORE = 512 * 1024
@@ -30,11 +36,11 @@ class HotGroups:
     time but never changes a result.
     """
 
-    keys: Sequence[str]
+    keys: Sequence[Column | str]
     pieces_by_hash: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "HotGroups":
         """Estimate group sizes in one scan of the key columns, with next to no shuffle.
 
         A group is hot from half of a task's fair share, so there are at most two per task.
@@ -68,17 +74,35 @@ class HotGroups:
         found = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self.keys))
         return F.coalesce(found, F.lit(1))
 
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns by which :meth:`join` shuffles."""
+        return [*self.keys, "_salt"] if self.total_pieces else list(self.keys)
+
+    def salted(self, rows: DataFrame, source: Column | None = None) -> DataFrame:
+        """``rows`` with :attr:`salted_keys`.
+
+        The salt comes from ``source``, by default the partition that a row comes from. That
+        separates even identical rows, and stays the same when a task is retried.
+        """
+        if not self.total_pieces:
+            return rows
+        source = F.spark_partition_id() if source is None else source
+        return rows.withColumn("_salt", F.pmod(source, self.pieces()).cast("int"))
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to a ``lookup`` with few rows per key, salting only the hot keys.
 
-        The salt is the partition that a row comes from. That separates even identical rows, and
-        stays the same when a task is retried. ``how`` is an inner or any left join.
+        ``how`` is an inner or any left join.
         """
+        return self.join_salted(self.salted(rows), lookup, how)
+
+    def join_salted(self, salted: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """:meth:`join` for rows that are already :meth:`salted`."""
         if not self.total_pieces:
-            return rows.join(lookup, list(self.keys), how)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % self.pieces())
+            return salted.join(lookup, list(self.keys), how)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.pieces() - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(copies, self.salted_keys, how).drop("_salt")
 
 
 def salted_join(
@@ -98,6 +122,20 @@ def salted_join(
     return HotGroups.of(rows if sized_by is None else sized_by, keys).join(rows, lookup, how)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a narrow ``lookup``: broadcast if its rows are few enough, else salted."""
+    lookup = scratch_table(lookup, "lookup")
+    if has_few_rows(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return HotGroups.of(rows, keys).join(rows, lookup)
+
+
+def has_few_rows(lookup: DataFrame) -> bool:
+    """Whether a stored, narrow ``lookup`` may be broadcast, going by its exact number of rows."""
+    limit = lookup.sparkSession.conf.get(LOOKUP_ROWS_SETTING, str(DEFAULT_MAX_LOOKUP_ROWS))
+    return lookup.count() <= int(limit)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether ``lookup`` is within the session's limit, so that joining it needs no shuffle."""
     return planned_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()

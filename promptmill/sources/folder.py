@@ -5,6 +5,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A file stream otherwise ignores files last changed over a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take for a pattern."""
@@ -16,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = spark._jvm
         self._root = self._hadoop_path(str(path))
         self.path = self._root.toString()
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,8 +47,14 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of all entries, sorted; none if the folder doesn't exist."""
-        entries = self._file_system.listStatus(self._root) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined in the JVM, since a call for each entry would take a second per few thousand.
+        entries = self._file_system.listStatus(self._root)
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        sequences = getattr(self._java, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def depth(self) -> int:
         """The number of folders in the absolute path, which may end in a file."""
@@ -64,14 +74,19 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small, new file below this folder so that it appears complete or not at all."""
-        draft, file = (self._hadoop_path(self._root, path) for path in (f"{name}.draft", name))
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.draft"
+        stream = self._file_system.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, file):
-            raise OSError(f"Could not write {self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry below this folder a name that nothing has yet."""
+        old, new = (self._hadoop_path(self._root, path) for path in (name, new_name))
+        if self._file_system.exists(new) or not self._file_system.rename(old, new):
+            raise OSError(f"Could not write {self.path}/{new_name}")
 
     def _absolute(self) -> JavaObject:
         return self._file_system.makeQualified(self._root)

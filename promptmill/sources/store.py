@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptmill.scaling.skew import fits_broadcast, salted_join
+from promptmill.scaling.skew import HotGroups, fits_broadcast, has_few_rows
 from promptmill.sources.folder import Folder, literal_path
 
 REMOVED = "_removed"
@@ -43,8 +43,6 @@ class VersionedTable:
     whose progress the table has already reached is skipped, which makes repeating it harmless.
     """
 
-    file_format = "parquet"
-    file_options: dict[str, str] = {}
     many_writes, very_many_writes = 24, 1_000
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -135,9 +133,8 @@ class VersionedTable:
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = versions[-1].schema
-        reader = self.spark.read.format(self.file_format).schema(schema)
         paths = [literal_path(version.path) for version in versions]
-        files = reader.load(paths, basePath=self.path, **self.file_options)
+        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return files.select(*(name for name in [*schema.names, "version"] if name in files.columns))
 
     def _write(
@@ -148,8 +145,7 @@ class VersionedTable:
             return
         number = latest.number + 1 if latest else 1
         name = f"{_PREFIX}{number:010d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self.file_format).options(**self.file_options)
-        writer.save(f"{self.path}/{name}", partitionBy=partition_by or None)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
         facts = {
             "number": number,
             "is_snapshot": is_snapshot,
@@ -166,6 +162,10 @@ def _reached(version: Version | None, progress: int | None) -> bool:
     return version.progress >= progress
 
 
+def _can_broadcast(keys: DataFrame) -> bool:
+    return fits_broadcast(keys) or has_few_rows(keys)
+
+
 class KeyedTable(VersionedTable):
     """A table whose rows are replaced, inserted and removed by key.
 
@@ -194,17 +194,22 @@ class KeyedTable(VersionedTable):
         first, *later = self._live_versions(as_of)
         if not first.is_snapshot:
             return self._newest([first, *later])
-        snapshot = self._scan([first]).drop("version")
+        snapshot = self._scan([first])
         if not later:
-            return snapshot
+            return snapshot.drop("version")
         keyed, changed = snapshot.select("*", self._key()), self._scan(later).select(self._key())
-        untouched = salted_join(keyed, changed, ["_key"], "left_anti").drop("_key")
-        return untouched.unionByName(self._newest(later))
+        if _can_broadcast(changed):
+            untouched = keyed.join(F.broadcast(changed), "_key", "left_anti")
+        else:
+            # Unlike the task's number, a row's place in its file lets filters through to the scan.
+            hot, place = HotGroups.of(keyed, ["_key"]), F.xxhash64("_metadata.row_index")
+            untouched = hot.join_salted(hot.salted(keyed, place), changed, "left_anti")
+        return untouched.drop("_key", "version").unionByName(self._newest(later))
 
     def reading_shuffles(self, as_of: int | None = None) -> bool:
         """Whether more keys have changed since the last snapshot than can be broadcast."""
         _, *later = self._live_versions(as_of)
-        return bool(later) and not fits_broadcast(self._scan(later).select(self._key()))
+        return bool(later) and not _can_broadcast(self._scan(later).select(self._key()))
 
     def upserted(self, after: int, as_of: int) -> DataFrame:
         """The rows of version ``as_of`` that came after version ``after``."""

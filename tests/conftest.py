@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from promptmill.scaling.skew import HOT_GROUP_SETTING
+from promptmill.scaling.skew import HOT_GROUP_SETTING, LOOKUP_ROWS_SETTING
 from promptmill.session import open_session
 from tests import odd_tables
 
@@ -46,6 +46,7 @@ def setting(spark):
 def split_hot_groups(setting):
     """Has small tables handled like huge ones: never broadcast, but salted and chunked."""
     setting(HOT_GROUP_SETTING, 4)
+    setting(LOOKUP_ROWS_SETTING, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

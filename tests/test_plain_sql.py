@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from promptmill.catalog import all_queries, plain_sql
-from promptmill.scaling.skew import HOT_GROUP_SETTING
+from promptmill.scaling.skew import HOT_GROUP_SETTING, LOOKUP_ROWS_SETTING
 from promptmill.sources.csv_text import WHOLE_FILE_SETTING
 from tests.comparing import assert_matches_sql
 
@@ -17,6 +17,7 @@ SETTINGS = {
     "tables": {},
     "odd": {
         HOT_GROUP_SETTING: 4,
+        LOOKUP_ROWS_SETTING: 0,
         WHOLE_FILE_SETTING: 10_000,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     },
