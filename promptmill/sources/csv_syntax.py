@@ -13,15 +13,23 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_OPEN_QUOTE}"?)?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
+_WHOLE_RECORD = rf'(?:[^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\r?\n)'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_records(document: Column) -> Column:
     """The records of a document, header first, without empty lines and a byte-order mark."""
-    return F.regexp_extract_all(
-        F.regexp_replace(document, rf"\A{_BYTE_ORDER_MARK}", ""), F.lit(_RECORD), 0
-    )
+    return F.regexp_extract_all(without_byte_order_mark(document), F.lit(_RECORD), 0)
+
+
+def without_byte_order_mark(document: Column) -> Column:
+    """The document from its first real character."""
+    return F.regexp_replace(document, rf"\A{_BYTE_ORDER_MARK}", "")
+
+
+def first_record(records: Column) -> Column:
+    """The first of some records; null if there are only empty lines."""
+    return F.regexp_substr(records, F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:
@@ -36,6 +44,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether the line break after ``line`` belongs to a quoted field."""
-    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_IN_QUOTES)
+def end_of_open_record(lines: Column) -> Column:
+    """Where the record ends within whose quotes ``lines`` start; -1 if it goes on after them."""
+    return F.length(F.regexp_extract(F.concat(F.lit('"'), lines), rf"\A{_WHOLE_RECORD}", 0)) - 1
+
+
+def end_of_last_record(lines: Column, starts_in_quotes: bool) -> Column:
+    """Where the last record ends that ends within ``lines``; 0 or less if none does."""
+    text = F.concat(F.lit('"'), lines) if starts_in_quotes else lines
+    return F.length(F.regexp_extract(text, rf"\A{_WHOLE_RECORD}*+", 0)) - int(starts_in_quotes)

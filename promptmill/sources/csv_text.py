@@ -4,19 +4,17 @@ A small file is one document. A large one, which Spark's CSV reader would give t
 because of its quoted line breaks, is read in parallel, line by line, and regrouped into many.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmill.functions.numeric import flag
-from promptmill.scaling.ordered import OrderedGroups, Running
-from promptmill.sources.csv_syntax import ends_in_quotes
-from promptmill.sources.folder import Folder, literal_path
+from promptmill.sources.csv_chunks import chunks_of_lines, chunks_of_texts, documents_of
+from promptmill.sources.folder import ANY_FILE_AGE, Folder, literal_path
 
-# Files up to this many bytes are read in one piece, and need no shuffle.
+# Uncompressed files up to this many bytes are read in one piece.
 WHOLE_FILE_SETTING = "spark.promptmill.maxWholeCsvBytes"
 DEFAULT_MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
-_DOCUMENTS_PER_WHOLE_FILE = 16
+_CHUNKS_PER_WHOLE_FILE = 64
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
 
@@ -29,10 +27,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     scanned = _files_of(listing, folder).coalesce(spark.sparkContext.defaultParallelism)
     # Spark's scans skip files of zero bytes, but those must be accounted for too.
-    uris = pa.table({"uri": pa.array(listing.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(uris).select(_source_file("uri", folder))
+    listed = _listed_uris(listing).select(_source_file("value", folder))
     empty = listed.join(scanned, "source_file", "left_anti").withColumn("csv_text", F.lit(""))
-    return _read_files(folder, paths, scanned).union(empty.coalesce(1))
+    return _read_files(folder, paths, scanned).union(empty.hint("rebalance"))
+
+
+def split_large_texts(files: DataFrame) -> DataFrame:
+    """Turn rows that each hold a whole file as ``csv_text`` into documents."""
+    limit = _whole_file_limit(files.sparkSession)
+    is_large = F.octet_length("csv_text") > limit
+    if files.where(is_large).isEmpty():
+        return files
+    file = F.struct(*files.drop("csv_text").columns).alias("file")
+    chunks = chunks_of_texts(files.where(is_large).select(file, "csv_text"), _chunk_size(limit))
+    return files.where(~is_large).unionByName(documents_of(chunks).select("file.*", "csv_text"))
 
 
 def watch_folder(spark: SparkSession, path: str, max_files_per_batch: int) -> DataFrame:
@@ -40,6 +48,7 @@ def watch_folder(spark: SparkSession, path: str, max_files_per_batch: int) -> Da
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(**ANY_FILE_AGE)
         .load(path, maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
     )
     return _files_of(listing, Folder(spark, path))
@@ -55,21 +64,48 @@ def read_arrivals(arrivals: DataFrame, path: str) -> DataFrame:
 
 def _read_files(folder: Folder, paths: list[str], files: DataFrame) -> DataFrame:
     spark = files.sparkSession
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
-    has_large, total_bytes = files.selectExpr(f"max(length) > {limit}", "sum(length)").first()
-    is_large = F.col("_metadata.file_size") > limit
+    limit = _whole_file_limit(spark)
+
+    def may_be_large(name: str, size: str) -> Column:
+        return (F.col(size) > limit) | F.col(name).rlike(_COMPRESSED)
+
+    any_large = F.bool_or(may_be_large("source_file", "length"))
+    has_large, total_bytes = files.agg(any_large, F.sum("length")).first()
+    is_large = may_be_large("_metadata.file_name", "_metadata.file_size")
     # Left alone, Spark gives a task only a few dozen files, and the typed log ends up in crumbs.
     tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // _BYTES_PER_TASK)
     documents = (
         spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
         .where(~is_large)
-        .select("_metadata.file_path", F.col("value").alias("csv_text"))
+        .select(_source_file("_metadata.file_path", folder), F.col("value").alias("csv_text"))
         .coalesce(tasks)
     )
-    if has_large:
-        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-        documents = documents.union(_regroup_lines(lines, limit / _DOCUMENTS_PER_WHOLE_FILE))
-    return documents.select(_source_file("file_path", folder), "csv_text")
+    if not has_large:
+        return documents
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    chunks = chunks_of_lines(lines, _chunk_size(limit))
+    # An archive may unpack to no line at all, so every file opens with an empty chunk.
+    openings = files.where(may_be_large("source_file", "length")).selectExpr(
+        "source_file", "struct(-1L AS block, 0L AS number)", "''"
+    )
+    chunks = chunks.withColumn("file", _source_file("file", folder)).union(openings.distinct())
+    return documents.union(documents_of(chunks))
+
+
+def _whole_file_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
+
+
+def _chunk_size(whole_file_limit: int) -> int:
+    return max(1, whole_file_limit // _CHUNKS_PER_WHOLE_FILE)
+
+
+def _listed_uris(listing: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, as ``value``, without their leaving the JVM."""
+    spark, java = listing.sparkSession, listing.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark)
 
 
 def _files_of(listing: DataFrame, folder: Folder) -> DataFrame:
@@ -81,45 +117,3 @@ def _source_file(uri: Column | str, folder: Folder) -> Column:
     up_to_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"
     encoded = F.regexp_replace(uri, up_to_folder, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file")
-
-
-def _regroup_lines(text: DataFrame, document_bytes: float) -> DataFrame:
-    """Cut files into documents at record ends, repeating the header, which must be one line.
-
-    Whether a line ends inside quotes may depend on whether it starts there. Each line is tried
-    both ways, and so either keeps that state, flips it, or settles it whatever it was. The state
-    before a line follows from the last settling line and the number of flips since.
-    """
-    line = F.col("value")
-    lines = text.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_in_block"),
-        line,
-    ).withColumns(
-        {
-            "from_outside": flag(ends_in_quotes(line, starts_in_quotes=False)),
-            "from_inside": flag(ends_in_quotes(line, starts_in_quotes=True)),
-        }
-    )
-    flip = F.expr("int(from_outside > from_inside)")
-    placed_line = F.struct("block", "line_in_block", line)
-    settled = F.expr("if(from_outside = from_inside, struct(offset, flips, from_outside), NULL)")
-    starts_record = F.expr(
-        "(flips - zeroifnull(settled.flips - settled.from_outside)) % 2 = 0 OR flips IS NULL"
-    )
-    grouped = (
-        OrderedGroups.of(lines, ["file_path"], ["block", "line_in_block"])
-        .with_columns(
-            offset=Running(F.sum, F.octet_length(line) + 1),
-            flips=Running(F.sum, flip, with_current_row=False),
-            header=Running(F.min, F.when(~line.isin("", "\r"), placed_line)),
-        )
-        .with_columns(settled=Running(F.max, settled, with_current_row=False))
-        .with_columns(record_offset=Running(F.max, F.when(starts_record, F.col("offset"))))
-        .rows()
-        .groupBy("file_path", F.floor(F.col("record_offset") / document_bytes))
-    )
-    body = F.sort_array(F.collect_list(F.when(placed_line > F.col("header"), placed_line)))
-    document = F.concat_ws("\n", F.min("header")["value"], body["value"], F.lit(""))
-    return grouped.agg(document.alias("csv_text")).select("file_path", "csv_text")

@@ -35,6 +35,7 @@ class LoadedLog:
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Add a batch of a stream, unless it is already stored."""
         self.table.append(_with_outcome(records), batch_id)
+        self.table.compact_if_due()
 
     def accepted(self) -> DataFrame:
         """The typed log."""

@@ -6,6 +6,7 @@ from promptmill.scaling.scratch import scratch_folder
 from promptmill.scaling.skew import use_idle_cores
 from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.csv_logs import audit_files
+from promptmill.sources.csv_text import split_large_texts
 from promptmill.sources.loading import load_csv_logs, load_text_records
 from promptmill.sources.replay import unpack_files, with_file_ids
 from promptmill.sources.tables import read_table
@@ -20,8 +21,9 @@ def csv_log_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """For each archived CSV export, what its header lacks and what becomes of its records."""
-    archive = use_idle_cores(read_table(spark, tables, "prompt_log_files"))
-    return audit_files(archive.select("file_id", "file_name", "csv_text"))
+    archive = read_table(spark, tables, "prompt_log_files")
+    documents = split_large_texts(archive.select("file_id", "file_name", "csv_text"))
+    return audit_files(use_idle_cores(documents))
 
 
 def typed_log_load(spark: SparkSession, tables: str) -> DataFrame:

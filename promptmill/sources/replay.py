@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.functions.clock import moment
+from promptmill.scaling.scratch import is_local
 from promptmill.schema import LOG_COLUMNS
 
 REPLAY_BATCHES = 3
@@ -31,11 +32,11 @@ def arrival_batches(rows: DataFrame, arrival: str, count: int = REPLAY_BATCHES)
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Have the executors write each ``csv_text`` of ``archive`` to a file named by its ``file_id``.
 
-    Spark's writer reaches any file system, but makes a subfolder for every file. In a mounted
-    folder, given as a ``file:`` URI, plain files are written instead, which is ten times faster.
+    Spark's writer reaches any file system, but makes a subfolder for every file. Where the whole
+    application runs on one machine, a ``file:`` URI gets plain files, which is ten times faster.
     """
     files = archive.select("file_id", "csv_text")
-    if folder.startswith("file:"):
+    if folder.startswith("file:") and is_local(archive.sparkSession):
         _write_plain_files(files, folder)
     else:
         files.write.mode("append").partitionBy("file_id").text(folder)
