@@ -22,7 +22,7 @@ from promptmill.streaming.feed import read_feed_stream
 from promptmill.streaming.job import StreamJob
 from promptmill.streaming.records import CsvIngest, DropResends, PromptFeatures
 from promptmill.streaming.standings import LiveUserTypes, LiveVerdict
-from promptmill.streaming.windows import FailureAlerts, HourlyKpis, LiveSessions
+from promptmill.streaming.windows import ClosingWindowJob, FailureAlerts, HourlyKpis, LiveSessions
 
 VIEWS = {"daily": DailyKpiView, "sessions": SessionView, "dashboard": DashboardView}
 FEED_JOBS = {
@@ -97,6 +97,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = FEED_JOBS[args.job](spark, args.folder, args.rules)
     if args.history:
         job.start_from(spark.read.parquet(args.history))
+    if args.complete and isinstance(job, ClosingWindowJob):
+        job.declare_complete()
     _keep_up(job, read_feed_stream(spark, args.landing), args.every)
 
 
@@ -107,11 +109,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _keep_up(job: StreamJob, stream: DataFrame, interval: str | None) -> None:
-    if interval is None:
-        job.catch_up(stream)
-    else:
-        job.start(stream, processingTime=interval)
-        job.spark.streams.awaitAnyTermination()
+    dropped = job.run(stream, processingTime=interval) if interval else job.catch_up(stream)
+    print(json.dumps({"dropped_by_watermark": dropped}))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -147,6 +146,7 @@ _ARGUMENTS = {
     "--rules": {"type": _rules, "default": DEFAULT_RULES, "help": "changed rules, as JSON"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
     "--history": {"help": "the typed log to start from; 'features' and 'user-types' need it once"},
+    "--complete": {"action": "store_true", "help": "the feed has ended: close its last windows"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 _COMMANDS = {
@@ -156,7 +156,7 @@ _COMMANDS = {
     "query": (_query, "name tables --output"),
     "store": (_store, "log folder"),
     "merge": (_merge, "deliveries folder --refresh --rules"),
-    "stream": (_stream, "job landing folder --history --every --rules"),
+    "stream": (_stream, "job landing folder --history --complete --every --rules"),
     "watch": (_watch, "landing folder --every --time-pattern --text-ids"),
 }
 

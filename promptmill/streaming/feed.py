@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmill.schema import FEED_SCHEMA
+from promptmill.sources.folder import ANY_FILE_AGE
 from promptmill.sources.replay import REPLAY_BATCHES, arrival_batches
 from promptmill.streaming.job import StreamJob
 from promptmill.streaming.windows import ClosingWindowJob
@@ -13,7 +14,7 @@ def read_feed_stream(spark: SparkSession, landing: str) -> DataFrame:
 
     File names must be free of the characters ``*?[]{}``, which make Spark read other files twice.
     """
-    return spark.readStream.schema(FEED_SCHEMA).parquet(str(landing))
+    return spark.readStream.schema(FEED_SCHEMA).options(**ANY_FILE_AGE).parquet(str(landing))
 
 
 def replay_feed(

@@ -28,6 +28,7 @@ STREAM_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 _STARTING = threading.Lock()
+_SECONDS_BETWEEN_CHECKS = 10
 
 
 class StreamJob(ABC):
@@ -62,13 +63,23 @@ class StreamJob(ABC):
             on_failure.pop_all()
         return queries
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        queries = self.start(stream, availableNow=True)
+    def catch_up(self, stream: DataFrame) -> int:
+        """Process all that has arrived, then stop. Returns what :meth:`run` does."""
+        return self.run(stream, availableNow=True)
+
+    def run(self, stream: DataFrame, **trigger: str | bool) -> int:
+        """Run until the trigger ends the job, and return the number of rows that came too late.
+
+        Those are also logged as they occur. Spark counts them after adding up a batch's deliveries
+        per window, so one row may stand for several.
+        """
+        queries, counted, dropped = self.start(stream, **trigger), {}, 0
         try:
-            for query in queries:
-                query.awaitTermination()
-                _warn_of_dropped_rows(query)
+            running = queries
+            while running:
+                running = [q for q in running if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
+                dropped += sum(_dropped_rows(query, counted) for query in queries)
+            return dropped
         finally:
             for query in queries:
                 query.stop()
@@ -102,7 +113,13 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        logger.warning("Query %s missed deliveries that landed out of received_at order", query.id)
+def _dropped_rows(query: StreamingQuery, counted: dict[str, int]) -> int:
+    """The rows that the watermark dropped in the batches after the last one ``counted``."""
+    dropped = 0
+    for batch in query.recentProgress:
+        if batch.numInputRows and batch.batchId > counted.get(query.id, -1):
+            counted[query.id] = batch.batchId
+            dropped += sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+    if dropped:
+        logger.warning("Dropped %d rows that landed out of received_at order", dropped)
+    return dropped

@@ -7,6 +7,7 @@ from promptmill.catalog import all_queries
 from promptmill.cli import main
 from promptmill.sources.store import KeyedTable
 from promptmill.streaming.standings import LiveUserTypes
+from promptmill.streaming.windows import LiveSessions
 from tests.rows import EXAMPLE, at, column, delivery, feed_of, log_of
 
 
@@ -59,6 +60,15 @@ def test_deliveries_can_be_merged_and_streamed(spark, tmp_path):
     assert column(LiveUserTypes(spark, tmp_path / "live").read(), "prompt_count", "user_id") == [2]
 
 
+def test_a_feed_can_be_finished_and_what_comes_after_is_counted(spark, tmp_path, capsys):
+    feed, live = tmp_path / "feed", tmp_path / "live"
+    for number, options in enumerate([["--complete"], []]):
+        feed_of(spark, [delivery(number)]).write.mode("append").parquet(str(feed))
+        assert run("stream", "sessions", feed, live, *options) == 0
+        assert json.loads(capsys.readouterr().out) == {"dropped_by_watermark": number}
+        assert column(LiveSessions(spark, live).read(), "prompts_in_session", "user_id") == [1]
+
+
 def test_the_readme_describes_every_query():
     readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
     assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []

@@ -1,5 +1,8 @@
 """The streaming jobs across batches, stops and restarts."""
 
+import os
+import time
+
 import pytest
 
 from promptmill.streaming.feed import read_feed_stream, replay_feed
@@ -149,6 +152,23 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
     assert column(job.log.quarantined(), "source_file") == ["broken.csv"]
 
 
+def test_files_dated_a_year_back_are_taken_in_once(spark, tmp_path):
+    csv_landing, feed_landing = tmp_path / "csv", tmp_path / "feed"
+    csv_landing.mkdir()
+    ingest = CsvIngest(spark, tmp_path / "ingest", csv_landing)
+    resends = DropResends(spark, tmp_path / "resends")
+    landed = set()
+    for number, age_in_days in enumerate([0, 365, 0]):
+        (csv_landing / f"{number}.csv").write_text(f"{HEADER}\n{record(prompt_id=number)}\n")
+        feed_of(spark, [delivery(number)]).write.mode("append").parquet(str(feed_landing))
+        for file in {*csv_landing.iterdir(), *feed_landing.iterdir()} - landed:
+            os.utime(file, (time.time() - age_in_days * 86_400,) * 2)
+            landed.add(file)
+        ingest.catch_up(ingest.arrivals())
+        resends.catch_up(read_feed_stream(spark, feed_landing))
+    assert column(ingest.read(), "prompt_id") == column(resends.read(), "prompt_id") == [0, 1, 2]
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
     job = DropResends(spark, tmp_path / "job")
     replay_feed(job, feed_of(spark, [delivery(1)]), tmp_path / "landing", batch_count=1)
