@@ -10,6 +10,7 @@ from promptmill.operators.tidy import tidy
 from promptmill.operators.time_order import rank_by_time, sort_by_time
 from promptmill.plans.dashboard import ALL_STAGES, build_dashboard, check_stages
 from promptmill.rules import DEFAULT_RULES, Rules
+from promptmill.scaling.scratch import scratch_table
 from promptmill.sources.csv_export import CsvExport, file_count
 from promptmill.sources.fields import USUAL_FORMAT, LogFormat
 from promptmill.sources.loading import load_csv_logs
@@ -38,19 +39,35 @@ def export_dashboard(
     """The whole job: load the CSV logs at ``source``, enrich them and publish the dashboard CSV.
 
     ``destination`` receives three tables: ``log`` with the typed and the quarantined records,
-    ``dashboard`` with the CSV files, and ``kpis`` with the summary of the rows as written. The
+    ``dashboard/current`` with the CSV files, and ``kpis`` with the summary of those rows. The
     summary draws on every stage, so there is none if one is skipped.
     """
     check_stages(stages)
     loaded = load_csv_logs(spark, source, f"{destination}/log", strict, log_format)
-    log, export = loaded.accepted(), CsvExport(spark, f"{destination}/dashboard")
-    csv_folder = export.publish(sort_by_time(build_dashboard(log, stages, rules), file_count(log)))
-    rows, kpis = export.read(), None
+    export = CsvExport(spark, f"{destination}/dashboard")
+    table, kpis = _publish(loaded.accepted(), export, stages, rules), None
     if set(stages) == set(ALL_STAGES):
         report = VersionedTable(spark, f"{destination}/kpis")
-        report.replace(summarize(rows))
+        report.replace(summarize(table))
         kpis = report.read()
-    return ExportResult(csv_folder, rows, loaded.quarantined(), kpis)
+    return ExportResult(export.path, export.read(), loaded.quarantined(), kpis)
+
+
+def publish_dashboard(log: DataFrame, destination: str, rules: Rules = DEFAULT_RULES) -> CsvExport:
+    """Publish the dashboard of a typed log in place of the last one, at a path that never changes.
+
+    A log that lacks a required column is refused before anything is written.
+    """
+    export = CsvExport(log.sparkSession, destination)
+    _publish(log, export, ALL_STAGES, rules)
+    return export
+
+
+def _publish(log: DataFrame, export: CsvExport, stages: Collection[str], rules: Rules) -> DataFrame:
+    """Compute the table once; the sort's sampling, the sort and any summary read that copy."""
+    table = scratch_table(build_dashboard(log, stages, rules), "dashboard")
+    export.publish(sort_by_time(table, file_count(log)))
+    return table
 
 
 def export_tidy_log(log: DataFrame, destination: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """The dashboard jobs, run on a folder of tables. What they publish goes to a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promptmill.plans.dashboard import build_dashboard, dashboard_kpis
-from promptmill.plans.export import export_dashboard, export_tidy_log
+from promptmill.plans.export import export_dashboard, export_tidy_log, publish_dashboard
 from promptmill.plans.user_sample import export_user_sample
-from promptmill.scaling.scratch import scratch_folder
-from promptmill.schema import REQUIRED_COLUMNS
+from promptmill.scaling.scratch import scratch_folder, scratch_table
+from promptmill.schema import LOG_COLUMNS, REQUIRED_COLUMNS
 from promptmill.sources.replay import unpack_files
-from promptmill.sources.tables import read_log, read_table
+from promptmill.sources.tables import read_feed, read_log, read_table
 
 
 def bi_dataset(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,6 +35,17 @@ def bi_export_job(spark: SparkSession, tables: str) -> DataFrame:
     return export_dashboard(spark, landing, scratch_folder(spark, "export")).rows
 
 
+def bi_publish_in_place(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the log's dashboard and then the feed's at one path, reading it back after each."""
+    destination = scratch_folder(spark, "export")
+    logs = read_log(spark, tables), read_feed(spark, tables).select(*LOG_COLUMNS)
+    readings = []
+    for number, log in enumerate(logs, 1):
+        rows = publish_dashboard(log, destination).read()
+        readings.append(scratch_table(rows.select(F.lit(number).alias("run_number"), "*"), "read"))
+    return DataFrame.union(*readings)
+
+
 def tidy_ordered_export(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the log itself, free text included, as tidy CSV in time order, and read it back."""
     return export_tidy_log(read_log(spark, tables), scratch_folder(spark, "export"))

@@ -1,14 +1,32 @@
 """Publishing a table as CSV for a BI tool."""
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from promptmill.scaling.skew import planned_bytes, task_count
-from promptmill.sources.store import VersionedTable
+from promptmill.sources.folder import Folder, literal_path
 
 # Part files carry a five-digit number; beyond it, name order would no longer be row order.
 _MAX_PART_FILES = 100_000
 _LOG_BYTES_WORTH_A_FILE = 256 * 1024
 
+_CURRENT = "current"
+_SCHEMA = "_SCHEMA.json"
+_FORMAT = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def file_count(log: DataFrame) -> int:
     """Into how many files to export a table that has a row for each row of ``log``."""
@@ -16,29 +34,45 @@ def file_count(log: DataFrame) -> int:
     return min(wanted, task_count(log.sparkSession), _MAX_PART_FILES)
 
 
-class CsvExport(VersionedTable):
-    """Headed CSV files that, taken in name order, keep the order of the table's rows.
+class CsvExport:
+    """Headed CSV files in the folder ``current`` of a destination, for a BI tool to point at.
 
-    Each publication replaces the one before, at the moment when it is complete.
+    Taken in name order, the files keep the order of the table's rows. A publication is written to
+    a hidden folder, and changes places with the one before once it is complete. That one is kept
+    as ``_replaced-...``; nothing is ever deleted. A job that stops can simply run again.
     """
 
-    file_format = "csv"
-    file_options = {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    }
+    def __init__(self, spark: SparkSession, destination: str):
+        self.spark = spark
+        self._folder = Folder(spark, destination)
+        self.path = f"{self._folder.path}/{_CURRENT}"
 
     def publish(self, table: DataFrame) -> str:
-        """Write ``table``, and return the folder that holds its files."""
-        self.replace(table)
-        return self.latest().path
+        """Make ``table`` the only content of :attr:`path`, and return that path."""
+        replaces = Folder(self.spark, self.path).exists()
+        if replaces and self._schema() is None:
+            raise FileExistsError(f"{self.path} holds something other than an earlier export")
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        draft = f"_draft-{run}"
+        table.write.options(**_FORMAT).csv(f"{self._folder.path}/{draft}")
+        self._folder.write_text(f"{draft}/{_SCHEMA}", table.schema.json())
+        if replaces:
+            self._folder.rename(_CURRENT, f"_replaced-{run}")
+        self._folder.rename(draft, _CURRENT)
+        return self.path
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The published rows. An empty field is '' in a string column and null elsewhere."""
-        return super().read(as_of).fillna("")
+        schema = self._schema()
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        return read_exported(self.spark, self.path, schema)
+
+    def _schema(self) -> T.StructType | None:
+        text = self._folder.read_text(f"{_CURRENT}/{_SCHEMA}")
+        return None if text is None else T.StructType.fromJson(json.loads(text))
+
+
+def read_exported(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All CSV files at ``path``, as an outside tool would read them."""
+    return spark.read.schema(schema).options(**_FORMAT).csv(literal_path(path)).fillna("")

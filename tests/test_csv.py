@@ -11,20 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptmill import export_dashboard
-from promptmill.plans.export import export_tidy_log
+from promptmill import build_dashboard, export_dashboard
+from promptmill.plans.export import export_tidy_log, publish_dashboard
+from promptmill.plans.queries import bi_publish_in_place
 from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.csv_export import CsvExport
 from promptmill.sources.csv_logs import audit_files
 from promptmill.sources.csv_syntax import split_fields, split_records, unquote
-from promptmill.sources.csv_text import WHOLE_FILE_SETTING, read_documents
+from promptmill.sources.csv_text import WHOLE_FILE_SETTING, read_documents, split_large_texts
 from promptmill.sources.fields import MISSING_VALUE_SPELLINGS, LogFormat, parse_field
+from promptmill.sources.folder import Folder
 from promptmill.sources.loading import RejectedInputError, load_csv_logs, load_text_records
 from promptmill.sources.queries import csv_log_load
 from promptmill.sources.replay import unpack_files, with_file_ids
-from promptmill.sources.tables import read_table
+from promptmill.sources.tables import read_feed, read_log, read_table
 from tests.comparing import assert_same_rows
 from tests.rows import HEADER, PLAIN_PROMPT, at, column, log_of, log_with, record
+from tests.stops import stopped_before_commit
 
 
 @pytest.fixture
@@ -104,6 +107,57 @@ def test_records_are_split_as_by_the_csv_module(
     assert sorted(fields for (records,) in parsed for fields in records[1:]) == sorted(expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**7, 640], ids=["whole", "in chunks"])
+def test_no_record_is_lost_under_a_header_of_several_lines(
+    spark, landing, tmp_path, setting, whole_file_bytes
+):
+    setting(WHOLE_FILE_SETTING, whole_file_bytes)
+    setting("spark.sql.files.maxPartitionBytes", 5000)
+    header = f'\ufeff"a rather long name\nof three\r\nlines",{HEADER}'
+    records = [f'"a\n""b""",{record(prompt_id=n if n % 10 else "bad")}' for n in range(200)]
+    loaded = load_csv_logs(spark, landing("a.csv", header, *records), tmp_path / "log")
+    text = "\n".join([header, *records])
+    assert len(list(csv.reader(io.StringIO(text[1:], newline="")))) == 1 + 200
+    assert column(loaded.accepted(), "prompt_id") == [n for n in range(200) if n % 10]
+    assert column(loaded.quarantined(), "original") == [records[0]] * 20
+
+    cells = spark.createDataFrame([(1, text), (2, "\n" * 700)], "file_id long, csv_text string")
+    audit = audit_files(split_large_texts(cells)).drop("missing_columns", "unknown_columns")
+    assert_same_rows(audit.collect(), [(1, "loaded", 200, 180, 20), (2, "empty", 0, 0, 0)])
+
+
+def test_one_path_shows_only_the_latest_complete_publication(spark, tmp_path):
+    def seen_from_outside():
+        files = sorted((tmp_path / "current").glob("*.csv"))
+        return [row["id"] for f in files for row in csv.DictReader(f.read_text().splitlines())]
+
+    export = CsvExport(spark, tmp_path)
+    export.publish(spark.range(3))
+    with pytest.raises(ValueError, match="user_id"):
+        publish_dashboard(log_of(spark, [{}]).drop("user_id"), tmp_path)
+    with stopped_before_commit(Folder(spark, tmp_path)):
+        export.publish(spark.range(7, 9))
+    assert seen_from_outside() == ["0", "1", "2"]
+    export.publish(spark.range(7, 9))
+    assert seen_from_outside() == ["7", "8"]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 2
+    export.publish(spark.range(0))
+    assert seen_from_outside() == []
+    assert len(list(tmp_path.glob("_replaced-*"))) == 2
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        CsvExport(spark, tmp_path).publish(spark.range(1))
+
+
+def test_each_reading_of_the_published_path_is_the_dashboard_of_its_run(spark, odd):
+    logs = enumerate([read_log(spark, odd), read_feed(spark, odd)], 1)
+    expected = [(run, *row) for run, log in logs for row in build_dashboard(log).collect()]
+    assert_same_rows(bi_publish_in_place(spark, odd).collect(), expected)
+
+
 def test_all_that_is_rejected_is_quarantined_with_a_reason(spark, landing, tmp_path):
     bad = {
         record(feedback_rating="4/5", timestamp="soon"): "bad_values: feedback_rating,timestamp",
@@ -231,7 +285,7 @@ def test_exported_text_survives_and_files_ascend_in_time(spark, tmp_path, monkey
 
     read_back = export_tidy_log(log, tmp_path)
     assert (column(read_back, "prompt_text"), column(read_back, "timestamp")) == (texts, times)
-    files = sorted(Path(CsvExport(spark, tmp_path).latest().path).glob("*.csv"))
+    files = sorted(Path(CsvExport(spark, tmp_path).path).glob("*.csv"))
     contents = (io.StringIO(file.read_bytes().decode(), newline="") for file in files)
     written = [row for content in contents for row in csv.DictReader(content)]
     ranks = [int(row["time_rank"]) for row in written]
