@@ -13,7 +13,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmill.functions.clock import minutes, minutes_between, time_slot
+from promptmill.functions.clock import (
+    as_instant,
+    as_wall_clock,
+    minutes,
+    minutes_between,
+    time_slot,
+)
 from promptmill.functions.labels import session_type
 from promptmill.functions.numeric import flag
 from promptmill.functions.outcomes import succeeded
@@ -25,6 +31,8 @@ from promptmill.schema import LOG_COLUMNS, require_columns
 
 # The slot of prompts without a time; it follows all real slots.
 _UNTIMED_SLOT = 2**62
+# These break ties by their digests, so that they need not be shuffled.
+_FREE_TEXTS = ("prompt_text", "error_description")
 
 
 def is_break(earlier: Column, later: Column, gap_minutes: Column | int) -> Column:
@@ -64,7 +72,7 @@ def _number_sessions(spans: OrderedGroups, gap_minutes: int) -> DataFrame:
     )
 
 
-def _untimed_order(rules: Rules, *tie_breaks: str) -> Column:
+def _untimed_order(rules: Rules, *tie_breaks: Column) -> Column:
     """Orders prompts without a time: by id, then by all that sets their sessions apart."""
     by_id = (F.isnull("prompt_id"), "prompt_id")
     return F.struct(*by_id, succeeded(rules), "feedback_rating", F.struct(*tie_breaks))
@@ -143,20 +151,26 @@ def session_table(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def interaction_sessions(
     events: DataFrame, user_column: str, time_column: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The sessions of any interaction log, given the names of its user and time columns."""
+    """The sessions of any interaction log, given the names of its user and time columns.
+
+    If the times are instants, pauses are the time that really passed, whatever the clocks did, and
+    each session's start and end are instants too.
+    """
     require_columns(events, [user_column, time_column])
-    timeline = events.select(
-        F.col(user_column).alias("user_id"),
-        F.col(time_column).cast("timestamp_ntz").alias("timestamp"),
-    )
+    has_instants = dict(events.dtypes)[time_column] == "timestamp"
+    time = as_wall_clock(time_column) if has_instants else F.col(time_column).cast("timestamp_ntz")
+    timeline = events.select(F.col(user_column).alias("user_id"), time.alias("timestamp"))
+    bounds = [
+        as_instant(F.col(name)).alias(name) if has_instants else name
+        for name in ("session_start", "session_end")
+    ]
     # Sessions without a time are all alike here, so any order numbers them the same.
     any_order, measures = F.lit(0), {"event_count": F.lit(1)}
     return sum_by_session(timeline, measures, rules.session_gap_minutes, any_order).select(
         F.col("user_id").alias(user_column),
         "session_number",
         "event_count",
-        "session_start",
-        "session_end",
+        *bounds,
         session_duration().alias("session_duration_minutes"),
         session_type(F.col("event_count"), rules).alias("session_type"),
     )
@@ -198,17 +212,23 @@ def attach_sessions(
     ``before_join`` may add per-prompt columns on the way into that shuffle. Text features belong
     there: the text itself then isn't shuffled, and the scans that find the sessions skip the work.
     """
-    keys = ["user_id", "_slot"]
     slotted = log.withColumn("_slot", _slot(rules.session_gap_minutes))
-    hot = HotGroups.of(slotted, keys)
+    hot = HotGroups.of(slotted, ["user_id", "_slot"])
     anonymous, untimed = F.isnull("user_id"), F.isnotnull("user_id") & F.isnull("timestamp")
-    # A user's prompts without a time share a slot, so without a hot slot they all fit a task.
-    group = OrderedGroups.of if hot.total_pieces else OrderedGroups.bounded
-    order = _untimed_order(rules, *(name for name in LOG_COLUMNS if name in log.columns))
-    ranked = group(slotted.where(untimed), ["user_id"], [order]).with_columns(_rank=row_position())
-    prompts = before_join(
-        slotted.where(~untimed).unionByName(ranked.rows(), allowMissingColumns=True)
-    )
+    ties = [F.md5(n) if n in _FREE_TEXTS else F.col(n) for n in LOG_COLUMNS if n in log.columns]
+    order = F.when(untimed, _untimed_order(rules, *ties))
+    prompts = before_join(slotted).withColumn("_order", order)
+    if hot.total_pieces and not slotted.where(untimed & (hot.pieces() > 1)).isEmpty():
+        # Some user has more prompts without a time than fit a task, so they are ranked apart.
+        apart = OrderedGroups.of(prompts.where(untimed), ["user_id"], ["_order"])
+        ranked = apart.with_columns(_rank=row_position()).rows()
+        prompts = hot.salted(prompts.where(~untimed).unionByName(ranked, allowMissingColumns=True))
+    else:
+        # A user's prompts without a time share a slot, so the join's own shuffle can rank them.
+        within_slot = Window.partitionBy(*hot.salted_keys).orderBy("_order")
+        prompts = hot.salted(prompts).withColumn(
+            "_rank", F.when(untimed, F.row_number().over(within_slot))
+        )
 
     size = (
         F.when(anonymous, 1)
@@ -224,8 +244,8 @@ def attach_sessions(
         "avg_session_rating": rating,
         "user_prompt_count": F.col("_user_prompts"),
     }
-    kept = [name for name in prompts.columns if name not in (*added, "_slot", "_rank")]
-    joined = hot.join(prompts, _session_by_slot(log, rules.session_gap_minutes))
+    kept = prompts.drop(*added, "_slot", "_salt", "_order", "_rank").columns
+    joined = hot.join_salted(prompts, _session_by_slot(log, rules.session_gap_minutes))
     return joined.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 

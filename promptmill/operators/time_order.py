@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmill.functions.clock import as_instant, time_slot
-from promptmill.operators.cleaning import timed
+from promptmill.functions.clock import as_instant
 from promptmill.scaling.ordered import OrderedGroups, Running
-from promptmill.scaling.scratch import materialize, scratch_table
-from promptmill.scaling.skew import HotGroups, salted_join
+from promptmill.scaling.scratch import materialize
+from promptmill.scaling.skew import HotGroups, join_lookup
 
-_SLOT_MINUTES = (60, 1)
+_SLOT_MICROSECONDS = (3600 * 10**6, 10**6, 1000)
 _UNTIMED_SLOT = 2**62
 
 
@@ -34,7 +33,7 @@ def rank_by_time(table: DataFrame, parts: int) -> DataFrame:
     A rank is the number of rows in earlier time slots plus the rank within the slot. The first
     comes from a table of counts, and the second falls out of the sort.
     """
-    slot, is_one_moment = _coarsest_slots(table)
+    slot, is_one_moment = _slots(table)
     slotted = table.withColumn("_slot", F.coalesce(slot, F.lit(_UNTIMED_SLOT)))
     counts = materialize(slotted.groupBy("_slot").count()).withColumn("everything", F.lit(True))
     earlier = (
@@ -47,7 +46,7 @@ def rank_by_time(table: DataFrame, parts: int) -> DataFrame:
     cut = F.when(F.isnull("timestamp") | is_one_moment, F.spark_partition_id())
     within_slot = F.rank().over(Window.partitionBy("_slot", "_cut").orderBy("timestamp"))
     return (
-        salted_join(slotted, scratch_table(earlier, "slot-counts"), ["_slot"])
+        join_lookup(slotted, earlier, ["_slot"])
         .withColumn("_cut", cut)
         .repartitionByRange(parts, "_slot", "_cut")
         .withColumn("time_rank", F.col("_earlier") + within_slot)
@@ -56,11 +55,18 @@ def rank_by_time(table: DataFrame, parts: int) -> DataFrame:
     )
 
 
-def _coarsest_slots(table: DataFrame) -> tuple[Column, bool]:
-    """The slots to rank within, and whether they had to be single moments to fit a task."""
-    time = F.col("timestamp")
-    for width in _SLOT_MINUTES:
-        slot = time_slot(time, width)
-        if not HotGroups.of(timed(table).select(slot.alias("slot")), ["slot"]).total_pieces:
-            return slot, False
-    return F.unix_micros(as_instant(time)), True
+def _slots(table: DataFrame) -> tuple[Column, Column]:
+    """The start of each row's slot, and whether that slot is a single moment.
+
+    A slot is an hour. Only one that doesn't fit a task is cut finer, and so on down to moments.
+    """
+    moment = F.unix_micros(as_instant(F.col("timestamp")))
+    slot, is_hot = moment, F.isnotnull("timestamp")
+    for width in _SLOT_MICROSECONDS:
+        start = moment - F.pmod(moment, F.lit(width))
+        slot = F.when(is_hot, start).otherwise(slot)
+        hot = HotGroups.of(table.where(is_hot), [start])
+        if not hot.total_pieces:
+            return slot, F.lit(False)
+        is_hot &= hot.pieces() > 1
+    return F.when(is_hot, moment).otherwise(slot), is_hot

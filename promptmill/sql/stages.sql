@@ -89,7 +89,8 @@ spaced AS (
     WINDOW timeline AS (
         PARTITION BY user_id
         ORDER BY
-            timestamp, prompt_id, is_successful, feedback_rating, prompt_text, error_description,
+            timestamp, prompt_id, is_successful, feedback_rating,
+            md5(prompt_text), md5(error_description),
             completion_status NULLS FIRST, response_time NULLS FIRST, is_premium_user,
             prompt_version NULLS FIRST, sentiment_score NULLS FIRST, user_segment NULLS FIRST,
             prompt_type NULLS FIRST, device_type NULLS FIRST, location NULLS FIRST

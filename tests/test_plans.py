@@ -1,12 +1,19 @@
 """The shapes of plans that decide how the main jobs behave on a large log."""
 
+import os
 import re
+from pathlib import Path
 
 import pytest
 
 from promptmill.catalog import all_queries
+from promptmill.incremental.stored_log import StoredLog
+from promptmill.operators.time_order import rank_by_time
+from promptmill.scaling.scratch import materialize
+from promptmill.scaling.skew import HOT_GROUP_SETTING, LOOKUP_ROWS_SETTING
 from promptmill.sources.csv_logs import loadable_records
 from promptmill.sources.tables import read_table
+from tests.rows import at, column, delivery, feed_of, log_with
 
 QUERIES = all_queries()
 
@@ -32,20 +39,64 @@ def shuffled_columns(plan):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
-def test_the_dashboard_shuffles_the_log_once_and_without_its_text(spark, tables, explain):
-    plan = explain(QUERIES["bi_dataset"](spark, tables))
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Tables of a hundred thousand prompts, treated as if they had a split for every core."""
+    monkeypatch.setattr("promptmill.scaling.skew._BYTES_THAT_FILL_A_CORE", 1)
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+def shuffles_of_text(plan):
+    texts = {"prompt_text", "prompt_text_clean", "error_description"}
+    return sum(bool(columns & texts) for columns in shuffled_columns(plan))
+
+
+def test_the_dashboard_reads_its_text_once_and_never_shuffles_it(spark, large_tables, explain):
+    plan = explain(QUERIES["bi_dataset"](spark, large_tables))
     (prompts,) = [columns for columns in shuffled_columns(plan) if "word_count" in columns]
-    assert not prompts & {"prompt_text", "prompt_text_clean", "day_name", "ab_test_result"}
+    assert not prompts & {"day_name", "ab_test_result"}
+    assert shuffles_of_text(plan) == 0
+    assert len(re.findall("ReadSchema: .*prompt_text", plan)) == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 @pytest.mark.parametrize("name", ["time_features", "text_features", "business_metrics"])
-def test_per_prompt_features_need_no_shuffle(spark, tables, explain, name):
-    plan = explain(QUERIES[name](spark, tables))
+def test_per_prompt_features_need_no_shuffle(spark, large_tables, explain, name):
+    plan = explain(QUERIES[name](spark, large_tables))
     assert not shuffled_columns(plan)
     assert plan.count("regexp_replace") <= 1
 
 
+def test_only_a_log_too_small_to_split_is_dealt_out_to_idle_cores(spark, explain):
+    small = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    plan = explain(QUERIES["text_features"](spark, small))
+    assert shuffles_of_text(plan) == plan.count("RoundRobinPartitioning") == 1
+
+
+def test_ranking_shuffles_text_once_though_half_the_log_is_one_instant(spark, explain, setting):
+    setting(HOT_GROUP_SETTING, 20)
+    times = [at(0)] * 100 + [at(seconds=40 * n - 1990) for n in range(100)]
+    ranked = rank_by_time(materialize(log_with(spark, timestamp=times).repartition(4)), 4)
+    assert shuffles_of_text(explain(ranked)) == 1
+    assert column(ranked, "time_rank") == [1 + sum(t < time for t in times) for time in times]
+
+
+@pytest.mark.parametrize("few_changes", [True, False])
+def test_reading_a_merged_log_opens_only_the_months_asked_for(
+    spark, tmp_path, explain, setting, few_changes
+):
+    setting(HOT_GROUP_SETTING, 4)
+    setting(LOOKUP_ROWS_SETTING, 1000 if few_changes else 0)
+    log = StoredLog(spark, tmp_path)
+    log.store(log_with(spark, prompt_id=[None] * 50 + [1, 2]))
+    log.merge(feed_of(spark, [delivery(1), delivery(3)]))
+    march = log.read().where("month = DATE '2024-03-01'")
+    plan = explain(march)
+    assert re.search(r"PartitionFilters: \[.*2024-03-01", plan)
+    assert (shuffles_of_text(plan), "_salt" in plan) == ((0, False) if few_changes else (1, True))
+    assert march.count() == 53
+
+
 @pytest.mark.parametrize(
     "name", ["session_stats", "prompt_session_context", "kpi_summary", "ab_verdict"]
 )
