@@ -1,8 +1,12 @@
 """Sessions as a Markov chain whose states are a prompt's type and whether it succeeded."""
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptmill.functions.numeric import flag
@@ -12,15 +16,17 @@ from promptmill.reports.journeys import prompt_type_label
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import materialize, scratch_table
 
-MAX_DIRECTLY_SOLVED_STATES = 400
-_NEGLIGIBLE_CHANCE = 1e-12
+_CELL = ("row_block", "row", "column_block", "column")
 
 
-def session_outlook(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def session_outlook(
+    log: DataFrame, rules: Rules = DEFAULT_RULES, states_per_block: int = 512
+) -> DataFrame:
     """From each state, the chance that the session ends on a failure, and the prompts to come.
 
-    The log is reduced to counts of moves between states. For the usual few dozen states the
-    limits then solve a tiny linear system; for many they are summed over ever longer paths.
+    The log is reduced to counts of moves between states. The limits solve a linear system, by
+    Gauss-Jordan elimination of one block of states at a time. So the number of steps depends only
+    on the number of states, and not on how long sessions are.
     """
     state = F.struct(
         prompt_type_label().alias("prompt_type"), flag(succeeded(rules)).alias("is_successful")
@@ -30,56 +36,65 @@ def session_outlook(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     states = moves.groupBy("state").agg(
         F.sum("count").alias("prompts"),
         (F.sum(flag(fails_last) * F.col("count")) / F.sum("count")).alias("fails_now"),
+        F.expr("sum(if(next_state IS NULL, 0, count)) / sum(count) AS goes_on"),
+    )
+    blocks = math.ceil(states.count() / states_per_block) or 1
+    states = states.withColumn("block", F.pmod(F.hash("state"), F.lit(blocks)))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("state")) - 1
+    states = scratch_table(states.withColumn("place", place), "states")
+    side = max(2, (states.agg(F.max("place")).first()[0] or 0) + 1)
+
+    cells = _equations(states, moves, blocks)
+    for block in range(blocks):
+        cells = _eliminate(scratch_table(cells, "equations"), block, blocks, side)
+    limits = cells.groupBy(F.col("row_block").alias("block"), F.col("row").alias("place")).agg(
+        F.expr("sum(if(column = 0, value, 0)) AS fails"),
+        F.expr("sum(if(column = 1, value, 0)) AS further"),
     )
-    onward = moves.where(F.isnotnull("next_state"))
-    solve = _solve_directly if states.count() <= MAX_DIRECTLY_SOLVED_STATES else _sum_over_paths
-    return solve(states, onward)
-
-
-def _solve_directly(states: DataFrame, onward: DataFrame) -> DataFrame:
-    rows = states.collect()
-    index = {row.state: position for position, row in enumerate(rows)}
-    prompts = np.array([row.prompts for row in rows], dtype=np.int64)
-    steps = np.zeros((len(rows), len(rows)))
-    for state, next_state, count in onward.collect():
-        steps[index[state], index[next_state]] = count / prompts[index[state]]
-    rewards = np.column_stack([[row.fails_now for row in rows], steps.sum(axis=1)])
-    limits = np.linalg.solve(np.eye(len(rows)) - steps, rewards)
-    solution = {
-        "prompt_type": pa.array([row.state.prompt_type for row in rows], pa.string()),
-        "is_successful": pa.array([row.state.is_successful for row in rows], pa.int32()),
-        "prompts": prompts,
-        "fail_end_probability": limits[:, 0].clip(0, 1),
-        "expected_further_prompts": limits[:, 1].clip(0),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _sum_over_paths(states: DataFrame, onward: DataFrame) -> DataFrame:
-    """Lengthen the paths one step at a time, until next to no session is still going on."""
-    paths = states.withColumns(
-        {"goes_on": F.lit(1.0), "fails": F.col("fails_now"), "further": F.lit(0.0)}
+    return states.join(limits, ["block", "place"], "left").selectExpr(
+        "state.*",
+        "prompts",
+        "least(greatest(fails, 0D), 1D) AS fail_end_probability",
+        "greatest(further, 0D) AS expected_further_prompts",
     )
-    while paths.agg(F.max("goes_on")).first()[0] > _NEGLIGIBLE_CHANCE:
-        longer = (
-            onward.join(paths.withColumnRenamed("state", "next_state"), "next_state")
-            .groupBy("state")
-            .agg(
-                F.expr("sum(count * fails_now) AS failing"),
-                F.expr("sum(count * goes_on) AS going"),
-            )
-        )
-        fails_now = F.zeroifnull(F.try_divide("failing", "prompts"))
-        goes_on = F.zeroifnull(F.try_divide("going", "prompts"))
-        extended = paths.join(longer, "state", "left").select(
-            "state",
-            "prompts",
-            fails_now.alias("fails_now"),
-            goes_on.alias("goes_on"),
-            (F.col("fails") + fails_now).alias("fails"),
-            (F.col("further") + goes_on).alias("further"),
-        )
-        paths = scratch_table(extended, "paths")
-    return paths.selectExpr(
-        "state.*", "prompts", "fails AS fail_end_probability", "further AS expected_further_prompts"
+
+
+def _equations(states: DataFrame, moves: DataFrame, blocks: int) -> DataFrame:
+    """The cells of ``x = Q x + r``. One more block of columns holds ``r`` for both limits."""
+    sources = states.selectExpr("state", "prompts", "block AS row_block", "place AS row")
+    targets = states.selectExpr("state AS next_state", "block AS column_block", "place AS column")
+    steps = moves.join(sources, "state").join(targets, "next_state")
+    rewards = states.selectExpr(
+        "block", "place", str(blocks), "posexplode(array(fails_now, goes_on))"
     )
+    return steps.selectExpr(*_CELL, "count / prompts AS value").union(rewards)
+
+
+def _eliminate(cells: DataFrame, block: int, blocks: int, side: int) -> DataFrame:
+    """Replace all moves into one block's states by the moves and rewards that follow from there."""
+
+    def dense(tile: pa.Table) -> np.ndarray:
+        matrix = np.zeros((side, side))
+        matrix[tile["row"].to_numpy(), tile["column"].to_numpy()] = tile["value"].to_numpy()
+        return matrix
+
+    within = cells.where(f"row_block = {block} AND column_block = {block}").toArrow()
+    visits = np.linalg.inv(np.eye(side) - dense(within))
+
+    def update(tile: pa.Table) -> pa.Table:
+        own, into, out_of = (dense(tile.filter(pc.field("role") == role)) for role in range(3))
+        values = own + into @ visits @ out_of
+        row, column = (places.astype(np.int32) for places in np.nonzero(values))
+        address = {n: pa.repeat(tile[n][0], len(row)) for n in ("row_block", "column_block")}
+        return pa.table({**address, "row": row, "column": column, "value": values[row, column]})
+
+    def every(first: int, last: int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+    own = cells.where(f"column_block > {block}")
+    into = cells.where(f"column_block = {block}")
+    into = into.withColumn("column_block", every(block + 1, blocks))
+    out_of = own.where(f"row_block = {block}").withColumn("row_block", every(0, blocks - 1))
+    roles = [part.withColumn("role", F.lit(role)) for role, part in enumerate([own, into, out_of])]
+    tiles = reduce(DataFrame.union, roles).groupBy("row_block", "column_block")
+    return tiles.applyInArrow(update, cells.schema)

@@ -1,53 +1,75 @@
 """Telling a prompt's type from its text."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.functions.text import words
 from promptmill.operators.cleaning import add_clean_text
+from promptmill.scaling.scratch import scratch_table
+from promptmill.scaling.skew import salted_join
 
-# The model holds one weight per type and hashed term, and every task gets a copy. So the more
-# types there are, the fewer slots the terms are hashed to.
-MAX_TYPES = 2**14
-_MAX_TERM_SLOTS = 2**16
-_MAX_WEIGHTS = 2**22
+_SMOOTHING = 0.1
 _OPENING_WORDS = 4
 
 
 def predict_types(labelled: DataFrame, prompts: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to ``prompts``, learnt from the ``prompt_type`` of ``labelled``.
 
-    This is naive Bayes, which trains in one pass. Its terms are the words of the whole text, and
-    the phrases with which it opens, since that is where a prompt says what it wants. The
-    prediction is null only if there is nothing to learn from.
+    This is naive Bayes. Its terms are the words of the whole text, and the phrases with which it
+    opens, since that is where a prompt says what it wants. The model is a table of term and type,
+    so neither is limited in number. A text competes among the types that have one of its terms,
+    and otherwise gets the commonest. The prediction is null only if there is nothing to learn from.
     """
-    labels = labelled.select("prompt_type").distinct()
-    types = sorted(kind for (kind,) in labels.take(MAX_TYPES + 1))
-    if not types:
+    types = labelled.groupBy("prompt_type").agg(F.count("*").alias("examples"))
+    commonest = types.orderBy(F.desc("examples"), "prompt_type").first()
+    if commonest is None:
         return prompts.withColumn("predicted_type", F.lit(None).cast("string"))
-    if len(types) > MAX_TYPES:
-        raise ValueError(f"prompt_type has more than {MAX_TYPES} values; it should be a category")
-    slots = min(_MAX_TERM_SLOTS, _MAX_WEIGHTS // len(types))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    indexer = StringIndexerModel.from_labels(types, inputCol="prompt_type", outputCol="label")
-    model = Pipeline(stages=stages).fit(indexer.transform(_add_terms(labelled)))
-    return model.transform(_add_terms(prompts)).select(*prompts.columns, "predicted_type")
+    wording = F.unhex(F.sha2("prompt_text_clean", 256))
+    worded = add_clean_text(prompts).withColumn("_wording", wording)
+    terms = scratch_table(_terms(worded.dropDuplicates(["_wording"]), "_wording"), "terms")
+    # Every type pays for each known term as if it had never seen it, and gains where it has.
+    scores = (
+        salted_join(terms, _term_weights(labelled, types), ["term"], "inner")
+        .groupBy("_wording", "prompt_type", "log_prior", "log_unseen")
+        .agg(F.sum("gain").alias("gain"), F.count_if("counts_term").alias("terms"))
+    )
+    known_terms = F.expr("sum(terms) OVER (PARTITION BY _wording)")
+    score = F.col("log_prior") + known_terms * F.col("log_unseen") + F.col("gain")
+    best = (
+        scores.withColumn("loss", F.round(-score, 9))
+        .groupBy("_wording")
+        .agg(F.min(F.struct("loss", "prompt_type"))["prompt_type"].alias("_best"))
+    )
+    predicted = F.coalesce("_best", F.lit(commonest.prompt_type)).alias("predicted_type")
+    joined = salted_join(worded, scratch_table(best, "predictions"), ["_wording"])
+    return joined.select(*prompts.columns, predicted)
 
 
-def _add_terms(prompts: DataFrame) -> DataFrame:
+def _term_weights(labelled: DataFrame, types: DataFrame) -> DataFrame:
+    """One row per term and type that occur together. One row of each term ``counts_term``."""
+    counts = _terms(add_clean_text(labelled), "prompt_type").groupBy("term", "prompt_type").count()
+    counts = scratch_table(counts, "term-counts")
+    terms = scratch_table(counts.groupBy("term").agg(F.min("prompt_type").alias("first")), "known")
+    slots = F.sum("count") + _SMOOTHING * terms.count()
+    totals = counts.groupBy("prompt_type").agg(F.log(_SMOOTHING / slots).alias("log_unseen"))
+    totals = scratch_table(totals.join(types, "prompt_type"), "types")
+    weights = salted_join(counts.join(terms, "term"), totals, ["prompt_type"], sized_by=counts)
+    weights = weights.select(
+        "term",
+        "prompt_type",
+        "log_unseen",
+        F.log("examples").alias("log_prior"),
+        F.log1p(F.col("count") / _SMOOTHING).alias("gain"),
+        (F.col("prompt_type") == F.col("first")).alias("counts_term"),
+    )
+    return scratch_table(weights, "term-weights")
+
+
+def _terms(prompts: DataFrame, key: str) -> DataFrame:
     openings = [
         F.concat_ws(" ", F.lit("^"), F.slice("words", 1, length))
         for length in range(1, _OPENING_WORDS + 1)
     ]
-    return (
-        add_clean_text(prompts)
-        .withColumn("words", words("prompt_text_clean"))
-        .withColumn("terms", F.concat("words", F.array(*openings)))
-    )
+    terms = F.array_distinct(F.concat("words", F.array(*openings)))
+    split = prompts.select(key, words("prompt_text_clean").alias("words"))
+    return split.select(key, F.explode_outer(terms).alias("term"))

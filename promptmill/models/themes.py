@@ -2,18 +2,15 @@
 
 Prompts are short, so two on the same theme often have no word in common, and clustering their
 words directly finds little. They are first projected onto the main directions in which words occur
-together (latent semantic analysis), and clustered there.
+together (latent semantic analysis), and clustered there. Every word of every prompt takes part.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
-from pyspark.ml.linalg import Vectors
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,39 +23,40 @@ from promptmill.operators.features import add_text_features
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import materialize, scratch_table
 
-# A word can mark a theme if its share of the prompts lies between these. Rarer words are mostly
-# names and typos, and commoner ones are filler that goes with any theme.
-TELLING_SHARES = (0.003, 0.04)
-
-_VOCABULARY_SIZE = 1_000
+# All words are hashed into this many slots.
+_SLOTS = 2**16
+# Words in fewer than this share of the prompts count as about equally rare.
+_RARE_SHARE = 0.01
+_PASSES = 6
+_MIN_LIFT = 1.2
 _TYPICAL_WORDS = 10
 
 
 def discover_themes(
-    log: DataFrame,
-    themes: int = 10,
-    telling_shares: tuple[float, float] = TELLING_SHARES,
-    seed: int = 0,
-    rules: Rules = DEFAULT_RULES,
+    log: DataFrame, themes: int = 10, seed: int = 0, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per theme, numbered by volume, with its typical words and its outcomes.
 
     ``unflagged_share`` is the share of a theme's prompts that none of the fixed keyword lists
-    catches. Every prompt counts once; those without a telling word share a null ``theme_id``.
+    catches. Every prompt counts once; those without any word share a null ``theme_id``.
     """
     total = log.count()
     read = add_text_features(add_clean_text(fill_ratings(log)), rules).withColumn(
         "words", F.array_distinct(words("prompt_text_clean"))
     )
-    vocabulary = _telling_words(read, *(part * total for part in telling_shares))
+    slots = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(_SLOTS)))
     prompts = read.select(
-        F.filter("words", lambda word: word.isin(*vocabulary)).alias("words"),
+        "words",
+        F.array_distinct(slots).alias("slots"),
         F.expr("has_code_keywords OR is_help_request OR is_creative_request AS flagged"),
         "completion_status",
         "feedback_rating",
     )
-    stored = scratch_table(prompts, "words")
-    assigned = materialize(_assign_clusters(stored, vocabulary, themes, seed))
+    points = _add_position(scratch_table(prompts, "words"), total, themes, seed)
+    has_words = F.size("words") > 0
+    clustered = add_cluster(points, fit_k_means(points.where(has_words), themes, seed), "cluster")
+    assigned = clustered.withColumn("cluster", F.when(has_words, F.col("cluster")))
+    assigned = materialize(assigned.drop("features"))
     outcomes = assigned.groupBy("cluster").agg(
         F.count("*").alias("prompts"),
         (F.count("*") / total).alias("prompt_share"),
@@ -68,61 +66,86 @@ def discover_themes(
     )
     by_volume = Window.orderBy(F.isnull("cluster"), F.desc("prompts"), "typical_words")
     theme_id = F.when(F.isnotnull("cluster"), F.row_number().over(by_volume))
-    return outcomes.join(_typical_words(assigned), "cluster", "left").select(
+    return outcomes.join(_typical_words(assigned, outcomes), "cluster", "left").select(
         theme_id.alias("theme_id"), "typical_words", *outcomes.drop("cluster").columns
     )
 
 
-def _telling_words(prompts: DataFrame, fewest: float, most: float) -> dict[str, int]:
-    """The commonest words that can mark a theme, with the number of prompts that use each."""
-    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
-    return dict(
-        prompts.select(F.explode_outer("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(max(fewest, 2), most))
-        .orderBy(F.desc("count"), "word")
-        .limit(_VOCABULARY_SIZE)
-        .where(~F.col("word").rlike(rf"^(?:{stop_words}|\d+)$"))
-        .collect()
+def _add_position(prompts: DataFrame, total: int, dimensions: int, seed: int) -> DataFrame:
+    """Add ``features``: the direction of each prompt in the space of the main word patterns.
+
+    Those are found by subspace iteration, with one pass over the prompts per step. Only a matrix
+    of fixed size, with a row per slot, ever leaves the tasks.
+    """
+    spark = prompts.sparkSession
+    counted = prompts.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    counts = counted["count"].to_numpy()
+    weights = np.zeros((_SLOTS, 1))
+    # Inverse document frequency, damped once more so that common words don't set the directions.
+    weights[counted["slot"].to_numpy(), 0] = np.log((total + 1) / counts) / np.sqrt(
+        counts + _RARE_SHARE * total
     )
 
+    def project(slots: pa.ListArray, loadings: np.ndarray) -> np.ndarray:
+        """The mean loading of each prompt's words, so that every prompt weighs the same."""
+        owners, found = slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()
+        sums = [np.bincount(owners, column[found], len(slots)) for column in loadings.T]
+        return np.column_stack(sums) / np.maximum(slots.value_lengths().to_numpy(), 1)[:, None]
 
-def _assign_clusters(
-    prompts: DataFrame, vocabulary: dict[str, int], clusters: int, seed: int
-) -> DataFrame:
-    if len(vocabulary) < 2:
-        return prompts.withColumn("cluster", F.lit(None).cast("int"))
-    # Each prompt, and then each word, gets the same weight, so that neither long prompts nor
-    # common words set the directions.
-    word_weights = Vectors.dense([count**-0.5 for count in vocabulary.values()])
-    embedding = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary([*vocabulary], "words", "counts"),
-            Normalizer(inputCol="counts", outputCol="profile"),
-            ElementwiseProduct(scalingVec=word_weights, inputCol="profile", outputCol="weighted"),
-            PCA(k=min(clusters, len(vocabulary)) - 1, inputCol="weighted", outputCol="projected"),
-            Normalizer(inputCol="projected", outputCol="features"),
-        ]
-    )
-    is_telling = F.size("words") > 0
-    points = embedding.fit(prompts.where(is_telling)).transform(prompts)
-    points = materialize(points.select(*prompts.columns, "features"))
-    model = fit_k_means(points.where(is_telling), clusters, seed)
-    clustered = add_cluster(points, model, "cluster")
-    return clustered.select(*prompts.columns, F.when(is_telling, F.col("cluster")).alias("cluster"))
-
-
-def _typical_words(assigned: DataFrame) -> DataFrame:
-    """Each cluster's words that are both frequent in it and rare in the others."""
-    typicality = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word"))
-    ranked = F.sort_array(F.collect_list(F.struct(F.negative("typicality"), "word")))
+    def times_covariance(basis: np.ndarray) -> np.ndarray:
+        loadings = spark.sparkContext.broadcast(np.asfortranarray(weights * basis, np.float32))
+        names = [f"x{number}" for number in range(basis.shape[1])]
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(loadings.value.shape[::-1])
+            for (slots,) in (batch.columns for batch in batches):
+                owners, found = slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()
+                for row, scores in zip(sums, project(slots, loadings.value).T):
+                    row += np.bincount(found, scores[owners], len(row))
+            used = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([used, *sums[:, used]], ["slot", *names])
+
+        schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
+        by_slot = prompts.select("slots").mapInArrow(partial_sums, schema).groupBy("slot")
+        slots, *columns = (column.to_numpy() for column in by_slot.sum(*names).toArrow().columns)
+        product = np.zeros_like(basis)
+        product[slots] = np.column_stack(columns)
+        return weights * product
+
+    product = np.random.default_rng(seed).normal(size=(_SLOTS, 3 * dimensions)) * weights
+    for _ in range(_PASSES):
+        product = times_covariance(np.linalg.qr(product).Q)
+    directions = np.linalg.svd(product, full_matrices=False).U[:, :dimensions]
+    loadings = spark.sparkContext.broadcast(weights * directions)
+
+    def position(slots: pa.Array) -> pa.Array:
+        points = project(slots, loadings.value)
+        points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
+        return pa.array(list(points), pa.list_(pa.float64()))
+
+    point = F.arrow_udf(position, "array<double>")("slots")
+    located = materialize(prompts.withColumn("point", point).drop("slots"))
+    # Seen from their centre, the prompts that are mostly filler don't lump together.
+    centre = located.agg(*(F.zeroifnull(F.avg(F.get("point", n))) for n in range(dimensions)))
+    offset = F.zip_with("point", F.lit(list(centre.first())), lambda x, middle: x - middle)
+    centred = located.withColumn("point", array_to_vector(offset))
+    return Normalizer(inputCol="point", outputCol="features").transform(centred).drop("point")
+
+
+def _typical_words(assigned: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each cluster's words that are both frequent in it and clearly rarer in the log at large."""
+    lift = F.col("count") / F.sum("count").over(Window.partitionBy("word")) / F.col("prompt_share")
+    most_typical = Window.partitionBy("cluster").orderBy(-F.col("count") * F.log("lift"), "word")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
     return (
-        assigned.where(F.isnotnull("cluster"))
-        .select("cluster", F.explode("words").alias("word"))
+        assigned.select("cluster", F.explode("words").alias("word"))
         .groupBy("cluster", "word")
         .count()
-        .withColumn("typicality", typicality)
+        .join(F.broadcast(outcomes), "cluster")
+        .withColumn("lift", lift)
+        .where((F.col("count") > 1) & (F.col("lift") >= _MIN_LIFT))
+        .withColumn("rank", F.row_number().over(most_typical))
+        .where(F.col("rank") <= _TYPICAL_WORDS)
         .groupBy("cluster")
-        .agg(F.array_join(F.slice(ranked["word"], 1, _TYPICAL_WORDS), ", ").alias("typical_words"))
+        .agg(F.array_join(ranked["word"], ", ").alias("typical_words"))
     )

@@ -108,6 +108,12 @@ def test_a_type_follows_from_the_cleaned_text_alone(spark):
     assert set(column(predict_types(examples.where("false"), prompts), "predicted_type")) == {None}
 
 
+def test_the_number_of_types_is_not_limited(spark):
+    examples = spark.range(20_000).selectExpr("'word' || id prompt_text", "string(id) prompt_type")
+    predicted = predict_types(examples, examples).where("predicted_type = prompt_type")
+    assert predicted.count() == 20_000
+
+
 def test_user_clusters_are_settled_and_tight(spark, tables):
     users = queries.user_behavior_clusters(spark, tables).toPandas()
     features = users[list(BEHAVIOUR_COLUMNS)]
@@ -125,15 +131,26 @@ def test_users_who_behave_alike_share_a_cluster(spark):
     assert a == b != c
 
 
-@pytest.mark.parametrize("max_states", [400, 0], ids=["solved", "summed over paths"])
-def test_the_outlook_of_a_chain_with_a_loop(spark, monkeypatch, max_states):
-    monkeypatch.setattr(outcome_chain, "MAX_DIRECTLY_SOLVED_STATES", max_states)
+@pytest.mark.parametrize("block", [512, 1])
+def test_the_outlook_of_a_chain_with_a_loop(spark, block):
     # After a chat: another chat 1 in 10, a failed prompt without a type 1 in 10, else the end.
     lone_chats = [{"user_id": f"u{n}"} for n in range(8)]
     failure = {"timestamp": at(2), "prompt_type": None, "completion_status": None}
     log = log_of(spark, [*lone_chats, {}, {"timestamp": at(1)}, failure, {"timestamp": None}])
     expected = [("chat", 1, 10, 1 / 9, 2 / 9), ("(unknown)", 0, 1, 1.0, 0.0)]
-    assert_same_rows(outcome_chain.session_outlook(log).collect(), expected)
+    assert_same_rows(outcome_chain.session_outlook(log, states_per_block=block).collect(), expected)
+
+
+def test_many_states_in_one_very_long_session_are_solved_in_few_steps(spark):
+    rng = random.Random(0)
+    walk = [*range(401), *(rng.randrange(401) for _ in range(4599))]
+    log = log_with(spark, prompt_type=[str(n) for n in walk], timestamp=[*map(at, range(5000))])
+    moves = np.zeros((401, 401))
+    np.add.at(moves, (walk[:-1], walk[1:]), 1)
+    steps = moves / np.bincount(walk)[:, None]
+    further = np.linalg.solve(np.eye(401) - steps, steps.sum(axis=1))
+    expected = [(str(n), 1, walk.count(n), 0.0, further[n]) for n in range(401)]
+    assert_same_rows(outcome_chain.session_outlook(log, states_per_block=150).collect(), expected)
 
 
 def test_the_outlook_agrees_with_following_the_chain(spark, odd, either_way):
@@ -179,13 +196,23 @@ def test_planted_themes_are_found(spark):
     cooking, travel = "soup oven spice dough sauce".split(), "hotel train visa ferry guide".split()
     subjects = [cooking] * 70 + [travel] * 50
     texts = [f"the {' '.join(rng.sample(words, 2))} please" for words in subjects]
-    log = log_with(spark, prompt_text=[*texts, None, "zzz"])
-    found = discover_themes(log, themes=2, telling_shares=(0.02, 0.5)).orderBy("theme_id").collect()
+    log = log_with(spark, prompt_text=[*texts, None, "?"])
+    found = discover_themes(log, themes=2).orderBy("theme_id").collect()
     assert [(theme.theme_id, theme.prompts) for theme in found] == [(None, 2), (1, 70), (2, 50)]
     assert [set(theme.typical_words.split(", ")) for theme in found[1:]] == [{*cooking}, {*travel}]
     assert found[1].unflagged_share == 1 > found[2].unflagged_share
 
 
+def test_ten_common_themes_are_found_among_rare_words(spark):
+    rng = random.Random(0)
+    subjects = [[f"{subject}oo{word}" for word in "abcdef"] for subject in "klmnopqrst"]
+    rare = ("".join(rng.choices("uvwxyz", k=9)) for _ in range(2000))
+    texts = [" ".join(["the", *rng.sample(words, 3), next(rare)]) for words in subjects * 200]
+    found = discover_themes(log_with(spark, prompt_text=texts)).collect()
+    assert sorted(sorted(theme.typical_words.split(", ")) for theme in found) == subjects
+    assert {theme.prompts for theme in found} == {200}
+
+
 def test_every_prompt_counts_towards_one_theme(spark, tables):
     themes = queries.prompt_topic_discovery(spark, tables).toPandas()
     assert themes.prompts.sum() == read_log(spark, tables).count()
