@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmill.reports import (
     audience,
+    conversion,
     correlations,
+    drift,
     estimates,
     experiments,
     feedback,
@@ -210,6 +212,16 @@ def feed_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
     return quality.delivery_delays(read_feed(spark, tables))
 
 
+def feed_drift_check(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the labels and flags of the deliveries have moved from those of the stored log."""
+    return drift.feature_drift(read_log(spark, tables), read_feed(spark, tables))
+
+
+def premium_conversion_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """How soon users who start without premium upgrade, by the version that they met first."""
+    return conversion.conversion_curve(read_log(spark, tables))
+
+
 def approx_active_users(spark: SparkSession, tables: str) -> DataFrame:
     """Store one small user sketch per day, and estimate each period's users from those alone."""
     sketches = VersionedTable(spark, scratch_folder(spark, "user-sketches"))

@@ -129,7 +129,8 @@ def bootstrap_lifts(
         .groupBy("metric")
         .agg(low.alias("ci_low"), high.alias("ci_high"))
     )
-    lifts = observed.join(intervals, "metric")
+    defined = {end: F.when(F.isnotnull("lift_pct"), F.col(end)) for end in ("ci_low", "ci_high")}
+    lifts = observed.join(intervals, "metric").withColumns(defined)
     return _for_each_metric(lifts, RESAMPLED_METRICS).fillna(0, "users")
 
 
