@@ -59,10 +59,10 @@ def cut_documents(
     where the job is started; by default it is looked for in the folder ``TOKENIZER_DIR``.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    encoder = docs.sparkSession.sparkContext.broadcast(TokenEncoder(path.read_text("utf-8")))
+    encoder = TokenEncoder(path.read_text(encoding="utf-8"))
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        documents = encoder.value.encode(batch["text"])
+        documents = encoder.encode(batch["text"])
         totals = np.array([len(ids) + 1 for ids in documents])
         ids = np.insert(np.concatenate(documents, dtype=ID_TYPE), np.cumsum(totals - 1), end_id)
         cuts = [piece_lengths(total, capacity, max_padding) for total in totals.tolist()]
