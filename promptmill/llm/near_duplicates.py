@@ -4,8 +4,8 @@
 2. Each text's weighted shingles are sampled, and every band of samples names a bucket.
 3. Members of a bucket are verified against its pivot, which connects most of a group of copies
    with one comparison each.
-4. Members still outside their bucket's largest class are verified against all members of other
-   classes. So the classes are those that verifying every pair in every bucket would give.
+4. Members still outside their bucket's main class are verified against all its members, tile by
+   tile. So the classes are those that verifying every pair in every bucket would give.
 """
 
 import math
@@ -27,7 +27,7 @@ from promptmill.llm.words import split_words, window_hashes
 from promptmill.scaling.scratch import scratch_table
 from promptmill.scaling.skew import HotGroups, salted_join
 
-_MEMBERS_PER_SLICE = 256
+_SLICE_WEIGHT = 250_000
 _ROUNDING_SLACK = 1e-9
 
 _TEXTS = pa.schema({"digest": pa.binary(), "text": pa.string()})
@@ -197,70 +197,115 @@ def _linked_texts(vectors: DataFrame, threshold: float) -> DataFrame:
     )
     buckets = scratch_table(buckets.where(F.col("size") > 1), "buckets")
     members = hot.join(members, buckets, "inner").where(_may_link("text", "anyone"))
-    members = scratch_table(members.drop("anyone"), "bucket-members")
+    members = scratch_table(members.select("bucket", "text", "pivot"), "bucket-members")
 
-    around_pivots = connected_components(_verify(members, "pivot", vectors, threshold))
-    members = members.select("bucket", "size", "text", F.col("text.digest").alias("component"))
+    around_pivots = connected_components(_pivot_links(members, vectors, threshold))
+    members = members.selectExpr("bucket", "text.digest", "text.weight", "text.digest component")
     members = scratch_table(relabel(members, "component", around_pivots), "bucket-classes")
-    further = _verify(_open_pairs(members, hot), "other", vectors, threshold)
+    merge = partial(_merge_classes, threshold=threshold)
+    further = map_batches(_open_tiles(members, vectors, hot), merge, _LINKS)
     return connected_components(around_pivots.toDF(*_LINKS.names).union(further))
 
 
-def _open_pairs(members: DataFrame, hot: HotGroups) -> DataFrame:
-    """Each ``text`` outside its bucket's largest class with every ``other`` of another class.
-
-    Large buckets are joined slice by slice, so that no task gets a whole one.
-    """
-    largest = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("classes"))
-        .where(F.col("classes") > 1)
-    )
-    slices = F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
-    outsiders = (
-        hot.join(members, scratch_table(largest, "largest-classes"), "inner")
-        .where(F.col("component") != F.col("largest.component"))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    )
-    others = members.select(
-        "bucket",
-        F.pmod(F.xxhash64("text.digest"), slices).alias("slice"),
-        F.col("text").alias("other"),
-        F.col("component").alias("other_component"),
-    )
-    pairs = outsiders.join(others, ["bucket", "slice"])
-    return pairs.where(F.col("component") != F.col("other_component"))
-
-
 def _may_link(one: str, other: str) -> Column:
     """Whether each of two texts is light enough to be a partner of the other."""
     first, second = F.col(one), F.col(other)
     return (first["weight"] <= second["reach"]) & (second["weight"] <= first["reach"])
 
 
-def _verify(pairs: DataFrame, partner: str, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ``text`` and ``partner`` whose exact similarity reaches the threshold."""
+def _is_link(common: np.ndarray, both_weights: np.ndarray, threshold: float) -> np.ndarray:
+    return common >= (threshold - _ROUNDING_SLACK) * (both_weights - common)
+
+
+def _pivot_links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a text and one of its pivots whose exact similarity reaches the threshold."""
     pairs = (
-        pairs.where(_may_link("text", partner))
-        .select(F.col("text.digest").alias("left"), F.col(f"{partner}.digest").alias("right"))
+        members.where(_may_link("text", "pivot"))
+        .select(F.col("text.digest").alias("left"), F.col("pivot.digest").alias("right"))
         .where(F.col("left") != F.col("right"))
         .distinct()
     )
-    loaded = pairs = scratch_table(pairs, "candidate-pairs")
-    for side in _LINKS.names:
-        lookup = vectors.select("digest", "weight", "shingles", "weights")
-        lookup = lookup.toDF(side, f"{side}_weight", f"{side}_shingles", f"{side}_weights")
-        loaded = salted_join(loaded, lookup, [side], "inner", sized_by=pairs)
+    pairs = scratch_table(pairs, "pivot-pairs")
+    left, right = (
+        vectors.select("digest", "weight", "shingles", "weights").toDF(
+            end, f"{end}_weight", f"{end}_shingles", f"{end}_weights"
+        )
+        for end in _LINKS.names
+    )
+    loaded = salted_join(pairs.join(left, "left"), right, ["right"], "inner", sized_by=pairs)
 
     def links(batch: pa.RecordBatch) -> Columns:
         lists = [batch[f"{end}_{kind}"] for end in _LINKS.names for kind in ("shingles", "weights")]
-        common = np.array(
-            [common_weight(*(cell.values.to_numpy() for cell in row)) for row in zip(*lists)]
-        )
-        union = batch["left_weight"].to_numpy() + batch["right_weight"].to_numpy() - common
-        is_link = common >= (threshold - _ROUNDING_SLACK) * union
+        common = [common_weight(*(cell.values.to_numpy() for cell in row)) for row in zip(*lists)]
+        both_weights = batch["left_weight"].to_numpy() + batch["right_weight"].to_numpy()
+        is_link = _is_link(np.array(common), both_weights, threshold)
         return {end: batch[end].filter(is_link) for end in _LINKS.names}
 
     return map_batches(loaded, links, _LINKS)
+
+
+def _open_tiles(members: DataFrame, vectors: DataFrame, hot: HotGroups) -> DataFrame:
+    """For buckets with several classes, every slice of ``outsiders`` with every one of ``members``.
+
+    Outsiders aren't of the bucket's heaviest class. Slices are of bounded weight, and so of
+    bounded size, so that no task gets a whole large bucket.
+    """
+    heaviest = F.max(F.struct("weight", "component"))
+    buckets = (
+        members.groupBy("bucket", "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("classes"),
+            heaviest["component"].alias("main_class"),
+            F.ceil((F.sum("weight") - heaviest["weight"]) / _SLICE_WEIGHT).alias("rows"),
+            F.ceil(F.sum("weight") / _SLICE_WEIGHT).alias("columns"),
+        )
+        .where(F.col("classes") > 1)
+    )
+
+    def place(row: Column, column: Column, is_outsider: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(is_outsider).alias("asks"))
+
+    rows, columns = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("rows", "columns"))
+    own_row, own_column = (F.pmod(F.xxhash64("digest"), count) for count in ("rows", "columns"))
+    as_member = F.transform(rows, lambda row: place(row, own_column, False))
+    as_outsider = F.transform(columns, lambda column: place(own_row, column, True))
+    is_outsider = F.col("component") != F.col("main_class")
+    places = F.when(is_outsider, F.concat(as_member, as_outsider)).otherwise(as_member)
+    text = F.struct("component", "weight", "shingles", "weights")
+    return (
+        hot.join(members, scratch_table(buckets, "open-buckets"), "inner")
+        .join(vectors.select("digest", "shingles", "weights"), "digest")
+        .select("bucket", text.alias("text"), F.inline(places))
+        .repartition("bucket", "row", "column")
+        .groupBy("bucket", "row", "column")
+        .agg(
+            F.collect_list(F.when(F.col("asks"), F.col("text"))).alias("outsiders"),
+            F.collect_list(F.when(~F.col("asks"), F.col("text"))).alias("members"),
+        )
+    )
+
+
+def _merge_classes(tiles: pa.RecordBatch, threshold: float) -> Columns:
+    """Compare each tile's outsiders with its members, and give a link for every merger."""
+    links = set()
+    for outsiders, members in zip(tiles["outsiders"], tiles["members"]):
+        texts = pa.concat_arrays([outsiders.values, members.values])
+        shingles = texts.field("shingles")
+        slots = shingles.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
+        weights = texts.field("weights").flatten().to_numpy()
+        bounds, totals = shingles.offsets.to_numpy(), texts.field("weight").to_numpy()
+        components = texts.field("component").dictionary_encode()
+        names, classes = components.dictionary.to_pylist(), components.indices.to_numpy().copy()
+        own_weights = np.zeros(len(slots))
+        for text in range(len(outsiders)):
+            own = slice(bounds[text], bounds[text + 1])
+            own_weights[slots[own]] = weights[own]
+            common = np.add.reduceat(np.minimum(own_weights[slots], weights), bounds[:-1])
+            own_weights[slots[own]] = 0
+            is_link = _is_link(common, totals + totals[text], threshold)
+            for other in np.unique(classes[is_link & (classes != classes[text])]):
+                links.add((names[classes[text]], names[other]))
+                classes[classes == other] = classes[text]
+    return {"left": [left for left, _ in links], "right": [right for _, right in links]}

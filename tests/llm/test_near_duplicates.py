@@ -60,7 +60,8 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     assert agreement.mean() == pytest.approx(similarity, abs=0.02)
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark, many_blocks, split_hot_groups):
+def test_classes_equal_those_of_all_pairs(spark, many_blocks, split_hot_groups, monkeypatch):
+    monkeypatch.setattr("promptmill.llm.near_duplicates._SLICE_WEIGHT", 1000)
     chance = random.Random(0)
     texts = []
     for family, (words, copies) in enumerate([(120, 60), (300, 15), (40, 8), (800, 4)]):
