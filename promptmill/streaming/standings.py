@@ -1,33 +1,84 @@
 """Live tables to which every delivery counts, however late: the version verdict and user types.
 
-Each job keeps several tables. All writes of a batch carry its id, and the table from which the
-batch's effect is worked out is written last. So a batch that is repeated after a stop finds the
-same effect, and completes just the writes that are missing.
+What a job must remember of earlier deliveries is keyed stream state, so a batch's work follows the
+batch and not the history. All writes carry the batch's id: one that is repeated after a stop finds
+the same effect, and completes just the writes that are missing.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from promptmill.functions.labels import user_type
-from promptmill.incremental.stored_log import DELIVERY_ORDER, latest_deliveries
 from promptmill.operators.cleaning import fill_ratings_with, identified, nan_to_null
 from promptmill.operators.versions import VERDICT_COLUMNS, add_verdict, arm_totals
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.quantiles import median_of_counts
+from promptmill.sources.folder import ANY_FILE_AGE, literal_path
 from promptmill.sources.store import KeyedTable, VersionedTable
 from promptmill.streaming.job import StreamJob
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Run a batch once and in full, which commits its state even if no write is left to do."""
     try:
-        yield rows.persist()
+        batch.persist().count()
+        yield batch
     finally:
-        rows.unpersist()
+        batch.unpersist()
+
+
+def _outcome_changes(deliveries: DataFrame) -> DataFrame:
+    """What a stream of (``prompt_id``, ``arrival``, ``delivery_id``, ``outcome``) does to a tally.
+
+    Each prompt's state is its latest delivery. A later one counts -1 for the old ``outcome`` and 1
+    for its own. Tasks pass on only their latest, so a storm of one prompt isn't shuffled.
+    """
+
+    def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            in_order = batch.sort_values(["arrival", "delivery_id"])
+            yield in_order.drop_duplicates("prompt_id", keep="last")
+
+    def supersede(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        latest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy())
+        earlier = state.getOption
+        if earlier is None or latest > earlier:
+            state.update(latest)
+            taken_back = [] if earlier is None else [(earlier[-1], -1)]
+            yield pd.DataFrame([(latest[-1], 1), *taken_back], columns=["outcome", "prompts"])
+
+    return (
+        deliveries.mapInPandas(latest_only, deliveries.schema)
+        .groupBy("prompt_id")
+        .applyInPandasWithState(
+            supersede,
+            outputStructType="outcome string, prompts long",
+            stateStructType=deliveries.drop("prompt_id").schema,
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _distinct_within_tasks(rows: DataFrame) -> DataFrame:
+    """Thin out repeats ahead of a stream's ``dropDuplicates``, which would shuffle them all."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
 
 
 class LiveVerdict(StreamJob):
@@ -41,7 +92,6 @@ class LiveVerdict(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.prompts = KeyedTable(spark, f"{folder}/prompts", ["prompt_id"])
         self.tally = VersionedTable(spark, f"{folder}/tally")
         self.verdict = VersionedTable(spark, f"{folder}/verdict")
 
@@ -49,25 +99,26 @@ class LiveVerdict(StreamJob):
         return self.verdict.read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        deliveries = nan_to_null(stream.select("prompt_id", *DELIVERY_ORDER, *self._OUTCOME))
-        with_id = deliveries.where(F.isnotnull("prompt_id"))
-        return {"verdict": with_id.writeStream.foreachBatch(self._apply)}
-
-    def _apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        if self.prompts.has_reached(batch_id):
-            return
-        stored = self.prompts.read() if self.prompts.latest() else deliveries.where(F.lit(False))
-        ids = deliveries.select("prompt_id").distinct()
-        with _cached(stored.join(ids, "prompt_id", "left_semi")) as before:
-            after = latest_deliveries(deliveries.unionByName(before))
-            self.tally.replace(self._recount(before, after), batch_id)
-            self.verdict.replace(self._compare(self.tally.read()), batch_id)
-            self.prompts.upsert(after, batch_id)
-
-    def _recount(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        entries = before.select(*self._OUTCOME, F.lit(-1).alias("prompts")).union(
-            after.select(*self._OUTCOME, F.lit(1))
+        outcome = F.struct(*self._OUTCOME)
+        deliveries = nan_to_null(stream.where(F.isnotnull("prompt_id"))).select(
+            "prompt_id",
+            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at) arrival"),
+            "delivery_id",
+            F.to_json(outcome).alias("outcome"),
+        )
+        changes = (
+            _outcome_changes(deliveries)
+            .withColumn("outcome", F.from_json("outcome", stream.select(*self._OUTCOME).schema))
+            .select("outcome.*", "prompts")
         )
+        return {"verdict": changes.writeStream.outputMode("update").foreachBatch(self._publish)}
+
+    def _publish(self, changes: DataFrame, batch_id: int) -> None:
+        with _computed(changes):
+            self.tally.replace(self._recount(changes), batch_id)
+        self.verdict.replace(self._compare(self.tally.read()), batch_id)
+
+    def _recount(self, entries: DataFrame) -> DataFrame:
         if self.tally.latest():
             entries = entries.unionByName(self.tally.read())
         counts = entries.groupBy(*self._OUTCOME).agg(F.sum("prompts").alias("prompts"))
@@ -87,7 +138,8 @@ class LiveVerdict(StreamJob):
 class LiveUserTypes(StreamJob):
     """A user table with each user's number of distinct prompts, type and last activity.
 
-    A batch rewrites only the users that it mentions.
+    The stored log's pairs of user and prompt enter the stream's state with the first batch. From
+    then on, a batch reads no table and writes only the users that it mentions.
     """
 
     _PAIR = ["user_id", "prompt_id"]
@@ -95,60 +147,44 @@ class LiveUserTypes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
         self.users = KeyedTable(spark, f"{folder}/users", ["user_id"])
-        self.counted = VersionedTable(spark, f"{folder}/counted")
+        self.history = VersionedTable(spark, f"{folder}/history")
 
     def start_from(self, history: DataFrame) -> None:
         """Take the users and prompts of ``history`` as the start, unless there is one already."""
-        if self.counted.latest():
-            return
-        with _cached(self._pairs(history)) as pairs:
-            prompts = F.count("prompt_id")
-            users = pairs.groupBy("user_id").agg(
-                prompts.alias("prompt_count"),
-                user_type(prompts, self.rules).alias("user_type"),
-                user_type(prompts, self.rules).alias("initial_user_type"),
-                F.max("last_seen").alias("last_seen"),
-            )
-            self.users.replace(users)
-            self.counted.replace(pairs.select(*self._PAIR).dropna())
+        if self.history.latest() is None:
+            last_seen = F.max("timestamp").alias("timestamp")
+            self.history.replace(identified(history).groupBy(*self._PAIR).agg(last_seen))
+        if self.users.latest() is None:
+            pairs = self._as_initial(self.history.read())
+            self.users.replace(self._profiles(pairs.withColumn("gained", F.col("initial"))))
 
     def read(self) -> DataFrame:
         return self.users.read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sightings = stream.select(*self._PAIR, "timestamp")
-        return {"users": sightings.writeStream.foreachBatch(self._apply)}
-
-    def _pairs(self, prompts: DataFrame) -> DataFrame:
-        return identified(prompts).groupBy(*self._PAIR).agg(F.max("timestamp").alias("last_seen"))
-
-    def _apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        if self.counted.has_reached(batch_id):
-            return
-        pairs = self._pairs(deliveries)
-        # Narrowed to the batch first, so that a batch of ordinary size never shuffles the history.
-        known = self.counted.read().join(pairs, self._PAIR, "left_semi")
-        marked = pairs.join(known.withColumn("known", F.lit(True)), self._PAIR, "left")
-        is_new = F.isnotnull("prompt_id") & F.isnull("known")
-        with _cached(marked):
-            gains = marked.groupBy("user_id").agg(
-                F.count_if(is_new).alias("prompt_count"), F.max("last_seen").alias("last_seen")
-            )
-            self.users.upsert(self._advance(gains, pairs.select("user_id").distinct()), batch_id)
-            self.counted.append(marked.where(is_new).select(*self._PAIR), batch_id)
-        self.counted.compact_if_due()
-
-    def _advance(self, gains: DataFrame, mentioned: DataFrame) -> DataFrame:
-        prompts = F.sum("prompt_count")
-        return (
-            self.users.read()
-            .join(mentioned, "user_id", "left_semi")
-            .unionByName(gains, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                prompts.alias("prompt_count"),
-                user_type(prompts, self.rules).alias("user_type"),
-                F.max("initial_user_type").alias("initial_user_type"),
-                F.max("last_seen").alias("last_seen"),
-            )
+        reader = self.spark.readStream.schema(self.history.read().schema).options(**ANY_FILE_AGE)
+        history = self._as_initial(reader.parquet(literal_path(self.history.latest().path)))
+        sightings = history.unionByName(
+            identified(stream).select(*self._PAIR, "timestamp"), allowMissingColumns=True
+        )
+        firsts = _distinct_within_tasks(sightings.select(*self._PAIR).dropna()).dropDuplicates()
+        gains = firsts.withColumn("gained", F.lit(1))
+        users = self._profiles(sightings.unionByName(gains, allowMissingColumns=True))
+        return {"users": users.writeStream.outputMode("update").foreachBatch(self._upsert)}
+
+    def _upsert(self, users: DataFrame, batch_id: int) -> None:
+        with _computed(users):
+            self.users.upsert(users, batch_id)
+
+    @staticmethod
+    def _as_initial(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("initial", F.isnotnull("prompt_id").cast("int"))
+
+    def _profiles(self, entries: DataFrame) -> DataFrame:
+        prompts, initial = F.zeroifnull(F.sum("gained")), F.sum("initial")
+        return entries.groupBy("user_id").agg(
+            prompts.alias("prompt_count"),
+            user_type(prompts, self.rules).alias("user_type"),
+            F.when(initial.isNotNull(), user_type(initial, self.rules)).alias("initial_user_type"),
+            F.max("timestamp").alias("last_seen"),
         )

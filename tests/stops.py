@@ -1,4 +1,4 @@
-"""Stopping a job between writing a table's files and committing them."""
+"""Stopping a job just before or just after it commits a write to a table."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -8,15 +8,25 @@ import pytest
 from promptmill.sources.folder import Folder
 
 
-@contextmanager
 def stopped_before_commit(table):
     """Expects the enclosed job to die just before it would commit a write to ``table``."""
+    return _stopped(table, commits=False)
+
+
+def stopped_after_commit(table):
+    """Expects the enclosed job to die as soon as it has committed a write to ``table``."""
+    return _stopped(table, commits=True)
+
+
+@contextmanager
+def _stopped(table, commits):
     write_text = Folder.write_text
 
     def dying(folder, name, text):
+        if commits or folder.path != table.path:
+            write_text(folder, name, text)
         if folder.path == table.path:
             raise InterruptedError("made-up power cut")
-        write_text(folder, name, text)
 
     with patch.object(Folder, "write_text", dying), pytest.raises(Exception, match="power cut"):
         yield

@@ -12,7 +12,7 @@ from promptmill.streaming.standings import LiveUserTypes, LiveVerdict
 from promptmill.streaming.windows import FailureAlerts, HourlyKpis, LiveSessions
 from tests.comparing import assert_same_rows
 from tests.rows import HEADER, at, column, delivery, feed_of, log_of, log_with, record
-from tests.stops import stopped_before_commit
+from tests.stops import stopped_after_commit, stopped_before_commit
 
 
 @pytest.fixture
@@ -105,25 +105,29 @@ def test_the_median_stays_fixed_across_restarts(spark, tmp_path, deliver):
     assert column(job.read(), "feedback_rating") == [1.5, 1.5]
 
 
-@pytest.mark.parametrize("table", ["tally", "verdict", "prompts"])
-def test_a_correction_counts_once_wherever_the_job_stops(spark, tmp_path, deliver, table):
+@pytest.mark.parametrize("table", ["tally", "verdict"])
+@pytest.mark.parametrize("stopped", [stopped_before_commit, stopped_after_commit])
+def test_a_correction_counts_once_wherever_the_job_stops(
+    spark, tmp_path, deliver, table, stopped
+):
     job = LiveVerdict(spark, tmp_path / "job")
     deliver(job, delivery(1), delivery(2, received_at=at(9), feedback_rating=2.0))
     assert job.read().first()[:5] == (2, 0, "Mixed Results", 3.0, None)
 
     moved = delivery(3, prompt_id=1, received_at=at(5), prompt_version="v2", feedback_rating=5.0)
     outdated = delivery(4, prompt_id=2, received_at=at(8), feedback_rating=1.0)
-    with stopped_before_commit(getattr(job, table)):
+    with stopped(getattr(job, table)):
         deliver(job, moved, outdated)
     deliver(job)
     assert job.read().first()[:5] == (1, 1, "Mixed Results", 2.0, 5.0)
 
 
-@pytest.mark.parametrize("table", ["users", "counted"])
-def test_users_rise_once_wherever_the_job_stops(spark, tmp_path, deliver, table):
+@pytest.mark.parametrize("stopped", [stopped_before_commit, stopped_after_commit])
+def test_users_rise_once_wherever_the_job_stops(spark, tmp_path, deliver, stopped):
     job = LiveUserTypes(spark, tmp_path / "job")
     job.start_from(log_of(spark, [{}, {}]))
-    with stopped_before_commit(getattr(job, table)):
+    assert job.read().collect() == [("ann", 2, "Casual User", "Casual User", at(0))]
+    with stopped(job.users):
         other_user = delivery(4, prompt_id=1, user_id="bo")
         deliver(job, delivery(2), delivery(3, timestamp=at(7)), other_user)
     job.start_from(log_of(spark, []))
