@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.clock import month_start
 from promptmill.operators.cleaning import nan_to_null
-from promptmill.scaling.skew import salted_join
+from promptmill.scaling.scratch import scratch_table
 from promptmill.schema import FEED_SCHEMA, LOG_COLUMNS, require_columns
-from promptmill.sources.store import KeyedTable
+from promptmill.sources.store import KeyedTable, VersionedTable
 
 # The later of two deliveries is the one that is larger in these columns.
 DELIVERY_ORDER = ("received_at", "delivery_id")
@@ -31,6 +31,7 @@ class StoredLog:
         self.spark = spark
         self.table = KeyedTable(spark, f"{path}/prompts", ["prompt_id"], partition_by=["month"])
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", ["delivery_id"])
+        self.footprints = VersionedTable(spark, f"{path}/footprints")
 
     def store(self, log: DataFrame) -> None:
         """Start the table with ``log``. Its rows, repeats included, stay until replaced."""
@@ -48,11 +49,16 @@ class StoredLog:
         self.quarantine.upsert(unusable)
 
         incoming = deliveries.where(has_id)
-        rivals = (
-            self.table.read()
-            .where(F.isnotnull("delivery_id"))
-            .join(incoming.select("prompt_id").distinct(), "prompt_id", "left_semi")
-            .select("prompt_id", *DELIVERY_ORDER, F.lit(True).alias("is_stored"))
+        footprint = ["user_id", F.to_date("timestamp").alias("date")]
+        stored = self.table.lookup(incoming).select("prompt_id", *DELIVERY_ORDER, *footprint)
+        stored = scratch_table(stored, "stored-rivals")
+        # Noted first: if the merge then stops, a view merely restates more than it had to.
+        touched = incoming.select(*footprint).union(stored.select("user_id", "date")).distinct()
+        self.footprints.append(touched.withColumn("log_version", F.lit(self.version() + 1)))
+        self.footprints.compact_if_due()
+
+        rivals = stored.where(F.isnotnull("delivery_id")).select(
+            "prompt_id", *DELIVERY_ORDER, F.lit(True).alias("is_stored")
         )
         contenders = incoming.unionByName(rivals, allowMissingColumns=True)
         winners = latest_deliveries(contenders, "is_stored").where(F.isnull("is_stored"))
@@ -73,11 +79,15 @@ class StoredLog:
         """The rows of version ``as_of`` that came after version ``after``."""
         return self.table.upserted(after, as_of)
 
-    def touched_rows(self, after: int, as_of: int) -> DataFrame:
-        """:meth:`merged_rows` together with the rows that they replaced."""
-        merged = self.merged_rows(after, as_of)
-        ids = merged.select("prompt_id")
-        return salted_join(self.read(after), ids, ["prompt_id"], "left_semi").unionByName(merged)
+    def touched(self, after: int, as_of: int) -> DataFrame:
+        """``user_id`` and ``date`` of the deliveries between two versions and of their stored rows.
+
+        They were noted while merging, so the log itself isn't read.
+        """
+        if self.footprints.latest() is None:
+            return self.spark.createDataFrame([], "user_id string, date date")
+        noted = self.footprints.read().where(F.col("log_version").between(after + 1, as_of))
+        return noted.drop("log_version")
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

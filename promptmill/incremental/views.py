@@ -89,10 +89,10 @@ class DailyKpiView(LogView):
         )
 
     def _restate(self, after: int, version: int) -> None:
-        prompts, touched = self.log.read(version), self.log.touched_rows(after, version)
+        prompts, touched = self.log.read(version), self.log.touched(after, version)
         date = F.to_date("timestamp")
         # The calendar bounds both the dates and their months. Other months aren't even opened.
-        dates = materialize(timed(touched).select(date.alias("date")).distinct())
+        dates = materialize(touched.select("date").dropna().distinct())
         (months,) = dates.agg(F.collect_set(F.unix_date(month_start("date")))).first()
         affected = prompts.where(F.unix_date("month").isin(months)).join(
             F.broadcast(dates), date == F.col("date"), "left_semi"
@@ -119,7 +119,7 @@ class SessionView(LogView):
         return sessions.drop("session_duration_minutes", "avg_session_rating")
 
     def _restate(self, after: int, version: int) -> None:
-        prompts, touched = self.log.read(version), self.log.touched_rows(after, version)
+        prompts, touched = self.log.read(version), self.log.touched(after, version)
         users = scratch_table(identified(touched).select("user_id").distinct(), "touched-users")
         history, stored = (
             salted_join(rows, users, ["user_id"], "left_semi")
@@ -168,11 +168,7 @@ class DashboardView:
         version = self._measured.table.latest().progress
         if self.table.has_reached(version):
             return
-        prompts = self._measured.read()
-        if self._measured.table.reading_shuffles():
-            # The dashboard scans its input several times, and shouldn't pay that shuffle each time.
-            prompts = scratch_table(prompts, "measured-log")
-        enriched = enrich(prompts, rules=self.rules, has_text_features=True)
+        enriched = enrich(self._measured.read(), rules=self.rules, has_text_features=True)
         self.table.replace(tidy(select_available(enriched)), version)
 
     def read(self) -> DataFrame:

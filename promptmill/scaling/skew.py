@@ -38,6 +38,7 @@ class HotGroups:
 
     keys: Sequence[Column | str]
     pieces_by_hash: Mapping[int, int]
+    estimated_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "HotGroups":
@@ -61,7 +62,7 @@ class HotGroups:
         total = largest.pop(None, 0)
         piece = max(total / max_pieces, min_rows * rate / 2)
         pieces = {key: math.ceil(n / piece) for key, n in largest.items() if n >= 2 * piece}
-        return cls(keys, pieces)
+        return cls(keys, pieces, round(total / rate))
 
     @property
     def total_pieces(self) -> int:

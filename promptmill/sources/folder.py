@@ -1,6 +1,7 @@
 """Folder listings and small marker files on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,6 +28,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._root)
 
+    def qualified_path(self) -> str:
+        """The path with its file system, and from that one's root."""
+        return self._absolute().toString()
+
     def contains(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies anywhere below it."""
         return f"{other._absolute()}/".startswith(f"{self._absolute()}/")
@@ -74,7 +79,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small, new file below this folder so that it appears complete or not at all."""
-        draft = f"{name}.draft"
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._file_system.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(text.encode())

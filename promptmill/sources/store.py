@@ -1,6 +1,6 @@
 """Stored tables that change all at once or not at all, on plain files.
 
-Every write goes to a new ``version=...`` folder and counts only once a marker file follows it.
+Every write goes to a new ``version=...`` folder and counts only once a numbered marker names it.
 A job that stops halfway leaves a folder that readers ignore, and can simply run again. Nothing is
 overwritten, so running queries keep their files. A table has one writer at a time.
 """
@@ -8,20 +8,22 @@ overwritten, so running queries keep their files. A table has one writer at a ti
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptmill.scaling.skew import HotGroups, fits_broadcast, has_few_rows
+from promptmill.scaling.skew import fits_broadcast, has_few_rows
+from promptmill.sources.buckets import HOT, KEY, Buckets
 from promptmill.sources.folder import Folder, literal_path
 
 REMOVED = "_removed"
 
 _PREFIX = "version="
-_MARKER = "_COMMITTED.json"
+_MARKER = "_commits/{number:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class Version:
     progress: int | None
     size: int
     schema: T.StructType
+    buckets: Buckets | None
 
 
 class VersionedTable:
@@ -50,14 +53,13 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._committed: dict[str, Version] = {}
+        self._committed: dict[int, Version] = {}
+        self._last_seen = 0
 
     def history(self, as_of: int | None = None) -> Iterator[Version]:
         """The completed writes, newest first, starting at version ``as_of`` if that is given."""
-        for name in reversed(self._folder.names()):
-            version = self._version_in(name)
-            if version is not None and (as_of is None or version.number <= as_of):
-                yield version
+        last = self._last_number()
+        return map(self._version, range(last if as_of is None else min(last, as_of), 0, -1))
 
     def latest(self) -> Version | None:
         """The newest completed write, or None if the table was never written."""
@@ -69,14 +71,11 @@ class VersionedTable:
 
     def remembers(self, number: int) -> bool:
         """Whether nothing has expired that makes up version ``number`` or came after it."""
-        expected = None
-        for version in self.history():
-            if expected not in (None, version.number):
-                return False
-            if version.number <= number and (version.is_snapshot or version.number == 1):
-                return True
-            expected = version.number - 1
-        return False
+        if number > self._last_number():
+            return False
+        oldest = self._live_versions(number)[0].number
+        needed = takewhile(lambda version: version.number >= oldest, self.history())
+        return all(Folder(self.spark, version.path).exists() for version in needed)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
@@ -84,11 +83,11 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, progress, self.partition_by, is_snapshot=True)
+        self._write(rows, progress, is_snapshot=True)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, progress, self.partition_by, is_snapshot=False)
+        self._write(rows, progress, is_snapshot=False)
 
     def compact(self) -> None:
         """Write the current content as one snapshot."""
@@ -110,15 +109,27 @@ class VersionedTable:
         paths = (f"{self.path}/{name}" for name in self._folder.names() if name.startswith(_PREFIX))
         return [path for path in paths if path not in live and path < max(live)]
 
-    def _version_in(self, name: str) -> Version | None:
-        """The write that was completed in a folder, if any. Each marker is read only once."""
-        if name.startswith(_PREFIX) and name not in self._committed:
-            marker = self._folder.read_text(f"{name}/{_MARKER}")
+    def _last_number(self) -> int:
+        """Found by doubling and halving steps from the last one seen, so nothing is listed."""
+        step = 1
+        while self._version(self._last_seen + step):
+            self._last_seen, step = self._last_seen + step, 2 * step
+        while step := step // 2:
+            if self._version(self._last_seen + step):
+                self._last_seen += step
+        return self._last_seen
+
+    def _version(self, number: int) -> Version | None:
+        """The write that was completed under a number, if any. Each marker is read only once."""
+        if number not in self._committed:
+            marker = self._folder.read_text(_MARKER.format(number=number))
             if marker is not None:
                 facts = json.loads(marker)
-                schema = T.StructType.fromJson(facts.pop("schema"))
-                self._committed[name] = Version(path=f"{self.path}/{name}", schema=schema, **facts)
-        return self._committed.get(name)
+                facts["path"] = f"{self.path}/{facts.pop('folder')}"
+                facts["schema"] = T.StructType.fromJson(facts["schema"])
+                facts["buckets"] = facts["buckets"] and Buckets(**facts["buckets"])
+                self._committed[number] = Version(number, **facts)
+        return self._committed.get(number)
 
     def _live_versions(self, as_of: int | None = None) -> list[Version]:
         """The last snapshot and what followed it, oldest first."""
@@ -137,23 +148,28 @@ class VersionedTable:
         files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return files.select(*(name for name in [*schema.names, "version"] if name in files.columns))
 
-    def _write(
-        self, rows: DataFrame, progress: int | None, partition_by: list[str], is_snapshot: bool
-    ) -> None:
+    def _write(self, rows: DataFrame, progress: int | None, is_snapshot: bool) -> None:
         latest = self.latest()
         if _reached(latest, progress):
             return
         number = latest.number + 1 if latest else 1
         name = f"{_PREFIX}{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
+        folder = Folder(self.spark, f"{self.path}/{name}")
+        buckets = self._write_files(rows, folder, is_snapshot)
         facts = {
-            "number": number,
+            "folder": name,
             "is_snapshot": is_snapshot,
             "progress": latest.progress if latest and progress is None else progress,
-            "size": Folder(self.spark, f"{self.path}/{name}").size(),
+            "size": folder.size(),
             "schema": rows.schema.jsonValue(),
+            "buckets": buckets and asdict(buckets),
         }
-        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(facts))
+        self._folder.write_text(_MARKER.format(number=number), json.dumps(facts))
+
+    def _write_files(self, rows: DataFrame, folder: Folder, is_snapshot: bool) -> Buckets | None:
+        """Write one version's rows, and return their buckets if they have any."""
+        rows.write.parquet(folder.path, partitionBy=self.partition_by or None)
+        return None
 
 
 def _reached(version: Version | None, progress: int | None) -> bool:
@@ -170,7 +186,8 @@ class KeyedTable(VersionedTable):
     """A table whose rows are replaced, inserted and removed by key.
 
     A change writes only the changed rows, and reading lays them over the last snapshot. Now
-    and then they are folded into a new snapshot, which keeps reading cheap.
+    and then they are folded into a new snapshot, which keeps reading cheap. Snapshots are
+    bucketed by key, so changed or wanted keys come to the snapshot, which stays where it is.
     """
 
     def __init__(
@@ -187,29 +204,16 @@ class KeyedTable(VersionedTable):
         """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        self._write(rows, progress, partition_by=[], is_snapshot=False)
+        self.append(rows, progress)
         self.compact_if_due()
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        first, *later = self._live_versions(as_of)
-        if not first.is_snapshot:
-            return self._newest([first, *later])
-        snapshot = self._scan([first])
-        if not later:
-            return snapshot.drop("version")
-        keyed, changed = snapshot.select("*", self._key()), self._scan(later).select(self._key())
-        if _can_broadcast(changed):
-            untouched = keyed.join(F.broadcast(changed), "_key", "left_anti")
-        else:
-            # Unlike the task's number, a row's place in its file lets filters through to the scan.
-            hot, place = HotGroups.of(keyed, ["_key"]), F.xxhash64("_metadata.row_index")
-            untouched = hot.join_salted(hot.salted(keyed, place), changed, "left_anti")
-        return untouched.drop("_key", "version").unionByName(self._newest(later))
+        return self._overlay(self._live_versions(as_of), {})
 
-    def reading_shuffles(self, as_of: int | None = None) -> bool:
-        """Whether more keys have changed since the last snapshot than can be broadcast."""
-        _, *later = self._live_versions(as_of)
-        return bool(later) and not _can_broadcast(self._scan(later).select(self._key()))
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``."""
+        keys = wanted.select(self._key()).distinct()
+        return self._overlay(self._live_versions(), {"left_semi": keys})
 
     def upserted(self, after: int, as_of: int) -> DataFrame:
         """The rows of version ``as_of`` that came after version ``after``."""
@@ -217,9 +221,44 @@ class KeyedTable(VersionedTable):
         upserts = [version for version in since if not version.is_snapshot]
         return self._newest(upserts) if upserts else self.read(as_of).where(F.lit(False))
 
+    def _write_files(self, rows: DataFrame, folder: Folder, is_snapshot: bool) -> Buckets | None:
+        if not is_snapshot:
+            rows.write.parquet(folder.path)
+            return None
+        keyed = rows.select("*", self._key())
+        buckets = Buckets.fitting(keyed, self.partition_by)
+        buckets.write(keyed, folder.qualified_path())
+        return buckets
+
+    def _overlay(self, live: list[Version], keys_by_join: dict[str, DataFrame]) -> DataFrame:
+        """The upserts among ``live`` laid over its snapshot, and joined to the given keys."""
+        upserts = [version for version in live if not version.is_snapshot]
+        parts = []
+        if upserts:
+            changes = self._newest(upserts).select("*", self._key())
+            for how, keys in keys_by_join.items():
+                changes = changes.join(keys, KEY, how)
+            parts.append(changes)
+            keys_by_join = keys_by_join | {"left_anti": self._scan(upserts).select(self._key())}
+        if live[0].is_snapshot:
+            parts.insert(0, self._filter_snapshot(live[0], keys_by_join))
+        return reduce(lambda old, new: old.unionByName(new), (part.drop(KEY) for part in parts))
+
+    def _filter_snapshot(self, snapshot: Version, keys_by_join: dict[str, DataFrame]) -> DataFrame:
+        schema = T.StructType([*snapshot.schema, T.StructField(HOT, T.BooleanType())])
+        rows = self.spark.read.schema(schema).parquet(literal_path(snapshot.path))
+        rows = rows.select("*", self._key())
+        if all(map(_can_broadcast, keys_by_join.values())):
+            for how, keys in keys_by_join.items():
+                rows = rows.join(F.broadcast(keys), KEY, how)
+        else:
+            path = Folder(self.spark, snapshot.path).qualified_path()
+            rows = snapshot.buckets.filter(rows, path, keys_by_join)
+        return rows.select(*snapshot.schema.names)
+
     def _key(self) -> Column:
         """The keys as a struct, within which null equals null."""
-        return F.struct(*self.keys).alias("_key")
+        return F.struct(*self.keys).alias(KEY)
 
     def _newest(self, upserts: Sequence[Version]) -> DataFrame:
         """Each key's row in the last upsert that has it. A key has at most one row per upsert."""

@@ -116,11 +116,10 @@ def test_a_view_that_fell_behind_expired_history_is_rebuilt(spark, log, tmp_path
     view.refresh()
     log.merge(feed_of(spark, [delivery(4)]))
     log.table.compact()
-    expired, names = log.table.unused_folders(), Folder.names
-    monkeypatch.setattr(
-        Folder, "names", lambda self: [n for n in names(self) if f"{self.path}/{n}" not in expired]
-    )
+    expired, exists = log.table.unused_folders(), Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda self: self.path not in expired and exists(self))
     view.refresh()
+    assert view.table.latest().is_snapshot
     assert column(view.read(), "prompts", "date") == [3, 1]
 
 

@@ -82,7 +82,7 @@ def test_ranking_shuffles_text_once_though_half_the_log_is_one_instant(spark, ex
 
 
 @pytest.mark.parametrize("few_changes", [True, False])
-def test_reading_a_merged_log_opens_only_the_months_asked_for(
+def test_a_merged_log_is_not_shuffled_and_opens_only_the_months_asked_for(
     spark, tmp_path, explain, setting, few_changes
 ):
     setting(HOT_GROUP_SETTING, 4)
@@ -93,7 +93,8 @@ def test_reading_a_merged_log_opens_only_the_months_asked_for(
     march = log.read().where("month = DATE '2024-03-01'")
     plan = explain(march)
     assert re.search(r"PartitionFilters: \[.*2024-03-01", plan)
-    assert (shuffles_of_text(plan), "_salt" in plan) == ((0, False) if few_changes else (1, True))
+    assert all(columns == {"_key"} for columns in shuffled_columns(plan))
+    assert plan.count("Bucketed: true") == (0 if few_changes else 1)
     assert march.count() == 53
 
 

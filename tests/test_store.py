@@ -1,7 +1,10 @@
 """Stored tables change all at once, and repeating a write is harmless."""
 
+from unittest.mock import patch
+
 import pytest
 
+from promptmill.sources.folder import Folder
 from promptmill.sources.store import REMOVED, KeyedTable, VersionedTable
 from tests.comparing import assert_same_rows
 from tests.stops import stopped_before_commit
@@ -47,7 +50,7 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("many_writes", [1, 2, 24])
-def test_upserts_replace_insert_and_remove(spark, tmp_path, many_writes):
+def test_upserts_replace_insert_and_remove(spark, tmp_path, many_writes, either_way):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.many_writes = many_writes
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("b", 1), ("c", 1), (None, 1)))
@@ -57,3 +60,39 @@ def test_upserts_replace_insert_and_remove(spark, tmp_path, many_writes):
     table.upsert(pairs(spark, ("repeated", 5)), progress=2)
     assert_same_rows(table.read().collect(), [("a", 3), ("b", 1), ("b", 1), ("e", 4), (None, 3)])
     assert table.read(as_of=1).count() == 6
+
+
+def test_keys_are_looked_up_in_buckets_and_among_hot_rows(
+    spark, tmp_path, split_hot_groups, monkeypatch
+):
+    monkeypatch.setattr("promptmill.sources.buckets.ROWS_PER_BUCKET", 20)
+    table = KeyedTable(spark, tmp_path / "it's [50%]", ["key"])
+    table.replace(pairs(spark, *[("hot", 0)] * 30, *((str(n), n) for n in range(40))))
+    assert (table.latest().buckets.count, len(table.latest().buckets.hot_hashes)) == (4, 1)
+    table.upsert(pairs(spark, ("1", -1), ("new", -1), ("unwanted", -1)))
+    found = table.lookup(pairs(spark, *((key, 0) for key in ["hot", "1", "2", "2", "new", "no"])))
+    assert_same_rows(found.collect(), [*[("hot", 0)] * 30, ("1", -1), ("2", 2), ("new", -1)])
+
+    outgrowing = [("hot", 5), *((str(n), 5) for n in range(1, 100))]
+    table.upsert(pairs(spark, *outgrowing))
+    assert_same_rows(table.read().collect(), [("0", 0), ("new", -1), ("unwanted", -1), *outgrowing])
+
+
+def test_an_empty_snapshot_takes_changes(spark, tmp_path, either_way):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.replace(pairs(spark))
+    assert table.read().collect() == []
+    table.upsert(pairs(spark, ("a", 1)))
+    assert table.read().collect() == [("a", 1)]
+
+
+def test_the_latest_of_many_versions_is_found_without_listing_them(spark, tmp_path):
+    VersionedTable(spark, tmp_path).replace(pairs(spark, ("a", 1)))
+    (first,) = (tmp_path / "_commits").glob("0*.json")
+    for number in range(2, 5001):
+        first.with_stem(f"{number:010d}").write_text(first.read_text())
+    table = VersionedTable(spark, tmp_path)
+    counting = patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text)
+    with patch.object(Folder, "names", side_effect=AssertionError), counting as reads:
+        assert (table.latest().number, table.latest().number) == (5000, 5000)
+    assert reads.call_count < 30
