@@ -6,6 +6,11 @@ sends them, packed, to the shards that own them. A shard adds up and answers in
 So a key costs about seven bytes per block that has it, and a key found in every document weighs
 no more than one row per block.
 
+With very many shards, a block would have only a key or two for each, and packing would gain
+nothing. So no sender addresses more than a set number of receivers. Beyond that, keys travel
+through relays: each adds up one range of keys for a group of senders, asks onward as if it were a
+block, and hands the answers back. A relay holds about as many keys as a block does.
+
 A shard tells its keys apart by 40 bits. Shards grow in number with the corpus, so at any size
 less than one key in a million shares its count with another.
 """
@@ -28,8 +33,12 @@ from promptmill.scaling.skew import task_count
 BLOCK_BYTES_SETTING = "spark.promptmill.corpusBlockBytes"
 DEFAULT_BLOCK_BYTES = 4 * 1024 * 1024
 
+# With the defaults, 128 GiB of text need no relay, and 4 PiB need one.
+MAX_RECEIVERS_SETTING = "spark.promptmill.corpusMaxReceivers"
+DEFAULT_MAX_RECEIVERS = 32_768
+
 _BYTES_WORTH_A_TASK = 256 * 1024
-_KEY_BYTES = 5
+_KEY_BYTES, _RELAYED_KEY_BYTES = 5, 8
 _LARGE_COUNT = 255
 
 _ANSWER = pa.schema(
@@ -67,13 +76,13 @@ class Blocks:
         ``count_keys`` is called like the function of :meth:`map`. It returns the block's distinct
         64-bit hashes in ascending order, and a matrix with a row of counts for each.
         """
-        shards = self.count
+        limit = self.rows.sparkSession.conf.get(MAX_RECEIVERS_SETTING, str(DEFAULT_MAX_RECEIVERS))
+        route = _route(self.count, int(limit))
 
         def ask(block: pa.Table, *totals: np.ndarray) -> Columns:
-            return _questions(block["block"][0].as_py(), *count_keys(block, *totals), shards)
+            return _questions(block["block"][0].as_py(), *count_keys(block, *totals), route)
 
-        questions = self.map(ask, _QUESTION, *earlier)
-        return questions.groupBy("shard").applyInArrow(_answers, from_arrow_schema(_ANSWER))
+        return _answered(self.map(ask, _QUESTION, *earlier), route[1:])
 
     def map(
         self, function: Callable[..., Columns], schema: pa.Schema, *totals: DataFrame
@@ -95,27 +104,67 @@ class Blocks:
         return blocks.cogroup(answers).applyInArrow(run, spark_schema)
 
 
-def _questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Columns:
-    """One row for each shard that owns some of the sorted ``keys``, going by their high bits."""
-    low_bits = 8 * _KEY_BYTES
-    owners = ((keys >> low_bits) * shards >> (64 - low_bits)).astype(np.int32)
+def _route(blocks: int, max_receivers: int) -> list[int]:
+    """Into how many ranges the keys are divided after each hop. The last ranges are the shards."""
+    if max_receivers < 2:
+        raise ValueError(f"{MAX_RECEIVERS_SETTING} must be at least 2")
+    hops = max(1, math.ceil(math.log2(blocks) / math.log2(max_receivers)))
+    receivers = math.ceil(blocks ** (1 / hops))
+    return [receivers**hop for hop in range(1, hops + 1)]
+
+
+def _questions(sender: int, keys: np.ndarray, counts: np.ndarray, route: list[int]) -> Columns:
+    """One row for each receiver that owns some of the sorted ``keys``, going by their high bits.
+
+    As many consecutive senders as there are ranges share their receivers.
+    """
+    ranges, *onward = route
+    owners = sender // ranges * ranges + ((keys >> 32) * ranges >> 32).astype(np.int32)
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
     bounds = np.append(firsts, len(keys))
-    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    key_bytes = _RELAYED_KEY_BYTES if onward else _KEY_BYTES
+    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
     return {
-        "block": np.full(len(firsts), block),
+        "block": np.full(len(firsts), sender),
         "shard": owners[firsts],
         "keys": binary_column(low_bytes, bounds),
         **_count_columns(counts.ravel(), bounds * counts.shape[1]),
     }
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    low_bytes = binary_values(questions["keys"], np.uint8).reshape(-1, _KEY_BYTES)
-    keys = np.pad(low_bytes, ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
-    slots = np.unique(keys, return_inverse=True)[1]
-    counts = _counts(questions).reshape(len(keys), -1)
-    totals = np.column_stack([np.bincount(slots, column)[slots] for column in counts.T])
+def _answered(questions: DataFrame, onward: list[int]) -> DataFrame:
+    """The totals for every row of ``questions``, whose receivers relay them along ``onward``."""
+
+    def answer(asked):
+        _, slots, sums = _added_up(asked, _KEY_BYTES)
+        return _answers(asked, sums[slots])
+
+    def relay(asked):
+        keys, _, sums = _added_up(asked, _RELAYED_KEY_BYTES)
+        return pa.table(_questions(asked["shard"][0].as_py(), keys, sums, onward), _QUESTION)
+
+    def hand_back(asked, replies):
+        keys, slots, _ = _added_up(asked, _RELAYED_KEY_BYTES)
+        return _answers(asked, _counts(replies.sort_by("shard")).reshape(len(keys), -1)[slots])
+
+    received = questions.groupBy("shard")
+    if not onward:
+        return received.applyInArrow(answer, from_arrow_schema(_ANSWER))
+    relayed = received.applyInArrow(relay, from_arrow_schema(_QUESTION))
+    replies = _answered(relayed, onward[1:]).groupBy("block")
+    return received.cogroup(replies).applyInArrow(hand_back, from_arrow_schema(_ANSWER))
+
+
+def _added_up(questions: pa.Table, key_bytes: int) -> tuple[np.ndarray, ...]:
+    """The sorted distinct keys, the index among them of each key asked for, and their sums."""
+    low_bytes = binary_values(questions["keys"], np.uint8).reshape(-1, key_bytes)
+    asked = np.pad(low_bytes, ((0, 0), (0, 8 - key_bytes))).view("<u8").ravel()
+    keys, slots = np.unique(asked, return_inverse=True)
+    counts = _counts(questions).reshape(len(asked), -1)
+    return keys, slots, np.column_stack([np.bincount(slots, column) for column in counts.T])
+
+
+def _answers(questions: pa.Table, totals: np.ndarray) -> pa.Table:
     bounds = bounds_of(pc.binary_length(questions["small"]).to_numpy())
     address = {"block": questions["block"], "shard": questions["shard"]}
     return pa.table({**address, **_count_columns(totals.ravel(), bounds)}, _ANSWER)
