@@ -7,13 +7,15 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmill.llm.batches import BATCH_BYTES, Columns, map_batches, map_tasks
+from promptmill.llm.batches import BATCH_BYTES, Columns, map_tasks
 from promptmill.scaling.scratch import scratch_table
 from promptmill.scaling.skew import salted_join
 from promptmill.sources.folder import literal_path
@@ -26,7 +28,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _INFLATE_BYTES = 16 * 1024
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
-_MEMBERS = pa.schema({"value": pa.binary()})
+_MEMBERS = pa.schema({"volume": pa.int32(), "value": pa.binary()})
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -50,6 +52,7 @@ def write_archives(
     captured_at: Column | None = None,
     min_revisit_bytes: int = 0,
     records_per_file: int = 5000,
+    bytes_per_file: int = 32 * 1024 * 1024,
 ) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to a new ``folder``.
 
@@ -59,7 +62,9 @@ def write_archives(
     capture time (taken as UTC) is written as :data:`UNKNOWN_URL` or :data:`UNKNOWN_DATE`.
 
     Every part file is a ``.warc.gz`` with one gzip member per record, though Spark names it
-    ``.txt``. Going through Spark's writer makes any file system work, and retries safe.
+    ``.txt``. Going through Spark's writer makes any file system work, and retries safe. A file
+    ends with the record that takes it to ``records_per_file`` or ``bytes_per_file``, so a reader
+    can always hold one. A task's later files lie in the subfolders ``volume=1`` and so on.
     """
     moment = (F.lit(None) if captured_at is None else captured_at).cast("timestamp_ntz")
     date = F.translate(F.substring(moment.cast("string"), 1, 19), " ", "T")
@@ -82,13 +87,13 @@ def write_archives(
     originals = scratch_table(originals.drop("copies"), "originals")
     rows = salted_join(rows, originals, ["key"], sized_by=digests).drop("key")
     # The text writer ends every row with a separator, which here is each member's last byte.
-    members = map_batches(rows, _members_less_last_byte, _MEMBERS)
-    writer = members.select(F.col("value").cast("string")).write
+    members = map_tasks(rows, partial(_volumes, bytes_per_volume=bytes_per_file), _MEMBERS)
+    writer = members.select("volume", F.col("value").cast("string")).write.partitionBy("volume")
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the gzipped WARC files in ``folder``, each file read by one task.
+    """One row per record of the gzipped WARC files below ``folder``, each read by one task.
 
     ``archive`` and ``offset`` locate the record's gzip member. ``payload_bytes`` and
     ``payload_digest`` (base32 SHA-1) are computed from what the record itself holds, and
@@ -108,7 +113,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                         records, size = [], 0
         yield {name: [record[name] for record in records] for name in schema.names}
 
-    files = spark.read.format("binaryFile").load(literal_path(folder))
+    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
     return map_tasks(files.select("path", "content"), read, schema)
 
 
@@ -131,13 +136,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _members_less_last_byte(batch: pa.RecordBatch) -> Columns:
+def _volumes(batches: Iterator[pa.RecordBatch], bytes_per_volume: int) -> Iterator[Columns]:
+    """A task's gzip members less their last byte, each with the volume in which it starts."""
+    written = 0
+    for batch in batches:
+        members = [_member(row) for row in batch.to_pylist()]
+        *starts, written = accumulate(map(len, members), initial=written)
+        volumes = [start // bytes_per_volume for start in starts]
+        yield {"volume": volumes, "value": [member[:-1] for member in members]}
+
+
+def _member(row: dict) -> bytes:
     """A gzip member ends in the high byte of its size. Where that isn't 0, an empty one follows."""
-    members = []
-    for row in batch.to_pylist():
-        member = gzip.compress(_record(**row), compresslevel=6, mtime=0)
-        members.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
-    return {"value": members}
+    member = gzip.compress(_record(**row), compresslevel=6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
 def _record(capture: dict, payload: bytes, original: dict | None) -> bytes:

@@ -46,6 +46,15 @@ def test_payloads_survive_the_round_trip_and_can_be_read_by_offset(spark, tmp_pa
     assert last.endswith(b"\r\n\r\nsmall\r\n\r\n")
 
 
+def test_large_pages_end_a_file_before_its_records_run_out(spark, tmp_path):
+    rows = [(n, "u", random.Random(n).randbytes(50_000).hex()) for n in range(40)]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(1)
+    write_archives(pages, f"{tmp_path}/w", bytes_per_file=200_000)
+    records = read_archives(spark, f"{tmp_path}/w").collect()
+    assert sorted((r.page_id, r.url, r.payload.decode()) for r in records) == rows
+    assert max(record.offset for record in records) < 200_000
+
+
 def test_a_truncated_archive_is_an_error(spark, tmp_path):
     # Damaged on purpose.
     record = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
