@@ -52,12 +52,12 @@ def top_inner_products(
     with a null id, vector or component take no part. Shorter vectors count as padded with zeros.
     A repeated item is listed each time; of queries with one id, the greatest vector is used.
     """
-    items = scratch_table(_usable(items).withColumn("norm", _norm()), "vectors")
-    longest = items.orderBy(F.desc("norm"), "vec_id").limit(bucket_size).drop("norm").toArrow()
+    items = _numbered(_usable(items).withColumn("norm", _norm()), "vectors")
+    longest = items.orderBy(F.desc("norm"), "vec_id").limit(bucket_size).toArrow()
     queries = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     queries = map_batches(queries, partial(_add_floors, longest=longest, k=k), _FLOORS)
     shortest_useful = F.try_divide("floor", _norm()) * (1 - _SLACK)
-    queries = scratch_table(queries.withColumn("level", _level(shortest_useful)), "queries")
+    queries = _numbered(queries.withColumn("level", _level(shortest_useful)), "queries")
 
     items = items.withColumn("level", _level(F.col("norm"))).drop("norm")
     buckets, buckets_down_to = _pack(items, bucket_size, "items")
@@ -88,6 +88,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _numbered(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` stored with a ``row`` number, which spreads even copies of one row over groups."""
+    return scratch_table(rows.withColumn("row", F.monotonically_increasing_id()), purpose)
+
+
 def _norm() -> Column:
     return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
@@ -109,8 +114,8 @@ def _pack(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, dict[int, i
     counts = rows.groupBy("level").count().collect()
     groups = {level: math.ceil(count / size) for level, count in sorted(counts, reverse=True)}
     ends = dict(zip(groups, accumulate(groups.values())))
-    number = _by_level(ends) - 1 - F.pmod(F.xxhash64("vec_id"), _by_level(groups))
-    members = F.collect_list(F.struct(*rows.drop("level").columns)).alias(name)
+    number = _by_level(ends) - 1 - F.pmod(F.xxhash64("row"), _by_level(groups))
+    members = F.collect_list(F.struct(*rows.drop("level", "row").columns)).alias(name)
     return rows.groupBy("level", number.alias("number")).agg(members), ends
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from promptmill.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from promptmill.llm.vector_search import _Bucket, quantize, top_inner_products
+from promptmill.llm.vector_search import _Bucket, _numbered, _pack, quantize, top_inner_products
 from tests.llm.texts import with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
@@ -23,7 +23,7 @@ def top_by_brute_force(queries, items, k):
 
 def search(spark, queries, items, **options):
     tables = [spark.createDataFrame(rows, VECTORS) for rows in (queries, items)]
-    tables = [with_clashing_columns(table, "norm", "level", "score") for table in tables]
+    tables = [with_clashing_columns(table, "norm", "level", "score", "row") for table in tables]
     return sorted(map(tuple, top_inner_products(*tables, **options).collect()))
 
 
@@ -75,3 +75,10 @@ def test_the_named_query_equals_its_sql(spark, tables):
         database.sql(f"CREATE VIEW embeddings AS FROM '{tables}/embeddings.parquet'")
         expected = database.sql(NEAREST_VECTORS_SQL).fetchall()
     assert sorted(map(tuple, nearest_vectors(spark, tables).collect())) == sorted(expected)
+
+
+def test_copies_of_one_row_are_spread_over_buckets(spark):
+    copies = spark.createDataFrame([(7, [3, 4])] * 1000, VECTORS).withColumn("level", F.lit(0))
+    buckets, _ = _pack(_numbered(copies, "copies"), 100, "items")
+    sizes = [len(bucket["items"]) for bucket in buckets.collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 150
