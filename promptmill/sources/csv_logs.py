@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.schema import LOG_COLUMNS, REQUIRED_COLUMNS
-from promptmill.sources.csv_syntax import split_fields, split_records, unquote
+from promptmill.sources.csv_syntax import (
+    is_regular,
+    parse_record,
+    parsed_values,
+    split_fields,
+    split_records,
+    unquote,
+)
 from promptmill.sources.fields import USUAL_FORMAT, LogFormat, bad_values_reason, type_fields
 
 _FILE_FACTS = ("status", "missing_columns", "unknown_columns")
@@ -21,14 +28,19 @@ def check_documents(documents: DataFrame, log_format: LogFormat = USUAL_FORMAT)
     records = _check_headers(documents).select(
         *kept, *_FILE_FACTS, "width", "positions", F.explode_outer("body").alias("record")
     )
+    record, parsed = F.col("record"), F.col("parsed")
+    values = F.coalesce(F.transform("written", unquote), parsed_values(parsed))
     fields = (
-        records.withColumn("written", split_fields(F.col("record")))
-        .withColumn("fields", F.transform("written", unquote))
+        records.withColumn("parsed", parse_record(record, F.col("width")))
+        .withColumn("written", F.when(~is_regular(parsed), split_fields(record)))
+        .withColumn("split", F.struct(values.alias("fields"), _layout_fault().alias("fault")))
+        # Filters stop at a generator. Pushed further, one would parse anew for every field it uses.
+        .select(*kept, *_FILE_FACTS, "record", "positions", F.inline(F.array("split")))
         .select(
             *kept,
             *_FILE_FACTS,
             "record",
-            _layout_fault().alias("layout_fault"),
+            F.col("fault").alias("layout_fault"),
             *(F.expr(f"get(fields, positions[{i}]) AS {n}") for i, n in enumerate(LOG_COLUMNS)),
         )
     )

@@ -1,7 +1,8 @@
 """Cutting CSV text into records and fields.
 
 Spark's CSV reader can't serve a folder of hand-made exports: it binds every file to one header,
-and hides how many fields a record had. These expressions split the text and leave the rest open.
+and hides how many fields a record had. So record ends are found here, Spark's parser splits every
+record that fits its file's header, and only the fields of the others are counted by pattern.
 """
 
 from pyspark.sql import Column
@@ -12,10 +13,17 @@ from pyspark.sql import functions as F
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_OPEN_QUOTE}"?)?+{_UNQUOTED}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_OPEN_QUOTE}"?|"|\r(?!\n))++'
 _WHOLE_RECORD = rf'(?:[^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\r?\n)'
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Spark's parser needs one schema, so records are padded with empty fields to that one's width.
+_PADDED_FIELDS = [f"field_{number}" for number in range(32)]
+_PARSER_SCHEMA = ", ".join(f"{name} string" for name in [*_PADDED_FIELDS, "malformed"])
+_PARSER_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+# Characters that the parser takes for the end of a line and of its input.
+_LINE_END, _INPUT_END = "\uffff", "\0"
+
 
 def split_records(document: Column) -> Column:
     """The records of a document, header first, without empty lines and a byte-order mark."""
@@ -24,7 +32,8 @@ def split_records(document: Column) -> Column:
 
 def without_byte_order_mark(document: Column) -> Column:
     """The document from its first real character."""
-    return F.regexp_replace(document, rf"\A{_BYTE_ORDER_MARK}", "")
+    is_marked = document.startswith(_BYTE_ORDER_MARK)
+    return F.when(is_marked, F.substr(document, F.lit(2))).otherwise(document)
 
 
 def first_record(records: Column) -> Column:
@@ -32,6 +41,24 @@ def first_record(records: Column) -> Column:
     return F.regexp_substr(records, F.lit(_RECORD))
 
 
+def parse_record(record: Column, width: Column) -> Column:
+    """What Spark's parser makes of a record that should have ``width`` fields."""
+    padding = len(_PADDED_FIELDS) - width
+    padded = F.concat(record, F.repeat(F.lit(","), padding))
+    can_parse = (padding > 0) & ~record.contains(_LINE_END) & ~record.contains(_INPUT_END)
+    return F.when(can_parse, F.from_csv(padded, _PARSER_SCHEMA, _PARSER_OPTIONS))
+
+
+def is_regular(parsed: Column) -> Column:
+    """Whether :func:`parse_record` found just the expected fields, with all quotes closed."""
+    return parsed.isNotNull() & parsed["malformed"].isNull() & parsed[_PADDED_FIELDS[-1]].isNull()
+
+
+def parsed_values(parsed: Column) -> Column:
+    """The values of a regular record, followed by nulls. An empty one is null too."""
+    return F.array(*(parsed[name] for name in _PADDED_FIELDS))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted as they were written."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

@@ -28,9 +28,7 @@ class LoadedLog:
 
     def replace(self, records: DataFrame, strict: bool = False) -> None:
         """Store ``records`` in place of earlier loads; those with a ``reason`` are quarantined."""
-        if strict:
-            _refuse_rejects(records)
-        self.table.replace(_with_outcome(records))
+        self.table.replace(_with_outcome(records), audit=_refuse_rejects if strict else None)
 
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Add a batch of a stream, unless it is already stored."""
@@ -51,7 +49,8 @@ def _with_outcome(records: DataFrame) -> DataFrame:
 
 
 def _refuse_rejects(records: DataFrame) -> None:
-    example = records.where(F.isnotnull("reason")).drop(*LOG_COLUMNS, "original").first()
+    rejects = records.where("outcome = 'quarantined'")
+    example = rejects.drop(*LOG_COLUMNS, "original", "outcome").first()
     if example is not None:
         raise RejectedInputError(f"The input has rejected records, such as {example.asDict()}")
 
@@ -72,7 +71,7 @@ def load_csv_logs(
     """Load a CSV file, or a folder of them in differing layouts, into one typed log.
 
     A file that lacks a required column is rejected whole, and a record with surplus fields or a
-    bad value on its own. With ``strict`` either fails the load before anything is written.
+    bad value on its own. With ``strict`` either fails the load, and the earlier one stays.
     """
     require_apart(spark, source, destination)
     loaded = LoadedLog(spark, destination)

@@ -7,7 +7,7 @@ overwritten, so running queries keep their files. A table has one writer at a ti
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import takewhile
@@ -22,6 +22,8 @@ from promptmill.sources.folder import Folder, literal_path
 
 REMOVED = "_removed"
 
+Audit = Callable[[DataFrame], None] | None
+
 _PREFIX = "version="
 _MARKER = "_commits/{number:010d}.json"
 
@@ -81,9 +83,9 @@ class VersionedTable:
         """The table as it is now, or as it was at version ``as_of``."""
         return self._scan(self._live_versions(as_of)).drop("version")
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, progress, is_snapshot=True)
+    def replace(self, rows: DataFrame, progress: int | None = None, audit: Audit = None) -> None:
+        """Make ``rows`` the table's whole content, unless ``audit`` raises on the written rows."""
+        self._write(rows, progress, is_snapshot=True, audit=audit)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -148,7 +150,9 @@ class VersionedTable:
         files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return files.select(*(name for name in [*schema.names, "version"] if name in files.columns))
 
-    def _write(self, rows: DataFrame, progress: int | None, is_snapshot: bool) -> None:
+    def _write(
+        self, rows: DataFrame, progress: int | None, is_snapshot: bool, audit: Audit = None
+    ) -> None:
         latest = self.latest()
         if _reached(latest, progress):
             return
@@ -156,6 +160,8 @@ class VersionedTable:
         name = f"{_PREFIX}{number:010d}-{uuid.uuid4().hex[:12]}"
         folder = Folder(self.spark, f"{self.path}/{name}")
         buckets = self._write_files(rows, folder, is_snapshot)
+        if audit:
+            audit(self.spark.read.schema(rows.schema).parquet(literal_path(folder.path)))
         facts = {
             "folder": name,
             "is_snapshot": is_snapshot,

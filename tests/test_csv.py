@@ -16,7 +16,7 @@ from promptmill.plans.export import export_tidy_log, publish_dashboard
 from promptmill.plans.queries import bi_publish_in_place
 from promptmill.schema import LOG_COLUMNS
 from promptmill.sources.csv_export import CsvExport
-from promptmill.sources.csv_logs import audit_files
+from promptmill.sources.csv_logs import audit_files, loadable_records
 from promptmill.sources.csv_syntax import split_fields, split_records, unquote
 from promptmill.sources.csv_text import WHOLE_FILE_SETTING, read_documents, split_large_texts
 from promptmill.sources.fields import MISSING_VALUE_SPELLINGS, LogFormat, parse_field
@@ -293,3 +293,23 @@ def test_exported_text_survives_and_files_ascend_in_time(spark, tmp_path, monkey
     assert ranks == sorted(ranks)
     assert written[-1]["timestamp"] == ""
     assert sorted(row["prompt_text"] for row in written) == sorted(texts)
+
+
+@pytest.mark.parametrize("extra_columns", [0, 16, 40])
+def test_texts_are_those_of_the_csv_module_however_wide_the_file(spark, extra_columns):
+    rng = random.Random(0)
+    letters = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#", "\t", "é"] * 9 + ["\0", "\uffff"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(1, 8))) for _ in range(3000)]
+    names = sorted([*LOG_COLUMNS, *map(str, range(extra_columns))], key="prompt_text".__ne__)
+    file = io.StringIO()
+    writer = csv.DictWriter(file, names)
+    writer.writeheader()
+    writer.writerows(
+        PLAIN_PROMPT | {"prompt_id": n, "prompt_text": text, "location": text}
+        for n, text in enumerate(texts)
+    )
+    file.write(record(prompt_id=-1) + "," * 17 + '"never closed')
+    loaded = loadable_records(spark.createDataFrame([(file.getvalue(),)], "csv_text string"))
+    found = loaded.where("reason IS NULL").select("prompt_id", "prompt_text", "location")
+    assert sorted(found.collect()) == [(n, text, text) for n, text in enumerate(texts)]
+    assert column(loaded.where("reason IS NOT NULL"), "reason") == ["unclosed_quote"]
