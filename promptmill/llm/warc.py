@@ -63,8 +63,8 @@ def write_archives(
 
     Every part file is a ``.warc.gz`` with one gzip member per record, though Spark names it
     ``.txt``. Going through Spark's writer makes any file system work, and retries safe. A file
-    ends with the record that takes it to ``records_per_file`` or ``bytes_per_file``, so a reader
-    can always hold one. A task's later files lie in the subfolders ``volume=1`` and so on.
+    ends no later than with the record that takes it to ``records_per_file`` or ``bytes_per_file``,
+    so a reader can always hold one. Files lie in the subfolders ``volume=0`` and so on.
     """
     moment = (F.lit(None) if captured_at is None else captured_at).cast("timestamp_ntz")
     date = F.translate(F.substring(moment.cast("string"), 1, 19), " ", "T")
