@@ -19,6 +19,11 @@ def digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
+def document_key(doc_id: Column, text_digest: Column) -> Column:
+    """128 bits that name a document, also where its id is null."""
+    return digest(F.concat_ws(":", F.hex(text_digest), doc_id.cast("long")))
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, ``text`` (never null) and ``digest`` of every document, and ``more``."""
     text = F.coalesce("text", F.lit(""))
@@ -71,17 +76,13 @@ def keep_once(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     return _match(docs, keys, "left_anti").union(single)
 
 
-def _key(doc_id: Column, text_digest: Column) -> Column:
-    return digest(F.concat_ws(":", F.hex(text_digest), doc_id.cast("long")))
-
-
 def _row_key(docs: DataFrame) -> Column:
-    return _key(docs["doc_id"], digest(F.coalesce(docs["text"], F.lit(""))))
+    return document_key(docs["doc_id"], digest(F.coalesce(docs["text"], F.lit(""))))
 
 
 def _keys(named: DataFrame) -> DataFrame | None:
     """The keys of the documents in ``named``, ready to be joined; None if there are none."""
-    key = _key(F.col("doc_id"), F.col("digest")).alias("key")
+    key = document_key(F.col("doc_id"), F.col("digest")).alias("key")
     keys = scratch_table(named.select(key).distinct(), "document-keys")
     count = keys.count()
     if not count:

@@ -1,27 +1,31 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010)."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.llm.batches import Columns, bounds_of
 from promptmill.llm.blocks import Blocks
-from promptmill.llm.corpus import texts_of
+from promptmill.llm.corpus import document_key, keep_once, texts_of
 from promptmill.llm.words import mix, split_words
+from promptmill.scaling.scratch import scratch_table
+from promptmill.scaling.skew import salted_join
 
 # The share of its probability that the unigram model, and each longer one, takes from own counts.
 UNIGRAM_TRUST = 0.99
 NGRAM_TRUST = 0.5
 
 _UNKNOWN, _END, _ALL_TOKENS = np.uint64(1), np.uint64(2), np.uint64(0)
+# What a document takes up in its block besides the text, so that empty ones fill blocks too.
+_ROW_BYTES = 64
 
 _SCORES = pa.schema(
     {
-        "doc_id": pa.int64(),
+        "key": pa.binary(),
         "in_target": pa.bool_(),
         "n_tokens": pa.int64(),
         "n_unknown": pa.int64(),
@@ -45,17 +49,15 @@ def cross_entropy_difference(
     Returns per row ``doc_id``, ``in_target``, ``n_tokens``, ``n_unknown``, the mean losses per
     token ``target_bits`` and ``background_bits``, and their difference ``score``: the lower, the
     closer to the target. Every text ends in an end token, which is all that a null or empty one
-    has. Repeated rows count each time. A null id is never in the target. Without a target, every
-    word is unknown and scores are close to 0.
+    has. Repeated rows count each time, though their text is processed once. A null id is never in
+    the target. Without a target, every word is unknown and scores are close to 0.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    texts = texts_of(docs).select("doc_id", "text")
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
-    # Target ids travel as rows without text to their documents' blocks, which saves a wide join.
-    marks = target_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
-    rows = texts.unionByName(marks, allowMissingColumns=True)
-    blocks = Blocks.deal(rows, F.coalesce("doc_id", F.xxhash64("text")), text_bytes or 0)
+    texts = texts_of(docs)
+    ids = texts.select("doc_id", "digest", (F.octet_length("text") + _ROW_BYTES).alias("bytes"))
+    ids = scratch_table(ids, "text-digests")
+    blocks = _deal_documents(texts, ids, target_ids)
 
     def count_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return _Tokens.of(block).target_word_counts()
@@ -69,45 +71,75 @@ def cross_entropy_difference(
 
     word_totals = blocks.totals(count_words)
     scores = blocks.map(score, _SCORES, word_totals, blocks.totals(count_ngrams, word_totals))
-    return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
+    scores = scratch_table(scores, "document-losses")
+    return (
+        salted_join(ids.select("doc_id", _key()), scores, ["key"])
+        .drop("key")
+        .withColumn("score", F.col("target_bits") - F.col("background_bits"))
+    )
+
+
+def _key() -> Column:
+    return document_key(F.col("doc_id"), F.col("digest")).alias("key")
+
+
+def _deal_documents(texts: DataFrame, ids: DataFrame, target_ids: DataFrame) -> Blocks:
+    """Blocks with each distinct document once, so that no repeated id or row overfills one.
+
+    A document's ``copies`` and ``in_target`` travel to its block in a second row without text,
+    which saves a wide join.
+    """
+    marks = target_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target"))
+    documents = ids.groupBy("doc_id", "digest", "bytes").agg(F.count("*").alias("copies"))
+    documents = salted_join(documents, marks.dropna().distinct(), ["doc_id"], sized_by=ids)
+    documents = scratch_table(documents, "distinct-documents")
+    text_bytes = documents.agg(F.sum("bytes")).first()[0]
+    once = keep_once(texts, documents.where(F.col("copies") > 1)).select(_key(), "text")
+    notes = documents.select(_key(), "copies", "in_target")
+    rows = once.unionByName(notes, allowMissingColumns=True)
+    return Blocks.deal(rows, F.col("key"), text_bytes or 0)
 
 
 @dataclass(frozen=True)
 class _Tokens:
     """The token hashes of a block's documents, back to back."""
 
-    doc_ids: pa.ChunkedArray
+    keys: pa.ChunkedArray
+    copies: np.ndarray
     in_target: np.ndarray
     lengths: np.ndarray
     hashes: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table) -> "_Tokens":
-        is_document = pc.is_valid(block["text"])
-        doc_ids = block["doc_id"].filter(is_document)
-        in_target = pc.is_in(doc_ids, block["doc_id"].filter(pc.invert(is_document)))
+        keys = block["key"].filter(pc.is_valid(block["text"]))
+        notes = block.filter(pc.is_null(block["text"]))
+        notes = notes.take(pc.index_in(keys, notes["key"]))
+        in_target = pc.is_valid(notes["in_target"]).to_numpy()
         words = split_words(block["text"].drop_null().to_pylist(), verbatim=True)
         hashes = np.insert(words.hashes, words.bounds[1:], _END)
-        return cls(doc_ids, in_target.to_numpy(), words.counts() + 1, hashes)
+        return cls(keys, notes["copies"].to_numpy(), in_target, words.counts() + 1, hashes)
 
     def target_word_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct words, and how often the block's target documents have each."""
         words, slots = np.unique(self.hashes, return_inverse=True)
-        return words, np.bincount(slots, np.repeat(self.in_target, self.lengths))[:, None]
+        weights = np.repeat(self.copies * self.in_target, self.lengths)
+        return words, np.bincount(slots, weights)[:, None]
 
     def within(self, vocabulary: np.ndarray) -> "_Tokens":
         """With only those of the distinct words that the mask ``vocabulary`` keeps."""
         slots = np.unique(self.hashes, return_inverse=True)[1]
         hashes = np.where(vocabulary[slots] | (self.hashes == _END), self.hashes, _UNKNOWN)
-        return _Tokens(self.doc_ids, self.in_target, self.lengths, hashes)
+        return replace(self, hashes=hashes)
 
     def ngram_counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams with their target and background counts; the first is all tokens."""
         keys, slots = self._ngrams(order)
         counts = np.zeros((len(keys), 2), np.int64)
-        for model, seen in enumerate([slots[:, np.repeat(self.in_target, self.lengths)], slots]):
-            counts[:, model] = np.bincount(seen.ravel(), minlength=len(keys))
-            counts[0, model] = seen.shape[1]
+        for model, copies in enumerate([self.copies * self.in_target, self.copies]):
+            weights = np.repeat(copies, self.lengths).astype(float)
+            counts[:, model] = sum(np.bincount(ngrams, weights, len(keys)) for ngrams in slots)
+            counts[0, model] = weights.sum()
         return keys, counts
 
     def losses(self, order: int, totals: np.ndarray) -> Columns:
@@ -130,7 +162,7 @@ class _Tokens:
                 context[bounds[:-1]] = other_documents
             bits.append(np.bincount(owners, -np.log2(chance)) / self.lengths)
         unknown = np.bincount(owners[self.hashes == _UNKNOWN], minlength=len(self.lengths))
-        columns = [self.doc_ids, self.in_target, self.lengths, unknown, *bits]
+        columns = [self.keys, self.in_target, self.lengths, unknown, *bits]
         return dict(zip(_SCORES.names, columns))
 
     def _ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:

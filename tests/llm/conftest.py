@@ -7,3 +7,20 @@ from promptmill.llm.blocks import BLOCK_BYTES_SETTING
 def many_blocks(setting):
     """Has a small corpus dealt into many blocks and shards, like a huge one."""
     setting(BLOCK_BYTES_SETTING, 4096)
+
+
+@pytest.fixture
+def results_of(monkeypatch):
+    """A function that has a step's results noted in a list, to see how rows were spread."""
+
+    def watch(owner, name):
+        results, step = [], getattr(owner, name)
+
+        def noting(*arguments):
+            results.append(step(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(owner, name, noting)
+        return results
+
+    return watch

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from promptmill.llm.blocks import Blocks
 from promptmill.llm.lm_scoring import NGRAM_TRUST, UNIGRAM_TRUST, cross_entropy_difference
 from promptmill.llm.queries import target_likeness
 from promptmill.sources.tables import read_table
@@ -62,6 +63,20 @@ def test_null_ids_repeats_and_long_texts_are_scored_without_a_target(spark):
     assert all(abs(row.score) < 0.1 and not row.in_target for row in scored)
 
 
+def test_a_hot_id_and_a_hot_row_fill_no_block_and_score_like_rows_with_own_ids(
+    spark, many_blocks, results_of
+):
+    texts = [prose(0, 40)] * 100 + [prose(n, 40) for n in range(1, 201)]
+    ids = [0] * 100 + [100] * 100 + list(range(200, 300))
+    dealt = results_of(Blocks, "deal")
+    docs = spark.createDataFrame(list(zip(ids, texts)), DOCUMENTS)
+    found = cross_entropy_difference(docs, documents(spark, [""])).collect()
+    assert dealt[0].rows.groupBy("block").agg(F.count("text")).toPandas().iloc[:, 1].max() < 40
+
+    apart = cross_entropy_difference(documents(spark, texts), documents(spark, [""] * 100))
+    assert sorted(found) == sorted((ids[row.doc_id], *row[1:]) for row in apart.collect())
+
+
 def test_no_documents_give_no_scores(spark):
     assert cross_entropy_difference(documents(spark, []), documents(spark, ["a"])).collect() == []
 
