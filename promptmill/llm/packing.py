@@ -17,7 +17,7 @@ from promptmill.llm.batches import Columns, binary_column, bounds_of, map_batche
 from promptmill.llm.corpus import texts_of
 from promptmill.llm.token_ids import ID_TYPE, TokenEncoder
 from promptmill.scaling.scratch import scratch_table
-from promptmill.scaling.skew import task_count
+from promptmill.scaling.skew import HotGroups, task_count
 
 CAPACITY = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -102,19 +102,23 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` with a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0 without gaps, and offsets leave no gaps either. A class is taken
-    in the order of a hash of the pieces' columns, which mixes sources and doesn't depend on how
-    the input is partitioned. The pieces of each class's last, unfilled sequence, whose number
-    only ``capacity`` bounds, are packed together by first fit.
+    in the order of a hash of the pieces' columns, which mixes sources. It depends on how the input
+    is partitioned only if one piece has too many copies for a task. The pieces of each class's
+    last, unfilled sequence, whose number only ``capacity`` bounds, are packed by first fit.
     """
     kept = pieces.drop("sequence_id", "offset")
     rows = kept.select(
         F.struct("*").alias("piece"),
         F.expr(f"{capacity} div length").alias("size_class"),
         F.xxhash64("*").alias("draw"),
+        F.spark_partition_id().alias("origin"),
     )
+    rows = scratch_table(rows, "pieces")
+    copied = HotGroups.of(rows, ["draw"])
+    rows = copied.salted(rows, F.col("origin")).withColumn("draw", F.xxhash64(*copied.salted_keys))
     # Lanes are consecutive ranges of the draw, and spread even a huge class over all tasks.
     lane = F.shiftright(F.shiftright("draw", 32) * task_count(pieces.sparkSession), 32)
-    rows = scratch_table(rows.withColumn("lane", lane), "pieces")
+    rows = rows.withColumn("lane", lane)
     lanes, filled = _lane_plan(rows)
 
     in_lane = Window.partitionBy("size_class", "lane").orderBy("draw", "piece")

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from promptmill.llm import packing
 from promptmill.llm.packing import (
     DEFAULT_TOKENIZER,
     assign_sequences,
@@ -88,6 +89,15 @@ def test_a_class_fills_sequences_with_a_fixed_count_however_rows_are_partitioned
     assert sorted(assign_sequences(pieces.repartition(3), 100).collect()) == sorted(placed)
 
 
+def test_copies_of_one_piece_are_spread_over_lanes(spark, split_hot_groups, results_of):
+    plans = results_of(packing, "_lane_plan")
+    pieces = spark.range(0, 803, 1, 16).selectExpr("7L AS doc_id", "25L AS length")
+    placed = assign_sequences(pieces, 100).collect()
+    assert sequences_of(placed, 100) == [[25] * 4] * 200 + [[25] * 3]
+    lanes, _ = plans[0]
+    assert lanes.count() >= 4
+
+
 def test_odd_documents_come_back_from_their_sequences(spark, ids_of):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(1, 30_000)), *[(4, prose(2, 90))] * 2]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "length", "ids", "start")
