@@ -2,7 +2,7 @@
 
 Every task sorts its own captures into runs and cuts them at common splitters. Each range between
 two splitters then merges its segments of all runs with a loser tree. Splitters are whole sort
-keys, so the history of one much-captured URL spreads over many ranges.
+keys, and no two rows share one, so even copies of a single capture spread over many ranges.
 """
 
 import math
@@ -54,9 +54,9 @@ def capture_histories(captures: DataFrame, captures_per_range: int = 100_000) ->
     """
     captures = captures.drop("url_key", "position", "capture_number")
     entries = captures.select(F.struct("*"), url_key(F.col("url"))).toDF("capture", "url_key")
-    tie_break = F.hex(F.xxhash64("capture"))
+    tie_breaks = F.hex(F.xxhash64("capture")), F.hex(F.monotonically_increasing_id())
     date = F.coalesce(F.col("capture.captured_at").cast("string"), F.lit(""))
-    entries = entries.withColumn("key", F.concat_ws(" ", "url_key", date, tie_break))
+    entries = entries.withColumn("key", F.concat_ws(" ", "url_key", date, *tie_breaks))
     entries = scratch_table(entries, "index-entries")
     splitters = _splitters(entries, captures_per_range)
 

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from promptmill.llm import capture_index
 from promptmill.llm.capture_index import capture_histories, merge_runs, url_key
 from promptmill.llm.queries import archived_pages
 from promptmill.llm.warc import read_archives, write_archives
@@ -116,3 +117,11 @@ def test_histories_are_numbered_in_global_order_across_ranges(spark):
     for row in index:
         seen[row.url_key] += 1
         assert row.capture_number == seen[row.url_key]
+
+
+def test_copies_of_one_capture_are_spread_over_ranges(spark, results_of):
+    starts = results_of(capture_index, "_range_starts")
+    captures = spark.range(400).selectExpr("'http://hot.example/' AS url", "'2020' AS captured_at")
+    index = capture_histories(captures, 20).select("position", "capture_number").collect()
+    assert sorted(index) == [(n, n) for n in range(1, 401)]
+    assert starts[0].count() == 20
