@@ -158,3 +158,82 @@ def test_a_session_of_instants_outlasts_a_change_of_the_clocks(spark):
     (session,) = interaction_sessions(events, "col1", "col2").collect()
     assert (session.event_count, session.session_duration_minutes) == (2, 10.0)
     assert session.session_start == events.first().col2
+
+
+def test_correlations_share_ranks_and_skip_missing_values(spark, tmp_path):
+    log = log_with(
+        spark,
+        feedback_rating=[1.0, 2.0, 6.0],
+        completion_status=["Error", "Success", "Success"],
+        response_time=[3.0, 2.0, math.nan],
+        prompt_text=["a", "a b", "a b c"],
+    )
+    with_a_tie = math.sqrt(3) / 2
+    assert_same_rows(
+        report("metric_correlations", tmp_path, log).collect(),
+        [
+            ("feedback_rating", "is_successful", 3, math.sqrt(3 / 7), with_a_tie),
+            ("feedback_rating", "response_time", 2, -1.0, -1.0),
+            ("feedback_rating", "sentiment_score", 3, None, None),
+            ("feedback_rating", "word_count", 3, 5 / math.sqrt(28), 1.0),
+            ("is_successful", "response_time", 2, -1.0, -1.0),
+            ("is_successful", "sentiment_score", 3, None, None),
+            ("is_successful", "word_count", 3, with_a_tie, with_a_tie),
+            ("response_time", "sentiment_score", 2, None, None),
+            ("response_time", "word_count", 2, -1.0, -1.0),
+            ("sentiment_score", "word_count", 3, None, None),
+        ],
+    )
+
+
+def test_equal_lengths_share_a_decile(spark, tmp_path):
+    log = log_with(
+        spark,
+        prompt_text=[None, "a", "b", "a b c"],
+        completion_status=["Error", "Error", "Success", "Success"],
+        feedback_rating=[1.0, None, 5.0, 2.0],
+        response_time=[None, 1.0, 2.0, 4.0],
+    )
+    assert_same_rows(
+        report("prompt_length_deciles", tmp_path, log).collect(),
+        [(1, 0, 0, 1, 0.0, 1.0, None), (3, 1, 1, 2, 0.5, 3.5, 1.5), (8, 3, 3, 1, 1.0, 2.0, 4.0)],
+    )
+
+
+def test_words_count_once_per_prompt_and_from_twenty_prompts(spark, tmp_path):
+    log = log_with(
+        spark,
+        prompt_text=["Go go, team"] * 20 + ["go home"] * 5,
+        completion_status=["Error"] * 5 + ["Success"] * 20,
+    )
+    assert_same_rows(
+        report("prompt_word_outcomes", tmp_path, log).collect(),
+        [("go", 25, 0.2, 1.0, 4.0), ("team", 20, 0.25, 1.25, 4.0)],
+    )
+
+
+def test_the_profile_tells_missing_blank_and_padded_values_apart(spark, tmp_path):
+    log = log_with(
+        spark,
+        user_id=[None, "", "\x1c", "ann ", "ann", "nan"],
+        sentiment_score=[0.0, -0.0, math.nan, None, 1.0, 1.0],
+    )
+    profile = {row[0]: row[1:] for row in report("log_quality_profile", tmp_path, log).collect()}
+    assert profile.pop("user_id") == (6, 1, 2, 1, 5)
+    assert profile.pop("sentiment_score") == (6, 2, 0, 0, 2)
+    assert profile.pop("error_description") == (6, 6, 0, 0, 0)
+    assert profile.pop("prompt_id") == (6, 0, 0, 0, 6)
+    assert list(profile.values()) == [(6, 0, 0, 0, 1)] * 11
+
+
+def test_harmless_repeats_of_an_id_are_told_from_conflicts(spark, tmp_path):
+    log = log_with(
+        spark,
+        prompt_id=[1, 1, 2, 2, 2, 3, None, None],
+        feedback_rating=[None, math.nan, 4.0, 4.0, None, 4.0, 4.0, 4.0],
+        device_type=["web"] * 4 + ["Web"] * 4,
+    )
+    assert_same_rows(
+        report("repeated_prompt_ids", tmp_path, log).collect(),
+        [(1, 2, 1, ""), (2, 3, 2, "device_type,feedback_rating")],
+    )
