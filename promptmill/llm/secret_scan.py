@@ -86,17 +86,19 @@ class SecretScanner:
             dict_data=dictionary, compression_params=settings
         )
 
-    def scan(self, text: str) -> list[tuple[str, int, int, float]]:
-        """Kind, start, end and novelty of every secret, by start and then in the kinds' order."""
-        spans = [
-            (kind, *match.span(1), self.novelty(text, *match.span(1)))
-            for kind, (pattern, min_length) in BASE_KINDS.items()
-            for match in re.finditer(pattern, text, re.ASCII)
-            if len(match[1]) >= min_length
-        ]
-        reported = np.zeros(len(text), bool)
-        for _, start, end, _ in spans:
-            reported[start:end] = True
+    def scan(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int, float]]:
+        """Kind, start, end and novelty of every secret, by start and then in the kinds' order.
+
+        An assignment's span is its value, or with ``whole_matches`` starts at its name.
+        """
+        spans, reported = [], np.zeros(len(text), bool)
+        for kind, (pattern, min_length) in BASE_KINDS.items():
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = match.span(1)
+                if end - start >= min_length:
+                    novelty = self.novelty(text, start, end)
+                    spans.append((kind, match.start() if whole_matches else start, end, novelty))
+                    reported[start:end] = True
         for pattern in CANDIDATE_PATTERNS:
             for match in re.finditer(pattern, text, re.ASCII):
                 start, end = match.span(1)
@@ -143,12 +145,15 @@ def learn_identifiers(docs: DataFrame, size: int = 2048) -> list[str]:
     return [row.word for row in reversed(counted.take(size))]
 
 
-def find_secrets(docs: DataFrame, identifiers: Sequence[str] | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, identifiers: Sequence[str] | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Per row ``doc_id`` and its ``spans``: kind, start, end (exclusive, code points), novelty.
 
     All matches of :data:`BASE_KINDS` are reported, and may overlap across kinds. The kind
     ``novel`` adds incompressible strings that those don't cover. ``identifiers`` are learnt from
-    ``docs`` unless given. Null and empty texts have no spans.
+    ``docs`` unless given. Null and empty texts have no spans. An ``assign`` span is the value
+    alone; with ``whole_matches`` it is the whole assignment, from the name on.
     """
     identifiers = learn_identifiers(docs) if identifiers is None else identifiers
 
@@ -157,7 +162,7 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] | None = None) -> D
         for texts in batches:
             found = [[]] * len(texts)
             for row in np.flatnonzero(_is_suspect(texts)):
-                found[row] = scanner.scan(texts[row].as_py())
+                found[row] = scanner.scan(texts[row].as_py(), whole_matches)
             yield pa.array(found, _SPANS)
 
     scan = F.arrow_udf(spans, from_arrow_type(_SPANS))

@@ -25,7 +25,7 @@ CODE = "import os\n\ndef connect(settings):\n    zebraQuokkaMongoose = settings.
 FRAGMENTS = [*"=:\"' \n😀", "token", "API_KEY", "toKen", "AKIA", "ABCDEFGH", HEX[:12], "xyz"]
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
@@ -34,7 +34,7 @@ def base_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text)
         if len(match[group]) >= least
@@ -126,8 +126,20 @@ def test_the_named_query_digests_the_pattern_matches(spark, tables):
     docs = read_table(spark, tables, "documents")
     rows = secret_spans(spark, tables).join(docs, "doc_id").collect()
     for row in rows:
-        listed = [f"{kind}:{start}:{end}" for kind, start, end in base_spans(row.text)]
+        matches = base_spans(row.text, whole_matches=True)
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(listed)
         assert set(listed) <= set(row.spans.split(","))
     assert any(row.n_hex for row in rows) and any(row.n_assign for row in rows)
+
+
+def test_the_named_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}"', f"API_KEY:AKIA{'Z' * 16}", "password = short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    spans = ["assign:2:35,hex:11:35", "assign:0:28,access:8:28", "", ""]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in spans]
+    assert [row.spans for row in rows] == spans
+    assert [row.base_sha256 for row in rows] == digests
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (1, 1, 0), (0, 0, 0), (0, 0, 0)]
