@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from promptmill.functions.text import words
 from promptmill.operators.cleaning import add_clean_text
 from promptmill.scaling.scratch import scratch_table
-from promptmill.scaling.skew import salted_join
+from promptmill.scaling.skew import salted_join, task_count
 
 _SMOOTHING = 0.1
 _OPENING_WORDS = 4
+_WORDINGS_PER_TASK = 100_000
 
 
-def predict_types(labelled: DataFrame, prompts: DataFrame) -> DataFrame:
+def predict_types(
+    labelled: DataFrame, prompts: DataFrame, broadcast_rows: int = 200_000
+) -> DataFrame:
     """Add ``predicted_type`` to ``prompts``, learnt from the ``prompt_type`` of ``labelled``.
 
     This is naive Bayes. Its terms are the words of the whole text, and the phrases with which it
     opens, since that is where a prompt says what it wants. The model is a table of term and type,
     so neither is limited in number. A text competes among the types that have one of its terms,
     and otherwise gets the commonest. The prediction is null only if there is nothing to learn from.
+
+    Up to ``broadcast_rows`` rows of the model, those of the commonest terms, are sent to the texts.
+    Only the other terms are shuffled to meet theirs. The number doesn't affect the predictions.
     """
     types = labelled.groupBy("prompt_type").agg(F.count("*").alias("examples"))
     commonest = types.orderBy(F.desc("examples"), "prompt_type").first()
@@ -26,13 +32,9 @@ def predict_types(labelled: DataFrame, prompts: DataFrame) -> DataFrame:
         return prompts.withColumn("predicted_type", F.lit(None).cast("string"))
     wording = F.unhex(F.sha2("prompt_text_clean", 256))
     worded = add_clean_text(prompts).withColumn("_wording", wording)
-    terms = scratch_table(_terms(worded.dropDuplicates(["_wording"]), "_wording"), "terms")
+    wordings = scratch_table(_terms(worded.dropDuplicates(["_wording"]), "_wording"), "terms")
     # Every type pays for each known term as if it had never seen it, and gains where it has.
-    scores = (
-        salted_join(terms, _term_weights(labelled, types), ["term"], "inner")
-        .groupBy("_wording", "prompt_type", "log_prior", "log_unseen")
-        .agg(F.sum("gain").alias("gain"), F.count_if("counts_term").alias("terms"))
-    )
+    scores = _gains(wordings, _term_weights(labelled, types), broadcast_rows)
     known_terms = F.expr("sum(terms) OVER (PARTITION BY _wording)")
     score = F.col("log_prior") + known_terms * F.col("log_unseen") + F.col("gain")
     best = (
@@ -45,22 +47,51 @@ def predict_types(labelled: DataFrame, prompts: DataFrame) -> DataFrame:
     return joined.select(*prompts.columns, predicted)
 
 
+def _gains(wordings: DataFrame, weights: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The sums of ``gain`` and ``terms`` for each wording and type that share a term.
+
+    A common term has a row for nearly every type, so a shuffled join would move a row per word
+    and type of every text. Those rows are instead added up in the task that holds the text.
+    """
+
+    def summed(matches: DataFrame) -> DataFrame:
+        by_type = matches.groupBy("_wording", "prompt_type", "log_prior", "log_unseen")
+        return by_type.agg(F.sum("gain").alias("gain"), F.sum("terms").alias("terms"))
+
+    by_use = weights.select("uses").orderBy(F.desc("uses"))
+    beyond = by_use.limit(broadcast_rows + 1).offset(broadcast_rows)
+    is_common = F.col("uses") > (beyond.agg(F.max("uses")).first()[0] or 0)
+    common, rare = weights.where(is_common), weights.where(~is_common)
+
+    tasks = max(task_count(wordings.sparkSession), wordings.count() // _WORDINGS_PER_TASK)
+    terms = _by_term(wordings.repartition(tasks, "_wording"))
+    of_common = summed(terms.join(F.broadcast(common), "term"))
+    others = _by_term(wordings).join(F.broadcast(common.where("terms = 1")), "term", "left_anti")
+    of_rare = salted_join(others, rare, ["term"], "inner").select(*of_common.columns)
+    return summed(of_common.union(of_rare).repartition(tasks, "_wording"))
+
+
 def _term_weights(labelled: DataFrame, types: DataFrame) -> DataFrame:
-    """One row per term and type that occur together. One row of each term ``counts_term``."""
-    counts = _terms(add_clean_text(labelled), "prompt_type").groupBy("term", "prompt_type").count()
-    counts = scratch_table(counts, "term-counts")
-    terms = scratch_table(counts.groupBy("term").agg(F.min("prompt_type").alias("first")), "known")
+    """One row per term and type that occur together, with the term's ``uses`` in all types.
+
+    ``terms`` is 1 in one row of each term, and 0 in the others.
+    """
+    seen = _by_term(_terms(add_clean_text(labelled), "prompt_type"))
+    counts = scratch_table(seen.groupBy("term", "prompt_type").count(), "term-counts")
+    first, uses = F.min("prompt_type").alias("first"), F.sum("count").alias("uses")
+    terms = scratch_table(counts.groupBy("term").agg(first, uses), "known")
     slots = F.sum("count") + _SMOOTHING * terms.count()
     totals = counts.groupBy("prompt_type").agg(F.log(_SMOOTHING / slots).alias("log_unseen"))
     totals = scratch_table(totals.join(types, "prompt_type"), "types")
     weights = salted_join(counts.join(terms, "term"), totals, ["prompt_type"], sized_by=counts)
     weights = weights.select(
         "term",
+        "uses",
         "prompt_type",
         "log_unseen",
         F.log("examples").alias("log_prior"),
         F.log1p(F.col("count") / _SMOOTHING).alias("gain"),
-        (F.col("prompt_type") == F.col("first")).alias("counts_term"),
+        (F.col("prompt_type") == F.col("first")).cast("long").alias("terms"),
     )
     return scratch_table(weights, "term-weights")
 
@@ -72,4 +103,8 @@ def _terms(prompts: DataFrame, key: str) -> DataFrame:
     ]
     terms = F.array_distinct(F.concat("words", F.array(*openings)))
     split = prompts.select(key, words("prompt_text_clean").alias("words"))
-    return split.select(key, F.explode_outer(terms).alias("term"))
+    return split.select(key, terms.alias("terms"))
+
+
+def _by_term(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("term", F.explode_outer("terms")).drop("terms")

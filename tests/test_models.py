@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from promptmill.models import outcome_chain, queries
+from promptmill.models import outcome_chain, prompt_types, queries
 from promptmill.models.failure_risk import FailureRiskModel
 from promptmill.models.prompt_types import predict_types
 from promptmill.models.queries import CUT_OFF
@@ -18,6 +18,7 @@ from promptmill.models.themes import discover_themes
 from promptmill.models.training import sent_before
 from promptmill.models.user_clusters import BEHAVIOUR_COLUMNS, cluster_users
 from promptmill.models.user_return import predict_returns
+from promptmill.scaling.skew import salted_join
 from promptmill.sources.tables import read_log
 from tests.comparing import assert_same_rows
 from tests.rows import at, column, log_of, log_with
@@ -114,6 +115,26 @@ def test_the_number_of_types_is_not_limited(spark):
     assert predicted.count() == 20_000
 
 
+def test_common_words_are_not_shuffled_when_the_model_is_large(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = set()
+
+    def watched_join(rows, lookup, keys, *args, **options):
+        if keys == ["term"]:
+            shuffled.update(column(rows, "term", "term"))
+        return salted_join(rows, lookup, keys, *args, **options)
+
+    monkeypatch.setattr(prompt_types, "salted_join", watched_join)
+    texts = [*["fix it"] * 3, *["draw it"] * 4, "it loop", "it moon"]
+    kinds = [*["code"] * 3, *["art"] * 4, "code", "art"]
+    examples = log_with(spark, prompt_text=texts, prompt_type=kinds)
+    prompts = log_with(spark, prompt_text=["fix it", "a loop", "draw it loop", "fix it moon"])
+    for limit, rare in [({}, set()), ({"broadcast_rows": 12}, {"loop", "moon"})]:
+        predicted = column(predict_types(examples, prompts, **limit), "predicted_type")
+        assert predicted == ["code", "code", "art", "code"]
+        assert shuffled & {"fix", "draw", "it", "loop", "moon"} == rare
+
+
 def test_user_clusters_are_settled_and_tight(spark, tables):
     users = queries.user_behavior_clusters(spark, tables).toPandas()
     features = users[list(BEHAVIOUR_COLUMNS)]
