@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmill.sources.csv_chunks import chunks_of_lines, chunks_of_texts, documents_of
-from promptmill.sources.folder import ANY_FILE_AGE, Folder, literal_path
+from promptmill.sources.folder import ANY_FILE_AGE, Folder, few_listing_tasks, literal_path
 
 # Uncompressed files up to this many bytes are read in one piece.
 WHOLE_FILE_SETTING = "spark.promptmill.maxWholeCsvBytes"
@@ -45,12 +45,13 @@ def split_large_texts(files: DataFrame) -> DataFrame:
 
 def watch_folder(spark: SparkSession, path: str, max_files_per_batch: int) -> DataFrame:
     """A stream with the ``source_file`` and ``length`` of each new file that isn't empty."""
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(**ANY_FILE_AGE)
-        .load(path, maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
-    )
+    with few_listing_tasks(spark):
+        listing = (
+            spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .options(**ANY_FILE_AGE)
+            .load(path, maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
+        )
     return _files_of(listing, Folder(spark, path))
 
 

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -9,6 +11,26 @@ from pyspark.sql import SparkSession
 # A file stream otherwise ignores files last changed over a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS = "32"
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have folders listed by a few tasks meanwhile, unless the session chooses their number.
+
+    Spark would otherwise start a task for each subfolder, which costs far more than listing it,
+    and sends the driver a report of several kilobytes.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS_SETTING, LISTING_TASKS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS_SETTING)
+
 
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take for a pattern."""

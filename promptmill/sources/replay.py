@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.functions.clock import moment
-from promptmill.scaling.scratch import is_local
 from promptmill.schema import LOG_COLUMNS
 
 REPLAY_BATCHES = 3
@@ -32,11 +31,12 @@ def arrival_batches(rows: DataFrame, arrival: str, count: int = REPLAY_BATCHES)
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Have the executors write each ``csv_text`` of ``archive`` to a file named by its ``file_id``.
 
-    Spark's writer reaches any file system, but makes a subfolder for every file. Where the whole
-    application runs on one machine, a ``file:`` URI gets plain files, which is ten times faster.
+    Spark's writer reaches any file system, but makes a subfolder for every file, which every later
+    listing has to visit. A ``file:`` URI gets plain files, which is ten times faster. On a cluster
+    it must name a folder that all machines share, just as it must for Spark's writer and readers.
     """
     files = archive.select("file_id", "csv_text")
-    if folder.startswith("file:") and is_local(archive.sparkSession):
+    if folder.startswith("file:"):
         _write_plain_files(files, folder)
     else:
         files.write.mode("append").partitionBy("file_id").text(folder)
@@ -46,6 +46,7 @@ def _write_plain_files(files: DataFrame, uri: str) -> None:
     root = Path(uri.removeprefix("file:"))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root.mkdir(parents=True, exist_ok=True)
         for batch in batches:
             for file_id, text in zip(*batch.columns, strict=True):
                 # Written under a hidden name first, so a lost task leaves no partial file in view.

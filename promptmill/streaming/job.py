@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from promptmill.rules import DEFAULT_RULES, Rules
 from promptmill.scaling.scratch import is_local
 from promptmill.scaling.skew import task_count
+from promptmill.sources.folder import LISTING_TASKS, LISTING_TASKS_SETTING, few_listing_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ STREAM_SETTINGS = {
     # Reduces a busy user's prompts to a few sessions before the shuffle by user.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Spark would otherwise spend one task on looking up each file of a batch.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    LISTING_TASKS_SETTING: LISTING_TASKS,
 }
 _STARTING = threading.Lock()
 _SECONDS_BETWEEN_CHECKS = 10
@@ -73,16 +74,9 @@ class StreamJob(ABC):
         Those are also logged as they occur. Spark counts them after adding up a batch's deliveries
         per window, so one row may stand for several.
         """
-        queries, counted, dropped = self.start(stream, **trigger), {}, 0
-        try:
-            running = queries
-            while running:
-                running = [q for q in running if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
-                dropped += sum(_dropped_rows(query, counted) for query in queries)
-            return dropped
-        finally:
-            for query in queries:
-                query.stop()
+        # A file source lists its folder by the session's own settings, not by the query's copy.
+        with few_listing_tasks(stream.sparkSession):
+            return _await_all(self.start(stream, **trigger))
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer for Spark's file sink, whose own log makes each batch appear exactly once."""
@@ -113,6 +107,20 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _await_all(queries: list[StreamingQuery]) -> int:
+    """Wait until all queries have ended or one fails, and return the rows that came too late."""
+    counted, dropped = {}, 0
+    try:
+        running = queries
+        while running:
+            running = [q for q in running if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
+            dropped += sum(_dropped_rows(query, counted) for query in queries)
+        return dropped
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _dropped_rows(query: StreamingQuery, counted: dict[str, int]) -> int:
     """The rows that the watermark dropped in the batches after the last one ``counted``."""
     dropped = 0

@@ -5,6 +5,7 @@ import time
 
 import pytest
 
+from promptmill.sources.replay import unpack_files
 from promptmill.streaming.feed import read_feed_stream, replay_feed
 from promptmill.streaming.job import STREAM_SETTINGS
 from promptmill.streaming.records import CsvIngest, DropResends, PromptFeatures
@@ -13,6 +14,7 @@ from promptmill.streaming.windows import FailureAlerts, HourlyKpis, LiveSessions
 from tests.comparing import assert_same_rows
 from tests.rows import HEADER, at, column, delivery, feed_of, log_of, log_with, record
 from tests.stops import stopped_after_commit, stopped_before_commit
+from tests.tasks import most_tasks_in_a_stage
 
 
 @pytest.fixture
@@ -156,6 +158,24 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
     assert column(job.log.quarantined(), "source_file") == ["broken.csv"]
 
 
+def test_watching_many_subfolders_takes_no_task_for_each(spark, tmp_path):
+    for number in range(300):
+        folder = tmp_path / "landing" / str(number)
+        folder.mkdir(parents=True)
+        (folder / "log.csv").write_text(f"{HEADER}\n{record(prompt_id=number)}\n")
+    job = CsvIngest(spark, tmp_path / "job", tmp_path / "landing")
+    assert most_tasks_in_a_stage(spark, lambda: job.catch_up(job.arrivals())) < 150
+    assert column(job.read(), "prompt_id") == list(range(300))
+
+
+def test_a_cluster_replays_files_without_a_subfolder_for_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    archive = spark.createDataFrame([(1, "a,é"), (2, "")], "file_id long, csv_text string")
+    unpack_files(archive, f"file:{tmp_path}/landing")
+    landed = {file.name: file.read_bytes() for file in (tmp_path / "landing").glob("*.csv")}
+    assert landed == {"1.csv": "a,é".encode(), "2.csv": b""}
+
+
 def test_files_dated_a_year_back_are_taken_in_once(spark, tmp_path):
     csv_landing, feed_landing = tmp_path / "csv", tmp_path / "feed"
     csv_landing.mkdir()
