@@ -24,12 +24,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     if not folder.exists():
         raise FileNotFoundError(f"No CSV file or folder at {path}")
     paths = [literal_path(folder.path)]
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    scanned = _files_of(listing, folder).coalesce(spark.sparkContext.defaultParallelism)
+    with few_listing_tasks(spark):
+        listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        scanned = _files_of(listing, folder).coalesce(spark.sparkContext.defaultParallelism)
+        documents = _read_files(folder, paths, scanned)
     # Spark's scans skip files of zero bytes, but those must be accounted for too.
     listed = _listed_uris(listing).select(_source_file("value", folder))
     empty = listed.join(scanned, "source_file", "left_anti").withColumn("csv_text", F.lit(""))
-    return _read_files(folder, paths, scanned).union(empty.hint("rebalance"))
+    return documents.union(empty.hint("rebalance"))
 
 
 def split_large_texts(files: DataFrame) -> DataFrame:

@@ -20,14 +20,20 @@ from promptmill.sources.csv_logs import audit_files, loadable_records
 from promptmill.sources.csv_syntax import split_fields, split_records, unquote
 from promptmill.sources.csv_text import WHOLE_FILE_SETTING, read_documents, split_large_texts
 from promptmill.sources.fields import MISSING_VALUE_SPELLINGS, LogFormat, parse_field
-from promptmill.sources.folder import Folder
-from promptmill.sources.loading import RejectedInputError, load_csv_logs, load_text_records
+from promptmill.sources.folder import LISTING_TASKS_SETTING, Folder
+from promptmill.sources.loading import (
+    LoadedLog,
+    RejectedInputError,
+    load_csv_logs,
+    load_text_records,
+)
 from promptmill.sources.queries import csv_log_load
 from promptmill.sources.replay import unpack_files, with_file_ids
 from promptmill.sources.tables import read_feed, read_log, read_table
 from tests.comparing import assert_same_rows
 from tests.rows import HEADER, PLAIN_PROMPT, at, column, log_of, log_with, record
 from tests.stops import stopped_before_commit
+from tests.tasks import most_tasks_in_a_stage
 
 
 @pytest.fixture
@@ -238,6 +244,15 @@ def test_loading_works_on_other_file_systems(spark, odd, tmp_path):
     assert_same_rows(loaded.collect(), csv_log_load(spark, odd).collect())
 
 
+def test_loading_many_subfolders_takes_no_task_for_each(spark, landing, tmp_path):
+    for number in range(300):
+        folder = landing(f"{number}/log.csv", HEADER, record(prompt_id=number))
+    log = tmp_path / "log"
+    assert most_tasks_in_a_stage(spark, lambda: load_csv_logs(spark, folder, log)) < 150
+    assert column(LoadedLog(spark, log).accepted(), "prompt_id") == list(range(300))
+    assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+
+
 def test_compressed_files_and_other_time_formats(spark, tmp_path):
     lines = [HEADER, record(timestamp="10.03.2024 02:30"), record(timestamp="31.02.2024 10:00")]
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
