@@ -5,6 +5,7 @@ words directly finds little. They are first projected onto the main directions i
 together (latent semantic analysis), and clustered there. Every word of every prompt takes part.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ _RARE_SHARE = 0.01
 _PASSES = 6
 _MIN_LIFT = 1.2
 _TYPICAL_WORDS = 10
+_PROMPTS_PER_TASK = 250_000
 
 
 def discover_themes(
@@ -124,7 +126,7 @@ def _add_position(prompts: DataFrame, total: int, dimensions: int, seed: int) ->
         return pa.array(list(points), pa.list_(pa.float64()))
 
     point = F.arrow_udf(position, "array<double>")("slots")
-    located = materialize(prompts.withColumn("point", point).drop("slots"))
+    located = materialize(_spread(prompts, total).withColumn("point", point).drop("slots"))
     # Seen from their centre, the prompts that are mostly filler don't lump together.
     centre = located.agg(*(F.zeroifnull(F.avg(F.get("point", n))) for n in range(dimensions)))
     offset = F.zip_with("point", F.lit(list(centre.first())), lambda x, middle: x - middle)
@@ -132,6 +134,20 @@ def _add_position(prompts: DataFrame, total: int, dimensions: int, seed: int) ->
     return Normalizer(inputCol="point", outputCol="features").transform(centred).drop("point")
 
 
+def _spread(stored: DataFrame, total: int) -> DataFrame:
+    """Deal the stored prompts out anew if their splits are too few for their number.
+
+    Spark splits by compressed size, but unpacked and with its position a prompt is several times
+    as large, and the clustering keeps the partitions that it is given.
+    """
+    tasks = math.ceil(total / _PROMPTS_PER_TASK)
+    if tasks <= stored.rdd.getNumPartitions():
+        return stored
+    # The place in the file separates equal prompts, and stays the same when a task is retried.
+    placed = stored.withColumn("_place", F.col("_metadata.row_index"))
+    return placed.repartition(tasks, "_place", "slots").drop("_place")
+
+
 def _typical_words(assigned: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each cluster's words that are both frequent in it and clearly rarer in the log at large."""
     lift = F.col("count") / F.sum("count").over(Window.partitionBy("word")) / F.col("prompt_share")

@@ -15,7 +15,7 @@ from promptmill.models.prompt_types import predict_types
 from promptmill.models.queries import CUT_OFF
 from promptmill.models.rating_fill import predict_ratings
 from promptmill.models.themes import discover_themes
-from promptmill.models.training import sent_before
+from promptmill.models.training import fit_k_means, sent_before
 from promptmill.models.user_clusters import BEHAVIOUR_COLUMNS, cluster_users
 from promptmill.models.user_return import predict_returns
 from promptmill.scaling.skew import salted_join
@@ -234,6 +234,22 @@ def test_ten_common_themes_are_found_among_rare_words(spark):
     assert {theme.prompts for theme in found} == {200}
 
 
+def test_a_long_log_is_clustered_in_tasks_of_bounded_size(spark, monkeypatch):
+    task_rows = []
+
+    def watched_fit(points, *args):
+        task_rows.extend(column(points.groupBy(F.spark_partition_id()).count(), "count", "count"))
+        return fit_k_means(points, *args)
+
+    monkeypatch.setattr("promptmill.models.themes.fit_k_means", watched_fit)
+    monkeypatch.setattr("promptmill.models.themes._PROMPTS_PER_TASK", 200, raising=False)
+    log = log_with(spark, prompt_text=["red fox"] * 900 + ["blue sea"] * 300).coalesce(1)
+    found = {theme.typical_words: theme.prompts for theme in discover_themes(log, 2).collect()}
+    assert found == {"fox, red": 900, "blue, sea": 300}
+    assert sum(task_rows) == 1200
+    assert max(task_rows) < 300
+
+
 def test_every_prompt_counts_towards_one_theme(spark, tables):
     themes = queries.prompt_topic_discovery(spark, tables).toPandas()
     assert themes.prompts.sum() == read_log(spark, tables).count()
